@@ -21,7 +21,8 @@ from routemark.streaming.sinks import KeyedTable, Target, append_batch
 _PROGRESS = ("testrun_id string, found long, not_found long", ["testrun_id"])
 _HOURLY_HITS = ("hour_start timestamp, op_id string, n_requests long", ["hour_start", "op_id"])
 _REQUESTS = ("audit_id string, n_stages long, status string, duration_us long", ["audit_id"])
-_UNMATCHED = ("request_uri string, verb string, reason string, n_deliveries long, first_seen timestamp, last_seen timestamp", KEY)
+_ALERT = "request_uri string, verb string, reason string, n_deliveries long, first_seen timestamp, last_seen timestamp"
+_UNMATCHED = (f"{_ALERT}, is_new boolean", KEY)
 
 
 def start_label_progress(feed: DataFrame, catalog: Catalog, target: Target) -> StreamingQuery:
@@ -86,25 +87,20 @@ def start_unmatched_alerts(feed: DataFrame, catalog: Catalog, target: Target) ->
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table.upsert(batch, batch_id)
-            append_batch(table.snapshots / "alerts", batch.where("is_new").drop("is_new"), batch_id)
-        finally:
-            batch.unpersist()
+        table.upsert(batch, batch_id)
+        append_batch(table.snapshots / "alerts", table.read_batch(batch_id).where("is_new").drop("is_new"), batch_id)
 
     return target.start(counts, write_batch, "update")
 
 
 def read_unmatched(spark: SparkSession, destination: str) -> DataFrame:
     """Each unmatched key with its figures so far."""
-    return _table(spark, destination, *_UNMATCHED).read()
+    return _table(spark, destination, *_UNMATCHED).read().drop("is_new")
 
 
 def read_alerts(spark: SparkSession, destination: str) -> DataFrame:
     """Each unmatched key with its figures in the batch that first brought it."""
-    table = _table(spark, destination, *_UNMATCHED)
-    return (table.snapshots / "alerts").read_all(table.schema)
+    return (Snapshots(spark, destination) / "alerts").read_all(StructType.fromDDL(_ALERT))
 
 
 def _table(spark: SparkSession, destination: str, columns: str, key: list[str]) -> KeyedTable:

@@ -86,6 +86,10 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._stamped_rows().drop("batch_id")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch upserted."""
+        return (self.snapshots / "changes").read(self.schema, batch_id)
+
     def _stamped_rows(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
         merged_through = max((self.snapshots / "merged").versions(), default=-1)
