@@ -1,5 +1,7 @@
 """General column helpers."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def differs(left: str, right: str) -> Column:
     return ~F.col(left).eqNullSafe(F.col(right))
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dictionary as one literal. ``lit`` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def once(expression: Column) -> Column:
     """A costly expression as a column that is computed once per row.
 

@@ -9,10 +9,18 @@ NULL_FIELD = r"\N"
 ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\v": r"\v"}
 
 _BACKSLASH = "\\"
+_NEEDS_ESCAPE = r"[\x08\f\n\r\t\x0b\\]"
 _UUID = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d(:\d\d)?\z"
 
 
+def encode_line(*texts: Column) -> Column:
+    """Texts as one dump line. Most rows hold nothing to escape, and one look at the row spares them the work."""
+    plain = F.concat_ws("\t", *[F.coalesce(text, F.lit(NULL_FIELD)) for text in texts])
+    escaped = F.concat_ws("\t", F.transform(F.array(*texts), encode_field))
+    return F.when(F.concat_ws("", *texts).rlike(_NEEDS_ESCAPE), escaped).otherwise(plain)
+
+
 def encode_field(text: Column) -> Column:
     """Text as a dump field, in which null, the empty string and the text ``\\N`` stay distinct."""
     escaped = F.replace(text, F.lit(_BACKSLASH), F.lit(_BACKSLASH * 2))
@@ -37,18 +45,18 @@ def decode_field(field: Column) -> Column:
 
 
 def has_bad_escape(field: Column) -> Column:
-    """Whether a dump field holds a backslash that starts no known escape."""
+    """Whether a non-null dump field holds a backslash that starts no known escape."""
     undoubled = F.replace(field, F.lit(_BACKSLASH * 2))
-    return field.contains(_BACKSLASH) & (field != NULL_FIELD) & undoubled.rlike(r"\\(?![bfnrtv])")
+    return field.contains(_BACKSLASH) & undoubled.rlike(r"\\(?![bfnrtv])")
 
 
 def is_uuid(text: Column) -> Column:
     return text.rlike(_UUID)
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The instant written as ``YYYY-MM-DD HH:MM:SS[.ffffff]±HH[:MM]``, or null if it is no real time in that form."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp"))
+def is_timestamp(text: Column) -> Column:
+    """Whether ``text`` is a real time written as ``YYYY-MM-DD HH:MM:SS[.ffffff]±HH[:MM]``."""
+    return text.rlike(_TIMESTAMP) & text.try_cast("timestamp").isNotNull()
 
 
 def format_timestamp(instant: Column) -> Column:

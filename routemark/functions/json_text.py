@@ -12,7 +12,10 @@ from pyspark.sql.types import ArrayType, StringType
 # Tasks carry this module with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ONLY_STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z"""
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_ONLY_STRICT_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
+_FLAT_MEMBER = rf"{_STRING}: ?(?:{_STRING}|[1-9]\d*+)"
+_FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:, ?{_FLAT_MEMBER})*+\}}\z"
 
 
 def is_json(text: Column) -> Column:
@@ -20,14 +23,15 @@ def is_json(text: Column) -> Column:
 
     Spark's parser accepts single quotes and raw control characters, so the strings are checked
     first. It also ignores whatever follows a value, so the text is parsed inside an array: once alone
-    and once with a successor, which text that closes the array early would hide.
+    and once with a successor, which text that closes the array early would hide. Empty and flat objects,
+    which most payloads are, need no parser.
     """
 
     def length_of_array(ending: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
 
     is_one_value = length_of_array("]").eqNullSafe(1) & length_of_array(",0]").eqNullSafe(2)
-    return (text == "{}") | (text.rlike(_ONLY_STRICT_STRINGS) & is_one_value)
+    return (text == "{}") | text.rlike(_FLAT_OBJECT) | (text.rlike(_ONLY_STRICT_STRINGS) & is_one_value)
 
 
 def status_code(status: Column) -> Column:

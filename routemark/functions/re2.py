@@ -8,8 +8,7 @@ RE2 runs in linear time, whatever the pattern.
 import re
 import sys
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
 # Tasks carry this module with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,61 +69,80 @@ def is_match(text: Column, regexp: Column) -> Column:
     return re2_is_match(text, regexp)
 
 
-def all_matches(text: Column, entries: Sequence[tuple[str, object]], value_type: DataType) -> Column:
-    """The values of all ``(regexp, value)`` entries that match ``text``, in the entries' order."""
-    values = pa.array([value for _, value in entries], to_arrow_type(value_type))
-    positions = defaultdict(list)
-    for position, (regexp, _) in enumerate(entries):
-        positions[regexp].append(position)
-    prefixes = {regexp: literal_prefix(regexp) for regexp in positions}
-
-    @F.arrow_udf(ArrayType(value_type))
-    def re2_all_matches(texts: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        found = [(hits, position) for regexp, hits in _search(encoded.dictionary, prefixes) for position in positions[regexp]]
-        text_of = np.concatenate([np.empty(0, int), *(hits for hits, _ in found)])
-        entry_of = np.concatenate([np.empty(0, int), *(np.full(len(hits), position) for hits, position in found)])
-        order = np.lexsort((entry_of, text_of))
-        offsets = np.searchsorted(text_of[order], np.arange(len(encoded.dictionary) + 1))
-        return pa.ListArray.from_arrays(offsets, values.take(entry_of[order])).take(encoded.indices)
-
-    return re2_all_matches(text)
-
-
 def first_match(text: Column, scope: Column, entries: Sequence[tuple[str, str, str]]) -> Column:
-    """The value of the first ``(regexp, scope, value)`` entry that has the row's scope and matches ``text``."""
-    no_entry = len(entries)
-    values = pa.array([*(value for _, _, value in entries), None], pa.string())
-    scopes = sorted({entry_scope for _, entry_scope, _ in entries})
-    # Per pattern, its first entry in each scope. The extra last slot serves rows of any other scope.
-    firsts = {regexp: np.full(len(scopes) + 1, no_entry, np.int32) for regexp, _, _ in entries}
-    for position, (regexp, entry_scope, _) in reversed(list(enumerate(entries))):
-        firsts[regexp][scopes.index(entry_scope)] = position
-    prefixes = {regexp: literal_prefix(regexp) for regexp in firsts}
+    """The value of the first ``(regexp, scope, value)`` entry that matches ``text`` and has the row's scope."""
+    index = _Index(entries, StringType())
 
     @F.arrow_udf(StringType())
-    def re2_first_match(texts: pa.Array, row_scopes: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        best = np.full((len(encoded.dictionary) + 1, len(scopes) + 1), no_entry, np.int32)
-        for regexp, hits in _search(encoded.dictionary, prefixes):
-            best[hits] = np.minimum(best[hits], firsts[regexp])
-        slots = pc.index_in(row_scopes, pa.array(scopes, pa.string()))
-        return values.take(best[encoded.indices.fill_null(-1).to_numpy(), slots.fill_null(-1).to_numpy()])
+    def re2_first_match(texts: pa.Array, scopes: pa.Array) -> pa.Array:
+        rows, found = index.entries_in_scope(index.matching_patterns(texts), scopes)
+        first = np.full(len(texts), len(index.values))
+        np.minimum.at(first, rows, found)
+        return index.values.take(pa.array(first, mask=first == len(index.values)))
 
     return re2_first_match(text, scope)
 
 
-def _search(texts: pa.Array, prefixes: dict[str, str]) -> Iterator[tuple[str, np.ndarray]]:
-    """Each pattern with the positions of the texts that it matches.
+def all_matches(text: Column, scope: Column, entries: Sequence[tuple], value_type: DataType) -> Column:
+    """A struct of two arrays that describe the ``(regexp, scope, value)`` entries which match ``text``.
 
-    The texts are sorted first, so that a pattern runs only over the slice that starts with its prefix.
+    ``regexps`` has their distinct patterns, ascending. ``values`` has the values of those in the row's
+    scope, in the entries' order.
     """
-    order = pc.sort_indices(texts).to_numpy().astype(int)
-    ordered = texts.take(order)
-    as_bytes = ordered.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    for regexp, prefix in prefixes.items():
-        start = bisect_left(as_bytes, prefix.encode())
-        stop = bisect_left(as_bytes, prefix.encode() + b"\xff", start)
-        if start < stop:
-            matched = pc.match_substring_regex(ordered[start:stop], regexp)
-            yield regexp, order[start:stop][matched.to_numpy(zero_copy_only=False)]
+    index = _Index(entries, value_type)
+
+    @F.arrow_udf(StructType().add("regexps", ArrayType(StringType())).add("values", ArrayType(value_type)))
+    def re2_all_matches(texts: pa.Array, scopes: pa.Array) -> pa.Array:
+        patterns = index.matching_patterns(texts)
+        found = _lists(*index.entries_in_scope(patterns, scopes), len(texts))
+        regexps = pa.ListArray.from_arrays(patterns.offsets, index.regexps.take(patterns.values))
+        values = pa.ListArray.from_arrays(found.offsets, index.values.take(found.values))
+        return pa.StructArray.from_arrays([regexps, values], ["regexps", "values"])
+
+    return re2_all_matches(text, scope)
+
+
+class _Index:
+    """``(regexp, scope, value)`` entries, arranged for searching one Arrow batch at a time."""
+
+    def __init__(self, entries: Sequence[tuple], value_type: DataType):
+        positions = {regexp: [] for regexp in sorted(regexp for regexp, _, _ in entries)}
+        for position, (regexp, _, _) in enumerate(entries):
+            positions[regexp].append(position)
+        self.regexps = pa.array(positions.keys(), pa.string())
+        self.prefixes = [literal_prefix(regexp).encode() for regexp in positions]
+        self.positions = pa.array(positions.values(), pa.list_(pa.int64()))
+        self.scopes = pa.array([scope for _, scope, _ in entries], pa.string())
+        self.values = pa.array([value for _, _, value in entries], to_arrow_type(value_type))
+
+    def matching_patterns(self, texts: pa.Array) -> pa.ListArray:
+        """Per text, the numbers of the patterns that match it. A null text has none.
+
+        The distinct texts are sorted, so that a pattern runs only over the slice that starts with its prefix.
+        """
+        encoded = texts.dictionary_encode()
+        order = pc.sort_indices(encoded.dictionary).to_numpy().astype(int)
+        ordered = encoded.dictionary.take(order)
+        as_bytes = ordered.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        matched_texts, patterns = [order[:0]], [order[:0]]
+        for number, (regexp, prefix) in enumerate(zip(self.regexps.to_pylist(), self.prefixes)):
+            start, stop = bisect_left(as_bytes, prefix), bisect_left(as_bytes, prefix + b"\xff")
+            if start < stop:
+                hits = order[start:stop][np.array(pc.match_substring_regex(ordered[start:stop], regexp))]
+                matched_texts.append(hits)
+                patterns.append(np.full(len(hits), number))
+        per_text = _lists(np.concatenate(matched_texts), np.concatenate(patterns), len(order) + 1)
+        return per_text.take(encoded.indices.fill_null(len(order)))
+
+    def entries_in_scope(self, patterns: pa.ListArray, scopes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Parallel arrays of rows and entry positions, for the entries of each row's patterns that have its scope."""
+        per_pattern = self.positions.take(patterns.values)
+        rows, positions = patterns.value_parent_indices().take(per_pattern.value_parent_indices()), per_pattern.values
+        in_scope = pc.equal(self.scopes.take(positions), scopes.take(rows))
+        return rows.filter(in_scope).to_numpy(), positions.filter(in_scope).to_numpy()
+
+
+def _lists(owners: np.ndarray, items: np.ndarray, n_owners: int) -> pa.ListArray:
+    """For each owner from 0, its items in ascending order."""
+    order = np.lexsort((items, owners))
+    return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(n_owners + 1)), items[order])

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import constant
+
 # Audit verbs and the catalog method that each one calls. Any other verb has no method.
 VERB_METHODS = {
     "get": "get",
@@ -22,5 +24,4 @@ VERB_METHODS = {
 
 def method_of(verb: Column, verb_methods: Mapping[str, str] = VERB_METHODS) -> Column:
     """The verb's method, or null for an unknown verb. Nothing is trimmed or case-folded."""
-    methods = F.map_from_arrays(F.lit(list(verb_methods)), F.lit(list(verb_methods.values())))
-    return F.try_element_at(methods, verb)
+    return F.try_element_at(constant(dict(verb_methods), "map<string, string>"), verb)

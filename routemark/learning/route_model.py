@@ -40,22 +40,26 @@ class RouteModel:
     def fit(cls, examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "RouteModel":
         """Learn from ``(request_uri, verb, op_id)`` rows."""
         vocabulary = _route_segments(examples, vocabulary_size)
-        example_uri = F.min("example_uri").alias("example_uri")
-        shapes = examples.groupBy("verb", _shape(vocabulary).alias("shape"), "op_id").agg(
-            F.count("*").alias("n"), F.min("request_uri").alias("example_uri")
+        shapes = (
+            _with_shape(examples, vocabulary)
+            .groupBy("verb", "shape", "op_id")
+            .agg(F.count("*").alias("n"), F.min("request_uri").alias("uri"))
         )
-        tallies = _with_cues(shapes).groupBy("cue", "op_id").agg(F.sum("n").alias("n"), example_uri)
+        tallies = _with_cues(shapes).groupBy("cue", "op_id").agg(F.sum("n").alias("n"), F.min("uri").alias("uri"))
+        best = F.min(F.struct(-F.col("n"), "op_id", "uri"))
         votes = tallies.groupBy("cue").agg(
-            F.min(F.struct(-F.col("n"), "op_id", "example_uri")).alias("best"), (F.max("n") / (F.sum("n") + 1)).alias("score")
+            best["op_id"].alias("op_id"),
+            best["uri"].alias("example_uri"),
+            (F.max("n") / (F.sum("n") + 1)).alias("score"),
         )
-        return cls(vocabulary, materialize(votes.select("cue", "best.op_id", "best.example_uri", "score"), "votes"))
+        return cls(vocabulary, materialize(votes, "votes"))
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add ``predicted_op_id``, its ``confidence`` and ``basis``, and an ``example_uri`` from the training calls.
 
         They are null only if there was nothing to learn from.
         """
-        shaped = calls.withColumn("shape", _shape(self.vocabulary))
+        shaped = _with_shape(calls, self.vocabulary)
         offers = skew_join(_with_cues(shaped.select("verb", "shape").distinct()), self.votes, ["cue"], "inner")
         prediction = F.struct(
             F.col("op_id").alias("predicted_op_id"),
@@ -87,11 +91,14 @@ def held_out_predictions(events: DataFrame) -> DataFrame:
 def suggest_labels(events: DataFrame, catalog: Catalog) -> DataFrame:
     """The likeliest catalog operation for each pending key that no rule fits, and how far to trust it.
 
-    The examples are the keys that a rule fits, and the others whose stored label the catalog knows.
+    The examples are the keys that a rule fits, and the others whose stored label is a catalog operation
+    of their method.
     """
     keys = materialize(catalog.with_winner(key_summary(events)), "keys")
-    labelled = keys.select(*KEY, F.coalesce("winner", "least_label").alias("op_id"))
-    model = RouteModel.fit(skew_join(labelled, catalog.operations(), ["op_id"], "left_semi"))
+    operations = catalog.rules.select(F.col("id").alias("op_id"), "method").distinct()
+    method = F.coalesce(catalog.method, "verb").alias("method")
+    labelled = keys.select(*KEY, F.coalesce("winner", "least_label").alias("op_id"), method)
+    model = RouteModel.fit(skew_join(labelled, operations, ["op_id", "method"], "left_semi"))
     unfitted = keys.where(F.col("winner").isNull() & (F.col("n_pending") > 0)).select(*KEY, "n_pending")
     return model.predict(unfitted).withColumnRenamed("predicted_op_id", "suggested_op_id")
 
@@ -115,27 +122,36 @@ def _route_segments(examples: DataFrame, vocabulary_size: int) -> list[int]:
     return [row.segment for row in routes.take(vocabulary_size)]
 
 
-def _shape(vocabulary: list[int]) -> Column:
-    """A URI's segments, with 0 in place of each value."""
-    return F.transform(_segments(), lambda segment: F.when(segment.isin(vocabulary), segment).otherwise(0))
+def _with_shape(calls: DataFrame, vocabulary: list[int]) -> DataFrame:
+    """Add ``shape``: the URI's segments, with 0 in place of each value."""
+    known = ", ".join(f"{segment}L" for segment in [0, *vocabulary])
+    blanked = F.expr(f"transform(shape, segment -> if(segment in ({known}), segment, 0))")
+    return calls.withColumn("shape", _segments()).withColumn("shape", blanked)
 
 
 def _with_cues(shapes: DataFrame) -> DataFrame:
     """One row per ``(verb, shape)`` row and ``cue``, with the cue's position in ``BASES`` as ``tier``."""
-    method = F.coalesce(method_of(F.lower(F.trim("verb"))), F.lower("verb"))
 
     def cue(basis: str, *parts: Column | str) -> Column:
         return F.struct(F.lit(BASES.index(basis)).alias("tier"), F.xxhash64(F.lit(basis), *parts).alias("cue"))
 
+    def without(segment: Column, at: Column) -> Column:
+        leaves_a_name = F.size("names") > (segment != 0).cast("int")
+        return F.when(leaves_a_name, cue("similar_route", "method", F.col("route").bitwiseXOR(F.xxhash64(at, segment))))
+
     # A route is the XOR of its placed segments, so leaving any one of them out takes a single step.
-    placed = shapes.withColumn("placed", F.transform("shape", lambda segment, at: F.xxhash64(at, segment)))
-    routed = placed.withColumn("route", F.aggregate("placed", F.size("shape").cast("long"), lambda route, part: route.bitwiseXOR(part)))
+    placed = F.transform("shape", lambda segment, at: F.xxhash64(at, segment))
+    parts = {
+        "method": F.coalesce(method_of(F.lower(F.trim("verb"))), F.lower("verb")),
+        "route": F.aggregate(placed, F.size("shape").cast("long"), lambda route, part: route.bitwiseXOR(part)),
+        "names": F.filter("shape", lambda segment: segment != 0),
+    }
     whole = F.array(
-        cue("same_route", "verb", method, "route"),
-        cue("same_route", method, "route"),
-        cue("same_resource", method, F.try_element_at(F.array_remove("shape", F.lit(0).cast("long")), F.lit(-1))),
-        cue("same_method", method),
+        cue("same_route", "verb", "method", "route"),
+        cue("same_route", "method", "route"),
+        F.when(F.size("names") > 0, cue("same_resource", "method", F.element_at("names", -1))),
+        cue("same_method", "method"),
         cue("most_common"),
     )
-    one_left_out = F.transform("placed", lambda part: cue("similar_route", method, F.col("route").bitwiseXOR(part)))
-    return routed.select(*shapes.columns, F.inline(F.concat(whole, one_left_out)))
+    cues = F.array_compact(F.concat(whole, F.transform("shape", without)))
+    return shapes.withColumns(parts).select(*shapes.columns, F.inline(cues))

@@ -1,8 +1,9 @@
 """Propose catalog rules for the pending calls that no rule fits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import differs
 from routemark.functions.uris import path_of
 from routemark.operators.matching import Catalog
 from routemark.operators.skew import skew_join
@@ -10,59 +11,72 @@ from routemark.reports.diagnostics import unfitted_keys
 from routemark.session import materialize
 
 MIN_VALUES = 6
-MIN_LITERAL_SHARE = 0.4
 
 # Numbers, hexadecimal ids, and names that end in one. API versions such as v1beta1 don't fit.
 _GENERATED = r"(?:\A|-)(?:\d++|(?=[a-f]*+\d)[0-9a-f]{4,}+)(?:\.|\z)"
+# No real segment can be a slash.
+_VARIABLE = "/"
 _SLOT = ["root", "depth", "position", "previous"]
 
 
 def mine_rule_templates(events: DataFrame, catalog: Catalog, min_values: int = MIN_VALUES) -> DataFrame:
     """One proposed rule per method and path template, with the calls behind it. It can go to ``draft_rule_trial``.
 
-    A segment becomes a variable if it looks generated, or if its place in otherwise similar paths takes at
-    least ``min_values`` values, of which it is not a dominant one. Every unfitted call falls under one
+    A segment becomes a variable if it looks generated, or if its slot in otherwise similar paths takes at
+    least ``min_values`` values and it isn't the majority there. Every unfitted call falls under one
     proposal, unless its verb has no method, which no rule can mend.
     """
-    calls = unfitted_keys(events, catalog).withColumns({"method": catalog.method, "path": path_of(F.col("request_uri"))})
-    paths = calls.dropna(subset="method").groupBy("method", "path").agg(
-        F.count("*").alias("n_keys"), F.sum("n_pending").alias("n_events"), F.min("request_uri").alias("example_uri")
+    calls = unfitted_keys(events, catalog).select(
+        catalog.method.alias("method"),
+        _masked(path_of(F.col("request_uri"))).alias("path"),
+        F.lit(1).alias("n_keys"),
+        F.col("n_pending").alias("n_events"),
+        F.col("request_uri").alias("example_uri"),
     )
-    paths = materialize(paths, "paths")
-    clusters = paths.join(_templates(paths.select("path").distinct(), min_values), "path").groupBy("method", "template")
-    proposals = clusters.agg(
+    paths = materialize(_totals(calls.dropna(subset="method").groupBy("method", "path")), "paths")
+    templates = _templates(paths.select("path").distinct(), min_values)
+    proposals = _totals(paths.join(templates, "path").groupBy("method", "template"))
+    return proposals.select(*_rule_columns(F.col("template")), "n_keys", "n_events", "example_uri")
+
+
+def _masked(path: Column) -> Column:
+    """A path's segments, with the generated ones marked as variables."""
+    return F.transform(F.split(path, "/"), lambda text: F.when(text.rlike(_GENERATED), _VARIABLE).otherwise(text))
+
+
+def _totals(calls: GroupedData) -> DataFrame:
+    return calls.agg(
         F.sum("n_keys").alias("n_keys"), F.sum("n_events").alias("n_events"), F.min("example_uri").alias("example_uri")
     )
-    return proposals.select(*_rule_columns(F.col("template")), "n_keys", "n_events", "example_uri")
 
 
 def _templates(paths: DataFrame, min_values: int) -> DataFrame:
-    """Each ``path`` with its ``template``: its segments, with null for a variable."""
-    split = paths.withColumn("segments", F.split("path", "/"))
-    masked = F.transform("segments", lambda text: F.when(text.rlike(_GENERATED), "/").otherwise(text))
-    segments = split.withColumn("masked", masked).select("path", "masked", F.posexplode("segments").alias("position", "text")).select(
-        "path",
-        F.coalesce(F.get("masked", 1), F.lit("")).alias("root"),
-        F.size("masked").alias("depth"),
-        "position",
-        F.coalesce(F.get("masked", F.col("position") - 1), F.lit("")).alias("previous"),
-        "text",
+    """Each masked ``path`` with its ``template``, in which the values of open slots are variables too."""
+    path, text = F.col("path"), F.col("text")
+    segments = paths.select(path, F.posexplode(path).alias("position", "text")).withColumns(
+        {
+            "root": F.coalesce(F.get(path, 1), F.lit("")),
+            "depth": F.size(path),
+            "previous": F.coalesce(F.get(path, F.col("position") - 1), F.lit("")),
+        }
     )
     values = segments.groupBy(*_SLOT, "text").count()
-    slots = values.groupBy(*_SLOT).agg(F.count("*").alias("n_values"), F.sum("count").alias("n_paths"))
-    open_slots = materialize(slots.where(F.col("n_values") >= min_values), "slots")
-    is_minor = (F.col("count") < MIN_LITERAL_SHARE * F.col("n_paths")) & (F.col("text") != "")
-    variables = skew_join(values, open_slots, _SLOT, "inner").where(is_minor).select(*_SLOT, "text", F.lit(True).alias("varies"))
-    literal = F.when(F.col("varies").isNull() & ~F.col("text").rlike(_GENERATED), F.col("text"))
-    judged = skew_join(segments, materialize(variables, "variables"), [*_SLOT, "text"])
-    return judged.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("position", literal.alias("text"))))["text"].alias("template"))
+    # Generated values are strong evidence: two plain values beside them are enough.
+    weight = F.sum(F.when(text == _VARIABLE, min_values - 2).otherwise(1))
+    majority = F.when(2 * F.max("count") > F.sum("count"), F.max_by("text", "count"))
+    slots = values.groupBy(*_SLOT).agg(weight.alias("weight"), majority.alias("majority"))
+    judged = skew_join(segments, materialize(slots.where(F.col("weight") >= min_values), "open-slots"), _SLOT)
+    varies = F.col("weight").isNotNull() & (text != "") & differs("text", "majority")
+    part = F.struct("position", F.when(varies, _VARIABLE).otherwise(text).alias("text"))
+    return judged.groupBy(path).agg(F.sort_array(F.collect_list(part))["text"].alias("template"))
 
 
 def _rule_columns(template: Column) -> list[Column]:
     """``id``, ``method``, ``path`` and ``regexp`` for a template."""
-    path = F.array_join(template, "/", "{name}")
-    quoted = F.transform(template, lambda text: F.regexp_replace(text, r"[\\.+*?()|\[\]{}^$]", r"\\$0"))
+    literals = F.transform(template, lambda text: F.when(text != _VARIABLE, text))
+    path = F.array_join(literals, "/", "{name}")
+    quoted = F.transform(literals, lambda text: F.regexp_replace(text, r"[\\.+*?()|\[\]{}^$]", r"\\$0"))
     regexp = F.concat(F.lit("^"), F.array_join(quoted, "/", "[^/?]+"), F.lit("([?]|$)"))
-    words = F.initcap(F.regexp_replace(F.array_join(template, " "), "[^A-Za-z0-9]+", " "))
+    words = F.initcap(F.regexp_replace(F.array_join(literals, " "), "[^A-Za-z0-9]+", " "))
     name = F.concat("method", F.replace(words, F.lit(" ")), F.lit("_"), F.left(F.sha2(regexp, 256), F.lit(8)))
     return [name.alias("id"), F.col("method"), path.alias("path"), regexp.alias("regexp")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from routemark.functions.columns import is_labelled, is_pending
 from routemark.operators.keys import least_labels, lookup_events, pending_keys
 from routemark.operators.labelling import apply_labels
-from routemark.operators.matching import Catalog
+from routemark.operators.matching import Catalog, count_rows
 from routemark.schemas import KEY, LABEL_COLUMNS, PRIMARY_KEY
 from routemark.session import materialize
 
@@ -37,8 +37,8 @@ def key_batch(events: DataFrame, catalog: Catalog, size: int = DEFAULT_BATCH_SIZ
     Pairs are counted per key and never built. The running total sees at most ``size`` keys.
     """
     keys = catalog.with_candidates(pending_keys(events)).where(F.size("candidates") > 0)
-    n_rules = F.aggregate("candidates.n_copies", F.lit(0).cast("long"), lambda total, n: total + n)
-    weighed = keys.select(*KEY, F.array_min("candidates.op_id").alias("op_id"), (F.col("n_pending") * n_rules).alias("n_pairs"))
+    n_pairs = F.col("n_pending") * count_rows(F.col("candidates"))
+    weighed = keys.select(*KEY, F.array_min("candidates.op_id").alias("op_id"), n_pairs.alias("n_pairs"))
     pairs_before = F.sum("n_pairs").over(Window.orderBy(*KEY)) - F.col("n_pairs")
     first = weighed.orderBy(*KEY).limit(size).withColumn("pairs_before", pairs_before)
     return first.where(F.col("pairs_before") < size).select(*KEY, "op_id")

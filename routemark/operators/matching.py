@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from routemark.errors import ConstraintError, InvalidPatternError
 from routemark.functions import re2
 from routemark.functions.columns import once
 from routemark.functions.verbs import VERB_METHODS, method_of
 from routemark.operators.skew import skew_join
+from routemark.session import materialize
 
 # A catalog travels with the tasks only within these bounds, which come to 40 MB.
 MAX_SHIPPED_RULES = 10_000
@@ -37,8 +38,13 @@ class Rule(NamedTuple):
     n_copies: int
 
 
-_RULE_TYPE = (
-    StructType().add("op_id", StringType()).add("method", StringType()).add("regexp", StringType()).add("n_copies", LongType())
+_RULE_TYPE = StructType(
+    [
+        StructField("op_id", StringType()),
+        StructField("method", StringType()),
+        StructField("regexp", StringType()),
+        StructField("n_copies", LongType()),
+    ]
 )
 
 
@@ -47,6 +53,11 @@ def label_of(rule: Column) -> Column:
     return F.when(rule["regexp"] == "", "").otherwise(rule["op_id"])
 
 
+def count_rows(rules: Column) -> Column:
+    """The number of catalog rows behind an array of ``Rule`` structs."""
+    return F.aggregate(rules["n_copies"], F.lit(0).cast("long"), lambda total, n_copies: total + n_copies)
+
+
 class Catalog:
     """A checked rule catalog, to be matched against any table with a ``request_uri``.
 
@@ -81,10 +92,6 @@ class Catalog:
         """Each ``regexp`` once, whatever its methods."""
         return self.rules.select("regexp").distinct()
 
-    def operations(self) -> DataFrame:
-        """Each id once, as ``op_id``."""
-        return self.rules.select(F.col("id").alias("op_id")).distinct()
-
     def count_patterns(self) -> int:
         if self._shipped is None:
             return self.distinct_patterns().count()
@@ -92,58 +99,53 @@ class Catalog:
 
     def with_patterns(self, calls: DataFrame) -> DataFrame:
         """Add ``regexps``: the distinct patterns of any method that match the URI, ascending."""
-        if self._shipped is None:
-            return self._with_rules(calls).withColumn("regexps", _patterns_of("_rules")).drop("_rules")
-        entries = sorted({(rule.regexp, rule.regexp) for rule in self._shipped})
-        return calls.withColumn("regexps", once(re2.all_matches(F.col("request_uri"), entries, StringType())))
+        return self._with_matches(calls, F.lit(None).cast("string")).select(*calls.columns, "_matches.regexps")
 
     def with_candidates(self, calls: DataFrame) -> DataFrame:
         """Add ``method``, ``regexps`` and ``candidates``: the fitting rules as ``Rule`` structs, best first."""
-        fitting = F.filter("_rules", lambda rule: rule["method"] == F.col("method"))
-        matched = self._with_rules(calls.withColumn("method", self.method))
-        return matched.withColumns({"regexps": _patterns_of("_rules"), "candidates": fitting}).drop("_rules")
+        added = {"method": self.method, "regexps": F.col("_matches.regexps"), "candidates": F.col("_matches.values")}
+        return self._with_matches(calls, self.method).withColumns(added).drop("_matches")
 
     def with_winner(self, calls: DataFrame, only: Column | None = None) -> DataFrame:
         """Add ``winner``. It is null where no rule fits, and for rows that fail ``only``, which are not matched."""
         if self._shipped is None:
-            return self._pick_by_join(calls, "winner", label_of(F.get("candidates", 0)), only)
+            return self._pick_by_join(calls, "winner", label_of(F.get("_matches.values", 0)), only)
         entries = [(rule.regexp, rule.method, rule.op_id if rule.regexp else "") for rule in self._shipped]
-        return self._pick_in_place(calls, "winner", entries, only)
+        return calls.withColumn("winner", once(re2.first_match(_uri(only), self.method, entries)))
 
     def with_smallest_id(self, calls: DataFrame, only: Column | None = None) -> DataFrame:
         """Add ``smallest_id``: the least id among the fitting rules, which is the label that backfills give."""
         if self._shipped is None:
-            return self._pick_by_join(calls, "smallest_id", F.array_min("candidates.op_id"), only)
+            return self._pick_by_join(calls, "smallest_id", F.array_min("_matches.values.op_id"), only)
         entries = [(rule.regexp, rule.method, rule.op_id) for rule in sorted(self._shipped)]
-        return self._pick_in_place(calls, "smallest_id", entries, only)
+        return calls.withColumn("smallest_id", once(re2.first_match(_uri(only), self.method, entries)))
 
     def by_winner(self, events: DataFrame) -> DataFrame:
         """The rows that have a winner, with it as ``op_id`` in place of any stored label."""
         won = self.with_winner(events.drop("op_id")).where(F.col("winner").isNotNull())
         return won.withColumnRenamed("winner", "op_id")
 
-    def _pick_in_place(self, calls: DataFrame, name: str, entries: list[tuple], only: Column | None) -> DataFrame:
-        reachable = [entry for entry in entries if entry[1] in self.verb_methods.values()]
-        uri = F.col("request_uri") if only is None else F.when(only, F.col("request_uri"))
-        return calls.withColumn(name, once(re2.first_match(uri, self.method, reachable)))
-
     def _pick_by_join(self, calls: DataFrame, name: str, pick: Column, only: Column | None) -> DataFrame:
-        key = ["request_uri", "verb"]
-        wanted = F.lit(True) if only is None else only
-        picks = self.with_candidates(calls.where(wanted).select(*key).distinct()).select(*key, pick.alias(name))
-        return skew_join(calls, picks, key).select(*calls.columns, F.when(wanted, F.col(name)).alias(name))
+        return self._with_matches(calls, self.method, only).withColumn(name, pick).drop("_matches")
 
-    def _with_rules(self, calls: DataFrame) -> DataFrame:
-        """Add ``_rules``: the rules of any method whose pattern matches the URI, best first."""
+    def _with_matches(self, calls: DataFrame, method: Column, only: Column | None = None) -> DataFrame:
+        """Add ``_matches``: the ``regexps`` found in the URI, and their rules of ``method`` as ``values``."""
         if self._shipped is not None:
-            entries = [(rule.regexp, tuple(rule)) for rule in self._shipped]
-            return calls.withColumn("_rules", once(re2.all_matches(F.col("request_uri"), entries, _RULE_TYPE)))
+            entries = [(rule.regexp, rule.method, tuple(rule)) for rule in self._shipped]
+            return calls.withColumn("_matches", once(re2.all_matches(_uri(only), method, entries, _RULE_TYPE)))
         if calls.isStreaming:
             raise ValueError("this catalog is too large to ship to a stream's tasks; match it inside foreachBatch")
-        hits = regex_join(calls.select("request_uri").distinct(), self.distinct_rules().withColumnRenamed("id", "op_id"))
-        ranked = F.struct((-F.octet_length("regexp")).alias("rank"), F.struct(*Rule._fields).alias("rule"))
+        uris = materialize(calls.select(_uri(only).alias("request_uri")).dropna().distinct(), "uris")
+        hits = regex_join(uris, self.distinct_rules().withColumnRenamed("id", "op_id"))
+        ranked = F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))
         per_uri = hits.groupBy("request_uri").agg(F.sort_array(F.collect_list(ranked))["rule"].alias("_rules"))
-        return skew_join(calls, per_uri, ["request_uri"]).select(*calls.columns, F.coalesce("_rules", F.array()).alias("_rules"))
+        joined = skew_join(calls, materialize(per_uri, "uri-rules"), ["request_uri"])
+        rules = F.coalesce(F.when(_uri(only).isNotNull(), F.col("_rules")), F.array())
+        matches = F.struct(
+            F.sort_array(F.array_distinct(rules["regexp"])).alias("regexps"),
+            F.filter(rules, lambda rule: rule["method"] == method).alias("values"),
+        )
+        return joined.select(*calls.columns, matches.alias("_matches"))
 
     def _require_valid_patterns(self) -> None:
         if self._shipped is None:
@@ -178,8 +180,8 @@ def regex_join(uris: DataFrame, patterns: DataFrame) -> DataFrame:
     return pairs.drop("_prefix").where(re2.is_match(F.col("request_uri"), F.col("regexp")))
 
 
-def _patterns_of(rules: str) -> Column:
-    return F.sort_array(F.array_distinct(F.col(rules)["regexp"]))
+def _uri(only: Column | None) -> Column:
+    return F.col("request_uri") if only is None else F.when(only, F.col("request_uri"))
 
 
 def _ranked_if_small(rules: DataFrame, max_rules: int) -> list[Rule] | None:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routemark.schemas import PRIMARY_KEY
@@ -16,7 +16,12 @@ MAX_HOT_KEYS = 10_000
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    deal_by: Sequence[str] | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which any one key may hold most of ``rows``.
 
@@ -24,20 +29,23 @@ def skew_join(
     mappings do. So unless ``table`` is small enough to be broadcast, each hot key's rows are dealt
     over several salts, and only its rows of ``table`` are repeated for each. A sample finds the hot
     keys; it decides where rows go, never which rows come out.
+
+    A row's salt is a hash of ``deal_by``, so a retried task sends it to the same place. These columns
+    should tell a key's rows apart. The default is the primary key of events, or else all columns.
     """
     on = list(on)
     hot = None if fits_broadcast(table) else _salts_of_hot_keys(rows, on, rows_per_salt)
     if hot is None:
         return rows.join(table, on, how)
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot), "_key_hash", "left")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
 
+    deal_by = deal_by or (PRIMARY_KEY if set(PRIMARY_KEY) <= set(rows.columns) else rows.columns)
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # A salt depends on the row's content alone, so a retried task sends each row to the same place.
-    identity = PRIMARY_KEY if set(PRIMARY_KEY) <= set(rows.columns) and "stage" not in on else rows.columns
-    dealt = with_salt_count(rows).select(*rows.columns, F.pmod(F.xxhash64(*identity), n_salts).alias("_salt"))
-    repeated = with_salt_count(table).select(*table.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
+    dealt = salted(rows, F.pmod(F.xxhash64(*deal_by), n_salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
@@ -61,7 +69,8 @@ def number_rows(rows: DataFrame, within: Sequence[str], order_by: Sequence[str],
     """``row_number`` from 1 in each group, or overall, without bringing a group to one task.
 
     The rows are sorted into ranges, which may cut through a group. They are written once, because
-    range bounds come from a sample and would differ if they were computed again.
+    range bounds come from a sample and would differ if they were computed again. The columns
+    ``within`` may not hold nulls.
     """
     order = [*within, *order_by]
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -1,13 +1,11 @@
 """Jobs that bring data in from dumps, databases and the delivery feed, and that dump it out again."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from routemark.operators.constraints import require_filled, require_valid_log
 from routemark.operators.merging import merge_feed, rejected_deliveries
 from routemark.operators.skew import skew_join
 from routemark.schemas import EVENT_COLUMNS, EVENTS, PRIMARY_KEY, RULES
@@ -17,6 +15,8 @@ from routemark.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -34,24 +34,22 @@ def load_event_dump(lines: DataFrame, destination: str) -> Loaded:
     Lines that decode to the same row count once. If the rows of a primary key differ, nothing tells which
     is right, so all are rejected. Each line is counted as loaded, repeated or rejected.
     """
-    read = Tally(n_lines=F.lit(1))
-    decoded = materialize(read.watch(decode_lines(lines, EVENTS).drop("faults")), "decoded")
+    row, read = F.struct(*EVENT_COLUMNS), Tally(n_lines=F.lit(1))
+    marks = {"digest": F.sha2(F.to_json(row, _EXACT_TIMES), 256), "serial": F.monotonically_increasing_id()}
+    decoded = materialize(read.watch(decode_lines(lines, EVENTS).withColumns(marks)), "decoded")
     valid = decoded.where(F.col("reason").isNull())
 
-    # Most keys occur once. Finding the others on narrow rows spares all the rest a comparison.
-    repeated = materialize(valid.groupBy(*PRIMARY_KEY).count().where(F.col("count") > 1).drop("count"), "repeated")
-    rivals = skew_join(valid, repeated, PRIMARY_KEY, "left_semi")
-    row = F.struct(*EVENT_COLUMNS)
-    verdicts = rivals.groupBy(*PRIMARY_KEY).agg(F.min(row).alias("row"), (F.min(row) == F.max(row)).alias("agree"))
-    singles = skew_join(valid.select(*EVENT_COLUMNS, "line"), repeated, PRIMARY_KEY, "left_anti")
-    events = singles.select(*EVENT_COLUMNS).union(verdicts.where("agree").select("row.*"))
-    conflicts = skew_join(valid, verdicts.where(~F.col("agree")).select(*PRIMARY_KEY), PRIMARY_KEY, "left_semi")
+    # Copies of an event fold into one row before the shuffle, however many they are.
+    all_agree = F.min("digest") == F.max("digest")
+    keys = valid.groupBy(*PRIMARY_KEY).agg(F.any_value(row).alias("row"), all_agree.alias("all_agree"))
+    disputed = materialize(keys.where("not all_agree").select(*PRIMARY_KEY), "disputed")
+    conflicts = skew_join(valid, disputed, PRIMARY_KEY, "left_semi", deal_by=["serial"])
     rejected = decoded.dropna(subset="reason").unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
 
-    loaded = _publish(events, rejected.select(*lines.columns, "reason"), destination)
-    loaded.counts["n_repeated"] = read.totals()["n_lines"] - sum(loaded.counts.values())
-    log.info("loaded %s: %s", loaded.path, loaded.counts)
-    return loaded
+    loaded = _publish(keys.where("all_agree").select("row.*"), rejected.select(*lines.columns, "reason"), destination)
+    counts = loaded.counts | {"n_repeated": read.totals()["n_lines"] - sum(loaded.counts.values())}
+    log.info("loaded %s: %s", loaded.path, counts)
+    return replace(loaded, counts=counts)
 
 
 def load_catalog_dump(lines: DataFrame, destination: str) -> Loaded:
@@ -68,7 +66,7 @@ def merge_feed_into_log(events: DataFrame, feed: DataFrame, destination: str) ->
     merged = merge_feed(events, feed)
     loaded = _publish(merged.drop("outcome"), rejected_deliveries(feed), destination)
     log.info("merged into %s: %s", loaded.path, loaded.counts)
-    return Loaded(loaded.path, loaded.counts, merged, loaded.quarantine)
+    return replace(loaded, table=merged)
 
 
 def dump_tables(events: DataFrame, rules: DataFrame, destination: str) -> dict[str, str]:

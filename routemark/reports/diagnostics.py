@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from routemark.functions.columns import is_pending, names_where
 from routemark.functions.uris import path_prefix
 from routemark.operators.keys import pending_keys, pending_uris
-from routemark.operators.matching import Catalog, label_of
+from routemark.operators.matching import Catalog, count_rows, label_of
 from routemark.schemas import KEY
 
+DOUBTS = ["unknown_verb", "duplicate_rule_hit", "ambiguous_key"]
+
 
 def matched_uris(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Each pending URI with ``n_pending`` and the ``regexps`` that match it."""
@@ -79,14 +81,14 @@ def method_misses(keys: DataFrame) -> DataFrame:
 
 def duplicate_rule_hits(keys: DataFrame) -> DataFrame:
     """One row per key and pattern that several catalog rows of the key's method state."""
-    hits = keys.where(_n_rows(F.col("candidates")) > 1).withColumn("regexp", F.explode(F.array_distinct("candidates.regexp")))
+    hits = keys.where(count_rows(F.col("candidates")) > 1).withColumn("regexp", F.explode(F.array_distinct("candidates.regexp")))
     stating = F.filter("candidates", lambda rule: rule["regexp"] == F.col("regexp"))
-    return hits.where(_n_rows(stating) > 1).select(*KEY, "method", "regexp", _row_ids(stating).alias("op_ids"))
+    return hits.where(count_rows(stating) > 1).select(*KEY, "method", "regexp", _row_ids(stating).alias("op_ids"))
 
 
 def ambiguous_keys(keys: DataFrame) -> DataFrame:
     """The keys that several catalog rows fit, with the winner."""
-    ambiguous = keys.where(doubts()["ambiguous_key"])
+    ambiguous = keys.where(count_rows(F.col("candidates")) > 1)
     return ambiguous.select(*KEY, "method", "regexps", _row_ids(F.col("candidates")).alias("op_ids"), *_winner_columns())
 
 
@@ -98,10 +100,17 @@ def outranked_candidates(keys: DataFrame) -> DataFrame:
     return losers.drop("method", "n_copies")
 
 
-def findings(keys: DataFrame) -> DataFrame:
-    """The keys that deserve a look, with the names of their ``doubts``."""
-    flagged = keys.withColumn("doubts", names_where(doubts())).where(F.size("doubts") > 0)
-    return flagged.select(*KEY, "doubts", "n_pending", "regexps", _row_ids(F.col("candidates")).alias("op_ids"), *_winner_columns())
+def with_doubts(keys: DataFrame) -> DataFrame:
+    """Add ``doubts``: which of ``DOUBTS`` apply. A classification reports them without stopping."""
+    n_rows = count_rows(F.col("candidates"))
+    conditions = [outcome() == "unknown_verb", n_rows > F.size(F.array_distinct("candidates.regexp")), n_rows > 1]
+    return keys.withColumn("doubts", names_where(dict(zip(DOUBTS, conditions))))
+
+
+def findings(doubted: DataFrame) -> DataFrame:
+    """The keys of ``with_doubts`` that have any, with the rules that fit them and the winner."""
+    op_ids = _row_ids(F.col("candidates")).alias("op_ids")
+    return doubted.where(F.size("doubts") > 0).select(*KEY, "doubts", "n_pending", "regexps", op_ids, *_winner_columns())
 
 
 def outcome() -> Column:
@@ -114,16 +123,6 @@ def outcome() -> Column:
     )
 
 
-def doubts() -> dict[str, Column]:
-    """The conditions on a matched key that a classification reports without stopping."""
-    n_rows = _n_rows(F.col("candidates"))
-    return {
-        "unknown_verb": outcome() == "unknown_verb",
-        "duplicate_rule_hit": n_rows > F.size(F.array_distinct("candidates.regexp")),
-        "ambiguous_key": n_rows > 1,
-    }
-
-
 def pending_outcomes(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Account for all pending events of each test run by their ``outcome``."""
     keys = events.where(is_pending()).groupBy("testrun_id", *KEY).agg(F.count("*").alias("n_events"))
@@ -147,11 +146,6 @@ def _winner_columns() -> list[Column]:
     return [label_of(best).alias("op_id"), best["regexp"].alias("regexp"), F.octet_length(best["regexp"]).cast("long").alias("n_bytes")]
 
 
-def _n_rows(rules: Column) -> Column:
-    """The number of catalog rows behind an array of distinct rules."""
-    return F.aggregate(rules["n_copies"], F.lit(0).cast("long"), lambda total, n_copies: total + n_copies)
-
-
 def _row_ids(rules: Column) -> Column:
     """The ids of the catalog rows behind an array of distinct rules, ascending and with repeats."""
     return F.sort_array(F.flatten(F.transform(rules, lambda rule: F.array_repeat(rule["op_id"], rule["n_copies"].cast("int")))))

@@ -1,9 +1,14 @@
 """Reports from mergeable sketches, which shuffle summaries in place of distinct values."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import is_labelled, is_pending, latency_us
+from routemark.operators.keys import key_traffic
 from routemark.schemas import KEY
 
 # 2^14 buckets give a standard error under 1%, so an error of 5% lies six deviations out.
@@ -49,13 +54,21 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
 def hot_keys(events: DataFrame, share: float = 0.002) -> DataFrame:
     """The keys that hold at least ``share`` of the events, with exact counts, and without shuffling the rare keys.
 
-    A frequent-items sketch names at most ``2 / share`` suspects and misses no hot key. A second pass counts them.
+    Each Arrow batch reports only the keys that hold half that share of it. A key loses less than half the share
+    that way, so every hot key is among the at most ``2 / share`` suspects. A second pass counts those.
     """
-    key_hash = F.xxhash64(*KEY)
-    suspects = events.select(key_hash.alias("key_hash")).freqItems(["key_hash"], share / 2).toDF("hashes")
-    watched = events.join(F.broadcast(suspects.select(F.explode("hashes").alias("suspect"))), key_hash == F.col("suspect"), "left_semi")
-    counts = watched.groupBy(*KEY).agg(F.count("*").alias("n_events")).withColumn("n_total", events.agg(F.count("*")).scalar())
-    return counts.where(F.col("n_events") / F.col("n_total") >= share)
+
+    def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pa.RecordBatch.from_struct_array(batch.column(0).value_counts())
+            yield counts.filter(pc.field("counts") >= len(batch) * share / 2)
+
+    key_hash, n_total = F.xxhash64(*KEY), events.count()
+    frequent = events.select(key_hash.alias("key_hash")).mapInArrow(count_frequent, "values long, counts long")
+    seen = frequent.groupBy("values").agg(F.sum("counts").alias("n_seen"))
+    suspects = F.broadcast(seen.where(F.col("n_seen") >= n_total * share / 2))
+    counts = key_traffic(events.join(suspects, key_hash == F.col("values"), "left_semi"))
+    return counts.withColumn("n_total", F.lit(n_total).cast("long")).where(F.col("n_events") / n_total >= share)
 
 
 def operation_latency(calls: DataFrame) -> DataFrame:

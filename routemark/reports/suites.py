@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import constant
 from routemark.operators.skew import skew_join
 from routemark.session import materialize, shuffle_partitions
 
@@ -63,7 +64,7 @@ def redundant_pairs(calls: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
 
 
 def _best_suites(suites: DataFrame, covered: set[str], limit: int) -> list[Row]:
-    gains = suites.select("test_name", F.filter("operations", lambda op_id: ~op_id.isin(covered)).alias("gain"))
+    gains = suites.select("test_name", F.array_except("operations", constant(list(covered), "array<string>")).alias("gain"))
     return gains.where(F.size("gain") > 0).orderBy(F.desc(F.size("gain")), "test_name").take(limit)
 
 

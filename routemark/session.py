@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every partition of a mapping proves to be small, the log's wide rows join it without being sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the call site of every column expression costs more than planning the query does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Patterns are compiled, and repeated URIs folded, once per Arrow batch.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
@@ -49,7 +53,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="routemark-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/routemark/{name}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/routemark/{context.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame, name: str) -> DataFrame:

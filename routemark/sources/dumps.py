@@ -5,10 +5,10 @@ Spark's CSV source can't serve here: it reads an empty field as null and leaves
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from routemark.functions import dump_text
-from routemark.functions.columns import once
+from routemark.functions.columns import constant, once
 from routemark.functions.json_text import is_json
 from routemark.schemas import JSON_COLUMNS, UUID_COLUMNS, required_columns
 from routemark.sources.snapshots import Snapshots
@@ -16,9 +16,8 @@ from routemark.sources.snapshots import Snapshots
 
 def encode_lines(table: DataFrame, schema: StructType) -> DataFrame:
     """One ``line`` per row, with the columns in the order of ``schema``."""
-    times = _time_columns(schema)
-    texts = [dump_text.format_timestamp(F.col(name)) if name in times else F.col(name) for name in schema.fieldNames()]
-    return table.select(F.array_join(F.transform(F.array(*texts), dump_text.encode_field), "\t").alias("line"))
+    times = {name: dump_text.format_timestamp(F.col(name)) for name in _time_columns(schema)}
+    return table.withColumns(times).select(dump_text.encode_line(*map(F.col, schema.names)).alias("line"))
 
 
 def write_dump(table: DataFrame, schema: StructType, destination: Snapshots) -> str:
@@ -27,22 +26,21 @@ def write_dump(table: DataFrame, schema: StructType, destination: Snapshots) ->
 
 
 def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of ``schema`` to a table or stream with a ``line``, and say what is wrong with each line.
+    """Add the columns of ``schema`` to a table or stream with a ``line``, and a ``reason`` if the line is invalid.
 
-    ``faults`` lists ``(column_name, fault)`` structs, and ``reason`` has them in words. A line is valid
-    if its reason is null; the decoded columns of other lines mean nothing.
+    A reason reads like ``audit_id: bad_uuid, verb: null_value``. The decoded columns of such a line mean nothing.
     """
     split = lines.withColumn("_fields", F.split("line", "\t"))
-    decoded = split.withColumn("_texts", F.transform("_fields", dump_text.decode_field))
-    checked = decoded.withColumn("faults", once(_faults(F.col("_fields"), F.col("_texts"), schema)))
-    in_words = F.transform("faults", lambda fault: F.concat_ws(": ", fault["column_name"], fault["fault"]))
-    reason = F.when(F.size("faults") > 0, F.array_join(in_words, ", "))
-    return checked.select(*lines.columns, *_typed(F.col("_texts"), schema), "faults", reason.alias("reason"))
+    judged = split.withColumn("_faults", once(_faults(F.col("_fields"), schema)))
+    decoded = judged.withColumn("_texts", F.transform("_fields", dump_text.decode_field))
+    values = [_typed(column, F.get("_texts", at)).alias(column.name) for at, column in enumerate(schema)]
+    return decoded.select(*lines.columns, *values, F.nullif("_faults", F.lit("")).alias("reason"))
 
 
 def line_faults(lines: DataFrame, schema: StructType) -> DataFrame:
     """One row per fault: the line's other columns, ``column_name`` and ``fault``."""
-    return decode_lines(lines, schema).select(*lines.drop("line").columns, F.inline("faults"))
+    faults = F.explode(F.str_to_map("reason", F.lit(", "), F.lit(": "))).alias("column_name", "fault")
+    return decode_lines(lines, schema).select(*lines.drop("line").columns, faults)
 
 
 def decode_or_fail(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -53,35 +51,30 @@ def decode_or_fail(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _time_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.dataType == TimestampType()]
+    return [column.name for column in schema if column.dataType == TimestampType()]
 
 
-def _typed(texts: Column, schema: StructType) -> list[Column]:
-    columns = []
-    for position, field in enumerate(schema):
-        text = F.get(texts, position)
-        columns.append((F.lower(text) if field.name in UUID_COLUMNS else text.try_cast(field.dataType)).alias(field.name))
-    return columns
+def _typed(column: StructField, text: Column) -> Column:
+    if column.name in UUID_COLUMNS:
+        return F.translate(text, "ABCDEF", "abcdef")
+    return text.try_cast("timestamp") if column.dataType == TimestampType() else text
 
 
-def _faults(fields: Column, texts: Column, schema: StructType) -> Column:
+def _faults(fields: Column, schema: StructType) -> Column:
     """The first fault of each faulty field, or one fault for the whole line if its field count is wrong."""
-    names = schema.fieldNames()
 
     def fault_of(field: Column, position: Column) -> Column:
         def among(columns: list[str]) -> Column:
-            return position.isin([at for at, name in enumerate(names) if name in columns])
-
-        text = texts[position]
-        return (
-            F.when(dump_text.has_bad_escape(field), "bad_escape")
-            .when(text.isNull(), F.when(among(required_columns(schema)), "null_value"))
-            .when(among(UUID_COLUMNS) & ~dump_text.is_uuid(text), "bad_uuid")
-            .when(among(JSON_COLUMNS) & ~is_json(text), "bad_json")
-            .when(among(_time_columns(schema)) & dump_text.parse_timestamp(text).isNull(), "bad_timestamp")
+            return position.isin([at for at, name in enumerate(schema.names) if name in columns])
+
+        # No escape stands for a character that a UUID or a time may hold, so only JSON has to be decoded first.
+        fault = (
+            F.when(field == dump_text.NULL_FIELD, F.when(among(required_columns(schema)), "null_value"))
+            .when(dump_text.has_bad_escape(field), "bad_escape")
+            .when(among(UUID_COLUMNS) & ~dump_text.is_uuid(field), "bad_uuid")
+            .when(among(JSON_COLUMNS) & ~is_json(dump_text.decode_field(field)), "bad_json")
+            .when(among(_time_columns(schema)) & ~dump_text.is_timestamp(field), "bad_timestamp")
         )
+        return F.concat(constant(schema.names, "array<string>")[position], F.lit(": "), fault)
 
-    per_field = F.arrays_zip(F.lit(names).alias("column_name"), F.transform(fields, fault_of).alias("fault"))
-    whole_line = F.array(F.struct(F.lit("*").alias("column_name"), F.lit("field_count").alias("fault")))
-    faulty_fields = F.filter(per_field, lambda found: found["fault"].isNotNull())
-    return F.when(F.size(fields) == len(names), faulty_fields).otherwise(whole_line)
+    return F.when(F.size(fields) == len(schema), F.concat_ws(", ", F.transform(fields, fault_of))).otherwise("*: field_count")

@@ -57,7 +57,7 @@ def start_dump_ingest(lines: DataFrame, target: Target) -> StreamingQuery:
     table = Snapshots(lines.sparkSession, target.destination)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_lines(batch, EVENTS).drop("faults").persist()
+        decoded = decode_lines(batch, EVENTS).persist()
         try:
             append_batch(table, decoded.where(F.col("reason").isNull()).select(*INGESTED_EVENTS.names), batch_id)
             append_batch(table / "quarantine", decoded.dropna(subset="reason").select(*REJECTED_LINES.names), batch_id)
