@@ -35,6 +35,8 @@ from routemark.streaming.sinks import Target
 
 def _read_table(schema: StructType, spark: SparkSession, path: str) -> DataFrame:
     snapshots = Snapshots(spark, path)
+    if not snapshots.versions() and cloning.has_cloned_dumps(snapshots):
+        return cloning.read_cloned_dumps(snapshots, schema).drop("dump_file")
     return spark.read.schema(schema).parquet(snapshots.current() if snapshots.versions() else path)
 
 
@@ -57,7 +59,7 @@ INPUTS = {
     "output": (Snapshots, "the destination of an earlier job"),
     "script": (None, "an update script, or a folder of them"),
     "table": (None, "the log's table in the database"),
-    "name": (None, "the query's name"),
+    "name": (None, "the name of the query or stream"),
     "destination": (None, "the folder that gets a new snapshot"),
     "checkpoint": (None, "the folder that records the stream's progress"),
 }
@@ -74,6 +76,17 @@ OPTIONS = {
     "write_to": {"help": "write the result as a snapshot in this folder, and don't print its first rows"},
 }
 
+STREAM_RESULTS = {
+    "stream-labels": ingest.read_labelled,
+    "stream-log": ingest.read_log,
+    "stream-dumps": ingest.read_ingest_totals,
+    "stream-progress": monitors.read_label_progress,
+    "stream-hits": monitors.read_hourly_hits,
+    "stream-alerts": monitors.read_unmatched,
+    "stream-requests": monitors.read_requests,
+    "stream-export": export.read_exported,
+}
+
 COMMANDS: dict[str, Callable] = {}
 
 
@@ -257,14 +270,27 @@ def _stream_export(feed, catalog, log, destination, checkpoint, *, interval=None
     export.start_label_export(feed, catalog, log, Target(destination, checkpoint, interval)).awaitTermination()
 
 
+@_command
+def _stream_result(name, output, *, write_to=None):
+    """Show what one of the stream commands has stored so far."""
+    if name not in STREAM_RESULTS:
+        sys.exit(f"routemark: the streams are {', '.join(STREAM_RESULTS)}")
+    return _deliver(STREAM_RESULTS[name](output.spark, output.folder), write_to)
+
+
 @_command
 def _query(name, data_dir, *, write_to=None):
     """Run a ready-made report or job over a folder of the standard tables."""
     queries = all_queries()
     if name not in queries:
-        sys.exit("the queries are:\n" + "\n".join(f"  {known}: {query.__doc__}" for known, query in queries.items()))
-    result = queries[name](data_dir.spark, data_dir.folder)
-    return Snapshots(data_dir.spark, write_to).publish(result) if write_to else result.show(truncate=80)
+        sys.exit(f"routemark: no query is called {name}; the command 'queries' lists them")
+    return _deliver(queries[name](data_dir.spark, data_dir.folder), write_to)
+
+
+@_command
+def _queries():
+    """List the ready-made queries."""
+    return "\n".join(f"{name}: {query.__doc__}" for name, query in all_queries().items())
 
 
 @_command
@@ -273,6 +299,10 @@ def _current(output):
     return output.current()
 
 
+def _deliver(result: DataFrame, folder: str | None) -> str | None:
+    return Snapshots(result.sparkSession, folder).publish(result) if folder else result.show(truncate=80)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("routemark", description="Label API audit logs with the operations they called.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -292,9 +322,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = COMMANDS[arguments.pop("command")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("routemark").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
+    readers = {name: read for name, (read, _) in INPUTS.items() if read and name in arguments}
+    spark = session_builder().getOrCreate() if readers else None
     try:
-        readers = {name: read for name, (read, _) in INPUTS.items() if read and name in arguments}
         result = command(**arguments | {name: read(spark, arguments[name]) for name, read in readers.items()})
     except (ConstraintError, InvalidPatternError, FileNotFoundError) as error:
         sys.exit(f"routemark: {error}")

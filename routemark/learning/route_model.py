@@ -67,8 +67,10 @@ class RouteModel:
             F.lit(BASES)[F.col("tier")].alias("basis"),
             "example_uri",
         )
-        best = offers.groupBy("verb", "shape").agg(F.min(F.struct("tier", -F.col("score"), prediction.alias("of"))).alias("best"))
-        return skew_join(shaped, materialize(best, "predictions"), ["verb", "shape"]).select(*calls.columns, "best.of.*")
+        preference = F.struct("tier", -F.col("score"), prediction.alias("prediction"))
+        best = offers.groupBy("verb", "shape").agg(F.min(preference)["prediction"].alias("prediction"))
+        predicted = skew_join(shaped, materialize(best, "predictions"), ["verb", "shape"])
+        return predicted.select(*calls.columns, "prediction.*")
 
 
 def held_out_predictions(events: DataFrame) -> DataFrame:
@@ -113,7 +115,8 @@ def _route_segments(examples: DataFrame, vocabulary_size: int) -> list[int]:
     """The commonest segments that, when one example has them, most other examples of its label have too."""
     # Every example also counts under a null segment, which gives the label's size in the same pass.
     segments = F.array_append(F.array_distinct(_segments()), F.lit(None).cast("long"))
-    counts = materialize(examples.select("op_id", F.explode(segments).alias("segment")).groupBy("op_id", "segment").count(), "segments")
+    mentions = examples.select("op_id", F.explode(segments).alias("segment"))
+    counts = materialize(mentions.groupBy("op_id", "segment").count(), "segments")
     sizes = counts.where(F.col("segment").isNull() & (F.col("count") > 1)).select("op_id", F.col("count").alias("size"))
     uses = skew_join(counts.dropna(), sizes, ["op_id"], "inner").groupBy("segment")
     shared = F.sum(F.col("count") * (F.col("count") - 1.0) / (F.col("size") - 1))

@@ -28,7 +28,8 @@ def event_candidates(events: DataFrame, catalog: Catalog) -> DataFrame:
 
 def request_batch(events: DataFrame, catalog: Catalog, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The distinct ``(audit_id, op_id)`` among the first ``size`` pairs in that order."""
-    return event_candidates(events, catalog).select("audit_id", "op_id").orderBy("audit_id", "op_id").limit(size).distinct()
+    pairs = event_candidates(events, catalog).select("audit_id", "op_id")
+    return pairs.orderBy("audit_id", "op_id").limit(size).distinct()
 
 
 def key_batch(events: DataFrame, catalog: Catalog, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -98,4 +99,5 @@ def _adopt(events: DataFrame, first_step: DataFrame, second_step: DataFrame) ->
     """Carry labels that were worked out on narrow rows into the log, so that payloads move once at most."""
     found = first_step.unionByName(second_step).where(is_labelled()).select(*PRIMARY_KEY, "op_id", "label_source")
     labelled = apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY)
-    return labelled.withColumn("label_source", F.coalesce("label_source", F.when(is_labelled(), "stored").otherwise("none")))
+    source = F.coalesce("label_source", F.when(is_labelled(), "stored").otherwise("none"))
+    return labelled.withColumn("label_source", source)

@@ -31,11 +31,25 @@ def update_statements(labels: DataFrame, size: int = KEYS_PER_STATEMENT) -> Data
     return rendered.drop("keys").sortWithinPartitions("op_id", "chunk")
 
 
-def script_labels(script: DataFrame) -> DataFrame:
-    """Per key of a script's ``(line_id, line)`` rows: the ``op_id`` and ``line_id`` of its last statement."""
+def script_assignments(script: DataFrame) -> DataFrame:
+    """``(request_uri, verb, op_id, line_id)`` for each key of each sound statement among ``(line_id, line)`` rows."""
     line = F.col("line")
     sound = script.where(statements.is_statement(line)).withColumn("op_id", once(statements.statement_label(line)))
-    return latest_rows(sound.select(F.inline(statements.statement_keys(line)), "op_id", "line_id"), KEY, "line_id")
+    return sound.select(F.inline(statements.statement_keys(line)), "op_id", "line_id")
+
+
+def script_labels(script: DataFrame) -> DataFrame:
+    """Per key, the last of a script's assignments, which is the one that stays."""
+    return latest_rows(script_assignments(script), KEY, "line_id")
+
+
+def script_conflicts(script: DataFrame) -> DataFrame:
+    """The keys that a script sets to several labels, so that the order of its lines decides, with the outcome."""
+    by_label = script_assignments(script).groupBy(*KEY, "op_id").agg(F.max("line_id").alias("line_id"))
+    keys = by_label.groupBy(*KEY).agg(
+        F.count("*").alias("n_labels"), F.max_by("op_id", "line_id").alias("op_id"), F.max("line_id").alias("line_id")
+    )
+    return keys.where(F.col("n_labels") > 1)
 
 
 def malformed_lines(script: DataFrame) -> DataFrame:

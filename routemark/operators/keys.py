@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import is_labelled, is_pending
+from routemark.functions.verbs import method_of
 from routemark.operators.skew import skew_join
 from routemark.schemas import KEY
 
@@ -16,6 +17,11 @@ def filter_by_label_state(events: DataFrame, pending: bool) -> DataFrame:
     return events.where(is_pending() if pending else is_labelled())
 
 
+def with_method(calls: DataFrame) -> DataFrame:
+    """Add the ``method`` of each row's verb, which is null for an unknown verb."""
+    return calls.withColumn("method", method_of(F.col("verb")))
+
+
 def find_events(events: DataFrame, **equals: str) -> DataFrame:
     """The events with the given values, as in ``find_events(log, request_uri="/x", verb="get")``.
 

@@ -136,7 +136,8 @@ class Catalog:
         if calls.isStreaming:
             raise ValueError("this catalog is too large to ship to a stream's tasks; match it inside foreachBatch")
         uris = materialize(calls.select(_uri(only).alias("request_uri")).dropna().distinct(), "uris")
-        hits = regex_join(uris, self.distinct_rules().withColumnRenamed("id", "op_id"))
+        pairs = materialize(regex_join(uris, self.distinct_patterns()), "uri-patterns")
+        hits = skew_join(pairs, self.distinct_rules().withColumnRenamed("id", "op_id"), ["regexp"], "inner")
         ranked = F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))
         per_uri = hits.groupBy("request_uri").agg(F.sort_array(F.collect_list(ranked))["rule"].alias("_rules"))
         joined = skew_join(calls, materialize(per_uri, "uri-rules"), ["request_uri"])

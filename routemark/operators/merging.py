@@ -24,7 +24,8 @@ def accepted_deliveries(feed: DataFrame) -> DataFrame:
 
 def rejected_deliveries(feed: DataFrame) -> DataFrame:
     """The deliveries that lack a required column, unchanged, with a ``reason``."""
-    return feed.where(lacks_required()).withColumn("reason", F.concat(F.lit("null in "), F.array_join(missing_columns(), ", ")))
+    reason = F.concat(F.lit("null in "), F.array_join(missing_columns(), ", "))
+    return feed.where(lacks_required()).withColumn("reason", reason)
 
 
 def merge_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def merge_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
     """
     delivered = feed.where(~lacks_required()).select(*PRIMARY_KEY).distinct()
     kept = events.join(delivered, PRIMARY_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
-    stored = events.join(delivered, PRIMARY_KEY, "left_semi").select(*PRIMARY_KEY, F.struct(*KEY, "op_id").alias("stored"))
+    replaced = events.join(delivered, PRIMARY_KEY, "left_semi")
+    stored = replaced.select(*PRIMARY_KEY, F.struct(*KEY, "op_id").alias("stored"))
     same_key = (F.col("stored.request_uri") == F.col("request_uri")) & (F.col("stored.verb") == F.col("verb"))
     upserted = accepted_deliveries(feed).join(stored, PRIMARY_KEY, "left").withColumns(
         {

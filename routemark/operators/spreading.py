@@ -35,9 +35,10 @@ def spread_labels(events: DataFrame) -> DataFrame:
     reached = _relax(nodes.select("node", "reach").dropna(), _jump_chains(links, nodes))
 
     by_key = reached.unionByName(key_sources).groupBy("node").agg(F.min("reach").alias("by_key"))
-    offers = skew_join(pending.withColumn("node", F.array(*KEY)), by_key, ["node"]).withColumn("node", F.array("audit_id"))
+    offers = skew_join(pending.withColumn("node", F.array(*KEY)), by_key, ["node"])
+    offers = skew_join(offers.withColumn("node", F.array("audit_id")), reached, ["node"])
     best = _farther(F.least("by_key", "reach"), F.lit(1))
-    found = skew_join(offers, reached, ["node"]).select(*PRIMARY_KEY, best["op_id"].alias("op_id"), best["hops"].alias("hops"))
+    found = offers.select(*PRIMARY_KEY, best["op_id"].alias("op_id"), best["hops"].alias("hops"))
     spread = apply_labels(events, materialize(found.where(is_labelled()), "new-labels"), PRIMARY_KEY)
     return spread.withColumn("hops", F.coalesce("hops", F.when(is_labelled(), 0)).cast("int"))
 

@@ -42,13 +42,13 @@ def backfill_until_done(
     ``report`` receives ``n_updated`` after each batch and, with ``progress``, the numbers of labelled
     (``found``) and pending (``not_found``) keys before it.
     """
+    if batch_size is not None and batch_size < 1:
+        raise ValueError("a batch must hold at least one key")
     output = Snapshots(events.sparkSession, destination)
     journal = output / "journal" / f"run-{output.next_version()}"
     entry_schema = events.select(*KEY, "op_id").schema
     queue, counts = _work_queue(events, catalog, journal.read_all(entry_schema) if journal.versions() else None)
-    size = math.ceil(max(counts["n_queued"], 1) / DEFAULT_BATCHES) if batch_size is None else batch_size
-    if size < 1:
-        raise ValueError("a batch must hold at least one key")
+    size = batch_size or math.ceil(counts["n_queued"] / DEFAULT_BATCHES)
 
     batch, n_done, found, n_updated = journal.next_version(), 0, counts["found"], None
     while n_updated != 0:

@@ -1,6 +1,5 @@
 """Jobs that bring data in from dumps, databases and the delivery feed, and that dump it out again."""
 
-import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,6 @@ from routemark.session import Tally, materialize, run_together
 from routemark.sources.dumps import decode_lines, write_dump
 from routemark.sources.snapshots import Snapshots
 
-log = logging.getLogger(__name__)
-
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
@@ -46,27 +43,21 @@ def load_event_dump(lines: DataFrame, destination: str) -> Loaded:
     conflicts = skew_join(valid, disputed, PRIMARY_KEY, "left_semi", deal_by=["serial"])
     rejected = decoded.dropna(subset="reason").unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
 
-    loaded = _publish(keys.where("all_agree").select("row.*"), rejected.select(*lines.columns, "reason"), destination)
-    counts = loaded.counts | {"n_repeated": read.totals()["n_lines"] - sum(loaded.counts.values())}
-    log.info("loaded %s: %s", loaded.path, counts)
-    return replace(loaded, counts=counts)
+    events = keys.where("all_agree").select("row.*")
+    return _publish(events, rejected.select(*lines.columns, "reason"), destination, read.totals()["n_lines"])
 
 
 def load_catalog_dump(lines: DataFrame, destination: str) -> Loaded:
     """Load every valid line as a rule, with its ``dump_file``. Patterns are checked when they are used, not here."""
     decoded = decode_lines(lines, RULES)
     rules = decoded.where(F.col("reason").isNull()).select("dump_file", *RULES.fieldNames())
-    loaded = _publish(rules, decoded.dropna(subset="reason").select(*lines.columns, "reason"), destination)
-    log.info("loaded %s: %s", loaded.path, loaded.counts)
-    return loaded
+    return _publish(rules, decoded.dropna(subset="reason").select(*lines.columns, "reason"), destination)
 
 
 def merge_feed_into_log(events: DataFrame, feed: DataFrame, destination: str) -> Loaded:
     """Publish the log with the feed upserted. The returned table also has each row's ``outcome``."""
     merged = merge_feed(events, feed)
-    loaded = _publish(merged.drop("outcome"), rejected_deliveries(feed), destination)
-    log.info("merged into %s: %s", loaded.path, loaded.counts)
-    return replace(loaded, table=merged)
+    return replace(_publish(merged.drop("outcome"), rejected_deliveries(feed), destination), table=merged)
 
 
 def dump_tables(events: DataFrame, rules: DataFrame, destination: str) -> dict[str, str]:
@@ -80,11 +71,17 @@ def dump_tables(events: DataFrame, rules: DataFrame, destination: str) -> dict[s
     return dict(zip(["audit_events", "api_operations"], folders))
 
 
-def _publish(table: DataFrame, rejected: DataFrame, destination: str) -> Loaded:
-    """Write the quarantine, then the table, so that a finished table never lacks its quarantine."""
+def _publish(table: DataFrame, rejected: DataFrame, destination: str, n_lines: int | None = None) -> Loaded:
+    """Write the quarantine, then the table, so that a finished table never lacks its quarantine.
+
+    Those of the ``n_lines`` that are in neither count as repeated.
+    """
     output = Snapshots(table.sparkSession, destination)
     n_loaded, n_rejected = Tally(n_loaded=F.lit(1)), Tally(n_rejected=F.lit(1))
     (output / "quarantine").publish(n_rejected.watch(rejected))
     path = output.publish(n_loaded.watch(table))
     counts = n_loaded.totals() | n_rejected.totals()
+    if n_lines is not None:
+        counts["n_repeated"] = n_lines - sum(counts.values())
+    output.report(path, counts)
     return Loaded(path, counts, output.read(table.schema), (output / "quarantine").read(rejected.schema))

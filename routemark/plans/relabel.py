@@ -1,6 +1,5 @@
 """Jobs that change labels and publish the log as a new snapshot."""
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,8 +14,6 @@ from routemark.schemas import EVENT_COLUMNS, EVENTS
 from routemark.session import Tally, materialize, run_together
 from routemark.sources.snapshots import Snapshots
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Relabelled:
@@ -54,9 +51,9 @@ def relabel(
         n_left=is_pending(),
         **measures,
     )
-    path = Snapshots(events.sparkSession, destination).publish(tally.watch(trace).select(*EVENT_COLUMNS))
-    result = Relabelled(path, tally.totals(), trace)
-    log.info("wrote %s: %s", result.path, result.counts)
+    output = Snapshots(events.sparkSession, destination)
+    result = Relabelled(output.publish(tally.watch(trace).select(*EVENT_COLUMNS)), tally.totals(), trace)
+    output.report(result.path, result.counts)
     return result
 
 
@@ -69,12 +66,12 @@ def replay_script(events: DataFrame, script: DataFrame, destination: str) -> Rel
     """Apply a script's ``(line_id, line)`` rows to the log. Malformed lines go to ``destination/quarantine``."""
     quarantine = Snapshots(events.sparkSession, destination) / "quarantine"
     set_aside = Tally(n_malformed=F.lit(1))
-    labels, _ = run_together(
+    labels, set_aside_path = run_together(
         events.sparkSession,
         lambda: materialize(script_labels(script), "script-labels"),
         lambda: quarantine.publish(set_aside.watch(malformed_lines(script))),
     )
-    log.info("set aside in %s: %s", quarantine.folder, set_aside.totals())
+    quarantine.report(set_aside_path, set_aside.totals())
     result = relabel(
         events,
         lambda rows: apply_labels(rows, labels, overwrite=True),

@@ -32,7 +32,9 @@ def export_labels(events: DataFrame, destination: str, size: int = KEYS_PER_STAT
     return Exported(write_script(statements, Snapshots(events.sparkSession, destination)), statements)
 
 
-def export_label_delta(events: DataFrame, origin: DataFrame, destination: str, size: int = KEYS_PER_STATEMENT) -> Exported:
+def export_label_delta(
+    events: DataFrame, origin: DataFrame, destination: str, size: int = KEYS_PER_STATEMENT
+) -> Exported:
     """Publish a script of only the labels that would change ``origin``. Its content is their ``label_delta``."""
     delta = materialize(label_delta(events, origin), "delta")
     return Exported(export_labels(delta, destination, size).path, delta)

@@ -56,7 +56,8 @@ def catalog_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DRAFT_RULE_TRIAL_SQL = f"""WITH {MATCHING},
 draft AS (
-    SELECT DISTINCT id, method, regexp, TRY(regexp_matches('', regexp)) IS NOT NULL AS is_valid FROM api_operations_draft)
+    SELECT DISTINCT id, method, regexp, TRY(regexp_matches('', regexp)) IS NOT NULL AS is_valid
+    FROM api_operations_draft)
 SELECT d.*, if(is_valid, count(k.verb), NULL) AS n_fit,
     if(is_valid, count(k.verb) FILTER (n_bytes IS NULL), NULL) AS n_gained,
     if(is_valid, count(*) FILTER (n_bytes < strlen(d.regexp)), NULL) AS n_taken
@@ -110,3 +111,9 @@ def suggest_labels_for_unmatched(spark: SparkSession, data_dir: str) -> DataFram
 def mine_rule_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed rules that would fit the calls which the catalog misses."""
     return templates.mine_rule_templates(*log_and_catalog(spark, data_dir))
+
+
+def mined_rule_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mined rules tried on the whole log, to show which would also take calls from the rules in force."""
+    events, catalog = log_and_catalog(spark, data_dir)
+    return rules.draft_rule_trial(events, catalog, templates.mine_rule_templates(events, catalog))

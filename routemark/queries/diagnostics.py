@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routemark.operators import matching
 from routemark.queries.definitions import MATCHING
 from routemark.queries.inputs import log_and_catalog
 from routemark.reports import diagnostics
@@ -31,6 +32,15 @@ def uri_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.uri_pattern_matches(_uris(spark, data_dir))
 
 
+REGEX_JOIN_SQL = f"WITH {MATCHING} SELECT * FROM matches"
+
+
+def regex_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged URI with every pattern found in it, by the join that serves catalogs of any size."""
+    events, catalog = log_and_catalog(spark, data_dir)
+    return matching.regex_join(events.select("request_uri").distinct(), catalog.distinct_patterns())
+
+
 MATCH_SETS_SQL = f"WITH {_PENDING} SELECT request_uri, regexps, len(regexps) AS n_matches FROM uris"
 
 

@@ -12,6 +12,7 @@ from routemark.sources.dumps import line_faults
 from routemark.sources.tables import Tables
 from routemark.sources.text import read_lines
 
+_TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{1,6})?[+-][01]\d(:[0-5]\d)?"
 # DuckDB's json_valid also admits NaN and trailing commas, which these two patterns rule out.
 _JSON_STRING = r'"([^"\\]|\\.)*"'
 _LAX_JSON = r"(?i)nan|inf|,\s*[\]}]"
@@ -20,8 +21,10 @@ _LAX_JSON = r"(?i)nan|inf|,\s*[\]}]"
 def decoded_dump_sql(dump: str, schema: StructType) -> str:
     """Table expressions for a table of dump lines: ``<dump>_faults``, and ``<dump>_rows`` for the valid lines."""
     unescaped = " ".join(f"WHEN '{escape}' THEN chr({ord(char)})" for char, escape in ESCAPES.items())
-    typed = {"audit_id": "lower({})", "request_ts": "TRY_CAST({} AS TIMESTAMPTZ)", "stage_ts": "TRY_CAST({} AS TIMESTAMPTZ)"}
-    columns = ", ".join(typed.get(name, "{}").format(f"min(text) FILTER (name = '{name}')") + f" AS {name}" for name in schema.names)
+    casts = {"audit_id": "lower({})"} | dict.fromkeys(["request_ts", "stage_ts"], "TRY_CAST({} AS TIMESTAMPTZ)")
+    columns = ", ".join(
+        casts.get(name, "{}").format(f"min(text) FILTER (name = '{name}')") + f" AS {name}" for name in schema.names
+    )
     return rf"""
 {dump}_fields AS (
     SELECT *, if(field = '\N', NULL, coalesce(array_to_string(
@@ -36,10 +39,11 @@ def decoded_dump_sql(dump: str, schema: StructType) -> str:
         WHEN text IS NULL THEN if(name IN {required_columns(schema)}, 'null_value', NULL)
         WHEN name = 'audit_id' AND TRY_CAST(text AS UUID)::VARCHAR IS DISTINCT FROM lower(text) THEN 'bad_uuid'
         WHEN name IN {JSON_COLUMNS}
-            AND (NOT json_valid(text) OR regexp_matches(regexp_replace(text, '{_JSON_STRING}', '0', 'g'), '{_LAX_JSON}'))
+            AND (NOT json_valid(text)
+                OR regexp_matches(regexp_replace(text, '{_JSON_STRING}', '0', 'g'), '{_LAX_JSON}'))
             THEN 'bad_json'
         WHEN name IN ('request_ts', 'stage_ts') AND (TRY_CAST(text AS TIMESTAMPTZ) IS NULL OR text LIKE '0000%'
-            OR NOT regexp_full_match(text, '\d{{4}}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){{2}}(\.\d{{1,6}})?[+-][01]\d(:[0-5]\d)?'))
+            OR NOT regexp_full_match(text, '{_TIME}'))
             THEN 'bad_timestamp' END AS fault
     FROM {dump}_fields WHERE fault IS NOT NULL
     UNION ALL
@@ -80,7 +84,9 @@ def clone_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dumped_lines_sql(table: str, schema: StructType) -> str:
     in_utc = "rtrim(rtrim(strftime(make_timestamp(epoch_us({})), '%Y-%m-%d %H:%M:%S.%f'), '0'), '.') || '+00'"
-    texts = ", ".join(in_utc.format(field.name) if field.dataType == TimestampType() else field.name for field in schema)
+    texts = ", ".join(
+        in_utc.format(field.name) if field.dataType == TimestampType() else field.name for field in schema
+    )
     escaped = r"replace(text, '\', '\\')"
     for char, escape in ESCAPES.items():
         escaped = f"replace({escaped}, chr({ord(char)}), '{escape}')"
@@ -96,5 +102,5 @@ def dump_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the log and the catalog as text, and read the lines back."""
     tables = Tables(spark, data_dir)
     folders = loading.dump_tables(tables["audit_events"], tables["api_operations"], scratch_folder(spark, "dumps"))
-    events, rules = (read_lines(spark, path).select(F.lit(name).alias("table_name"), "line") for name, path in folders.items())
-    return events.union(rules)
+    events, rules = (read_lines(spark, path).withColumn("table_name", F.lit(name)) for name, path in folders.items())
+    return events.union(rules).select("table_name", "line")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from routemark.functions.columns import differs
-from routemark.operators import constraints, labelling, merging
+from routemark.operators import constraints, export, labelling, merging
 from routemark.plans import loading, restore
 from routemark.plans.relabel import relabel, replay_script
 from routemark.queries.definitions import COLUMNS, IS_COMPLETE, MATCHING, STORED
@@ -15,7 +15,8 @@ from routemark.sources.tables import Tables
 EXPORT_UPDATE_SCRIPT_SQL = """
 WITH chunked AS (
     SELECT *, (row_number() OVER (PARTITION BY op_id ORDER BY request_uri, verb) - 1) // 1000 AS chunk,
-        format($$(request_uri = '{}' and verb = '{}')$$, replace(request_uri, $$'$$, $$''$$), replace(verb, $$'$$, $$''$$)) AS test
+        format($$(request_uri = '{}' and verb = '{}')$$,
+            replace(request_uri, $$'$$, $$''$$), replace(verb, $$'$$, $$''$$)) AS test
     FROM (SELECT DISTINCT op_id, request_uri, verb FROM audit_events WHERE op_id IS NOT NULL))
 SELECT op_id, chunk, count(*) AS n_keys,
     format($$update audit_events set op_id = '{}' where ({});$$,
@@ -38,7 +39,8 @@ GROUP BY request_uri, verb, greatest_label HAVING n_same < count(*)"""
 def export_label_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a script of only the labels that would change the original log, and list their effect."""
     tables = Tables(spark, data_dir)
-    return restore.export_label_delta(tables["audit_events"], tables["origin_events"], scratch_folder(spark, "script")).content
+    events, origin = tables["audit_events"], tables["origin_events"]
+    return restore.export_label_delta(events, origin, scratch_folder(spark, "script")).content
 
 
 REPLAY_LABELS_SQL = f"""WITH {STORED}
@@ -50,12 +52,13 @@ FROM origin_events o LEFT JOIN stored USING (request_uri, verb)"""
 def replay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the working copy's labels straight into the original log."""
     tables = Tables(spark, data_dir)
-    result = relabel(tables["origin_events"], labelling.replay_labels, tables["audit_events"], destination=scratch_folder(spark, "log"))
+    events, origin = tables["audit_events"], tables["origin_events"]
+    result = relabel(origin, labelling.replay_labels, events, destination=scratch_folder(spark, "log"))
     return result.trace.select(*PRIMARY_KEY, "op_id", differs("old_op_id", "op_id").alias("changed"))
 
 
-REPLAY_UPDATE_SCRIPT_SQL = """
-WITH lines AS (
+_ASSIGNMENTS = """
+lines AS (
     SELECT line_id, regexp_replace(line, $$'([^']|'')*'$$, $$''$$, 'g') AS outline,
         [replace(quoted[2:-2], $$''$$, $$'$$) FOR quoted IN regexp_extract_all(line, $$'([^']|'')*'$$)] AS texts
     FROM update_script),
@@ -64,8 +67,11 @@ tests AS (
     WHERE outline = $$update audit_events set op_id = '' where ((request_uri = '' and verb = '')$$
         || repeat($$ or (request_uri = '' and verb = '')$$, len(texts) // 2 - 1) || ');'),
 last_words AS (
-    SELECT texts[i] AS request_uri, texts[i + 1] AS verb, arg_max(texts[1], line_id) AS label, max(line_id) AS line_id
-    FROM tests GROUP BY 1, 2)
+    SELECT texts[i] AS request_uri, texts[i + 1] AS verb, count(DISTINCT texts[1]) AS n_labels,
+        arg_max(texts[1], line_id) AS label, max(line_id) AS line_id
+    FROM tests GROUP BY 1, 2)"""
+
+REPLAY_UPDATE_SCRIPT_SQL = f"""WITH {_ASSIGNMENTS}
 SELECT audit_id, stage, coalesce(label, op_id) AS op_id, line_id
 FROM origin_events LEFT JOIN last_words USING (request_uri, verb)"""
 
@@ -77,6 +83,15 @@ def replay_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.trace.select(*PRIMARY_KEY, "op_id", "line_id")
 
 
+SCRIPT_CONFLICTS_SQL = f"""WITH {_ASSIGNMENTS}
+SELECT request_uri, verb, n_labels, label AS op_id, line_id FROM last_words WHERE n_labels > 1"""
+
+
+def script_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys on which the scripts of different working copies disagree, to review before a replay."""
+    return export.script_conflicts(Tables(spark, data_dir)["update_script"])
+
+
 CLONE_CLASSIFY_RESTORE_SQL = f"""WITH {MATCHING}
 SELECT audit_id, stage, o.op_id AS old_op_id, coalesce(label, o.op_id) AS op_id
 FROM origin_events o
@@ -139,7 +154,8 @@ def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEY_VIOLATIONS_SQL = f"""
-SELECT audit_id, stage, count(*) AS n_rows, count(DISTINCT ({COLUMNS})) AS n_versions, max(delivery_id) AS last_delivery_id
+SELECT audit_id, stage, count(*) AS n_rows, count(DISTINCT ({COLUMNS})) AS n_versions,
+    max(delivery_id) AS last_delivery_id
 FROM audit_feed WHERE audit_id IS NOT NULL AND stage IS NOT NULL GROUP BY audit_id, stage HAVING n_rows > 1"""
 
 

@@ -99,7 +99,8 @@ _BY_REQUEST = """
 request_labels AS (
     SELECT audit_id, min(id) AS by_rule
     FROM audit_events JOIN fits USING (request_uri, verb) WHERE op_id IS NULL GROUP BY audit_id),
-by_request AS (SELECT *, coalesce(op_id, by_rule) AS label FROM audit_events LEFT JOIN request_labels USING (audit_id))"""
+by_request AS (
+    SELECT *, coalesce(op_id, by_rule) AS label FROM audit_events LEFT JOIN request_labels USING (audit_id))"""
 
 BACKFILL_BY_AUDIT_ID_SQL = f"WITH {MATCHING}, {_BY_REQUEST} SELECT audit_id, stage, label AS op_id FROM by_request"
 
@@ -175,7 +176,8 @@ def event_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.event_candidates(*log_and_catalog(spark, data_dir))
 
 
-PREVIEW_BATCH_SQL = f"SELECT DISTINCT * FROM (SELECT audit_id, op_id FROM ({EVENT_CANDIDATES_SQL}) ORDER BY ALL LIMIT 500)"
+PREVIEW_BATCH_SQL = f"""
+SELECT DISTINCT * FROM (SELECT audit_id, op_id FROM ({EVENT_CANDIDATES_SQL}) ORDER BY ALL LIMIT 500)"""
 
 
 def preview_batch(spark: SparkSession, data_dir: str) -> DataFrame:

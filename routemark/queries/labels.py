@@ -18,6 +18,14 @@ def pending_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.work_queue(read_log(spark, data_dir))
 
 
+PENDING_EVENTS_SQL = f"SELECT *, {METHOD} AS method FROM audit_events WHERE op_id IS NULL"
+
+
+def pending_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that still lack a label, each with the method of its verb."""
+    return keys.with_method(keys.filter_by_label_state(read_log(spark, data_dir), pending=True))
+
+
 PENDING_URIS_SQL = "SELECT request_uri, count(*) AS n_pending FROM audit_events WHERE op_id IS NULL GROUP BY ALL"
 
 
@@ -36,7 +44,8 @@ def label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_PROGRESS_SQL = """
-SELECT count(DISTINCT if(op_id IS NULL, NULL, call)) AS found, count(DISTINCT if(op_id IS NULL, call, NULL)) AS not_found
+SELECT count(DISTINCT if(op_id IS NULL, NULL, call)) AS found,
+    count(DISTINCT if(op_id IS NULL, call, NULL)) AS not_found
 FROM (SELECT concat(request_uri, verb) AS call, op_id FROM audit_events)"""
 
 

@@ -44,7 +44,8 @@ def stream_upsert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a labelled log up to date from a feed that repeats and corrects events."""
     target = scratch_target(spark)
     ingest.start_log_upserts(_feed(spark, data_dir), read_catalog(spark, data_dir), target).awaitTermination()
-    return ingest.read_log(spark, target.destination).select(*PRIMARY_KEY, "delivery_id", "verb", "request_uri", "op_id")
+    stored = ingest.read_log(spark, target.destination)
+    return stored.select(*PRIMARY_KEY, "delivery_id", "verb", "request_uri", "op_id")
 
 
 STREAM_LABEL_PROGRESS_SQL = f"""WITH {_DELIVERIES}
@@ -75,7 +76,8 @@ def stream_hourly_operation_hits(spark: SparkSession, data_dir: str) -> DataFram
 
 STREAM_UNMATCHED_ALERTS_SQL = f"""WITH {_DELIVERIES}
 SELECT request_uri, verb,
-    CASE WHEN regexps IS NULL THEN 'no_pattern' WHEN method IS NULL THEN 'unknown_verb' ELSE 'method_miss' END AS reason,
+    CASE WHEN regexps IS NULL THEN 'no_pattern' WHEN method IS NULL THEN 'unknown_verb'
+         ELSE 'method_miss' END AS reason,
     count(*) AS n_deliveries, min(received_ts) AS first_seen, max(received_ts) AS last_seen
 FROM deliveries JOIN keys USING (request_uri, verb) LEFT JOIN match_lists USING (request_uri)
 WHERE label IS NULL GROUP BY ALL"""

@@ -52,7 +52,8 @@ def operation_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 API_COVERAGE_ROLLUP_SQL = f"""WITH {MATCHING}
-SELECT (3 - grouping(category) - grouping(api_group) - grouping(version))::INTEGER AS depth, category, api_group, version,
+SELECT (3 - grouping(category) - grouping(api_group) - grouping(version))::INTEGER AS depth,
+    category, api_group, version,
     count(DISTINCT id) AS n_operations, count(DISTINCT op_id) AS n_called,
     count(DISTINCT op_id) FILTER (test_name IS NOT NULL) AS n_tested, n_tested / n_operations AS tested_share
 FROM api_operations LEFT JOIN calls ON op_id = id
@@ -94,7 +95,8 @@ runs AS (
 cells AS (
     SELECT *, lag(place) OVER (PARTITION BY op_id ORDER BY place) AS last_seen
     FROM runs JOIN (SELECT DISTINCT testrun_id, op_id FROM calls) USING (testrun_id))
-SELECT testrun_id, started, count(*) AS n_operations, count(*) FILTER (last_seen IS DISTINCT FROM place - 1) AS n_gained,
+SELECT testrun_id, started, count(*) AS n_operations,
+    count(*) FILTER (last_seen IS DISTINCT FROM place - 1) AS n_gained,
     lag(count(*), 1, 0) OVER (ORDER BY place) - count(*) FILTER (last_seen = place - 1) AS n_lost,
     count(*) - count(last_seen) AS n_first
 FROM cells GROUP BY testrun_id, started, place"""

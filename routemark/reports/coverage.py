@@ -52,9 +52,11 @@ def coverage_changes(calls: DataFrame) -> DataFrame:
     """Per test run in order of start: the operations gained and lost since the run before, and first reached."""
     runs = calls.dropna(subset="testrun_id").groupBy("testrun_id")
     runs = runs.agg(F.min("request_ts").alias("started"), F.collect_set("op_id").alias("operations"))
-    runs = number_rows(runs.withColumn("is_undated", F.col("started").isNull()), [], ["is_undated", "started", "testrun_id"], "place")
+    runs = runs.withColumn("is_undated", F.col("started").isNull())
+    runs = number_rows(runs, [], ["is_undated", "started", "testrun_id"], "place")
     previous = runs.select((F.col("place") + 1).alias("place"), F.col("operations").alias("previous"))
-    debuts = runs.select("place", F.explode("operations").alias("op_id")).groupBy("op_id").agg(F.min("place").alias("place"))
+    cells = runs.select("place", F.explode("operations").alias("op_id"))
+    debuts = cells.groupBy("op_id").agg(F.min("place").alias("place"))
     compared = runs.join(previous, "place", "left").join(debuts.groupBy("place").count(), "place", "left")
     before = F.coalesce("previous", F.array())
     return compared.select(
@@ -69,12 +71,14 @@ def coverage_changes(calls: DataFrame) -> DataFrame:
 
 def query_parameter_coverage(calls: DataFrame) -> DataFrame:
     """The query parameters that each operation is called with."""
-    return _feature_coverage(calls.where(F.col("request_uri").contains("?")), parameter_names(F.col("request_uri")), "param_name")
+    uri = F.col("request_uri")
+    return _feature_coverage(calls.where(uri.contains("?")), parameter_names(uri), "param_name")
 
 
 def payload_field_coverage(calls: DataFrame) -> DataFrame:
     """The fields of the request body that each operation receives."""
-    return _feature_coverage(calls.where(F.col("requestspec").contains(":")), field_paths(F.col("requestspec")), "field_path")
+    body = F.col("requestspec")
+    return _feature_coverage(calls.where(body.contains(":")), field_paths(body), "field_path")
 
 
 def _feature_coverage(calls: DataFrame, features: Column, name: str) -> DataFrame:

@@ -61,7 +61,8 @@ def stale_matches(uris: DataFrame, later: DataFrame) -> DataFrame:
 def key_candidates(keys: DataFrame) -> DataFrame:
     """One row per key and fitting rule, with the rule's ``place`` from 1."""
     ranked = keys.select(*KEY, "method", F.posexplode("candidates").alias("index", "rule"))
-    return ranked.select(*KEY, "method", "rule.op_id", "rule.regexp", "rule.n_copies", (F.col("index") + 1).cast("long").alias("place"))
+    place = (F.col("index") + 1).cast("long").alias("place")
+    return ranked.select(*KEY, "method", "rule.op_id", "rule.regexp", "rule.n_copies", place)
 
 
 def winning_rules(keys: DataFrame) -> DataFrame:
@@ -81,22 +82,23 @@ def method_misses(keys: DataFrame) -> DataFrame:
 
 def duplicate_rule_hits(keys: DataFrame) -> DataFrame:
     """One row per key and pattern that several catalog rows of the key's method state."""
-    hits = keys.where(count_rows(F.col("candidates")) > 1).withColumn("regexp", F.explode(F.array_distinct("candidates.regexp")))
+    hits = keys.where(_is_ambiguous()).withColumn("regexp", F.explode(F.array_distinct("candidates.regexp")))
     stating = F.filter("candidates", lambda rule: rule["regexp"] == F.col("regexp"))
     return hits.where(count_rows(stating) > 1).select(*KEY, "method", "regexp", _row_ids(stating).alias("op_ids"))
 
 
 def ambiguous_keys(keys: DataFrame) -> DataFrame:
     """The keys that several catalog rows fit, with the winner."""
-    ambiguous = keys.where(count_rows(F.col("candidates")) > 1)
-    return ambiguous.select(*KEY, "method", "regexps", _row_ids(F.col("candidates")).alias("op_ids"), *_winner_columns())
+    op_ids = _row_ids(F.col("candidates")).alias("op_ids")
+    return keys.where(_is_ambiguous()).select(*KEY, "method", "regexps", op_ids, *_winner_columns())
 
 
 def outranked_candidates(keys: DataFrame) -> DataFrame:
     """The rules that lost a key to a strictly longer pattern."""
     best = F.get("candidates", 0)
     shorter = F.filter("candidates", lambda rule: F.octet_length(rule["regexp"]) < F.octet_length(best["regexp"]))
-    losers = keys.select(*KEY, F.inline(shorter), label_of(best).alias("winner_id"), best["regexp"].alias("winner_regexp"))
+    winner = [label_of(best).alias("winner_id"), best["regexp"].alias("winner_regexp")]
+    losers = keys.select(*KEY, F.inline(shorter), *winner)
     return losers.drop("method", "n_copies")
 
 
@@ -110,7 +112,8 @@ def with_doubts(keys: DataFrame) -> DataFrame:
 def findings(doubted: DataFrame) -> DataFrame:
     """The keys of ``with_doubts`` that have any, with the rules that fit them and the winner."""
     op_ids = _row_ids(F.col("candidates")).alias("op_ids")
-    return doubted.where(F.size("doubts") > 0).select(*KEY, "doubts", "n_pending", "regexps", op_ids, *_winner_columns())
+    doubtful = doubted.where(F.size("doubts") > 0)
+    return doubtful.select(*KEY, "doubts", "n_pending", "regexps", op_ids, *_winner_columns())
 
 
 def outcome() -> Column:
@@ -143,9 +146,15 @@ def unmatched_path_prefixes(events: DataFrame, catalog: Catalog, depth: int = 3)
 
 def _winner_columns() -> list[Column]:
     best = F.get("candidates", 0)
-    return [label_of(best).alias("op_id"), best["regexp"].alias("regexp"), F.octet_length(best["regexp"]).cast("long").alias("n_bytes")]
+    n_bytes = F.octet_length(best["regexp"]).cast("long")
+    return [label_of(best).alias("op_id"), best["regexp"].alias("regexp"), n_bytes.alias("n_bytes")]
+
+
+def _is_ambiguous() -> Column:
+    return count_rows(F.col("candidates")) > 1
 
 
 def _row_ids(rules: Column) -> Column:
     """The ids of the catalog rows behind an array of distinct rules, ascending and with repeats."""
-    return F.sort_array(F.flatten(F.transform(rules, lambda rule: F.array_repeat(rule["op_id"], rule["n_copies"].cast("int")))))
+    repeated = F.transform(rules, lambda rule: F.array_repeat(rule["op_id"], rule["n_copies"].cast("int")))
+    return F.sort_array(F.flatten(repeated))

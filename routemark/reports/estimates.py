@@ -46,7 +46,8 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
     """From ``daily_uri_summaries`` alone: each label's distinct URIs over a day and the six days before it."""
     spread = summaries.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
     weeks = spread.groupBy("op_id", F.date_add("call_date", "days_later").alias("call_date")).agg(
-        F.sum(F.when(F.col("days_later") == 0, F.col("n_events"))).alias("n_events"), _estimate("uris").alias("uris_week")
+        F.sum(F.when(F.col("days_later") == 0, F.col("n_events"))).alias("n_events"),
+        _estimate("uris").alias("uris_week"),
     )
     return weeks.dropna(subset="n_events")
 

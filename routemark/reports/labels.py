@@ -1,11 +1,10 @@
 """The state of the stored labels, and what labelling jobs would do to them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import is_labelled, is_pending
-from routemark.functions.verbs import method_of
-from routemark.operators.keys import key_counts, key_summary, label_mapping
+from routemark.operators.keys import key_counts, key_summary, label_mapping, with_method
 from routemark.operators.matching import Catalog, label_of
 from routemark.operators.skew import number_rows, skew_join
 from routemark.schemas import KEY, PRIMARY_KEY
@@ -14,7 +13,7 @@ from routemark.schemas import KEY, PRIMARY_KEY
 def work_queue(events: DataFrame) -> DataFrame:
     """Each pending key with its method and its numbers of pending and labelled events."""
     pending = key_counts(events).where(F.col("n_pending") > 0)
-    return pending.select(*KEY, method_of(F.col("verb")).alias("method"), "n_pending", "n_labelled")
+    return with_method(pending).select(*KEY, "method", "n_pending", "n_labelled")
 
 
 def label_progress(events: DataFrame) -> DataFrame:
@@ -23,7 +22,9 @@ def label_progress(events: DataFrame) -> DataFrame:
     A call is the URI and verb joined with no separator, which keeps the figures comparable with those
     that ``count(distinct request_uri || verb)`` gives in a database.
     """
-    calls = events.groupBy(F.concat(*KEY)).agg(F.bool_or(is_labelled()).alias("found"), F.bool_or(is_pending()).alias("not_found"))
+    calls = events.groupBy(F.concat(*KEY)).agg(
+        F.bool_or(is_labelled()).alias("found"), F.bool_or(is_pending()).alias("not_found")
+    )
     return calls.agg(F.count_if("found").alias("found"), F.count_if("not_found").alias("not_found"))
 
 
@@ -46,14 +47,15 @@ def run_summary(events: DataFrame, catalog: Catalog) -> DataFrame:
 
 def rows_with_donor(events: DataFrame) -> DataFrame:
     """The pending events whose key has labelled events, with the numbers of those events and their labels."""
-    donors = label_mapping(events).groupBy(*KEY).agg(F.sum("n_events").alias("n_donors"), F.count("*").alias("n_labels"))
+    by_key = label_mapping(events).groupBy(*KEY)
+    donors = by_key.agg(F.sum("n_events").alias("n_donors"), F.count("*").alias("n_labels"))
     pending = events.where(is_pending()).select(*PRIMARY_KEY, *KEY)
     return skew_join(pending, donors, KEY, "inner").select(*pending.columns, "n_donors", "n_labels")
 
 
 def used_operations(events: DataFrame, rules: DataFrame) -> DataFrame:
     """The stored labels in ascending order, with their traffic and whether the catalog knows them."""
-    labels = label_mapping(events).groupBy("op_id").agg(F.sum("n_events").alias("n_events"), F.count("*").alias("n_keys"))
+    labels = _events_and_keys(label_mapping(events).groupBy("op_id"))
     placed = _with_in_catalog(number_rows(labels, [], ["op_id"], "place"), rules)
     return placed.select("op_id", "place", "n_events", "n_keys", "in_catalog")
 
@@ -75,7 +77,7 @@ def stored_label_audit(events: DataFrame, catalog: Catalog) -> DataFrame:
         F.array_contains("candidates.op_id", F.col("op_id")), "outranked"
     )
     judged = catalog.with_candidates(label_mapping(events)).groupBy("op_id", by_rules.alias("verdict"))
-    totals = _with_in_catalog(judged.agg(F.sum("n_events").alias("n_events"), F.count("*").alias("n_keys")), catalog.rules)
+    totals = _with_in_catalog(_events_and_keys(judged), catalog.rules)
     verdict = F.coalesce("verdict", F.when(F.col("in_catalog"), "misfit").otherwise("unknown"))
     return totals.select("op_id", verdict.alias("verdict"), "n_events", "n_keys")
 
@@ -117,6 +119,10 @@ def review_sample(events: DataFrame, size: int = 20, seed: int = 0) -> DataFrame
     return drawn.join(sizes, "op_id").select("op_id", F.col("slot").cast("long"), "n_keys", *KEY)
 
 
+def _events_and_keys(mapping: GroupedData) -> DataFrame:
+    return mapping.agg(F.sum("n_events").alias("n_events"), F.count("*").alias("n_keys"))
+
+
 def _events_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("n_events")).otherwise(0))
 

@@ -24,10 +24,13 @@ TOKEN_HAZARDS = {
     "nested_class": (rf"\A\[(?:{_POSIX_CLASS}|\\.|[^\[])*+\[", "Java opens a nested class at a [ in a class"),
     "named_group": (r"\A\(\?P<", "Java and PostgreSQL reject (?P<name>...)"),
     "literal_brace": (r"\A\{\z", "Java rejects a { that starts no count"),
-    "unicode_class": (r"\A(?!\\Q)(?:[^\\]|\\[^pP])*+\\[pP]", r"PostgreSQL has no \p, and Java names scripts differently"),
+    "unicode_class": (
+        r"\A(?!\\Q)(?:[^\\]|\\[^pP])*+\\[pP]",
+        r"PostgreSQL has no \p, and Java names scripts differently",
+    ),
     "quoted_text": (r"\A\\Q", r"PostgreSQL rejects \Q...\E"),
     "end_of_text": (r"\A\\z\z", r"PostgreSQL spells \z as \Z"),
-    "word_boundary": (r"\A\\[bB]\z", r"PostgreSQL reads \b as a backspace, and Java's word letters depend on its version"),
+    "word_boundary": (r"\A\\[bB]\z", r"PostgreSQL reads \b as a backspace, and Java's word letters vary by version"),
     "space_class": (r"\A(?!\\Q)(?:[^\\]|\\[^sSv])*+\\[sSv]", r"Java's \s and \v include more characters"),
     "octal_escape": (r"\A\\[1-7]\z", "Java reads this octal escape as a back-reference"),
     "inline_flag": (r"\A\(\?[a-z-]*[mU]", "(?m) and (?U) mean other things in Java"),
@@ -59,7 +62,10 @@ def dialect_hazards(catalogs: Mapping[str, DataFrame], line_breaks: bool = False
         "Java's (?i) folds ASCII letters only",
     )
     hazards["nested_repeat"] = (_has_nested_repeat(tokens), "a backtracking engine can stall or overflow its stack")
-    found = [F.when(applies, F.struct(F.lit(name).alias("hazard"), F.lit(detail).alias("detail"))) for name, (applies, detail) in hazards.items()]
+    found = [
+        F.when(applies, F.struct(F.lit(name).alias("hazard"), F.lit(detail).alias("detail")))
+        for name, (applies, detail) in hazards.items()
+    ]
     valid = _checked_patterns(catalogs).where(F.col("reason").isNull())
     tokenized = valid.withColumn("tokens", F.regexp_extract_all("regexp", F.lit(_TOKEN), 0))
     return tokenized.select("table_name", "regexp", F.inline(F.array_compact(F.array(*found))), "n_rules", "op_ids")
@@ -68,7 +74,8 @@ def dialect_hazards(catalogs: Mapping[str, DataFrame], line_breaks: bool = False
 def _checked_patterns(catalogs: Mapping[str, DataFrame]) -> DataFrame:
     named = [rules.select(F.lit(name).alias("table_name"), "regexp", "id") for name, rules in catalogs.items()]
     patterns = reduce(DataFrame.union, named).groupBy("table_name", "regexp")
-    return with_syntax_error(patterns.agg(F.count("*").alias("n_rules"), F.sort_array(F.collect_set("id")).alias("op_ids")))
+    op_ids = F.sort_array(F.collect_set("id"))
+    return with_syntax_error(patterns.agg(F.count("*").alias("n_rules"), op_ids.alias("op_ids")))
 
 
 def _has_token(tokens: Column, form: str) -> Column:

@@ -15,7 +15,8 @@ _RULE = ["id", "method", "regexp"]
 
 def rule_effectiveness(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Each rule's fits and wins. It is ``dead`` if it fits nothing, ``shadowed`` if it never wins, else ``live``."""
-    fits = catalog.with_candidates(key_traffic(events)).select("n_events", F.posexplode("candidates").alias("index", "rule"))
+    keys = catalog.with_candidates(key_traffic(events))
+    fits = keys.select("n_events", F.posexplode("candidates").alias("index", "rule"))
     wins = F.col("index") == 0
     scores = fits.groupBy(F.col("rule.op_id").alias("id"), "rule.method", "rule.regexp").agg(
         F.count("*").alias("n_keys_fit"),
@@ -59,7 +60,8 @@ def pattern_overlap_pairs(events: DataFrame, catalog: Catalog) -> DataFrame:
     """The pairs of patterns that match a logged URI in common. Where ``n_both`` is ``n_a``, b swallows a."""
     members = _distinct_match_sets(events, catalog).select("*", F.posexplode("regexps").alias("index", "regexp_a"))
     greater = F.slice("regexps", F.col("index") + 2, F.size("regexps"))
-    pairs = members.withColumn("regexp_b", F.explode(greater)).groupBy("regexp_a", "regexp_b").agg(F.sum("n_uris").alias("n_both"))
+    by_pair = members.withColumn("regexp_b", F.explode(greater)).groupBy("regexp_a", "regexp_b")
+    pairs = by_pair.agg(F.sum("n_uris").alias("n_both"))
     reach = members.groupBy("regexp_a").agg(F.sum("n_uris").alias("n_a"))
     sized = pairs.join(reach, "regexp_a").join(reach.toDF("regexp_b", "n_b"), "regexp_b")
     return sized.select("regexp_a", "regexp_b", "n_both", "n_a", "n_b")

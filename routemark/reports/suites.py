@@ -64,7 +64,7 @@ def redundant_pairs(calls: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
 
 
 def _best_suites(suites: DataFrame, covered: set[str], limit: int) -> list[Row]:
-    gains = suites.select("test_name", F.array_except("operations", constant(list(covered), "array<string>")).alias("gain"))
+    gains = suites.withColumn("gain", F.array_except("operations", constant(list(covered), "array<string>")))
     return gains.where(F.size("gain") > 0).orderBy(F.desc(F.size("gain")), "test_name").take(limit)
 
 
@@ -74,18 +74,22 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def by_leading_operation(name: str, least_share: Fraction) -> DataFrame:
         size = F.size("operations")
         n_leading = size - F.ceil(size * least_share.numerator / least_share.denominator) + 1
-        return sets.select(F.col("operations").alias(name), F.explode(F.slice("operations", 1, n_leading.cast("int"))).alias("op_id"))
+        leading = F.slice("operations", 1, n_leading.cast("int"))
+        return sets.select(F.col("operations").alias(name), F.explode(leading).alias("op_id"))
 
     def is_enough(part: Column, whole: Column) -> Column:
         return part * threshold.denominator >= whole * threshold.numerator
 
-    small, large = by_leading_operation("small", 2 * threshold / (1 + threshold)), by_leading_operation("large", threshold)
+    # A similar pair shares at least these parts of its smaller and of its larger set.
+    small = by_leading_operation("small", 2 * threshold / (1 + threshold))
+    large = by_leading_operation("large", threshold)
     n_small, n_large, shared = F.size("small"), F.size("large"), F.array_intersect("small", "large")
     in_order = (n_small < n_large) | ((n_small == n_large) & (F.col("small") <= F.col("large")))
     # A pair may meet under several operations. It is kept under the first one that it shares.
-    met = _blocked_join(small, large, "op_id").where(in_order & is_enough(n_small, n_large) & (F.get(shared, 0) == F.col("op_id")))
+    is_first_meeting = F.get(shared, 0) == F.col("op_id")
+    met = _blocked_join(small, large, "op_id").where(in_order & is_enough(n_small, n_large) & is_first_meeting)
     n_shared = F.size(shared).cast("long")
-    measured = met.select("small", "large", n_shared.alias("n_shared"), (n_small + n_large - n_shared).alias("n_either"))
+    measured = met.drop("op_id").withColumns({"n_shared": n_shared, "n_either": n_small + n_large - n_shared})
     return measured.where(is_enough(F.col("n_shared"), F.col("n_either")))
 
 
@@ -93,4 +97,5 @@ def _blocked_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """A many-to-many join that deals each key's left rows over several tasks, and repeats its right rows for each."""
     n_blocks = max(2, int(shuffle_partitions(left.sparkSession) ** 0.5))
     dealt = left.withColumn("_block", F.pmod(F.hash(*left.columns), n_blocks))
-    return dealt.join(right.withColumn("_block", F.explode(F.lit(list(range(n_blocks))))), [on, "_block"]).drop("_block")
+    repeated = right.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    return dealt.join(repeated, [on, "_block"]).drop("_block")

@@ -23,13 +23,15 @@ def client_top_operations(calls: DataFrame, size: int = 10) -> DataFrame:
     """The ``size`` operations with the most requests from each client program."""
     client = F.substring_index(F.coalesce("user_agent", F.lit("")), "/", 1).alias("client")
     counts = calls.groupBy(client, "op_id").agg(F.count_distinct("audit_id").alias("n_requests"))
-    placed = counts.withColumn("place", F.row_number().over(Window.partitionBy("client").orderBy(F.desc("n_requests"), "op_id")))
+    busiest_first = Window.partitionBy("client").orderBy(F.desc("n_requests"), "op_id")
+    placed = counts.withColumn("place", F.row_number().over(busiest_first))
     return placed.where(F.col("place") <= size).select("client", F.col("place").cast("long"), "op_id", "n_requests")
 
 
 def operation_error_rates(calls: DataFrame) -> DataFrame:
     """Per operation, the share of final responses with an HTTP code from 400, and all codes seen."""
-    finished = calls.where(F.col("stage").isin(FINAL_STAGES)).withColumn("code", once(status_code(F.col("responsestatus"))))
+    finished = calls.where(F.col("stage").isin(FINAL_STAGES))
+    finished = finished.withColumn("code", once(status_code(F.col("responsestatus"))))
     n_coded, n_errors = F.count("code"), F.count_if(F.col("code") >= 400)
     return finished.groupBy("op_id").agg(
         F.count("*").alias("n_events"),

@@ -77,4 +77,5 @@ def _faults(fields: Column, schema: StructType) -> Column:
         )
         return F.concat(constant(schema.names, "array<string>")[position], F.lit(": "), fault)
 
-    return F.when(F.size(fields) == len(schema), F.concat_ws(", ", F.transform(fields, fault_of))).otherwise("*: field_count")
+    by_field = F.concat_ws(", ", F.transform(fields, fault_of))
+    return F.when(F.size(fields) == len(schema), by_field).otherwise("*: field_count")

@@ -24,7 +24,8 @@ def read_exported_script(spark: SparkSession, path: str) -> DataFrame:
 
     The window spans one file, which is what one task wrote.
     """
-    lines = number_blocks(read_placed_lines(spark, path), [], "line_id").withColumn("n_quotes", count_quotes(F.col("line")))
+    lines = number_blocks(read_placed_lines(spark, path), [], "line_id")
+    lines = lines.withColumn("n_quotes", count_quotes(F.col("line")))
     in_file = Window.partitionBy("dump_file").orderBy("line_id")
     starts_statement = (F.sum("n_quotes").over(in_file) - F.col("n_quotes")) % 2 == 0
     starts = lines.withColumn("start", F.when(starts_statement, F.col("line_id")))

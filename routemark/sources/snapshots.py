@@ -5,12 +5,18 @@ put its ``_SUCCESS`` marker there. So a stopped job leaves the earlier version r
 read the table that it replaces, and a retry can't mix its rows with those of a failed attempt.
 """
 
+import json
+import logging
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 _DIGITS = 10
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -59,7 +65,17 @@ class Snapshots:
         paths = [path for version, path in self.versions().items() if version > after]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def report(self, path: str, counts: dict[str, int], name: str = "counts") -> None:
+        """Log a job's ``counts``, and keep them with the version at ``path`` as ``_<name>.json``."""
+        log.info("%s of %s: %s", name, path, counts)
+        file_system, file = self._locate(f"{path}/_{name}.json")
+        with closing(file_system.create(file, False)) as stream:
+            stream.write(json.dumps(counts).encode())
+
     def _finished(self, number_glob: str) -> list[str]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/v{number_glob}-*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        file_system, markers = self._locate(f"{self.folder}/v{number_glob}-*/_SUCCESS")
         return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or [])
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -13,7 +13,7 @@ from routemark.operators.labelling import label_pending
 from routemark.operators.matching import Catalog
 from routemark.operators.merging import accepted_deliveries, rejected_deliveries
 from routemark.schemas import DUMP_LINES, EVENTS, FEED, PRIMARY_KEY
-from routemark.session import materialize, run_together
+from routemark.session import run_together
 from routemark.sources.dumps import decode_lines
 from routemark.sources.snapshots import Snapshots
 from routemark.streaming.sinks import KeyedTable, Target, append_batch
@@ -70,7 +70,8 @@ def start_dump_ingest(lines: DataFrame, target: Target) -> StreamingQuery:
 def read_ingest_totals(spark: SparkSession, destination: str) -> DataFrame:
     """Per dump file, what the table and the quarantine hold of it."""
     table = Snapshots(spark, destination)
-    lines = table.read_all(INGESTED_EVENTS).unionByName((table / "quarantine").read_all(REJECTED_LINES), allowMissingColumns=True)
+    rejected = (table / "quarantine").read_all(REJECTED_LINES)
+    lines = table.read_all(INGESTED_EVENTS).unionByName(rejected, allowMissingColumns=True)
     is_loaded = F.col("reason").isNull()
     return lines.groupBy("dump_file").agg(
         F.count_if(is_loaded).alias("n_loaded"),

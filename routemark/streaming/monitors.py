@@ -63,7 +63,11 @@ def start_request_completion(feed: DataFrame, target: Target) -> StreamingQuery:
         last_delivery_of("Panic").alias("panic"),
         last_delivery_of("ResponseComplete").alias("completion"),
     )
-    status = F.when(F.col("panic").isNotNull(), "panicked").when(F.col("completion").isNotNull(), "complete").otherwise("open")
+    status = (
+        F.when(F.col("panic").isNotNull(), "panicked")
+        .when(F.col("completion").isNotNull(), "complete")
+        .otherwise("open")
+    )
     requests = stages.withColumns({"status": status, "duration_us": F.coalesce("panic", "completion")["duration_us"]})
     return target.start(requests, _table(feed.sparkSession, target.destination, *_REQUESTS).upsert, "update")
 

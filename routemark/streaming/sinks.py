@@ -20,7 +20,9 @@ COMPACT_EVERY = 50
 
 # Deliveries can be weeks late and still count, so no watermark bounds the state. It belongs on disk.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _starting = threading.Lock()
@@ -38,7 +40,9 @@ class Target:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Run ``write_batch`` on every batch. State goes to RocksDB unless the session has chosen otherwise."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)

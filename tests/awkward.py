@@ -116,7 +116,8 @@ ORIGIN = [*EVENTS[:60], *(row | {"op_id": None, "user_agent": ""} for row in EVE
 ORIGIN += [*random_events(2, range(140, 200)), _TWINS[0] | {"op_id": ""}]
 
 _DELIVERED = [*EVENTS[:30], *(row | {"op_id": None} for row in EVENTS[20:70]), *random_events(3, range(150, 220))]
-_DELIVERED += [*random_events(4, range(200, 230)), *(row | {name: None} for row, name in zip(EVENTS, schemas.EVENT_COLUMNS))]
+_DELIVERED += random_events(4, range(200, 230))
+_DELIVERED += [row | {name: None} for row, name in zip(EVENTS, schemas.EVENT_COLUMNS)]
 FEED = [
     {"delivery_id": at, "received_ts": START + timedelta(minutes=at * 37 % 500)} | row
     for at, row in enumerate(_DELIVERED)
@@ -146,7 +147,12 @@ EVENT_DUMP = dump_table(
 CATALOG_DUMP = dump_table(
     {
         "clean.tsv": [dump_line(row | {"description": "a\\n\t\\N"}) for row in RULES],
-        "damaged.tsv": [dump_line(DRAFT_RULES[0]), dump_line(RULES[0] | {"kind": None}), "a\tb", dump_line(RULES[0]) + "\\"],
+        "damaged.tsv": [
+            dump_line(DRAFT_RULES[0]),
+            dump_line(RULES[0] | {"kind": None}),
+            "a\tb",
+            dump_line(RULES[0]) + "\\",
+        ],
     }
 )
 

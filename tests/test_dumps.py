@@ -15,7 +15,18 @@ from routemark.sources import dumps, text
 from routemark.sources.snapshots import Snapshots
 from tests import awkward, samples
 from tests.awkward import dump_line, dump_table
-from tests.helpers import arrow_table, bag, event, event_frame, frame, labels, rule, rule_frame, session_setting, text_of
+from tests.helpers import (
+    arrow_table,
+    bag,
+    event,
+    event_frame,
+    frame,
+    labels,
+    rule,
+    rule_frame,
+    session_setting,
+    text_of,
+)
 
 
 def write_files(folder, files):
@@ -31,8 +42,10 @@ def line_frame(spark, lines):
 
 def test_a_dump_reloads_without_loss_in_any_time_zone(spark, destination):
     rng = random.Random(3)
-    noise = ["".join(rng.choices("\\\\\\Nntb\t\n\r\b\f\v\"', é\U0001f600\x00\x85", k=rng.randrange(7))) for _ in range(400)]
-    events, rules = event_frame(spark, awkward.EVENTS), rule_frame(spark, [rule(value, value, "", description=value) for value in noise])
+    alphabet = "\\\\\\Nntb\t\n\r\b\f\v\"', é\U0001f600\x00\x85"
+    noise = ["".join(rng.choices(alphabet, k=rng.randrange(7))) for _ in range(400)]
+    events = event_frame(spark, awkward.EVENTS)
+    rules = rule_frame(spark, [rule(value, value, "", description=value) for value in noise])
     with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         folders = loading.dump_tables(events, rules, destination)
     assert bag(dumps.decode_or_fail(text.read_lines(spark, folders["audit_events"]), EVENTS)) == bag(events)
@@ -73,7 +86,8 @@ FAULT_CASES = [
 def test_each_faulty_value_is_named(spark):
     lines = [dump_line(event(1, "get", "/x") | {column: value}) for column, value, _ in FAULT_CASES]
     faults = dumps.line_faults(line_frame(spark, lines), EVENTS).select("line_id", "column_name", "fault")
-    assert sorted(faults.collect()) == [(at, column, fault) for at, (column, _, fault) in enumerate(FAULT_CASES, 1) if fault]
+    expected = [(at, column, fault) for at, (column, _, fault) in enumerate(FAULT_CASES, 1) if fault]
+    assert sorted(faults.collect()) == expected
 
 
 def test_only_known_escapes_are_accepted(spark):
@@ -104,10 +118,12 @@ def test_json_is_judged_as_strictly_as_by_the_standard_library(spark):
         return True
 
     rng = random.Random(7)
-    tokens = [*"{}[],: \n\f", '"a"', '"\\""', '"\\u00e9"', '"\\x"', "'a'", '"\'"', "1", "01", "-", "1.", "2e3", "null", "NaN", "/**/", "﻿"]
-    documents = ['{"a": [1, -2.50e+3, {"b": null}], "a": "x\\n"}', '{"code": 200, "ok": true}', "[[], {}]", '"' + "long " * 20_000 + '"']
+    tokens = [*"{}[],: \n\f\N{BYTE ORDER MARK}", '"a"', '"\\""', '"\\u00e9"', '"\\x"', "'a'", '"\'"']
+    tokens += ["1", "01", "-", "1.", "2e3", "null", "NaN", "/**/"]
+    documents = ['{"a": [1, -2.50e+3, {"b": null}], "a": "x\\n"}', '{"code": 200, "ok": true}', "[[], {}]"]
+    documents += ['{"code": 404, "reason": "gone"}', '"' + "long " * 20_000 + '"']
     candidates = {"".join(rng.choices(tokens, k=rng.randrange(6))) for _ in range(6000)} | set(documents)
-    for document in rng.choices(documents[:3], k=4000):
+    for document in rng.choices(documents[:-1], k=6000):
         at = rng.randrange(len(document) + 1)
         candidates.add(document[:at] + rng.choice(["", *tokens]) + document[at + rng.randrange(3) :])
     judged = line_frame(spark, list(candidates)).select("line", is_json(F.col("line")))
@@ -135,7 +151,10 @@ def test_salvaging_accounts_for_every_line(request, spark, tmp_path, destination
     respelled = copied | {"audit_id": copied["audit_id"].upper(), "stage_ts": "2024-01-01 13:00:00+01"}
     rejected = {"": "*: field_count", dump_line(single | {"verb": None}): "verb: null_value"}
     rejected |= {dump_line(row): "*: conflicting_key" for row in (disputed, disputed | {"op_id": ""})}
-    files = {"a.tsv": [dump_line(single), dump_line(copied), *rejected], "b.tsv": [dump_line(copied), dump_line(respelled)]}
+    files = {
+        "a.tsv": [dump_line(single), dump_line(copied), *rejected],
+        "b.tsv": [dump_line(copied), dump_line(respelled)],
+    }
     loaded = loading.load_event_dump(text.read_lines(spark, write_files(tmp_path / "in", files)), destination)
     assert loaded.counts == {"n_loaded": 2, "n_repeated": 2, "n_rejected": 4}
     assert bag(loaded.table) == bag(arrow_table([single, copied], EVENTS))
@@ -175,5 +194,6 @@ def test_cloning_takes_files_whole_and_only_once(spark, tmp_path, destination):
     assert verdicts == {"001": (None, 5), "repeat.tsv": (4, 0), "test.tsv": (None, 14)}
     assert (output / "audit_events/quarantine").read().collect() == [(4, "repeat.tsv", lines[5], "*: repeated_key")]
     clone({"repeat.tsv": lines[5:8]})
-    assert bag(cloning.read_cloned_dumps(output, "audit_events").select("dump_file")) == {("001",): 5, ("repeat.tsv",): 3}
-    assert cloning.read_cloned_dumps(output, "api_operations").count() == 14
+    cloned = cloning.read_cloned_dumps(output / "audit_events", EVENTS)
+    assert bag(cloned.select("dump_file")) == {("001",): 5, ("repeat.tsv",): 3}
+    assert cloning.read_cloned_dumps(output / "api_operations", RULES).count() == 14

@@ -55,7 +55,8 @@ def test_estimated_latency(spark, data_dir):
         WHERE stage = 'ResponseComplete' AND stage_ts >= request_ts GROUP BY op_id"""
     latencies = dict(bag(run_sql(exact, data_dir)).keys())
     rows = usage.approx_operation_latency(spark, data_dir).collect()
-    assert {row.op_id: (row.n_timed, row.max_us) for row in rows} == {op: (len(us), us[-1]) for op, us in latencies.items()}
+    exact_parts = {op_id: (len(times), times[-1]) for op_id, times in latencies.items()}
+    assert {row.op_id: (row.n_timed, row.max_us) for row in rows} == exact_parts
     for row in rows:
         for share, estimate in ((0.5, row.p50_us), (0.95, row.p95_us), (0.99, row.p99_us)):
             places = [place for place, latency in enumerate(latencies[row.op_id], 1) if latency == estimate]

@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from routemark.operators.components import connected_components
 from routemark.operators.spreading import spread_labels
 from tests.helpers import event, event_frame
@@ -24,7 +22,8 @@ def spread_hop_by_hop(rows):
 
 
 def spread_on_spark(spark, rows):
-    return {(row.audit_id, row.stage): (row.op_id, row.hops) for row in spread_labels(event_frame(spark, rows)).collect()}
+    spread = spread_labels(event_frame(spark, rows)).collect()
+    return {(row.audit_id, row.stage): (row.op_id, row.hops) for row in spread}
 
 
 def redirects(first_number, uris):

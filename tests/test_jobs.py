@@ -1,3 +1,4 @@
+import json
 import logging
 from pathlib import Path
 
@@ -31,6 +32,8 @@ def test_the_main_job_publishes_and_reports(spark, log, catalog, destination, ca
     expected = {"n_uris": 11, "n_patterns": 8, "n_updated": 13, "n_filled": 12, "n_overwritten": 1, "n_left": 5}
     expected |= {"n_unknown_verbs": 1, "n_duplicate_rule_hits": 1, "n_ambiguous_keys": 4}
     assert result.counts.items() >= expected.items()
+    reports = [json.loads(path.read_text()) for path in Path(result.path).glob("_*.json")]
+    assert reports[0] | reports[1] == result.counts
     doubts = {(row.request_uri, row.verb): row.doubts for row in (output / "findings").read().collect()}
     assert len(doubts) == 5
     assert doubts["/x/healthz/ping", "proxy"] == ["duplicate_rule_hit", "ambiguous_key"]
@@ -53,7 +56,8 @@ def test_a_failed_write_leaves_the_earlier_snapshot_current(spark, log, destinat
     output = Snapshots(spark, destination)
     output.publish(log)
     with pytest.raises(Exception, match="disk on fire"):
-        output.publish(output.read().withColumn("op_id", F.when(F.col("verb") == "patch", F.raise_error("disk on fire")).otherwise("x")))
+        failing_label = F.when(F.col("verb") == "patch", F.raise_error("disk on fire")).otherwise("x")
+        output.publish(output.read().withColumn("op_id", failing_label))
     Path(destination, "v0000000002-unfinished").mkdir()
     assert bag(output.read()) == bag(log)
 

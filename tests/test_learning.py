@@ -8,7 +8,7 @@ from routemark.queries import catalog as queries
 from routemark.queries.inputs import log_and_catalog
 from routemark.reports.diagnostics import unfitted_keys
 from tests import awkward
-from tests.helpers import bag, event, event_frame, rule_frame, run_sql
+from tests.helpers import assert_same_table, bag, event, event_frame, rule_frame, run_sql, write_tables
 
 NAMES = ["ash", "birch", "cedar", "elm", "fir", "hazel", "larch", "oak"]
 
@@ -36,17 +36,20 @@ def test_the_model_beats_the_commonest_label_of_each_verb(spark, data_root, capl
 
 def test_held_out_targets_never_reach_the_model(spark):
     training = [event(16 * at + 5, "get", f"/pods/{name}", "readPod") for at, name in enumerate(NAMES)]
-    held_out = [event(16 * at, verb, uri, "secret") for at, (uri, verb) in enumerate(zip(awkward.URIS, awkward.VERBS * 2))]
+    calls = zip(awkward.VERBS * 2, awkward.URIS)
+    held_out = [event(16 * at, verb, uri, "withheld") for at, (verb, uri) in enumerate(calls)]
     rows = held_out_predictions(event_frame(spark, training + held_out)).collect()
     assert [row.predicted_op_id for row in rows] == ["readPod"] * len(held_out)
 
 
 def test_without_training_examples_there_is_no_prediction(spark):
-    assert held_out_predictions(event_frame(spark, [event(0, "get", "/a", "x")])).collect() == [("/a", "get", "x", None, None)]
+    predictions = held_out_predictions(event_frame(spark, [event(0, "get", "/a", "x")]))
+    assert predictions.collect() == [("/a", "get", "x", None, None)]
 
 
 def test_near_misses_get_the_operation_they_meant(spark, catalog):
-    known = [(verb, f"/api/v1/pods/{name}{tail}") for name in NAMES for verb, tail in [("get", ""), ("get", "/status"), ("update", "")]]
+    routes = [("get", ""), ("get", "/status"), ("update", "")]
+    known = [(verb, f"/api/v1/pods/{name}{tail}") for name in NAMES for verb, tail in routes]
     misses = {
         ("get", "/API/V1/pods/yew/status"): ("readStatus", "same_route"),
         ("get", "//api/v1/pods/yew"): ("readPod", "same_route"),
@@ -64,7 +67,8 @@ def test_near_misses_get_the_operation_they_meant(spark, catalog):
 def test_templates_keep_routes_and_generalise_values(spark, catalog):
     uris = [f"/v2/trees/{name}/{part}" for name in NAMES for part in ("bark", "leaves?green=1")]
     uris += ["/jobs/17", "/jobs/run-0a1b2c", "/c++/(x).txt", "", "/api/v1/pods"]
-    events = event_frame(spark, [*(event(number, "get", uri) for number, uri in enumerate(uris)), event(99, "connect", "/x")])
+    calls = [*(event(number, "get", uri) for number, uri in enumerate(uris)), event(99, "connect", "/x")]
+    events = event_frame(spark, calls)
     rows = mine_rule_templates(events, catalog).collect()
     assert {row.path: row.n_keys for row in rows} == {
         "/v2/trees/{name}/bark": 8,
@@ -87,3 +91,13 @@ def test_mined_rules_fit_all_their_calls_and_most_of_a_larger_log(spark, data_ro
     assert len({row["id"] for row in mined}) == len(mined) < n_unfitted("sf0.01", current) / 3
     assert n_unfitted("sf0.01", extended) == 0
     assert n_unfitted("sf0.1", extended) < 0.2 * n_unfitted("sf0.1", current)
+
+
+def test_the_trial_of_mined_rules_equals_that_of_the_same_rules_as_a_draft(spark, tmp_path):
+    folder = write_tables(tmp_path, awkward.TABLES)
+    mined = [row.asDict() for row in queries.mine_rule_templates(spark, folder).collect()]
+    write_tables(tmp_path, awkward.TABLES | {"api_operations_draft": mined})
+    expected = run_sql(queries.DRAFT_RULE_TRIAL_SQL, folder)
+    assert_same_table(queries.mined_rule_trial(spark, folder), expected)
+    gains = {row["id"]: row["n_gained"] for row in expected.to_pylist()}
+    assert all(gains[row["id"]] >= row["n_keys"] for row in mined)

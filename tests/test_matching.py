@@ -41,7 +41,7 @@ def test_patterns_mean_what_they_mean_in_re2(spark):
     assert bag(regex_join(uris, rules.select("regexp").distinct())) == shipped
 
 
-_PIECES = ["a", "b", "ab", "/", r"\.", "é", "?", "*", "+", "{0}", "{0,1}", "|", "(", ")", "(?i)", "[a|]", r"\Q", r"\E", "$"]
+_PIECES = [*"ab/é?*+|()$", "ab", r"\.", "{0}", "{0,1}", "(?i)", "[a|]", r"\Q", r"\E"]
 _TEXTS = [first + second + third for first in ["", *"abA/.é"] for second in ["", *"abB/"] for third in ["", "a", "bab"]]
 
 
@@ -50,7 +50,8 @@ _TEXTS = [first + second + third for first in ["", *"abA/.é"] for second in [""
 def test_every_match_starts_with_the_literal_prefix(pieces):
     regexp = "^a" + "".join(pieces)
     if not re2.syntax_error(regexp):
-        matching = duckdb.execute("SELECT t FROM unnest(?) u(t) WHERE regexp_matches(t, ?)", [_TEXTS, regexp]).fetchall()
+        query = "SELECT t FROM unnest(?) u(t) WHERE regexp_matches(t, ?)"
+        matching = duckdb.execute(query, [_TEXTS, regexp]).fetchall()
         assert all(text.startswith(re2.literal_prefix(regexp)) for (text,) in matching)
 
 
@@ -75,7 +76,8 @@ def test_a_catalog_too_large_to_ship_gives_the_same_answers(spark, no_broadcast)
 
 def test_an_overlong_rule_is_matched_by_join(spark):
     uri = "/" + "x" * MAX_SHIPPED_RULE_BYTES
-    matched = Catalog(rule_frame(spark, [rule("long", "get", uri)])).with_winner(event_frame(spark, [event(1, "get", uri)]))
+    catalog = Catalog(rule_frame(spark, [rule("long", "get", uri)]))
+    matched = catalog.with_winner(event_frame(spark, [event(1, "get", uri)]))
     assert "Join" in physical_plan(matched)
     assert matched.first().winner == "long"
 

@@ -18,7 +18,8 @@ def run_in_database(script, rows):
     with duckdb.connect() as connection:
         connection.from_arrow(arrow_table(rows, EVENTS)).create("audit_events")
         connection.execute(script)
-        return {(row[0], row[1]): row[2] for row in connection.sql("SELECT audit_id, stage, op_id FROM audit_events").fetchall()}
+        updated = connection.sql("SELECT audit_id, stage, op_id FROM audit_events").fetchall()
+        return {(audit_id, stage): op_id for audit_id, stage, op_id in updated}
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +64,12 @@ def test_script_files_replay_in_order_and_broken_lines_are_set_aside(spark, tmp_
     many = [(f"/other/{at}", "get") for at in range(5000)]
     cut = statement("cut", [("/a", "get")])[:-5]
     folder.mkdir()
-    (folder / "1.sql").write_text("\n".join([statement("z", [("/a", "get"), *many, (long_uri, "get")]), "", "-- note", cut]))
+    first = statement("z", [("/a", "get"), *many, (long_uri, "get")])
+    (folder / "1.sql").write_text("\n".join([first, "", "-- note", cut]))
     (folder / "2.sql").write_text(statement("later", [("/a", "get")]))
     events = event_frame(spark, [event(1, "get", "/a", "old"), event(2, "get", long_uri), event(3, "list", "/a")])
     result = replay_script(events, read_script(spark, str(folder)), destination)
-    assert result.trace.orderBy("audit_id").select("op_id", "line_id").collect() == [("later", 5), ("z", 1), (None, None)]
+    labelled_by = result.trace.orderBy("audit_id").select("op_id", "line_id")
+    assert labelled_by.collect() == [("later", 5), ("z", 1), (None, None)]
     assert (result.counts["n_updated"], result.counts["n_malformed"]) == (2, 1)
     assert spark.read.parquet(f"{destination}/quarantine/*").collect() == [(4, cut)]

@@ -29,7 +29,8 @@ def test_a_salted_join_equals_a_plain_one(rows, table, how, no_broadcast):
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, rows, table, no_broadcast):
     with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
-        sizes = bag(skew_join(rows, table, ["key"], rows_per_salt=100).select(F.spark_partition_id(), F.col("first") < 0))
+        joined = skew_join(rows, table, ["key"], rows_per_salt=100)
+        sizes = bag(joined.select(F.spark_partition_id(), F.col("first") < 0))
     assert max(sizes.values()) < 0.45 * N_ROWS
 
 
@@ -42,4 +43,5 @@ def test_row_numbers_equal_those_of_a_window(spark, rows, within):
     keyed = rows.dropna().withColumn("order", F.xxhash64("id"))
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         numbered = number_rows(keyed, within, ["order"], "place")
-    assert bag(numbered) == bag(keyed.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy("order"))))
+    by_window = keyed.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy("order")))
+    assert bag(numbered) == bag(by_window)

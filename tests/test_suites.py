@@ -13,7 +13,8 @@ def suites():
     rng = random.Random(11)
     operations = [f"op{number}" for number in range(40)]
     bases = [set(rng.sample(operations, size)) for size in (0, 2, 4, 4, 9, 14, 20)]
-    return {f"test{number}": rng.choice(bases) ^ set(rng.sample(operations, rng.randrange(3))) | {"common"} for number in range(120)}
+    variations = [rng.choice(bases) ^ set(rng.sample(operations, rng.randrange(3))) for _ in range(120)]
+    return {f"test{number}": variation | {"common"} for number, variation in enumerate(variations)}
 
 
 @pytest.fixture(scope="module")
@@ -34,5 +35,7 @@ def test_the_suite_equals_a_plain_greedy_cover_for_any_shortlist(calls, suites,
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)], ids=str)
 def test_similar_pairs_equal_a_comparison_of_all_pairs(calls, suites, threshold):
     sizes = [(a, b, len(suites[a] & suites[b]), len(suites[a] | suites[b])) for a, b in combinations(sorted(suites), 2)]
-    expected = [(a, b, shared, either, shared / either) for a, b, shared, either in sizes if shared >= threshold * either]
+    expected = [
+        (a, b, shared, either, shared / either) for a, b, shared, either in sizes if shared >= threshold * either
+    ]
     assert sorted(redundant_pairs(calls, threshold).collect()) == expected
