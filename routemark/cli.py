@@ -28,7 +28,7 @@ from routemark.session import session_builder
 from routemark.sources import scripts, text
 from routemark.sources.database import Database
 from routemark.sources.snapshots import Snapshots
-from routemark.sources.tables import Tables
+from routemark.sources.tables import Tables, file_stream
 from routemark.streaming import export, ingest, monitors
 from routemark.streaming.sinks import Target
 
@@ -49,7 +49,7 @@ INPUTS = {
     "catalog": (lambda spark, path: Catalog(_read_table(RULES, spark, path)), f"the rule catalog: {_PARQUET}"),
     "requests": (partial(_read_table, LABEL_REQUESTS), "a Parquet table with the audit_id of each chosen request"),
     "deliveries": (partial(_read_table, FEED), "a Parquet table of delivered events"),
-    "feed": (lambda spark, path: spark.readStream.schema(FEED).parquet(path), "a folder where deliveries land"),
+    "feed": (lambda spark, path: file_stream(spark).schema(FEED).parquet(path), "a folder where deliveries land"),
     "dump": (text.read_lines, "a dump file, or a folder of them"),
     "log_dumps": (text.read_numbered_lines, "a folder of log dumps"),
     "catalog_dumps": (text.read_numbered_lines, "a folder of catalog dumps"),

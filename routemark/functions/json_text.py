@@ -36,8 +36,10 @@ def is_json(text: Column) -> Column:
 
 def status_code(status: Column) -> Column:
     """The top-level member ``code``, if it is a JSON integer from 100 to 599."""
-    code = F.from_json(status, "code int", {"allowSingleQuotes": "false"})["code"]
-    return F.when(code.between(100, 599), code)
+    parsed = F.when(is_json(status), F.from_json(status, "code int")["code"].cast("string"))
+    # The usual status holds nothing but the code, and needs no parser.
+    digits = F.when(status.rlike(r'\A\{"code": \d{3}\}\z'), F.substring(status, -4, 3)).otherwise(parsed)
+    return F.regexp_extract(digits, r"\A[1-5]\d\d\z", 0).try_cast("int")
 
 
 def field_paths(payload: Column) -> Column:

@@ -34,19 +34,22 @@ def skew_join(
     should tell a key's rows apart. The default is the primary key of events, or else all columns.
     """
     on = list(on)
-    hot = None if fits_broadcast(table) else _salts_of_hot_keys(rows, on, rows_per_salt)
-    if hot is None:
+    if fits_broadcast(table):
         return rows.join(table, on, how)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    deal_by = deal_by or (PRIMARY_KEY if set(PRIMARY_KEY) <= set(rows.columns) else rows.columns)
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*deal_by), n_salts))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    is_hashable = fits_broadcast(table, n_parts=shuffle_partitions(rows.sparkSession))
+    if (hot := _salts_of_hot_keys(rows, on, rows_per_salt)) is not None:
+        deal_by = deal_by or (PRIMARY_KEY if set(PRIMARY_KEY) <= set(rows.columns) else rows.columns)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        rows = _salted(rows, on, hot, F.pmod(F.xxhash64(*deal_by), n_salts))
+        table = _salted(table, on, hot, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        on.append("_salt")
+    # A hash join spares wide rows the sort, but each task has to hold its part of the table.
+    return rows.join(table.hint("shuffle_hash") if is_hashable else table, on, how).drop("_salt")
+
+
+def _salted(side: DataFrame, on: list[str], hot: DataFrame, salt: Column) -> DataFrame:
+    marked = side.withColumn("_key_hash", F.xxhash64(*on)).join(F.broadcast(hot), "_key_hash", "left")
+    return marked.select(*side.columns, salt.alias("_salt"))
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame | None:

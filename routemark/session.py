@@ -35,10 +35,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``, and so will broadcast it."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def fits_broadcast(table: DataFrame, n_parts: int = 1) -> bool:
+    """Whether Spark sizes ``table``, or each of ``n_parts`` even parts, within its limit for broadcasts."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * n_parts
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from routemark import schemas
 
+BYTES_PER_BATCH = 256 * 2**30
+
 TABLE_SCHEMAS = {
     "audit_events": schemas.EVENTS,
     "origin_events": schemas.EVENTS,
@@ -20,6 +23,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that cuts a backlog into batches, so that a stop loses little work."""
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
 @dataclass(frozen=True)
 class Tables:
     """``tables[name]`` is ``<folder>/<name>.parquet``, be it one file or a folder of files."""
@@ -32,4 +40,4 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. The path is a glob because the file source refuses a plain file."""
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return file_stream(self.spark).schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")

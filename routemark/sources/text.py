@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from routemark.operators.skew import number_blocks
 from routemark.session import materialize
+from routemark.sources.tables import file_stream
 
 LINE_END = "\n"
 
@@ -17,9 +18,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _named(spark.read.text(path, lineSep=LINE_END))
 
 
-def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream over the files that land in ``folder``."""
-    return _named(spark.readStream.options(**options).text(folder, lineSep=LINE_END))
+    return _named(file_stream(spark).text(folder, lineSep=LINE_END))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

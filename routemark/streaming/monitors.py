@@ -58,6 +58,7 @@ def start_request_completion(feed: DataFrame, target: Target) -> StreamingQuery:
     def last_delivery_of(stage: str) -> Column:
         return F.max(F.when(F.col("stage") == stage, F.struct("delivery_id", latency_us().alias("duration_us"))))
 
+    # A request's state is its few stage names and two deliveries, however often its events are repeated.
     stages = feed.dropna(subset=PRIMARY_KEY).groupBy("audit_id").agg(
         F.size(F.collect_set("stage")).cast("long").alias("n_stages"),
         last_delivery_of("Panic").alias("panic"),
