@@ -21,7 +21,7 @@ from routemark.operators.matching import Catalog
 from routemark.operators.spreading import spread_labels
 from routemark.plans import cloning, loading, relabel, restore
 from routemark.plans.backfill import backfill_until_done
-from routemark.plans.classify import classify_database, classify_dump, classify_log
+from routemark.plans.classify import classify_database, classify_dump, classify_log, classify_requests
 from routemark.queries.listing import all_queries
 from routemark.schemas import EVENTS, FEED, LABEL_REQUESTS, RULES
 from routemark.session import session_builder
@@ -116,7 +116,7 @@ def _classify_database(url, table, *, rules_source="api_operations"):
 @_command
 def _classify_requests(log, catalog, requests, destination):
     """Label chosen requests, from stored labels if possible and else by rule."""
-    return relabel.relabel(log, backfills.classify_requests, catalog, requests, destination=destination).path
+    return classify_requests(log, catalog, requests, destination).path
 
 
 @_command

@@ -1,6 +1,8 @@
 """General column helpers."""
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +19,11 @@ def is_labelled() -> Column:
     return F.col("op_id").isNotNull()
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed into a Parquet scan."""
+    return reduce(and_, [F.col(name).isNotNull() for name in names])
+
+
 def differs(left: str, right: str) -> Column:
     """Whether two columns differ, where two nulls are equal and null differs from any value."""
     return ~F.col(left).eqNullSafe(F.col(right))

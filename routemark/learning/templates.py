@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from routemark.functions.columns import differs
+from routemark.functions.columns import differs, filled
 from routemark.functions.uris import path_of
 from routemark.operators.matching import Catalog
 from routemark.operators.skew import skew_join
@@ -33,7 +33,7 @@ def mine_rule_templates(events: DataFrame, catalog: Catalog, min_values: int = M
         F.col("n_pending").alias("n_events"),
         F.col("request_uri").alias("example_uri"),
     )
-    paths = materialize(_totals(calls.dropna(subset="method").groupBy("method", "path")), "paths")
+    paths = materialize(_totals(calls.where(filled("method")).groupBy("method", "path")), "paths")
     templates = _templates(paths.select("path").distinct(), min_values)
     proposals = _totals(paths.join(templates, "path").groupBy("method", "template"))
     return proposals.select(*_rule_columns(F.col("template")), "n_keys", "n_events", "example_uri")

@@ -67,18 +67,20 @@ def backfill_then_propagate(events: DataFrame, catalog: Catalog) -> DataFrame:
     by_rule = _from_source(_request_labels(narrow, catalog), "request")
     first_step = materialize(apply_labels(narrow.where(is_pending()), by_rule, REQUEST), "by-request")
     donors = _from_source(least_labels(narrow.unionByName(first_step.drop("label_source"))), "donor")
-    return _adopt(events, first_step, apply_labels(_still_pending(first_step), donors))
+    found = _second_step(first_step, donors, KEY).where(is_labelled())
+    # The labels were worked out on narrow rows, so the payloads move once at most.
+    return _with_source(apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY))
 
 
-def classify_requests(events: DataFrame, catalog: Catalog, requests: DataFrame) -> DataFrame:
-    """Label the requests whose ``audit_id`` is listed: from a stored label with the same key, else by rule.
+def requested_labels(events: DataFrame, catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Labels for the requests whose ``audit_id`` is listed: from a stored label with the same key, else by rule.
 
-    Adds ``label_source``: ``stored``, ``donor``, ``rule`` or ``none``.
+    One row per event of theirs, with ``op_id`` and its ``label_source``: ``stored``, ``donor``, ``rule`` or ``none``.
     """
-    targets = lookup_events(events.select(*LABEL_COLUMNS).where(is_pending()), requests.select("audit_id"))
+    targets = materialize(lookup_events(events.select(*LABEL_COLUMNS), requests.select("audit_id")), "requested")
     first_step = materialize(apply_labels(targets, _from_source(least_labels(events), "donor")), "by-donor")
     by_rule = _from_source(_request_labels(first_step, catalog), "rule")
-    return _adopt(events, first_step, apply_labels(_still_pending(first_step), by_rule, REQUEST))
+    return _with_source(_second_step(first_step, by_rule, REQUEST))
 
 
 def _request_labels(events: DataFrame, catalog: Catalog, size: int | None = None) -> DataFrame:
@@ -91,13 +93,12 @@ def _from_source(mapping: DataFrame, source: str) -> DataFrame:
     return mapping.withColumn("label_source", F.lit(source))
 
 
-def _still_pending(step: DataFrame) -> DataFrame:
-    return step.where(is_pending()).drop("label_source")
+def _second_step(first_step: DataFrame, mapping: DataFrame, by: list[str]) -> DataFrame:
+    """``(audit_id, stage, op_id, label_source)`` after ``mapping`` has filled what the first step left."""
+    rest = apply_labels(first_step.where(is_pending()).drop("label_source"), mapping, by)
+    return first_step.where(is_labelled()).unionByName(rest).select(*PRIMARY_KEY, "op_id", "label_source")
 
 
-def _adopt(events: DataFrame, first_step: DataFrame, second_step: DataFrame) -> DataFrame:
-    """Carry labels that were worked out on narrow rows into the log, so that payloads move once at most."""
-    found = first_step.unionByName(second_step).where(is_labelled()).select(*PRIMARY_KEY, "op_id", "label_source")
-    labelled = apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY)
-    source = F.coalesce("label_source", F.when(is_labelled(), "stored").otherwise("none"))
-    return labelled.withColumn("label_source", source)
+def _with_source(events: DataFrame) -> DataFrame:
+    untouched = F.when(is_labelled(), "stored").otherwise("none")
+    return events.withColumn("label_source", F.coalesce("label_source", untouched))

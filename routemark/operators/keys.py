@@ -6,7 +6,7 @@ Each summary is a plain aggregation, so a hot key shrinks to one row per task be
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routemark.functions.columns import is_labelled, is_pending
+from routemark.functions.columns import filled, is_labelled, is_pending
 from routemark.functions.verbs import method_of
 from routemark.operators.skew import skew_join
 from routemark.schemas import KEY
@@ -40,7 +40,7 @@ def lookup_events(events: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     sought = {f"_{name}": F.lower(name) if name == "audit_id" else F.col(name) for name in wanted.columns}
     distinct = wanted.withColumns(sought).select(*sought).distinct()
-    candidates = events.dropna(subset=wanted.columns).withColumns(sought)
+    candidates = events.where(filled(*wanted.columns)).withColumns(sought)
     return skew_join(candidates, distinct, list(sought), "left_semi").select(*events.columns)
 
 

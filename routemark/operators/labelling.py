@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from routemark.functions.columns import is_labelled, is_pending
 from routemark.operators.keys import greatest_labels, key_summary, least_labels
 from routemark.operators.matching import Catalog
-from routemark.operators.skew import skew_join
-from routemark.schemas import KEY
+from routemark.operators.skew import even_join, skew_join
+from routemark.schemas import KEY, PRIMARY_KEY
 from routemark.session import fits_broadcast, materialize
 
 
@@ -25,7 +25,8 @@ def apply_labels(events: DataFrame, mapping: DataFrame, by: Sequence[str] = KEY,
     updated = {"op_id": F.coalesce(offer["op_id"], "op_id"), **{name: offer[name] for name in extras}}
 
     def update(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, offers, by).withColumns(updated).select(*events.columns, *extras)
+        join = even_join if by == PRIMARY_KEY else skew_join
+        return join(rows, offers, by).withColumns(updated).select(*events.columns, *extras)
 
     if overwrite or fits_broadcast(offers):
         return update(events)

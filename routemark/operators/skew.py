@@ -34,17 +34,26 @@ def skew_join(
     should tell a key's rows apart. The default is the primary key of events, or else all columns.
     """
     on = list(on)
-    if fits_broadcast(table):
-        return rows.join(table, on, how)
-    is_hashable = fits_broadcast(table, n_parts=shuffle_partitions(rows.sparkSession))
-    if (hot := _salts_of_hot_keys(rows, on, rows_per_salt)) is not None:
-        deal_by = deal_by or (PRIMARY_KEY if set(PRIMARY_KEY) <= set(rows.columns) else rows.columns)
-        n_salts = F.coalesce("_n_salts", F.lit(1))
-        rows = _salted(rows, on, hot, F.pmod(F.xxhash64(*deal_by), n_salts))
-        table = _salted(table, on, hot, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        on.append("_salt")
-    # A hash join spares wide rows the sort, but each task has to hold its part of the table.
-    return rows.join(table.hint("shuffle_hash") if is_hashable else table, on, how).drop("_salt")
+    hot = None if fits_broadcast(table) else _salts_of_hot_keys(rows, on, rows_per_salt)
+    if hot is None:
+        return even_join(rows, table, on, how)
+    deal_by = deal_by or (PRIMARY_KEY if set(PRIMARY_KEY) <= set(rows.columns) else rows.columns)
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    dealt = _salted(rows, on, hot, F.pmod(F.xxhash64(*deal_by), n_salts))
+    repeated = _salted(table, on, hot, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if _suits_hash_join(table):
+        repeated = repeated.hint("shuffle_hash")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def even_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``skew_join`` where no key can be hot, which needs no sample."""
+    return rows.join(table.hint("shuffle_hash") if _suits_hash_join(table) else table, list(on), how)
+
+
+def _suits_hash_join(table: DataFrame) -> bool:
+    """A shuffled hash join spares wide rows the sort, but each task has to hold its part of the table."""
+    return not fits_broadcast(table) and fits_broadcast(table, n_parts=shuffle_partitions(table.sparkSession))
 
 
 def _salted(side: DataFrame, on: list[str], hot: DataFrame, salt: Column) -> DataFrame:

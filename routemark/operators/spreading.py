@@ -1,13 +1,13 @@
 """Spread stored labels along shared requests and shared keys, however far they reach.
 
-Requests and keys are the nodes of a graph whose edges are the pending events. A node that has a
-stored label is a *source*. Spreading hop by hop gives each event the label of the nearest source,
-the smallest on a tie, so this is a shortest-path problem. A node's *reach* is the struct
-``(hops, op_id)`` of that source, and the least reach is the best.
+Requests and keys are the nodes of a graph whose edges are the pending events. Spreading hop by hop
+gives each event the nearest stored label, the smallest on a tie, so this is a shortest-path problem.
+A node's *reach* is the struct ``(hops, op_id)`` of that label, and the least reach is the best.
 
 Three things keep the iteration short and light:
 
-* A request with one key and no stored label passes nothing on, so only the others enter the graph.
+* The first hops are plain aggregations, which give the *source* keys. Beyond them a label travels only
+  through *bridges*, the requests with several keys and no label, so only those enter the graph.
 * Unbranched chains, such as redirects, are crossed by pointer jumping in logarithmically many passes.
 * Every pass aggregates and joins by node, so the events of a busy key are never paired.
 """
@@ -15,8 +15,7 @@ Three things keep the iteration short and light:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routemark.functions.columns import differs, is_labelled, is_pending
-from routemark.operators.keys import least_labels
+from routemark.functions.columns import differs, filled, is_labelled, is_pending
 from routemark.operators.labelling import apply_labels
 from routemark.operators.skew import skew_join
 from routemark.schemas import KEY, PRIMARY_KEY
@@ -29,69 +28,81 @@ def spread_labels(events: DataFrame) -> DataFrame:
     Adds ``hops``: 0 for a stored label, the distance for a new one, and null where none arrived.
     """
     pending = events.where(is_pending()).select(*PRIMARY_KEY, *KEY)
-    key_sources = least_labels(events).select(F.array(*KEY).alias("node"), _source("op_id").alias("reach"))
-    links = materialize(_links(events, pending), "links")
-    nodes = materialize(_nodes(links, key_sources), "nodes")
-    reached = _relax(nodes.select("node", "reach").dropna(), _jump_chains(links, nodes))
-
-    by_key = reached.unionByName(key_sources).groupBy("node").agg(F.min("reach").alias("by_key"))
-    offers = skew_join(pending.withColumn("node", F.array(*KEY)), by_key, ["node"])
-    offers = skew_join(offers.withColumn("node", F.array("audit_id")), reached, ["node"])
-    best = _farther(F.least("by_key", "reach"), F.lit(1))
-    found = offers.select(*PRIMARY_KEY, best["op_id"].alias("op_id"), best["hops"].alias("hops"))
-    spread = apply_labels(events, materialize(found.where(is_labelled()), "new-labels"), PRIMARY_KEY)
+    linked = materialize(skew_join(pending, _linking_requests(events), ["audit_id"], "inner"), "linked")
+    beside_label, on_bridge = linked.where(is_labelled()), linked.where(is_pending())
+
+    stored = events.where(is_labelled()).select(_key_node(), _reach(0))
+    sources = materialize(_best(stored.union(beside_label.select(_key_node(), _reach(1))), "node"), "sources")
+    reached = _cross_bridges(on_bridge, sources)
+
+    def offers(rows: DataFrame, node: Column, reaches: DataFrame) -> DataFrame:
+        met = skew_join(rows.select(*PRIMARY_KEY, node), reaches, ["node"], "inner")
+        return met.select(*PRIMARY_KEY, _farther(F.lit(1)))
+
+    by_key = offers(pending, _key_node(), sources.union(reached))
+    by_request = offers(on_bridge, _request_node(), reached).union(beside_label.select(*PRIMARY_KEY, _reach(1)))
+    found = _best(by_key.union(by_request), *PRIMARY_KEY).select(*PRIMARY_KEY, "reach.*")
+    spread = apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY)
     return spread.withColumn("hops", F.coalesce("hops", F.when(is_labelled(), 0)).cast("int"))
 
 
-def _source(label: str) -> Column:
-    return F.when(F.col(label).isNotNull(), F.struct(F.lit(0).cast("long").alias("hops"), F.col(label).alias("op_id")))
+def _key_node() -> Column:
+    return F.array(*KEY).alias("node")
+
+
+def _request_node() -> Column:
+    return F.array("audit_id").alias("node")
+
+
+def _reach(hops: int) -> Column:
+    return F.struct(F.lit(hops).cast("long").alias("hops"), "op_id").alias("reach")
 
 
-def _farther(reach: Column, hops: Column) -> Column:
-    return F.struct((reach["hops"] + hops).alias("hops"), reach["op_id"].alias("op_id"))
+def _farther(hops: Column) -> Column:
+    return F.col("reach").withField("hops", F.col("reach.hops") + hops).alias("reach")
 
 
-def _links(events: DataFrame, pending: DataFrame) -> DataFrame:
-    """The edges of the requests that can pass a label on, once from each end: ``(node, neighbour, label)``."""
+def _best(offers: DataFrame, *by: str) -> DataFrame:
+    return offers.groupBy(*by).agg(F.min("reach").alias("reach"))
+
+
+def _linking_requests(events: DataFrame) -> DataFrame:
+    """The requests with pending events that have a stored label, the smallest as ``op_id``, or are bridges."""
     pending_key = F.when(is_pending(), F.array(*KEY))
     requests = events.groupBy("audit_id").agg(
-        F.min("op_id").alias("label"), (F.min(pending_key) != F.max(pending_key)).alias("has_several_keys")
-    )
-    linking = requests.dropna(subset="has_several_keys").where(F.col("has_several_keys") | F.col("label").isNotNull())
-    edges = skew_join(pending, linking, ["audit_id"], "inner").select("audit_id", *KEY, "label").distinct()
-    request, key = F.array("audit_id"), F.array(*KEY)
-    from_request = F.struct(request.alias("node"), key.alias("neighbour"), "label")
-    from_key = F.struct(key.alias("node"), request.alias("neighbour"), F.lit(None).cast("string").alias("label"))
-    return edges.select(F.inline(F.array(from_request, from_key)))
-
-
-def _nodes(links: DataFrame, key_sources: DataFrame) -> DataFrame:
-    """Each node with its ``reach`` if it is a source, or with its two ``ends`` if it only continues a chain."""
-    nodes = links.groupBy("node").agg(
-        F.min("label").alias("label"),
-        F.when(F.count("*") == 2, F.array(F.min("neighbour"), F.max("neighbour"))).alias("ends"),
-    )
-    reach = F.coalesce(_source("label"), "reach")
-    return nodes.join(key_sources, "node", "left").select(
-        "node", reach.alias("reach"), F.when(reach.isNull(), F.col("ends")).alias("ends")
+        F.min("op_id").alias("op_id"), F.min(pending_key).alias("first_key"), F.max(pending_key).alias("last_key")
     )
+    is_linking = filled("first_key") & (is_labelled() | differs("first_key", "last_key"))
+    return requests.where(is_linking).select("audit_id", "op_id")
 
 
-def _jump_chains(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Paths ``(node, target, hops)`` that lead from the far end of each edge's chain to that edge's ``target``.
+def _cross_bridges(on_bridge: DataFrame, sources: DataFrame) -> DataFrame:
+    """The reach of each bridge, and of each key of a bridge, that is no source but is connected to one."""
+    edges = on_bridge.select(_request_node(), F.array(*KEY).alias("neighbour")).distinct()
+    links = edges.union(edges.select("neighbour", "node"))
+    ends = F.when(F.count("*") == 2, F.array(F.min("neighbour"), F.max("neighbour")))
+    nodes = materialize(links.groupBy("node").agg(ends.alias("ends")).join(sources, "node", "left"), "nodes")
+    # A node only continues a chain if it has two neighbours and no label to give.
+    in_chain = nodes.where(filled("ends") & ~filled("reach")).select("node", "ends")
+    reached = _relax(nodes.where(filled("reach")).select("node", "reach"), _jump_chains(links, in_chain))
+    return reached.join(nodes.where(filled("reach")), "node", "left_anti")
 
-    A path is named by its ``last`` edge. ``before`` is the edge that precedes it, if the chain goes on.
+
+def _jump_chains(links: DataFrame, in_chain: DataFrame) -> DataFrame:
+    """Paths ``(node, target, hops)`` that lead from the start of each link's chain to that link's ``target``.
+
+    A path is named by its ``last`` link. ``before`` is the link that precedes it, if the chain goes on.
     """
     other_end = F.get(F.array_remove("ends", F.col("neighbour")), 0)
-    paths = skew_join(links, nodes.select("node", "ends").dropna(), ["node"]).select(
+    paths = skew_join(links, in_chain, ["node"]).select(
         F.array("node", "neighbour").alias("last"),
-        F.when(F.col("ends").isNotNull(), F.array(other_end, "node")).alias("before"),
+        F.when(filled("ends"), F.array(other_end, "node")).alias("before"),
         "node",
         F.lit(1).cast("long").alias("hops"),
     )
     n_open_earlier = None
     while True:
-        paths, n_open = materialize_counting(paths, "paths", F.col("before").isNotNull())
+        paths, n_open = materialize_counting(paths, "paths", filled("before"))
         # A pass that completes no path has only closed rings left, which no label can enter.
         if n_open in (0, n_open_earlier):
             return paths.select("node", F.col("last")[1].alias("target"), "hops")
@@ -99,16 +110,15 @@ def _jump_chains(links: DataFrame, nodes: DataFrame) -> DataFrame:
         doubled = paths.join(earlier, "before").select(
             "last", "earlier.before", "earlier.node", (F.col("hops") + F.col("earlier.hops")).alias("hops")
         )
-        paths, n_open_earlier = paths.where(F.col("before").isNull()).unionByName(doubled), n_open
+        paths, n_open_earlier = paths.where(~filled("before")).unionByName(doubled), n_open
 
 
 def _relax(sources: DataFrame, paths: DataFrame) -> DataFrame:
     """The reach of every node that has one. Each pass extends only the nodes that the last one improved."""
     state, n_improved = sources.withColumn("improved", F.lit(True)), None
     while n_improved != 0:
-        offers = skew_join(paths, state.where("improved"), ["node"], "inner").select(
-            F.col("target").alias("node"), _farther(F.col("reach"), F.col("hops")).alias("reach")
-        )
+        extended = skew_join(paths, state.where("improved"), ["node"], "inner")
+        offers = extended.select(F.col("target").alias("node"), _farther(F.col("hops")))
         known = state.select("node", "reach", F.col("reach").alias("known"))
         merged = known.unionByName(offers, allowMissingColumns=True).groupBy("node")
         best = merged.agg(F.min("reach").alias("reach"), F.min("known").alias("known"))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import filled
 from routemark.operators.merging import merge_feed, rejected_deliveries
 from routemark.operators.skew import skew_join
 from routemark.schemas import EVENT_COLUMNS, EVENTS, PRIMARY_KEY, RULES
@@ -41,7 +42,7 @@ def load_event_dump(lines: DataFrame, destination: str) -> Loaded:
     keys = valid.groupBy(*PRIMARY_KEY).agg(F.any_value(row).alias("row"), all_agree.alias("all_agree"))
     disputed = materialize(keys.where("not all_agree").select(*PRIMARY_KEY), "disputed")
     conflicts = skew_join(valid, disputed, PRIMARY_KEY, "left_semi", deal_by=["serial"])
-    rejected = decoded.dropna(subset="reason").unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
+    rejected = decoded.where(filled("reason")).unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
 
     events = keys.where("all_agree").select("row.*")
     return _publish(events, rejected.select(*lines.columns, "reason"), destination, read.totals()["n_lines"])
@@ -51,7 +52,7 @@ def load_catalog_dump(lines: DataFrame, destination: str) -> Loaded:
     """Load every valid line as a rule, with its ``dump_file``. Patterns are checked when they are used, not here."""
     decoded = decode_lines(lines, RULES)
     rules = decoded.where(F.col("reason").isNull()).select("dump_file", *RULES.fieldNames())
-    return _publish(rules, decoded.dropna(subset="reason").select(*lines.columns, "reason"), destination)
+    return _publish(rules, decoded.where(filled("reason")).select(*lines.columns, "reason"), destination)
 
 
 def merge_feed_into_log(events: DataFrame, feed: DataFrame, destination: str) -> Loaded:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from routemark.functions.columns import differs, is_labelled
 from routemark.operators import backfill, labelling
-from routemark.operators.keys import lookup_events
 from routemark.operators.spreading import spread_labels
 from routemark.plans import backfill as batched
-from routemark.plans.classify import classify_log
+from routemark.plans.classify import classify_log, classify_requests
 from routemark.plans.relabel import move_to_catalog, relabel
 from routemark.queries.definitions import MATCHING, STORED, matching
 from routemark.queries.inputs import log_and_catalog, read_log
@@ -141,10 +140,8 @@ FROM chosen LEFT JOIN ruled USING (audit_id)"""
 
 def classify_requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the requests that people asked for, and list their events."""
-    events, catalog = log_and_catalog(spark, data_dir)
-    requests = Tables(spark, data_dir)["label_requests"].select("audit_id")
-    result = relabel(events, backfill.classify_requests, catalog, requests, destination=scratch_folder(spark, "log"))
-    return lookup_events(result.trace.select(*PRIMARY_KEY, "op_id", "label_source"), requests)
+    requests = Tables(spark, data_dir)["label_requests"]
+    return classify_requests(*log_and_catalog(spark, data_dir), requests, scratch_folder(spark, "log")).trace
 
 
 SPREAD_LABELS_TO_FIXPOINT_SQL = """WITH RECURSIVE spread AS (

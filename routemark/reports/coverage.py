@@ -6,6 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import filled
 from routemark.functions.json_text import field_paths
 from routemark.functions.uris import parameter_names
 from routemark.operators.skew import number_rows, skew_join
@@ -41,7 +42,7 @@ def untested_operations(calls: DataFrame, rules: DataFrame) -> DataFrame:
 
 def operations_by_test(calls: DataFrame) -> DataFrame:
     """Which test calls which operation. ``sole_test`` marks the operations that rest on a single test."""
-    cells = calls.dropna(subset="test_name").groupBy("test_name", "op_id")
+    cells = calls.where(filled("test_name")).groupBy("test_name", "op_id")
     counts = cells.agg(F.count_distinct("audit_id").alias("n_requests"), F.count_distinct("testrun_id").alias("n_runs"))
     matrix = materialize(counts, "test-matrix")
     support = matrix.groupBy("op_id").agg((F.count("*") == 1).alias("sole_test"))
@@ -50,7 +51,7 @@ def operations_by_test(calls: DataFrame) -> DataFrame:
 
 def coverage_changes(calls: DataFrame) -> DataFrame:
     """Per test run in order of start: the operations gained and lost since the run before, and first reached."""
-    runs = calls.dropna(subset="testrun_id").groupBy("testrun_id")
+    runs = calls.where(filled("testrun_id")).groupBy("testrun_id")
     runs = runs.agg(F.min("request_ts").alias("started"), F.collect_set("op_id").alias("operations"))
     runs = runs.withColumn("is_undated", F.col("started").isNull())
     runs = number_rows(runs, [], ["is_undated", "started", "testrun_id"], "place")

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routemark.functions.columns import is_labelled, is_pending, latency_us
+from routemark.functions.columns import filled, is_labelled, is_pending, latency_us
 from routemark.operators.keys import key_traffic
 from routemark.schemas import KEY
 
@@ -37,7 +37,7 @@ def label_progress(events: DataFrame) -> DataFrame:
 def daily_uri_summaries(events: DataFrame) -> DataFrame:
     """Per stored label and UTC day: ``n_events``, and a sketch of the ``uris``. These are meant to be stored."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("request_ts") / 86_400).cast("int"))
-    days = events.dropna(subset=["op_id", "request_ts"]).groupBy("op_id", day.alias("call_date"))
+    days = events.where(filled("op_id", "request_ts")).groupBy("op_id", day.alias("call_date"))
     # A sketch ignores the empty string, which is a URI too, so it is given hashes.
     return days.agg(F.count("*").alias("n_events"), _sketch(F.xxhash64("request_uri")).alias("uris"))
 
@@ -49,7 +49,7 @@ def weekly_reach(summaries: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("days_later") == 0, F.col("n_events"))).alias("n_events"),
         _estimate("uris").alias("uris_week"),
     )
-    return weeks.dropna(subset="n_events")
+    return weeks.where(filled("n_events"))
 
 
 def hot_keys(events: DataFrame, share: float = 0.002) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import filled
 from routemark.operators.matching import with_syntax_error
 
 _COUNT = r"\{\d+(?:,\d*)?\}"
@@ -46,7 +47,7 @@ LINE_BREAK_HAZARDS = {
 
 def invalid_patterns(catalogs: Mapping[str, DataFrame]) -> DataFrame:
     """Per named catalog, the patterns that are not valid RE2 and so would stop a job, with the ``reason``."""
-    return _checked_patterns(catalogs).dropna(subset="reason")
+    return _checked_patterns(catalogs).where(filled("reason"))
 
 
 def dialect_hazards(catalogs: Mapping[str, DataFrame], line_breaks: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from routemark.functions.columns import constant
+from routemark.functions.columns import constant, filled
 from routemark.operators.skew import skew_join
 from routemark.session import materialize, shuffle_partitions
 
@@ -24,7 +24,7 @@ def minimal_suite(calls: DataFrame, shortlist_size: int = SHORTLIST_SIZE) -> Dat
     Each pass scores all tests on the cluster and fetches only the best ``shortlist_size``. Gains never grow,
     so picks from the shortlist are exact for as long as they beat the best test left out of it.
     """
-    suites = calls.dropna(subset="test_name").groupBy("test_name").agg(F.collect_set("op_id").alias("operations"))
+    suites = calls.where(filled("test_name")).groupBy("test_name").agg(F.collect_set("op_id").alias("operations"))
     suites = materialize(suites, "suites")
     picks, covered = [], set()
     while shortlist := _best_suites(suites, covered, shortlist_size + 1):
@@ -45,7 +45,7 @@ def redundant_pairs(calls: DataFrame, threshold: Fraction = Fraction(4, 5)) -> D
     if they share one of their first few operations, which every similar pair does (prefix filtering, Xiao et
     al., WWW 2008). So an operation that most tests call brings no pairs together.
     """
-    cells = materialize(calls.dropna(subset="test_name").select("test_name", "op_id").distinct(), "test-cells")
+    cells = materialize(calls.where(filled("test_name")).select("test_name", "op_id").distinct(), "test-cells")
     weighed = skew_join(cells, cells.groupBy("op_id").count(), ["op_id"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "op_id")))["op_id"]
     suites = materialize(weighed.groupBy("test_name").agg(rarest_first.alias("operations")), "suites")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from routemark.functions.columns import is_pending
+from routemark.functions.columns import filled, is_pending
 from routemark.operators.labelling import label_pending
 from routemark.operators.matching import Catalog
 from routemark.operators.merging import accepted_deliveries, rejected_deliveries
@@ -60,7 +60,7 @@ def start_dump_ingest(lines: DataFrame, target: Target) -> StreamingQuery:
         decoded = decode_lines(batch, EVENTS).persist()
         try:
             append_batch(table, decoded.where(F.col("reason").isNull()).select(*INGESTED_EVENTS.names), batch_id)
-            append_batch(table / "quarantine", decoded.dropna(subset="reason").select(*REJECTED_LINES.names), batch_id)
+            append_batch(table / "quarantine", decoded.where(filled("reason")).select(*REJECTED_LINES.names), batch_id)
         finally:
             decoded.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from routemark.functions.columns import is_labelled, is_pending, latency_us
+from routemark.functions.columns import filled, is_labelled, is_pending, latency_us
 from routemark.operators.labelling import label_pending
 from routemark.operators.matching import Catalog
 from routemark.reports.diagnostics import outcome
@@ -27,7 +27,7 @@ _UNMATCHED = (f"{_ALERT}, is_new boolean", KEY)
 
 def start_label_progress(feed: DataFrame, catalog: Catalog, target: Target) -> StreamingQuery:
     """Count each test run's keys that arrive with a label or get one (``found``), and those that don't."""
-    calls = label_pending(feed.dropna(subset=KEY), catalog).select("testrun_id", *KEY, is_labelled().alias("is_found"))
+    calls = label_pending(feed.where(filled(*KEY)), catalog).select("testrun_id", *KEY, is_labelled().alias("is_found"))
     counts = first_sightings(calls).groupBy("testrun_id").agg(
         F.count_if("is_found").alias("found"), F.count_if(~F.col("is_found")).alias("not_found")
     )
@@ -42,7 +42,7 @@ def start_hourly_hits(feed: DataFrame, catalog: Catalog, target: Target) -> Stre
     """Count distinct requests per label and UTC hour of their arrival, however late or often they are delivered."""
     seconds = F.unix_seconds("request_ts")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start")
-    labelled = label_pending(feed.dropna(subset=["audit_id", "request_ts"]), catalog).where(is_labelled())
+    labelled = label_pending(feed.where(filled("audit_id", "request_ts")), catalog).where(is_labelled())
     requests = first_sightings(labelled.select(hour_start, "op_id", "audit_id"))
     counts = requests.groupBy("hour_start", "op_id").agg(F.count("*").alias("n_requests"))
     return target.start(counts, _table(feed.sparkSession, target.destination, *_HOURLY_HITS).upsert, "update")
@@ -59,7 +59,7 @@ def start_request_completion(feed: DataFrame, target: Target) -> StreamingQuery:
         return F.max(F.when(F.col("stage") == stage, F.struct("delivery_id", latency_us().alias("duration_us"))))
 
     # A request's state is its few stage names and two deliveries, however often its events are repeated.
-    stages = feed.dropna(subset=PRIMARY_KEY).groupBy("audit_id").agg(
+    stages = feed.where(filled(*PRIMARY_KEY)).groupBy("audit_id").agg(
         F.size(F.collect_set("stage")).cast("long").alias("n_stages"),
         last_delivery_of("Panic").alias("panic"),
         last_delivery_of("ResponseComplete").alias("completion"),
@@ -80,7 +80,7 @@ def read_requests(spark: SparkSession, destination: str) -> DataFrame:
 def start_unmatched_alerts(feed: DataFrame, catalog: Catalog, target: Target) -> StreamingQuery:
     """Count the pending calls that no rule fits, and add an alert to ``destination/alerts`` for each new key."""
     table = _table(feed.sparkSession, target.destination, *_UNMATCHED)
-    missed = catalog.with_candidates(feed.where(is_pending()).dropna(subset=KEY)).where(F.size("candidates") == 0)
+    missed = catalog.with_candidates(feed.where(is_pending()).where(filled(*KEY))).where(F.size("candidates") == 0)
     # In a stream this is the time that the checkpoint records for the batch, so a repeated batch sees the same one.
     batch_time = F.current_timestamp()
     counts = missed.withColumn("batch_time", batch_time).groupBy(*KEY).agg(

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from routemark.operators import backfill, keys, labelling
 from routemark.operators.matching import Catalog
+from routemark.plans.classify import classify_requests
 from routemark.schemas import EVENT_COLUMNS
 from routemark.session import materialize
 from tests import samples
@@ -54,14 +55,14 @@ def test_a_batch_is_cut_before_repeats_are_removed(log, catalog):
     assert backfill.request_batch(events, catalog, 2).collect() == [(audit_id(1), "listPods")]
 
 
-def test_a_chosen_request_prefers_a_donor_and_other_requests_stay(spark, log, catalog):
+def test_a_chosen_request_prefers_a_donor_and_other_requests_stay(spark, log, catalog, destination):
     chosen = spark.createDataFrame([(audit_id(12).upper(),), (audit_id(17),), (None,)], "audit_id string")
     expected = samples.expected_labels("stored") | {
         (audit_id(12), samples.COMPLETE): "legacy",
         (audit_id(17), samples.RECEIVED): "readPod",
         (audit_id(17), samples.COMPLETE): "readPod",
     }
-    assert labels(backfill.classify_requests(log, catalog, chosen)) == expected
+    assert labels(classify_requests(log, catalog, chosen, destination).events) == expected
 
 
 @pytest.mark.parametrize(
