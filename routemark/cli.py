@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -326,7 +327,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder().getOrCreate() if readers else None
     try:
         result = command(**arguments | {name: read(spark, arguments[name]) for name, read in readers.items()})
-    except (ConstraintError, InvalidPatternError, FileNotFoundError) as error:
+    except (AnalysisException, ConstraintError, InvalidPatternError, FileNotFoundError) as error:
         sys.exit(f"routemark: {error}")
     if result is not None:
         print(result)

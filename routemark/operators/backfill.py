@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import is_labelled, is_pending
-from routemark.operators.keys import least_labels, lookup_events, pending_keys
+from routemark.operators.keys import least_labels, lookup_events, pending_keys, prune_to_keys
 from routemark.operators.labelling import apply_labels
 from routemark.operators.matching import Catalog, count_rows
 from routemark.schemas import KEY, LABEL_COLUMNS, PRIMARY_KEY
@@ -78,7 +78,8 @@ def requested_labels(events: DataFrame, catalog: Catalog, requests: DataFrame) -
     One row per event of theirs, with ``op_id`` and its ``label_source``: ``stored``, ``donor``, ``rule`` or ``none``.
     """
     targets = materialize(lookup_events(events.select(*LABEL_COLUMNS), requests.select("audit_id")), "requested")
-    first_step = materialize(apply_labels(targets, _from_source(least_labels(events), "donor")), "by-donor")
+    donors = _from_source(least_labels(prune_to_keys(events, targets)), "donor")
+    first_step = materialize(apply_labels(targets, donors), "by-donor")
     by_rule = _from_source(_request_labels(first_step, catalog), "rule")
     return _with_source(_second_step(first_step, by_rule, REQUEST))
 

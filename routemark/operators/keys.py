@@ -10,6 +10,7 @@ from routemark.functions.columns import filled, is_labelled, is_pending
 from routemark.functions.verbs import method_of
 from routemark.operators.skew import skew_join
 from routemark.schemas import KEY
+from routemark.session import fits_broadcast
 
 
 def filter_by_label_state(events: DataFrame, pending: bool) -> DataFrame:
@@ -44,6 +45,12 @@ def lookup_events(events: DataFrame, wanted: DataFrame) -> DataFrame:
     return skew_join(candidates, distinct, list(sought), "left_semi").select(*events.columns)
 
 
+def prune_to_keys(events: DataFrame, calls: DataFrame) -> DataFrame:
+    """At least the events that share a key with ``calls``. The others are left out if that takes no shuffle."""
+    keys = calls.select(*KEY).distinct()
+    return events.join(keys, KEY, "left_semi") if fits_broadcast(keys) else events
+
+
 def key_counts(events: DataFrame) -> DataFrame:
     """Per key: ``n_pending`` and ``n_labelled`` events."""
     return events.groupBy(*KEY).agg(F.count_if(is_pending()).alias("n_pending"), F.count("op_id").alias("n_labelled"))

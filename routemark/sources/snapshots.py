@@ -74,7 +74,8 @@ class Snapshots:
 
     def _finished(self, number_glob: str) -> list[str]:
         file_system, markers = self._locate(f"{self.folder}/v{number_glob}-*/_SUCCESS")
-        return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or [])
+        names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+        return [f"{self.folder}/{name}" for name in sorted(names)]
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)

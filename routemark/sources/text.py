@@ -1,7 +1,8 @@
 """Text files as tables of lines. Only a line feed ends a line; a carriage return is data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from routemark.operators.skew import number_blocks
 from routemark.session import materialize
@@ -15,12 +16,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``dump_file`` is the file's name. A dump that comes in parts can lie in a folder ``dump_file=NAME``.
     """
-    return _named(spark.read.text(path, lineSep=LINE_END))
+    return _named(_open(spark.read, path))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream over the files that land in ``folder``."""
-    return _named(file_stream(spark).text(folder, lineSep=LINE_END))
+    return _named(_open(file_stream(spark), folder))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,12 +31,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     """``read_lines`` with each line's file split as ``_block``, and a ``_serial`` that counts up in a split."""
-    text = spark.read.text(path, lineSep=LINE_END)
+    text = _open(spark.read, path)
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     return materialize(_named(text, split.alias("_block"), F.monotonically_increasing_id().alias("_serial")), "lines")
 
 
+def _open(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    text = reader.text(path, lineSep=LINE_END)
+    if dict(text.dtypes).get("dump_file", "string") == "string":
+        return text
+    # Spark took the folders' names for numbers or dates, which would respell them.
+    return reader.schema("value string, dump_file string").text(path, lineSep=LINE_END)
+
+
 def _named(text: DataFrame, *extras: Column) -> DataFrame:
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    name = F.col("dump_file").cast("string") if "dump_file" in text.columns else file_name
+    name = F.coalesce("dump_file", F.lit("")) if "dump_file" in text.columns else file_name
     return text.select(name.alias("dump_file"), F.col("value").alias("line"), *extras)

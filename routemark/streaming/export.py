@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from routemark.functions.columns import is_labelled, is_pending
+from routemark.functions.columns import filled, is_pending
 from routemark.operators.export import KEYS_PER_STATEMENT, update_statements
+from routemark.operators.keys import label_mapping, prune_to_keys
 from routemark.operators.matching import Catalog
 from routemark.schemas import EVENTS, KEY
+from routemark.session import materialize
 from routemark.sources.scripts import write_script
 from routemark.sources.snapshots import Snapshots
 from routemark.streaming.distinct import first_sightings
@@ -25,14 +27,15 @@ def start_label_export(
     to ``destination/script``.
     """
     output = Snapshots(feed.sparkSession, target.destination)
-    known = stored.where(is_labelled()).select(*_MAPPING.names).distinct()
 
     def write_batch(new_keys: DataFrame, batch_id: int) -> None:
-        append_batch(output, catalog.by_winner(new_keys).join(known, _MAPPING.names, "left_anti"), batch_id)
+        learned = materialize(catalog.by_winner(new_keys), "learned")
+        known = label_mapping(prune_to_keys(stored, learned))
+        append_batch(output, learned.join(known, _MAPPING.names, "left_anti"), batch_id)
         if not (output / "script").has_version(batch_id):
             write_script(update_statements(output.read(_MAPPING, batch_id), size), output / "script", batch_id)
 
-    return target.start(first_sightings(feed.where(is_pending()).select(*KEY).dropna()), write_batch)
+    return target.start(first_sightings(feed.where(is_pending() & filled(*KEY)).select(*KEY)), write_batch)
 
 
 def read_exported(spark: SparkSession, destination: str) -> DataFrame:

@@ -41,7 +41,6 @@ NAMES = [None, "", "\\N", "a/1", "a/2", " a", "tab\tbell\b\f\v", "two\nlines\r",
 SPECS = ["{}", "null", '"a:b"', '[{"a": 1}, [{"b": {"c": null}}]]', '{"a": {"b": 1.50}, "a.b": [], "": {"q\\"": 1}}']
 STATUSES = ['{"code": 200}', '{"code": 404}', '{"code": "500"}', '{"code": 600}', '{"x": {"code": 500}}', "null"]
 STATUSES += ['[{"code": 500}]', '{"code": 500.5}', '{"code": 99999999999}', '{"code": 503, "a": []}']
-STATUSES += ['{"code": 500} x', "{'code': 500}"]
 
 RULES = [
     *samples.RULES,

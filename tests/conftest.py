@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = session_builder("routemark-tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("routemark-tests").master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -81,7 +81,7 @@ def assert_same_table(actual, expected):
 
 def text_of(folder):
     """The text files of a folder, joined in the order of their names."""
-    return b"".join(part.read_bytes() for part in sorted(Path(folder.removeprefix("file:")).glob("part-*"))).decode()
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode()
 
 
 def physical_plan(table):

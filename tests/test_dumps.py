@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from routemark.functions.json_text import field_paths, is_json
+from routemark.functions.json_text import field_paths, is_json, status_code
 from routemark.plans import cloning, loading
 from routemark.plans.classify import classify_dump
 from routemark.schemas import DUMP_LINES, EVENTS, RULES
@@ -130,6 +130,12 @@ def test_json_is_judged_as_strictly_as_by_the_standard_library(spark):
     assert dict(bag(judged).keys()) == {candidate: parses(candidate) for candidate in candidates}
 
 
+def test_a_status_code_is_a_top_level_integer_of_valid_json(spark):
+    codes = {'{"code": 100}': 100, ' {"a": {"code": 200}, "code":599} ': 599}
+    codes |= dict.fromkeys(['{"code": 500} x', "{'code': 500}", '{"code": 099}', '{"code": 2e2}', '{"Code": 200}', ""])
+    assert dict(line_frame(spark, list(codes)).select("line", status_code(F.col("line"))).collect()) == codes
+
+
 def test_field_paths_reach_every_member(spark):
     cases = {
         '{"a": {"x": 1}, "a": {"y": null}}': ("a", "a.x", "a.y"),
@@ -183,6 +189,12 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert all(row.line == str(row.line_id) for row in lines)
 
 
+def test_a_dump_in_parts_is_named_by_its_folder(spark, tmp_path):
+    write_files(tmp_path / "dump_file=007", {"part-0": ["a", "b"], "part-1": ["c"]})
+    lines = text.read_numbered_lines(spark, str(tmp_path))
+    assert sorted(lines.collect()) == [("007", "a", 1), ("007", "b", 2), ("007", "c", 3)]
+
+
 def test_cloning_takes_files_whole_and_only_once(spark, tmp_path, destination):
     def clone(event_files):
         event_lines = text.read_numbered_lines(spark, write_files(tmp_path / "events", event_files))

@@ -3,6 +3,7 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from routemark.errors import ConstraintError, InvalidPatternError
@@ -40,6 +41,17 @@ def test_the_main_job_publishes_and_reports(spark, log, catalog, destination, ca
     assert "{0: 2, 1: 6, 2: 3}" in caplog.text
 
 
+def test_retried_tasks_change_neither_rows_nor_counts(log, catalog, destination, no_broadcast):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    result = classify_log(log.coalesce(2).mapInArrow(fail_first_attempt, log.schema), catalog, destination)
+    assert labels(result.events) == samples.expected_labels("classify")
+    assert (result.counts["n_events"], result.counts["n_updated"]) == (19, 13)
+
+
 def test_the_main_job_can_keep_stored_labels(log, catalog, destination):
     counts = classify_log(log, catalog, destination, overwrite=False).counts
     assert (counts["n_updated"], counts["n_filled"], counts["n_overwritten"]) == (12, 12, 0)
