@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemark.operators.skew import skew_join
-from routemark.session import materialize
+from routemark.session import materialize, release
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ordered = pairs.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(earlier)
     return edges.toDF("node", "component")
 
 

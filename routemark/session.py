@@ -1,11 +1,15 @@
 """Session settings, and the few things that every job asks of its session."""
 
-import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,9 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
 }
 
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_folders_of_space: ContextVar[list[str] | None] = ContextVar("folders_of_space", default=None)
+
 
 def session_builder(app_name: str = "routemark") -> SparkSession.Builder:
     """A builder with the recommended settings. The master and the sizing are left to the deployment."""
@@ -41,18 +48,33 @@ def fits_broadcast(table: DataFrame, n_parts: int = 1) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * n_parts
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the actions inside the block, and then put the earlier values back."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder that every executor can reach: under ``spark.checkpoint.dir``, or else under the warehouse."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="routemark-"))
-        shared = context.getCheckpointDir()
+    shared = shared or spark.conf.get("spark.sql.warehouse.dir")
     return f"{shared.rstrip('/')}/routemark/{context.applicationId}/{name}-{uuid.uuid4().hex}"
 
 
@@ -60,11 +82,48 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     """Compute ``table`` once into the shared folder, and read it from there.
 
     This cuts lineage in a way that survives the loss of executors, and it tells the optimizer
-    the table's true size.
+    the table's true size. Inside a ``scratch_space``, the table lasts until that ends.
     """
-    path = scratch_folder(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return _store(table, name, _folders_of_space.get())
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends.
+
+    The block is given a variant of ``materialize`` for the results that are to outlive it.
+    """
+    keep, folders = partial(_store, owner=_folders_of_space.get()), []
+    token = _folders_of_space.set(folders)
+    try:
+        yield keep
+    finally:
+        _folders_of_space.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def _store(table: DataFrame, name: str, owner: list[str] | None) -> DataFrame:
+    folder = scratch_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    if owner is not None:
+        owner.append(folder)
+    stored = table.sparkSession.read.schema(table.schema).parquet(folder)
+    _folder_of_table[stored] = folder
+    return stored
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Only folders that ``_store`` has made come here."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
 
 
 class Tally:
@@ -95,5 +154,5 @@ def materialize_counting(table: DataFrame, name: str, condition: Column) -> tupl
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
