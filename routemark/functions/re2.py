@@ -8,7 +8,8 @@ RE2 runs in linear time, whatever the pattern.
 import re
 import sys
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,42 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 # Tasks carry this module with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ANCHORED_LITERAL = re.compile(r"\^((?:[^\\.^$|?*+()\[{]|\\[^0-9A-Za-z])*)")
+COUNT = r"\{\d+(?:,\d*)?\}"
+POSIX_CLASS = r"\[:\^?[a-z]+:\]"
+# Cuts a pattern into quoted text, classes, escapes, group openings, counts and single characters.
+TOKEN = (
+    rf"(?s)\\Q.*?(?:\\E|(?!.))|\[\^?+\]?+(?:{POSIX_CLASS}|\\.|[^\]])*+\]|\\[pPx]\{{[^}}]*\}}|\\[pP].|\\x..|\\[0-7]{{1,3}}"
+    rf"|\\.|\(\?P?<\w+>|\(\?[a-zA-Z-]*[:)]|{COUNT}|."
+)
+
+_ANCHORED_LITERAL = re.compile(r"\^((?:[^\\.^$|?*+()\[{]|\\[^0-9A-Za-z])*+)")
+_NOT_A_CHARACTER = re.compile(rf"[()|^$?*+]|{COUNT}|\\[ABCQbz]")
+_TOO_LARGE = "pattern too large - compile failed"
 
 
 def syntax_error(regexp: str) -> str | None:
-    """Why ``regexp`` is not valid RE2 syntax, or None if it is."""
+    """Why ``regexp`` is not valid RE2 syntax, or None if it is. Needing much memory is no fault of syntax."""
     try:
         pc.match_substring_regex(pa.scalar(""), regexp)
     except pa.ArrowInvalid as error:
-        return str(error).removeprefix("Invalid regular expression: ")
+        reason = str(error).removeprefix("Invalid regular expression: ")
+        return None if reason == _TOO_LARGE else reason
     return None
 
 
+def search(texts: pa.Array, regexp: str) -> np.ndarray:
+    """Whether each text contains a match of a valid pattern."""
+    try:
+        return np.array(pc.match_substring_regex(texts, regexp))
+    except pa.ArrowInvalid:
+        return np.array(pc.match_substring_regex(*_in_small_alphabet(texts, regexp)))
+
+
 def literal_prefix(regexp: str) -> str:
     """Text that every match of a valid pattern starts with. It is empty where none is certain."""
     literal = _ANCHORED_LITERAL.match(regexp)
@@ -44,29 +64,43 @@ def literal_prefix(regexp: str) -> str:
     return re.sub(r"\\(.)", r"\1", literal.group(1), flags=re.DOTALL)[:-1]
 
 
-def for_each_pattern(describe: Callable[[str], str | None], regexp: Column) -> Column:
-    """``syntax_error`` or ``literal_prefix`` over a column of patterns."""
+def longest_repeat_chain(regexp: str) -> int:
+    """The most unbounded repeats in a row that could take over each other's ASCII text: 3 for ``.*a.*a.*b``.
 
-    @F.arrow_udf(StringType())
+    A backtracking engine tries every way to share a text among them.
+    """
+    probes, tokens = pa.array(map(chr, range(128))), [token for token, _ in _tokens(regexp)]
+    open_chains, longest = [], 0
+    for token, following in zip(tokens, [*tokens[1:], ""]):
+        if token == "|":
+            open_chains = []
+        elif not _NOT_A_CHARACTER.match(token) and not syntax_error(token):
+            members = search(probes, token)
+            crossing = [(others, length) for others, length in open_chains if (others & members).any()]
+            if not re.match(r"[*?]|\{0[,}]", following):
+                open_chains = crossing
+            if re.match(r"[*+]|\{\d+,\}", following):
+                open_chains = [*open_chains, (members, 1 + max((length for _, length in crossing), default=0))]
+                longest = max(longest, open_chains[-1][1])
+    return longest
+
+
+def for_each_pattern(describe: Callable[[str], Any], regexp: Column, answer_type: DataType = StringType()) -> Column:
+    """One of the functions above over a column of patterns."""
+
+    @F.arrow_udf(answer_type)
     def re2_describe(regexps: pa.Array) -> pa.Array:
-        return pa.array([describe(pattern) for pattern in regexps.fill_null("").to_pylist()], pa.string())
+        return pa.array(map(describe, regexps.fill_null("").to_pylist()), to_arrow_type(answer_type))
 
     return re2_describe(regexp)
 
 
-def is_match(text: Column, regexp: Column) -> Column:
-    """Whether ``text`` contains a match of the pattern in the same row."""
-
-    @F.arrow_udf(BooleanType())
-    def re2_is_match(texts: pa.Array, regexps: pa.Array) -> pa.Array:
-        found = np.zeros(len(texts), dtype=bool)
-        rows = pa.table({"regexp": regexps, "row": np.arange(len(texts))}).drop_null()
-        groups = rows.group_by("regexp", use_threads=False).aggregate([("row", "list")])
-        for pattern, at in zip(groups["regexp"].to_pylist(), groups["row_list"]):
-            found[at.values] = pc.match_substring_regex(texts.take(at.values), pattern).fill_null(False)
-        return pa.array(found)
-
-    return re2_is_match(text, regexp)
+def block_matches(uris: pa.Table, patterns: pa.Table) -> pa.Table:
+    """Each ``request_uri`` of one table with every ``regexp`` of the other that is found in it."""
+    index = _Index([(regexp, None, None) for regexp in patterns["regexp"].to_pylist()], StringType())
+    texts = uris["request_uri"].combine_chunks()
+    found = index.matching_patterns(texts)
+    return pa.table([texts.take(found.value_parent_indices()), index.regexps.take(found.values)], ["request_uri", "regexp"])
 
 
 def first_match(text: Column, scope: Column, entries: Sequence[tuple[str, str, str]]) -> Column:
@@ -128,7 +162,7 @@ class _Index:
         for number, (regexp, prefix) in enumerate(zip(self.regexps.to_pylist(), self.prefixes)):
             start, stop = bisect_left(as_bytes, prefix), bisect_left(as_bytes, prefix + b"\xff")
             if start < stop:
-                hits = order[start:stop][np.array(pc.match_substring_regex(ordered[start:stop], regexp))]
+                hits = order[start:stop][search(ordered[start:stop], regexp)]
                 matched_texts.append(hits)
                 patterns.append(np.full(len(hits), number))
         per_text = _lists(np.concatenate(matched_texts), np.concatenate(patterns), len(order) + 1)
@@ -146,3 +180,51 @@ def _lists(owners: np.ndarray, items: np.ndarray, n_owners: int) -> pa.ListArray
     """For each owner from 0, its items in ascending order."""
     order = np.lexsort((items, owners))
     return pa.ListArray.from_arrays(np.searchsorted(owners[order], np.arange(n_owners + 1)), items[order])
+
+
+def _tokens(regexp: str) -> Iterator[tuple[str, bool]]:
+    """A pattern's tokens, with quoted text spelled out, and for each whether case is ignored where it stands."""
+    ignores_case = [False]
+    for token in re.findall(TOKEN, regexp, re.ASCII):
+        if token.startswith("(") and not token.endswith(")"):
+            ignores_case.append(ignores_case[-1])
+        elif token == ")" and len(ignores_case) > 1:
+            ignores_case.pop()
+        if flags := re.fullmatch(r"\(\?(\w*)-?(\w*)[:)]", token):
+            ignores_case[-1] = "i" not in flags[2] and (ignores_case[-1] or "i" in flags[1])
+        if token.startswith(r"\Q"):
+            yield from ((_escaped(char), ignores_case[-1]) for char in token[2:].removesuffix(r"\E"))
+        else:
+            yield token, ignores_case[-1]
+
+
+def _in_small_alphabet(texts: pa.Array, regexp: str) -> tuple[pa.Array, str]:
+    """Texts and a pattern with the same matches, but without Unicode classes.
+
+    Such a class compiles to over a thousand instructions for each of its repeats, which can exceed RE2's memory.
+    Characters that no part of the pattern tells apart are replaced by one of them, and a class lists just those.
+    """
+    originals, tokens = texts.to_pylist(), list(_tokens(regexp))
+    alphabet = sorted(set().union(" ", *originals))
+    members = {
+        (token, ignores_case): search(pa.array(alphabet), "(?i)" * ignores_case + token)
+        for token, ignores_case in set(tokens)
+        if not _NOT_A_CHARACTER.match(token)
+    }
+    # Anchors and word boundaries tell ASCII characters apart, and \C tells lengths apart.
+    kinds = zip([char if char.isascii() else len(char.encode()) for char in alphabet], *members.values())
+    first_of_kind = {}
+    stand_ins = {ord(char): first_of_kind.setdefault(kind, char) for char, kind in zip(alphabet, kinds)}
+
+    def respelled(token: str, ignores_case: bool) -> str:
+        if not re.search(r"\\[pP]", token):
+            return token
+        listed = {stand_ins[ord(char)] for char, is_member in zip(alphabet, members[token, ignores_case]) if is_member}
+        return f"(?-i:[{''.join(map(_escaped, sorted(listed)))}])" if listed else r"[^\x00-\x{10ffff}]"
+
+    replaced = pa.array([text.translate(stand_ins) for text in originals], pa.string())
+    return replaced, "".join(respelled(*token) for token in tokens)
+
+
+def _escaped(char: str) -> str:
+    return rf"\x{{{ord(char):x}}}"

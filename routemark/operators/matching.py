@@ -5,6 +5,7 @@ Fitting rules rank by longest pattern in bytes, then smallest id, then smallest
 one's id is the key's *winner*, except that an empty pattern wins with the empty label.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -17,12 +18,17 @@ from routemark.errors import ConstraintError, InvalidPatternError
 from routemark.functions import re2
 from routemark.functions.columns import once
 from routemark.functions.verbs import VERB_METHODS, method_of
-from routemark.operators.skew import skew_join
-from routemark.session import materialize
+from routemark.operators.digests import table_digest
+from routemark.operators.skew import number_rows, skew_join
+from routemark.session import materialize, scratch_space
 
-# A catalog travels with the tasks only within these bounds, which come to 40 MB.
+# A catalog travels with the tasks only while its distinct rules are within these bounds.
 MAX_SHIPPED_RULES = 10_000
-MAX_SHIPPED_RULE_BYTES = 4_000
+MAX_SHIPPED_BYTES = 40_000_000
+
+# Beyond them, a task searches about so many URIs for so many patterns at a time.
+URIS_PER_BLOCK = 100_000
+PATTERNS_PER_BLOCK = 2_000
 
 # The lengths to which literal prefixes are cut, so that they can serve as join keys.
 _PREFIX_LENGTHS = [0, 4, 8, 12, 16, 24, 32, 48]
@@ -64,8 +70,8 @@ class Catalog:
     Creating one validates every pattern, so a bad catalog stops a job before it writes anything.
 
     A catalog within the size bounds is shipped to the tasks. Matching is then a map over the rows:
-    it needs no shuffle, is blind to skew and works on streams. A larger catalog stays a table, and
-    the same methods use ``regex_join``.
+    it needs no shuffle and is blind to skew. A larger catalog stays a table, and the same methods give
+    the same answers through ``regex_join``. Streams match each batch, and so take either.
     """
 
     def __init__(
@@ -97,6 +103,11 @@ class Catalog:
             return self.distinct_patterns().count()
         return len({rule.regexp for rule in self._shipped})
 
+    def digest(self) -> str:
+        """A name that changes with any rule's id, method or pattern, and with the verbs' methods."""
+        rules = table_digest(self.rules.select(*_RULE_COLUMNS)) if self._shipped is None else self._shipped
+        return hashlib.sha256(repr((rules, sorted(self.verb_methods.items()))).encode()).hexdigest()[:32]
+
     def with_patterns(self, calls: DataFrame) -> DataFrame:
         """Add ``regexps``: the distinct patterns of any method that match the URI, ascending."""
         return self._with_matches(calls, F.lit(None).cast("string")).select(*calls.columns, "_matches.regexps")
@@ -133,14 +144,8 @@ class Catalog:
         if self._shipped is not None:
             entries = [(rule.regexp, rule.method, tuple(rule)) for rule in self._shipped]
             return calls.withColumn("_matches", once(re2.all_matches(_uri(only), method, entries, _RULE_TYPE)))
-        if calls.isStreaming:
-            raise ValueError("this catalog is too large to ship to a stream's tasks; match it inside foreachBatch")
-        uris = materialize(calls.select(_uri(only).alias("request_uri")).dropna().distinct(), "uris")
-        pairs = materialize(regex_join(uris, self.distinct_patterns()), "uri-patterns")
-        hits = skew_join(pairs, self.distinct_rules().withColumnRenamed("id", "op_id"), ["regexp"], "inner")
-        ranked = F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))
-        per_uri = hits.groupBy("request_uri").agg(F.sort_array(F.collect_list(ranked))["rule"].alias("_rules"))
-        joined = skew_join(calls, materialize(per_uri, "uri-rules"), ["request_uri"])
+        uris = calls.select(_uri(only).alias("request_uri")).dropna().distinct()
+        joined = skew_join(calls, self._rules_by_join(uris), ["request_uri"])
         rules = F.coalesce(F.when(_uri(only).isNotNull(), F.col("_rules")), F.array())
         matches = F.struct(
             F.sort_array(F.array_distinct(rules["regexp"])).alias("regexps"),
@@ -148,10 +153,16 @@ class Catalog:
         )
         return joined.select(*calls.columns, matches.alias("_matches"))
 
+    def _rules_by_join(self, uris: DataFrame) -> DataFrame:
+        """Each URI that any pattern matches, with the ``_rules`` of those patterns, best first."""
+        with scratch_space(uris.sparkSession) as keep:
+            pairs = materialize(regex_join(uris, self.distinct_patterns()), "uri-patterns")
+            hits = skew_join(pairs, self.distinct_rules().withColumnRenamed("id", "op_id"), ["regexp"], "inner")
+            ranked = F.sort_array(F.collect_list(F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))))
+            return keep(hits.groupBy("request_uri").agg(ranked["rule"].alias("_rules")), "uri-rules")
+
     def _require_valid_patterns(self) -> None:
         if self._shipped is None:
-            if not self.rules.where(F.concat(*_RULE_COLUMNS).isNull()).isEmpty():
-                raise ConstraintError("the catalog has a rule with a null id, method or regexp")
             invalid = with_syntax_error(self.distinct_patterns()).dropna().orderBy("regexp").take(5)
         else:
             patterns = sorted({rule.regexp for rule in self._shipped})
@@ -166,19 +177,33 @@ def with_syntax_error(rules: DataFrame) -> DataFrame:
     return rules.withColumn("reason", once(re2.for_each_pattern(re2.syntax_error, F.col("regexp"))))
 
 
-def regex_join(uris: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Pair each ``request_uri`` with every valid ``regexp`` found in it. Both sides may be large.
+def regex_join(
+    uris: DataFrame,
+    patterns: DataFrame,
+    uris_per_block: int = URIS_PER_BLOCK,
+    patterns_per_block: int = PATTERNS_PER_BLOCK,
+) -> DataFrame:
+    """Pair each distinct ``request_uri`` with every distinct, valid ``regexp`` found in it. Both sides may be large.
 
-    The sides meet in an equi-join on the literal text that a pattern starts with, so a URI is tested
-    only against patterns that could match it.
+    Patterns are sorted by the literal text that they start with, and cut into blocks. A URI goes once to each
+    block that has a prefix of it, and is searched there for all the block's patterns, so only matches become rows.
+    A block that many URIs go to is repeated for several tasks.
     """
-    prefix = F.col("_prefix")
+    prefix = F.col("prefix")
     usable_length = F.array_max(F.filter(F.lit(_PREFIX_LENGTHS), lambda length: length <= F.length(prefix)))
-    keyed_patterns = patterns.withColumn("_prefix", once(re2.for_each_pattern(re2.literal_prefix, F.col("regexp"))))
-    keyed_patterns = keyed_patterns.withColumn("_prefix", F.left(prefix, usable_length))
+    keyed = patterns.select("regexp", once(re2.for_each_pattern(re2.literal_prefix, F.col("regexp"))).alias("prefix"))
+    numbered = number_rows(keyed.withColumn("prefix", F.left(prefix, usable_length)), [], ["prefix", "regexp"], "place")
+    blocks = numbered.select("regexp", "prefix", F.expr(f"(place - 1) div {patterns_per_block}").alias("block"))
+    routes = materialize(blocks.select("prefix", "block").distinct(), "routes")
+
     starts = F.array_distinct(F.array(*[F.substring("request_uri", 1, length) for length in _PREFIX_LENGTHS]))
-    pairs = skew_join(uris.withColumn("_prefix", F.explode(starts)), keyed_patterns, ["_prefix"], "inner")
-    return pairs.drop("_prefix").where(re2.is_match(F.col("request_uri"), F.col("regexp")))
+    routed = skew_join(uris.select("request_uri", F.explode(starts).alias("prefix")), routes, ["prefix"], "inner")
+    visits = materialize(routed.select("request_uri", "block").distinct(), "visits")
+    shares = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / uris_per_block).alias("n_parts")), "shares")
+    dealt = skew_join(visits, shares, ["block"], "inner").withColumn("part", F.pmod(F.xxhash64("request_uri"), "n_parts"))
+    repeated = blocks.join(shares, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    together = dealt.groupBy("block", "part").cogroup(repeated.drop("n_parts").groupBy("block", "part"))
+    return together.applyInArrow(re2.block_matches, "request_uri string, regexp string")
 
 
 def _uri(only: Column | None) -> Column:
@@ -186,10 +211,21 @@ def _uri(only: Column | None) -> Column:
 
 
 def _ranked_if_small(rules: DataFrame, max_rules: int) -> list[Rule] | None:
-    """The distinct rules, best first, or None if the catalog can't be shipped. The fetch itself is bounded."""
-    is_small = F.octet_length(F.concat(*_RULE_COLUMNS)) <= MAX_SHIPPED_RULE_BYTES
-    fetched = [row[0] for row in rules.select(F.when(is_small, F.array(*_RULE_COLUMNS))).take(max_rules + 1)]
-    if len(fetched) > max_rules or None in fetched:
-        return None
-    distinct = [Rule(*rule, n_copies) for rule, n_copies in Counter(map(tuple, fetched)).items()]
+    """The distinct rules, best first, or None if they can't be shipped. Each fetch is bounded.
+
+    The usual catalog comes in one scan. One with many rows or a long rule has its repeats folded, and is sized first.
+    """
+    n_bytes = F.octet_length(F.concat(*_RULE_COLUMNS))
+    if_short = F.when(n_bytes <= MAX_SHIPPED_BYTES // (max_rules + 1), F.array(*_RULE_COLUMNS))
+    fetched = [row[0] for row in rules.select(if_short).take(max_rules + 1)]
+    if len(fetched) <= max_rules and None not in fetched:
+        distinct = [Rule(*rule, n_copies) for rule, n_copies in Counter(map(tuple, fetched)).items()]
+    else:
+        folded = rules.groupBy(*_RULE_COLUMNS).count()
+        n_rules, n_complete, total_bytes = folded.agg(F.count("*"), F.count(n_bytes), F.sum(n_bytes)).first()
+        if n_complete < n_rules:
+            raise ConstraintError("the catalog has a rule with a null id, method or regexp")
+        if n_rules > max_rules or total_bytes > MAX_SHIPPED_BYTES:
+            return None
+        distinct = [Rule(*row) for row in folded.collect()]
     return sorted(distinct, key=lambda rule: (-len(rule.regexp.encode()), rule))

@@ -5,24 +5,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from routemark.functions.columns import filled
+from routemark.functions.re2 import COUNT, POSIX_CLASS, TOKEN, for_each_pattern, longest_repeat_chain
 from routemark.operators.matching import with_syntax_error
 
-_COUNT = r"\{\d+(?:,\d*)?\}"
-_POSIX_CLASS = r"\[:\^?[a-z]+:\]"
-
-# Cuts a pattern into quoted text, classes, escapes, group openings, counts and single characters.
-_TOKEN = (
-    rf"(?s)\\Q.*?(?:\\E|\z)|\[\^?+\]?+(?:{_POSIX_CLASS}|\\.|[^\]])*+\]|\\[pPx]\{{[^}}]*\}}|\\[pP].|\\."
-    rf"|\(\?P?<\w+>|\(\?[a-zA-Z-]*[:)]|{_COUNT}|."
-)
+# From so many overlapping repeats on, a backtracking engine needs cubic time or more.
+_STALLING_CHAIN = 3
 
 # Hazards that one token shows: the token's form, and what other engines make of it.
 TOKEN_HAZARDS = {
-    "posix_class": (rf"\A\[.*{_POSIX_CLASS}", "Java reads [:name:] as a set of the letters of the name"),
+    "posix_class": (rf"\A\[.*{POSIX_CLASS}", "Java reads [:name:] as a set of the letters of the name"),
     "class_intersection": (r"\A\[.*(?<!\\)&&", "Java reads && in a class as an intersection"),
-    "nested_class": (rf"\A\[(?:{_POSIX_CLASS}|\\.|[^\[])*+\[", "Java opens a nested class at a [ in a class"),
+    "nested_class": (rf"\A\[(?:{POSIX_CLASS}|\\.|[^\[])*+\[", "Java opens a nested class at a [ in a class"),
     "named_group": (r"\A\(\?P<", "Java and PostgreSQL reject (?P<name>...)"),
     "literal_brace": (r"\A\{\z", "Java rejects a { that starts no count"),
     "unicode_class": (
@@ -33,7 +29,7 @@ TOKEN_HAZARDS = {
     "end_of_text": (r"\A\\z\z", r"PostgreSQL spells \z as \Z"),
     "word_boundary": (r"\A\\[bB]\z", r"PostgreSQL reads \b as a backspace, and Java's word letters vary by version"),
     "space_class": (r"\A(?!\\Q)(?:[^\\]|\\[^sSv])*+\\[sSv]", r"Java's \s and \v include more characters"),
-    "octal_escape": (r"\A\\[1-7]\z", "Java reads this octal escape as a back-reference"),
+    "octal_escape": (r"\A\\[1-7]", "Java reads this octal escape as a back-reference"),
     "inline_flag": (r"\A\(\?[a-z-]*[mU]", "(?m) and (?U) mean other things in Java"),
     "large_count": (r"\A\{(?:\d+,)?(?:25[6-9]|2[6-9]\d|[3-9]\d\d|\d{4})", "PostgreSQL rejects counts over 255"),
 }
@@ -50,25 +46,32 @@ def invalid_patterns(catalogs: Mapping[str, DataFrame]) -> DataFrame:
     return _checked_patterns(catalogs).where(filled("reason"))
 
 
-def dialect_hazards(catalogs: Mapping[str, DataFrame], line_breaks: bool = False) -> DataFrame:
+def dialect_hazards(catalogs: Mapping[str, DataFrame]) -> DataFrame:
     """One row per valid pattern and way in which Java (Spark's ``rlike``) or PostgreSQL would treat it differently.
 
     The jobs of this library are not affected. The report is for whoever uses the same catalog in plain SQL.
+    Its ``severity`` is ``INFO`` where only a URI with a raw line break shows the difference, and else ``WARNING``.
     """
     tokens = F.col("tokens")
-    token_hazards = TOKEN_HAZARDS | LINE_BREAK_HAZARDS if line_breaks else TOKEN_HAZARDS
+    token_hazards = TOKEN_HAZARDS | LINE_BREAK_HAZARDS
     hazards = {name: (_has_token(tokens, form), detail) for name, (form, detail) in token_hazards.items()}
     hazards["case_folding"] = (
         _has_token(tokens, r"\A\(\?[a-zA-Z]*i") & F.col("regexp").rlike(r"[^\x00-\x7f]"),
         "Java's (?i) folds ASCII letters only",
     )
     hazards["nested_repeat"] = (_has_nested_repeat(tokens), "a backtracking engine can stall or overflow its stack")
-    found = [
-        F.when(applies, F.struct(F.lit(name).alias("hazard"), F.lit(detail).alias("detail")))
-        for name, (applies, detail) in hazards.items()
-    ]
+    hazards["chained_repeats"] = (
+        for_each_pattern(longest_repeat_chain, F.col("regexp"), IntegerType()) >= _STALLING_CHAIN,
+        "a backtracking engine can stall while it shares a URI among these repeats",
+    )
+
+    def described(name: str, detail: str) -> Column:
+        severity = "INFO" if name in LINE_BREAK_HAZARDS else "WARNING"
+        return F.struct(F.lit(name).alias("hazard"), F.lit(severity).alias("severity"), F.lit(detail).alias("detail"))
+
+    found = [F.when(applies, described(name, detail)) for name, (applies, detail) in hazards.items()]
     valid = _checked_patterns(catalogs).where(F.col("reason").isNull())
-    tokenized = valid.withColumn("tokens", F.regexp_extract_all("regexp", F.lit(_TOKEN), 0))
+    tokenized = valid.withColumn("tokens", F.regexp_extract_all("regexp", F.lit(TOKEN), 0))
     return tokenized.select("table_name", "regexp", F.inline(F.array_compact(F.array(*found))), "n_rules", "op_ids")
 
 
@@ -91,7 +94,7 @@ def _has_nested_repeat(tokens: Column) -> Column:
     """
 
     def extend(outline: Column, token: Column) -> Column:
-        is_repeat = token.rlike(rf"\A(?:[*+]|(?!\{{(?:0,)?[01]\}}){_COUNT})\z")
+        is_repeat = token.rlike(rf"\A(?:[*+]|(?!\{{(?:0,)?[01]\}}){COUNT})\z")
         closed = F.regexp_replace(outline, r"\([^(]*\z", F.when(outline.rlike(r"[*|G][^(]*\z"), "G").otherwise("x"))
         return (
             F.when((outline == "!") | (is_repeat & outline.endswith("G")), "!")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from routemark.errors import ConstraintError, InvalidPatternError
 from routemark.functions import re2
-from routemark.operators.matching import MAX_SHIPPED_RULE_BYTES, MAX_SHIPPED_RULES, Catalog, regex_join
+from routemark.operators.matching import MAX_SHIPPED_RULES, Catalog, regex_join
 from routemark.reports import diagnostics
 from routemark.reports.labels import label_progress, run_summary
 from tests import awkward
@@ -30,6 +30,14 @@ DIALECT_CASES = [
     ("^/([a-z]+)+!$", "/" + "a" * 50_000, False),
     ("^/(a|b)*$", "/" + "a" * 50_000, True),
     ("", "", True),
+    # These are valid, but their Unicode classes compile to more than RE2's memory allows.
+    (r"^/\pL{1,500}$", "/" + "".join(map(chr, range(0x4E00, 0x4E00 + 498))) + "éx", True),
+    (r"^/\pL{1,500}$", "/" + "é" * 501, False),
+    (r"^/\pL{1,500}$", "/é²", False),
+    (r"^/[\pL\pN-]{1,253}/[\pL\pN-]{1,253}$", "/é²-/中", True),
+    (r"^/\Qü.\E(?i:\p{Lu}{1,900})\p{Lu}[^\pL]$", "/ü.éÉ!", True),
+    (r"^/\Qü.\E(?i:\p{Lu}{1,900})\p{Lu}[^\pL]$", "/ü.Éé!", False),
+    (r"^/\Qü.\E(?i:\p{Lu}{1,900})\p{Lu}[^\pL]$", "/é.éÉ!", False),
 ]
 
 
@@ -38,7 +46,7 @@ def test_patterns_mean_what_they_mean_in_re2(spark):
     uris = spark.createDataFrame([(uri,) for uri in {uri for _, uri, _ in DIALECT_CASES}], "request_uri string")
     shipped = bag(diagnostics.uri_pattern_matches(Catalog(rules).with_patterns(uris)))
     assert [(uri, regexp) in shipped for regexp, uri, _ in DIALECT_CASES] == [case[2] for case in DIALECT_CASES]
-    assert bag(regex_join(uris, rules.select("regexp").distinct())) == shipped
+    assert bag(regex_join(uris, rules.select("regexp").distinct(), uris_per_block=4, patterns_per_block=5)) == shipped
 
 
 _PIECES = [*"ab/é?*+|()$", "ab", r"\.", "{0}", "{0,1}", "(?i)", "[a|]", r"\Q", r"\E"]
@@ -74,12 +82,12 @@ def test_a_catalog_too_large_to_ship_gives_the_same_answers(spark, no_broadcast)
     )
 
 
-def test_an_overlong_rule_is_matched_by_join(spark):
-    uri = "/" + "x" * MAX_SHIPPED_RULE_BYTES
-    catalog = Catalog(rule_frame(spark, [rule("long", "get", uri)]))
-    matched = catalog.with_winner(event_frame(spark, [event(1, "get", uri)]))
-    assert "Join" in physical_plan(matched)
-    assert matched.first().winner == "long"
+def test_neither_a_long_rule_nor_repeated_rows_send_the_log_into_a_join(spark):
+    uri = "/" + "x" * 5000
+    rules = [rule("long", "get", uri), *[rule("short", "get", "x")] * (MAX_SHIPPED_RULES + 1)]
+    matched = Catalog(rule_frame(spark, rules)).with_candidates(event_frame(spark, [event(1, "get", uri)]))
+    assert "Join" not in physical_plan(matched)
+    assert [(one.op_id, one.n_copies) for one in matched.first().candidates] == [("long", 1), ("short", len(rules) - 1)]
 
 
 @BOTH_SIZES
