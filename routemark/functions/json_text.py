@@ -1,27 +1,44 @@
-"""Questions about JSON payloads, which are stored as text so that they survive byte for byte."""
+"""Questions about JSON payloads, which are stored as text so that they survive byte for byte.
+
+Spark's parser answers for nearly all payloads. But it gives up on deep nesting and on long numbers and names, so a
+long text that it rejects gets a second opinion from a scanner that has no limits.
+"""
 
 import json
+import re
 import sys
+from collections.abc import Callable
+from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
 
 # Tasks carry this module with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# No shorter text can reach a limit of Spark's parser.
+_SHORTEST_OVER_A_LIMIT = 1000
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _ONLY_STRICT_STRINGS = rf"""\A(?:[^"']++|{_STRING})*+\z"""
 _FLAT_MEMBER = rf"{_STRING}: ?(?:{_STRING}|[1-9]\d*+)"
 _FLAT_OBJECT = rf"\A\{{{_FLAT_MEMBER}(?:, ?{_FLAT_MEMBER})*+\}}\z"
 
+_SPACE = r"[ \t\n\r]*+"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NAME = re.compile(rf"({_STRING}){_SPACE}:")
+_VALUE_START = re.compile(rf"{_SPACE}({_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}\]|\{{{_SPACE}\}}|[\[{{]){_SPACE}")
+_AFTER_VALUE = re.compile(rf"([,\]}}]){_SPACE}")
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one value in strict JSON. Scalars and repeated names are legal.
 
-    Spark's parser accepts single quotes and raw control characters, so the strings are checked
+def passes_parser(text: Column) -> Column:
+    """Whether Spark's parser finds exactly one value in strict JSON. Scalars and repeated names are legal.
+
+    The parser accepts single quotes and raw control characters, so the strings are checked
     first. It also ignores whatever follows a value, so the text is parsed inside an array: once alone
     and once with a successor, which text that closes the array early would hide. Empty and flat objects,
     which most payloads are, need no parser.
@@ -34,41 +51,99 @@ def is_json(text: Column) -> Column:
     return (text == "{}") | text.rlike(_FLAT_OBJECT) | (text.rlike(_ONLY_STRICT_STRINGS) & is_one_value)
 
 
+def valid_after_all(rejected: Column) -> Column:
+    """For an array of texts that fail ``passes_parser``: whether each is strict JSON, and only too much for it."""
+
+    @F.arrow_udf(ArrayType(BooleanType()))
+    def json_second_opinions(lists: pa.Array) -> pa.Array:
+        verdicts = _map_distinct(lambda text: _members(text) is not None, lists.values, BooleanType())
+        return pa.ListArray.from_arrays(lists.offsets, verdicts.fill_null(False))
+
+    return json_second_opinions(F.transform(rejected, _if_long))
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one value in strict JSON, of any depth and size."""
+    return passes_parser(text) | valid_after_all(F.array(F.when(~passes_parser(text), text)))[0]
+
+
 def status_code(status: Column) -> Column:
     """The top-level member ``code``, if it is a JSON integer from 100 to 599."""
-    parsed = F.when(is_json(status), F.from_json(status, "code int")["code"].cast("string"))
+    parsed = F.when(passes_parser(status), F.from_json(status, "code int")["code"].cast("string"))
     # The usual status holds nothing but the code, and needs no parser.
     digits = F.when(status.rlike(r'\A\{"code": \d{3}\}\z'), F.substring(status, -4, 3)).otherwise(parsed)
-    return F.regexp_extract(digits, r"\A[1-5]\d\d\z", 0).try_cast("int")
+    scanned = _scanned(_code_token, F.when(~passes_parser(_if_long(status)), _if_long(status)), StringType())
+    return F.regexp_extract(F.coalesce(digits, scanned), r"\A[1-5]\d\d\z", 0).try_cast("int")
 
 
 def field_paths(payload: Column) -> Column:
     """The distinct dotted paths of all object members at any depth. Arrays add nothing to a path.
 
-    Spark's JSON functions have no recursion, and they lose members whose name repeats.
+    Spark's JSON functions have no recursion, so they serve only flat objects.
     """
+    is_flat = _if_long(payload).isNull() & payload.rlike(_FLAT_OBJECT)
+    scanned = _scanned(_member_paths, F.when(~is_flat, payload), ArrayType(StringType()))
+    return F.when(is_flat, F.sort_array(F.array_distinct(F.json_object_keys(payload)))).otherwise(scanned)
+
+
+def _if_long(text: Column) -> Column:
+    return F.when(F.octet_length(text) >= _SHORTEST_OVER_A_LIMIT, text)
+
+
+def _scanned(question: Callable[[str], Any], text: Column, answer_type: DataType) -> Column:
+    @F.arrow_udf(answer_type)
+    def json_scan(texts: pa.Array) -> pa.Array:
+        return _map_distinct(question, texts, answer_type)
 
-    @F.arrow_udf(ArrayType(StringType()))
-    def json_field_paths(payloads: pa.Array) -> pa.Array:
-        encoded = payloads.dictionary_encode()
-        paths = [_member_paths(text) for text in encoded.dictionary.to_pylist()]
-        return pa.array(paths, pa.list_(pa.string())).take(encoded.indices)
+    return json_scan(text)
 
-    return json_field_paths(payload)
+
+def _map_distinct(question: Callable[[str], Any], texts: pa.Array, answer_type: DataType) -> pa.Array:
+    encoded = texts.dictionary_encode()
+    return pa.array(map(question, encoded.dictionary.to_pylist()), to_arrow_type(answer_type)).take(encoded.indices)
+
+
+def _members(text: str) -> list[tuple[int, str, str]] | None:
+    """For each object member, the number of objects around it, its name and its value's first token.
+
+    The result is None unless ``text`` is strict JSON.
+    """
+    members, closers, n_objects, position = [], [], 0, 0
+    while True:
+        is_member = closers[-1:] == ["}"]
+        if is_member and not (name := _NAME.match(text, position)):
+            return None
+        if not (value := _VALUE_START.match(text, name.end() if is_member else position)):
+            return None
+        if is_member:
+            members.append((n_objects, json.loads(name[1]) if "\\" in name[1] else name[1][1:-1], value[1]))
+        position = value.end()
+        if value[1] in ("[", "{"):
+            closers.append("]" if value[1] == "[" else "}")
+            n_objects += value[1] == "{"
+            continue
+        while closers:
+            after = _AFTER_VALUE.match(text, position)
+            if not after or after[1] not in (",", closers[-1]):
+                return None
+            position = after.end()
+            if after[1] == ",":
+                break
+            n_objects -= closers.pop() == "}"
+        else:
+            return members if position == len(text) else None
+
+
+def _code_token(text: str) -> str | None:
+    is_object = text.lstrip().startswith("{")
+    codes = [token for depth, name, token in _members(text) or [] if is_object and (depth, name) == (1, "code")]
+    return codes[-1] if codes else None
 
 
 def _member_paths(text: str) -> list[bytes]:
-    try:
-        # Objects become tuples of members. Numbers stay unread, and int() refuses NaN and Infinity.
-        root = json.loads(text, object_pairs_hook=tuple, parse_int=len, parse_float=len, parse_constant=int)
-    except (ValueError, RecursionError):
-        return []
-    paths, unvisited = set(), [("", root)]
-    while unvisited:
-        prefix, value = unvisited.pop()
-        if isinstance(value, list):
-            unvisited += [(prefix, item) for item in value]
-        elif isinstance(value, tuple):
-            paths.update((prefix + name).encode(errors="replace") for name, _ in value)
-            unvisited += [(f"{prefix}{name}.", member) for name, member in value]
+    paths, prefixes = set(), [b""]
+    for depth, name, _ in _members(text) or []:
+        path = prefixes[depth - 1] + name.encode(errors="replace")
+        paths.add(path)
+        prefixes[depth:] = [path + b"."]
     return sorted(paths)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from routemark.functions import dump_text
 from routemark.functions.columns import constant, once
-from routemark.functions.json_text import is_json
+from routemark.functions.json_text import passes_parser, valid_after_all
 from routemark.schemas import JSON_COLUMNS, UUID_COLUMNS, required_columns
 from routemark.sources.snapshots import Snapshots
 
@@ -32,9 +32,17 @@ def decode_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     split = lines.withColumn("_fields", F.split("line", "\t"))
     judged = split.withColumn("_faults", once(_faults(F.col("_fields"), schema)))
+    if payloads := [name for name in schema.names if name in JSON_COLUMNS]:
+        judged = judged.withColumn("_faults", once(_without_parser_limits(payloads, schema)))
     decoded = judged.withColumn("_texts", F.transform("_fields", dump_text.decode_field))
     values = [_typed(column, F.get("_texts", at)).alias(column.name) for at, column in enumerate(schema)]
-    return decoded.select(*lines.columns, *values, F.nullif("_faults", F.lit("")).alias("reason"))
+    return decoded.select(*lines.columns, *values, F.nullif(F.array_join("_faults", ", "), F.lit("")).alias("reason"))
+
+
+def peek(schema: StructType, name: str) -> Column:
+    """What ``decode_lines`` would give as one text column of a valid ``line``, without looking at the others."""
+    field = F.substring_index(F.substring_index("line", "\t", schema.names.index(name) + 1), "\t", -1)
+    return _typed(schema[name], dump_text.decode_field(field))
 
 
 def line_faults(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -72,10 +80,18 @@ def _faults(fields: Column, schema: StructType) -> Column:
             F.when(field == dump_text.NULL_FIELD, F.when(among(required_columns(schema)), "null_value"))
             .when(dump_text.has_bad_escape(field), "bad_escape")
             .when(among(UUID_COLUMNS) & ~dump_text.is_uuid(field), "bad_uuid")
-            .when(among(JSON_COLUMNS) & ~is_json(dump_text.decode_field(field)), "bad_json")
+            .when(among(JSON_COLUMNS) & ~passes_parser(dump_text.decode_field(field)), "bad_json")
             .when(among(_time_columns(schema)) & ~dump_text.is_timestamp(field), "bad_timestamp")
         )
         return F.concat(constant(schema.names, "array<string>")[position], F.lit(": "), fault)
 
-    by_field = F.concat_ws(", ", F.transform(fields, fault_of))
-    return F.when(F.size(fields) == len(schema), by_field).otherwise("*: field_count")
+    by_field = F.array_compact(F.transform(fields, fault_of))
+    return F.when(F.size(fields) == len(schema), by_field).otherwise(F.array(F.lit("*: field_count")))
+
+
+def _without_parser_limits(payloads: list[str], schema: StructType) -> Column:
+    """The ``_faults`` but for those of payloads that are valid JSON, and only too much for Spark's parser."""
+    positions = constant({f"{name}: bad_json": schema.names.index(name) for name in payloads}, "map<string, int>")
+    rejected = F.transform("_faults", lambda fault: F.get("_fields", F.try_element_at(positions, fault)))
+    is_valid = valid_after_all(F.transform(rejected, dump_text.decode_field))
+    return F.array_compact(F.zip_with("_faults", is_valid, lambda fault, valid: F.when(~valid, fault)))
