@@ -23,23 +23,21 @@ from routemark.session import Tally, materialize
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 10_000
-
 # Kinds of cue, most specific first. Each step down this list halves the confidence.
 BASES = ["same_route", "similar_route", "same_resource", "same_method", "most_common"]
 
 
 @dataclass(frozen=True)
 class RouteModel:
-    """``vocabulary`` has the hashes of the route segments. ``votes`` has each cue's best label and its score."""
+    """``vocabulary`` has the hash of each route ``segment``. ``votes`` has each cue's best label and its score."""
 
-    vocabulary: list[int]
+    vocabulary: DataFrame
     votes: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "RouteModel":
+    def fit(cls, examples: DataFrame) -> "RouteModel":
         """Learn from ``(request_uri, verb, op_id)`` rows."""
-        vocabulary = _route_segments(examples, vocabulary_size)
+        vocabulary = materialize(_route_segments(examples), "vocabulary")
         shapes = (
             _with_shape(examples, vocabulary)
             .groupBy("verb", "shape", "op_id")
@@ -111,8 +109,8 @@ def _segments() -> Column:
     return F.transform(F.array_remove(texts, ""), lambda text: F.xxhash64(text))
 
 
-def _route_segments(examples: DataFrame, vocabulary_size: int) -> list[int]:
-    """The commonest segments that, when one example has them, most other examples of its label have too."""
+def _route_segments(examples: DataFrame) -> DataFrame:
+    """The segments that, when one example has them, most other examples of its label have too."""
     # Every example also counts under a null segment, which gives the label's size in the same pass.
     segments = F.array_append(F.array_distinct(_segments()), F.lit(None).cast("long"))
     mentions = examples.select("op_id", F.explode(segments).alias("segment"))
@@ -121,15 +119,17 @@ def _route_segments(examples: DataFrame, vocabulary_size: int) -> list[int]:
     uses = skew_join(counts.dropna(), sizes, ["op_id"], "inner").groupBy("segment")
     shared = F.sum(F.col("count") * (F.col("count") - 1.0) / (F.col("size") - 1))
     scores = uses.agg(F.sum("count").alias("n_examples"), shared.alias("n_shared"))
-    routes = scores.where(2 * F.col("n_shared") > F.col("n_examples")).orderBy(F.desc("n_examples"), "segment")
-    return [row.segment for row in routes.take(vocabulary_size)]
+    return scores.where(2 * F.col("n_shared") > F.col("n_examples")).select("segment")
 
 
-def _with_shape(calls: DataFrame, vocabulary: list[int]) -> DataFrame:
+def _with_shape(calls: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``shape``: the URI's segments, with 0 in place of each value."""
-    known = ", ".join(f"{segment}L" for segment in [0, *vocabulary])
-    blanked = F.expr(f"transform(shape, segment -> if(segment in ({known}), segment, 0))")
-    return calls.withColumn("shape", _segments()).withColumn("shape", blanked)
+    paths = calls.withColumn("shape", _segments()).withColumn("path", F.xxhash64("shape"))
+    mentions = paths.select("path", "shape").distinct().select("path", F.explode("shape").alias("segment"))
+    known = skew_join(mentions, vocabulary, ["segment"], "left_semi").groupBy("path")
+    named = skew_join(paths, materialize(known.agg(F.collect_set("segment").alias("known")), "known"), ["path"])
+    blanked = F.transform("shape", lambda segment: F.when(F.array_contains("known", segment), segment).otherwise(0))
+    return named.select(*calls.columns, blanked.alias("shape"))
 
 
 def _with_cues(shapes: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 import logging
 import re
 
-from routemark.learning.route_model import held_out_predictions, suggest_labels
+from pyspark.sql import functions as F
+
+from routemark.learning.route_model import RouteModel, held_out_predictions, suggest_labels
 from routemark.learning.templates import mine_rule_templates
 from routemark.operators.matching import Catalog
 from routemark.queries import catalog as queries
@@ -47,6 +49,22 @@ def test_without_training_examples_there_is_no_prediction(spark):
     assert predictions.collect() == [("/a", "get", "x", None, None)]
 
 
+def test_the_rarest_of_very_many_routes_is_learned(spark):
+    route = F.concat(F.lit("route"), F.col("id") % 12_000)
+    calls = [F.concat_ws("/", route, "id").alias("request_uri"), F.lit("get").alias("verb"), route.alias("op_id")]
+    model = RouteModel.fit(spark.range(35_999).select(*calls))
+    assert model.predict(spark.range(47_990, 48_010).select(*calls)).where("predicted_op_id = op_id").count() == 20
+
+
+def test_calls_whose_rules_were_held_out_get_their_operation_suggested(spark, data_root):
+    events, catalog = log_and_catalog(spark, f"{data_root}/sf0.01")
+    disabled = F.when(F.crc32("id") % 3 == 0, "^held out").otherwise(F.col("regexp"))
+    suggestions = suggest_labels(events, Catalog(catalog.rules.withColumn("regexp", disabled)))
+    rows = catalog.by_winner(suggestions).collect()
+    assert len(rows) > 200
+    assert sum(row.suggested_op_id == row.op_id for row in rows) >= 0.8 * len(rows)
+
+
 def test_near_misses_get_the_operation_they_meant(spark, catalog):
     routes = [("get", ""), ("get", "/status"), ("update", "")]
     known = [(verb, f"/api/v1/pods/{name}{tail}") for name in NAMES for verb, tail in routes]
