@@ -8,10 +8,13 @@ Three things keep the iteration short and light:
 
 * The first hops are plain aggregations, which give the *source* keys. Beyond them a label travels only
   through *bridges*, the requests with several keys and no label, so only those enter the graph.
-* Unbranched chains, such as redirects, are crossed by pointer jumping in logarithmically many passes.
+* Dead ends are cut off, and unbranched chains, such as redirects, shrink to single links by pointer jumping.
+  That makes new dead ends and chains, so a tree of any depth takes polylogarithmically many passes.
 * Every pass aggregates and joins by node, so the events of a busy key are never paired.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,10 @@ from routemark.functions.columns import differs, filled, is_labelled, is_pending
 from routemark.operators.labelling import apply_labels
 from routemark.operators.skew import skew_join
 from routemark.schemas import KEY, PRIMARY_KEY
-from routemark.session import materialize, materialize_counting
+from routemark.session import Tally, materialize, materialize_counting, release, scratch_space
+
+# The graph is shrunk once more while that takes away over this share of its nodes.
+_WORTHWHILE_SHARE = 0.05
 
 
 def spread_labels(events: DataFrame) -> DataFrame:
@@ -79,17 +85,37 @@ def _linking_requests(events: DataFrame) -> DataFrame:
 def _cross_bridges(on_bridge: DataFrame, sources: DataFrame) -> DataFrame:
     """The reach of each bridge, and of each key of a bridge, that is no source but is connected to one."""
     edges = on_bridge.select(_request_node(), F.array(*KEY).alias("neighbour")).distinct()
-    links = edges.union(edges.select("neighbour", "node"))
-    ends = F.when(F.count("*") == 2, F.array(F.min("neighbour"), F.max("neighbour")))
-    nodes = materialize(links.groupBy("node").agg(ends.alias("ends")).join(sources, "node", "left"), "nodes")
-    # A node only continues a chain if it has two neighbours and no label to give.
-    in_chain = nodes.where(filled("ends") & ~filled("reach")).select("node", "ends")
-    reached = _relax(nodes.where(filled("reach")).select("node", "reach"), _jump_chains(links, in_chain))
-    return reached.join(nodes.where(filled("reach")), "node", "left_anti")
+    links = materialize(edges.union(edges.select("neighbour", "node")).withColumn("hops", F.lit(1).cast("long")), "links")
+    entries = materialize(sources.join(links.select("node").distinct(), "node", "left_semi"), "entries")
+    return _reaches(links, entries)
+
+
+def _reaches(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """The reach of each node that is no source but is connected to one by ``(node, neighbour, hops)`` links.
+
+    Sources and junctions are the *core*. It is solved first, as a smaller graph whose links are whole chains, and
+    the other nodes then take their reach from the ends of their chain.
+    """
+    ends = F.array(F.min("neighbour"), F.max("neighbour")).alias("ends")
+    degrees = links.groupBy("node").agg(F.count("*").alias("degree"), ends).join(sources, "node", "left")
+    nodes = degrees.select("node", "degree", "ends", (filled("reach") | (F.col("degree") > 2)).alias("is_core"))
+    tally = Tally(n_nodes=F.lit(1), n_outer=~F.col("is_core"))
+    with scratch_space(links.sparkSession) as keep:
+        nodes = materialize(tally.watch(nodes), "nodes")
+        n_nodes, n_outer = tally.totals().values()
+        if n_outer <= _WORTHWHILE_SHARE * n_nodes:
+            return keep(_relax(links, sources) if n_nodes else sources.limit(0), "reaches")
+        core = nodes.where("is_core").select("node")
+        paths = _jump_chains(links, nodes.where("degree = 2 AND NOT is_core").select("node", "ends"))
+        marked = skew_join(paths, nodes.select(F.col("node").alias("neighbour"), "is_core"), ["neighbour"], "inner")
+        paths = materialize(skew_join(marked, core, ["node"], "left_semi"), "paths")
+        shortest = paths.where("is_core AND node != neighbour").groupBy("node", "neighbour").agg(F.min("hops").alias("hops"))
+        in_core = _reaches(materialize(shortest, "links"), sources)
+        return keep(in_core.union(_offers(paths.where("NOT is_core"), in_core.union(sources))), "reaches")
 
 
 def _jump_chains(links: DataFrame, in_chain: DataFrame) -> DataFrame:
-    """Paths ``(node, target, hops)`` that lead from the start of each link's chain to that link's ``target``.
+    """Paths ``(node, neighbour, hops)`` that lead from the start of each link's chain to that link's ``neighbour``.
 
     A path is named by its ``last`` link. ``before`` is the link that precedes it, if the chain goes on.
     """
@@ -98,14 +124,16 @@ def _jump_chains(links: DataFrame, in_chain: DataFrame) -> DataFrame:
         F.array("node", "neighbour").alias("last"),
         F.when(filled("ends"), F.array(other_end, "node")).alias("before"),
         "node",
-        F.lit(1).cast("long").alias("hops"),
+        "hops",
     )
-    n_open_earlier = None
+    stored, n_open_earlier = [], None
     while True:
         paths, n_open = materialize_counting(paths, "paths", filled("before"))
+        release(*stored)
+        stored = [paths]
         # A pass that completes no path has only closed rings left, which no label can enter.
         if n_open in (0, n_open_earlier):
-            return paths.select("node", F.col("last")[1].alias("target"), "hops")
+            return paths.select("node", F.col("last")[1].alias("neighbour"), "hops")
         earlier = paths.select(F.col("last").alias("before"), F.struct("before", "node", "hops").alias("earlier"))
         doubled = paths.join(earlier, "before").select(
             "last", "earlier.before", "earlier.node", (F.col("hops") + F.col("earlier.hops")).alias("hops")
@@ -113,16 +141,20 @@ def _jump_chains(links: DataFrame, in_chain: DataFrame) -> DataFrame:
         paths, n_open_earlier = paths.where(~filled("before")).unionByName(doubled), n_open
 
 
-def _relax(sources: DataFrame, paths: DataFrame) -> DataFrame:
-    """The reach of every node that has one. Each pass extends only the nodes that the last one improved."""
-    state, n_improved = sources.withColumn("improved", F.lit(True)), None
+def _offers(links: DataFrame, reaches: DataFrame) -> DataFrame:
+    """The best reach that each neighbour of the nodes in ``reaches`` gets from them."""
+    extended = skew_join(links, reaches, ["node"], "inner")
+    return _best(extended.select(F.col("neighbour").alias("node"), _farther(F.col("hops"))), "node")
+
+
+def _relax(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """``_reaches`` hop by hop. Each pass extends the nodes that the last one improved, and writes only those that
+    it improves."""
+    improvements, n_improved = [sources], None
     while n_improved != 0:
-        extended = skew_join(paths, state.where("improved"), ["node"], "inner")
-        offers = extended.select(F.col("target").alias("node"), _farther(F.col("hops")))
-        known = state.select("node", "reach", F.col("reach").alias("known"))
-        merged = known.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        best = merged.agg(F.min("reach").alias("reach"), F.min("known").alias("known"))
-        state, n_improved = materialize_counting(
-            best.select("node", "reach", differs("reach", "known").alias("improved")), "reach", F.col("improved")
-        )
-    return state.drop("improved")
+        known = reduce(DataFrame.union, improvements).toDF("known_node", "known")
+        is_no_better = (F.col("node") == F.col("known_node")) & (F.col("known") <= F.col("reach"))
+        better = _offers(links, improvements[-1]).join(known, is_no_better, "left_anti")
+        better, n_improved = materialize_counting(better, "improved", F.lit(True))
+        improvements.append(better)
+    return _best(reduce(DataFrame.union, improvements[1:]), "node")

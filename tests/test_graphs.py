@@ -1,5 +1,6 @@
 import random
 
+from routemark.operators import spreading
 from routemark.operators.components import connected_components
 from routemark.operators.spreading import spread_labels
 from tests.helpers import event, event_frame
@@ -18,6 +19,8 @@ def spread_hop_by_hop(rows):
         for at, row in enumerate(rows):
             if at not in state and (near := [offers[place] for place in places(row) if place in offers]):
                 state[at] = (min(near), hops)
+        if max(distance for _, distance in state.values()) < hops:
+            break
     return {(row["audit_id"], row["stage"]): state.get(at, (None, None)) for at, row in enumerate(rows)}
 
 
@@ -57,6 +60,18 @@ def test_spreading_over_long_chains_and_rings(spark):
     assert spread_on_spark(spark, rows) == expected
 
 
+def test_a_chain_of_junctions_takes_few_passes(spark, monkeypatch):
+    rows = [event(0, "get", "/trunk/0", "z"), event(1, "get", "/trunk/500", "a")]
+    rows += redirects(2, [f"/trunk/{at}" for at in range(501)])
+    for at in range(1, 500):
+        branch = [f"/trunk/{at}", *(f"/branch/{at}/{step}" for step in range(1 + at % 2))]
+        rows += redirects(1000 + 4 * at, branch + [f"/trunk/{at + 1}"] * (at % 5 == 0))
+    passes, count_rows = [], spreading.materialize_counting
+    monkeypatch.setattr(spreading, "materialize_counting", lambda *step: passes.append(step[1]) or count_rows(*step))
+    assert spread_on_spark(spark, rows) == spread_hop_by_hop(rows)
+    assert len(passes) < 30
+
+
 def test_components_of_shuffled_chains(spark):
     nodes = random.Random(1).sample(range(1000), 60)
     chains = [nodes[:45], nodes[45:58], nodes[58:]]
