@@ -7,3 +7,7 @@ class InvalidPatternError(ValueError):
 
 class ConstraintError(ValueError):
     """A table has a null in a required column, or a repeated primary key."""
+
+
+class ForeignCheckpointError(ValueError):
+    """A stream's destination was filled under another checkpoint than the one given."""

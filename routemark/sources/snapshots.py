@@ -10,11 +10,13 @@ import logging
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import count
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from routemark.session import locate
+
 log = logging.getLogger(__name__)
 
 _DIGITS = 10
@@ -33,10 +35,19 @@ class Snapshots:
 
     def versions(self) -> dict[int, str]:
         """The path of each finished version, oldest first."""
-        return {int(path.rpartition("/v")[2].partition("-")[0]): path for path in self._finished("[0-9]" * _DIGITS)}
+        return self._finished("")
+
+    def versions_from(self, first: int) -> dict[int, str]:
+        """The versions from ``first`` on, where numbers have no gaps. They are looked up by tens, not all listed."""
+        found = {}
+        for ten in count(first // 10):
+            found |= self._finished(f"{ten:0{_DIGITS - 1}d}")
+            if 10 * ten + 9 not in found:
+                return {version: path for version, path in found.items() if version >= first}
 
-    def has_version(self, version: int) -> bool:
-        return bool(self._finished(f"{version:0{_DIGITS}d}"))
+    def path_of(self, version: int) -> str | None:
+        """The path of one version, if it is finished."""
+        return self._finished(f"{version:0{_DIGITS}d}").get(version)
 
     def next_version(self) -> int:
         return max(self.versions(), default=0) + 1
@@ -58,25 +69,41 @@ class Snapshots:
     def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame:
         """The current version of a Parquet table, or the given one."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.current() if version is None else self.versions()[version])
+        return reader.parquet(self.current() if version is None else self._finished(f"{version:0{_DIGITS}d}")[version])
 
-    def read_all(self, schema: StructType, after: int = -1) -> DataFrame:
-        """All versions together, or those ``after`` one, for a Parquet table that grows by a version per batch."""
-        paths = [path for version, path in self.versions().items() if version > after]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def read_all(self, schema: StructType) -> DataFrame:
+        """All versions together, for a Parquet table that grows by a version per batch."""
+        return self.spark.read.schema(schema).parquet(*self.versions().values())
 
     def report(self, path: str, counts: dict[str, int], name: str = "counts") -> None:
         """Log a job's ``counts``, and keep them with the version at ``path`` as ``_<name>.json``."""
         log.info("%s of %s: %s", name, path, counts)
-        file_system, file = self._locate(f"{path}/_{name}.json")
-        with closing(file_system.create(file, False)) as stream:
-            stream.write(json.dumps(counts).encode())
+        write_note(self.spark, f"{path}/_{name}.json", counts)
 
-    def _finished(self, number_glob: str) -> list[str]:
-        file_system, markers = self._locate(f"{self.folder}/v{number_glob}-*/_SUCCESS")
+    def _finished(self, leading_digits: str) -> dict[int, str]:
+        number = leading_digits + "[0-9]" * (_DIGITS - len(leading_digits))
+        file_system, markers = locate(self.spark, f"{self.folder}/v{number}-*/_SUCCESS")
         names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
-        return [f"{self.folder}/{name}" for name in sorted(names)]
+        return {int(name[1 : 1 + _DIGITS]): f"{self.folder}/{name}" for name in sorted(names)}
+
+
+def write_note(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file that does not exist yet."""
+    file_system, file = locate(spark, path)
+    with closing(file_system.create(file, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file, or None if there is none."""
+    file_system, file = locate(spark, path)
+    if not file_system.exists(file):
+        return None
+    with closing(file_system.open(file)) as stream:
+        return json.loads(stream.readAllBytes())
+
 
-    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), location
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a folder."""
+    file_system, folder = locate(spark, path)
+    return file_system.getContentSummary(folder).getLength()

@@ -1,6 +1,7 @@
 """A continuous export of newly learned labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -9,13 +10,14 @@ from routemark.operators.export import KEYS_PER_STATEMENT, update_statements
 from routemark.operators.keys import label_mapping, prune_to_keys
 from routemark.operators.matching import Catalog
 from routemark.schemas import EVENTS, KEY
-from routemark.session import materialize
+from routemark.session import materialize, scratch_space
 from routemark.sources.scripts import write_script
 from routemark.sources.snapshots import Snapshots
 from routemark.streaming.distinct import first_sightings
 from routemark.streaming.sinks import Target, append_batch
 
 _MAPPING = StructType([EVENTS[name] for name in (*KEY, "op_id")])
+_N_BUCKETS = 4096
 
 
 def start_label_export(
@@ -23,16 +25,20 @@ def start_label_export(
 ) -> StreamingQuery:
     """Write update statements for each pending key's winner, once per key, unless ``stored`` has that label already.
 
-    ``stored`` is the log or, cheaper for a long-running stream, its label mapping. Every batch adds a version
-    to ``destination/script``.
+    ``stored`` is the log or its label mapping. It is read once, into a mapping in the order of a hash bucket, of
+    which a batch reads only the buckets of its own keys. Every batch adds a version to ``destination/script``.
     """
-    output = Snapshots(feed.sparkSession, target.destination)
+    output, bucket = Snapshots(feed.sparkSession, target.destination), F.pmod(F.hash(*KEY), F.lit(_N_BUCKETS))
+    with scratch_space(output.spark) as keep:
+        unordered = materialize(label_mapping(stored).select(*_MAPPING.names, bucket.alias("bucket")), "stored-labels")
+        mapping = keep(unordered.orderBy("bucket"), "stored-labels")
 
     def write_batch(new_keys: DataFrame, batch_id: int) -> None:
-        learned = materialize(catalog.by_winner(new_keys), "learned")
-        known = label_mapping(prune_to_keys(stored, learned))
+        learned = materialize(catalog.by_winner(materialize(new_keys, "new-keys")), "learned")
+        buckets = [row[0] for row in learned.select(bucket).distinct().collect()]
+        known = prune_to_keys(mapping.where(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})"), learned)
         append_batch(output, learned.join(known, _MAPPING.names, "left_anti"), batch_id)
-        if not (output / "script").has_version(batch_id):
+        if not (output / "script").path_of(batch_id):
             write_script(update_statements(output.read(_MAPPING, batch_id), size), output / "script", batch_id)
 
     return target.start(first_sightings(feed.where(is_pending() & filled(*KEY)).select(*KEY)), write_batch)

@@ -1,7 +1,8 @@
 """Streams that keep running figures about the feed.
 
-The figures live in Spark's state store, and each batch upserts only the rows that it changed. Each
-``start_`` function resumes from its checkpoint, and has a ``read_`` function for the stored result.
+What has been delivered lives in Spark's state store, and each batch writes only the figures that it changed. The
+state holds calls and not their labels: a batch matches the calls that it touched, so the catalog may be of any
+size. Each ``start_`` function resumes from its checkpoint, and has a ``read_`` function for the stored result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,24 +15,37 @@ from routemark.operators.labelling import label_pending
 from routemark.operators.matching import Catalog
 from routemark.reports.diagnostics import outcome
 from routemark.schemas import KEY, PRIMARY_KEY
+from routemark.session import materialize
 from routemark.sources.snapshots import Snapshots
-from routemark.streaming.distinct import first_sightings
-from routemark.streaming.sinks import KeyedTable, Target, append_batch
+from routemark.streaming.sinks import KeyedTable, RunningTotals, Target, append_batch
 
-_PROGRESS = ("testrun_id string, found long, not_found long", ["testrun_id"])
-_HOURLY_HITS = ("hour_start timestamp, op_id string, n_requests long", ["hour_start", "op_id"])
-_REQUESTS = ("audit_id string, n_stages long, status string, duration_us long", ["audit_id"])
+_PROGRESS = (RunningTotals, "testrun_id string, found long, not_found long", ["testrun_id"])
+_HOURLY_HITS = (RunningTotals, "hour_start timestamp, op_id string, n_requests long", ["hour_start", "op_id"])
+_REQUESTS = (KeyedTable, "audit_id string, n_stages long, status string, duration_us long", ["audit_id"])
 _ALERT = "request_uri string, verb string, reason string, n_deliveries long, first_seen timestamp, last_seen timestamp"
-_UNMATCHED = (f"{_ALERT}, is_new boolean", KEY)
+_UNMATCHED = (KeyedTable, f"{_ALERT}, is_new boolean", KEY)
 
 
 def start_label_progress(feed: DataFrame, catalog: Catalog, target: Target) -> StreamingQuery:
     """Count each test run's keys that arrive with a label or get one (``found``), and those that don't."""
-    calls = label_pending(feed.where(filled(*KEY)), catalog).select("testrun_id", *KEY, is_labelled().alias("is_found"))
-    counts = first_sightings(calls).groupBy("testrun_id").agg(
-        F.count_if("is_found").alias("found"), F.count_if(~F.col("is_found")).alias("not_found")
+    table = _table(feed.sparkSession, target.destination, *_PROGRESS)
+    keys = _with_batch_time(feed.where(filled(*KEY))).groupBy("testrun_id", *KEY).agg(
+        F.min(F.when(is_labelled(), F.col("batch_time"))).alias("first_labelled"),
+        F.min(F.when(is_pending(), F.col("batch_time"))).alias("first_pending"),
+        F.max("batch_time").alias("now"),
     )
-    return target.start(counts, _table(feed.sparkSession, target.destination, *_PROGRESS).upsert, "update")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        news = materialize(batch.where(F.greatest("first_labelled", "first_pending") == F.col("now")), "new-keys")
+        matched, fits = catalog.with_winner(news, only=filled("first_pending")), filled("winner")
+        firsts = {
+            "found": F.least("first_labelled", F.when(fits, F.col("first_pending"))),
+            "not_found": F.when(~fits, F.col("first_pending")),
+        }
+        added = [F.count_if(first == F.col("now")).alias(name) for name, first in firsts.items()]
+        table.upsert(matched.groupBy("testrun_id").agg(*added), batch_id)
+
+    return target.start(keys, write_batch, "update")
 
 
 def read_label_progress(spark: SparkSession, destination: str) -> DataFrame:
@@ -42,10 +56,19 @@ def start_hourly_hits(feed: DataFrame, catalog: Catalog, target: Target) -> Stre
     """Count distinct requests per label and UTC hour of their arrival, however late or often they are delivered."""
     seconds = F.unix_seconds("request_ts")
     hour_start = F.timestamp_seconds(seconds - F.pmod(seconds, 3600)).alias("hour_start")
-    labelled = label_pending(feed.where(filled("audit_id", "request_ts")), catalog).where(is_labelled())
-    requests = first_sightings(labelled.select(hour_start, "op_id", "audit_id"))
-    counts = requests.groupBy("hour_start", "op_id").agg(F.count("*").alias("n_requests"))
-    return target.start(counts, _table(feed.sparkSession, target.destination, *_HOURLY_HITS).upsert, "update")
+    table = _table(feed.sparkSession, target.destination, *_HOURLY_HITS)
+    # A request's state is its few distinct calls per batch, however often its events are repeated.
+    call = F.struct("batch_time", "op_id", *[F.when(is_pending(), F.col(name)).alias(name) for name in KEY])
+    requests = _with_batch_time(feed.where(filled("audit_id", "request_ts"))).groupBy(hour_start, "audit_id")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        calls = materialize(batch.select("hour_start", "audit_id", "now", F.inline("calls")), "calls")
+        hits = label_pending(calls, catalog).where(is_labelled()).groupBy("hour_start", "op_id", "audit_id")
+        new = hits.agg(F.every(F.col("batch_time") == F.col("now")).alias("is_new")).where("is_new")
+        table.upsert(new.groupBy("hour_start", "op_id").agg(F.count("*").alias("n_requests")), batch_id)
+
+    known = requests.agg(F.collect_set(call).alias("calls"), F.max("batch_time").alias("now"))
+    return target.start(known, write_batch, "update")
 
 
 def read_hourly_hits(spark: SparkSession, destination: str) -> DataFrame:
@@ -80,11 +103,7 @@ def read_requests(spark: SparkSession, destination: str) -> DataFrame:
 def start_unmatched_alerts(feed: DataFrame, catalog: Catalog, target: Target) -> StreamingQuery:
     """Count the pending calls that no rule fits, and add an alert to ``destination/alerts`` for each new key."""
     table = _table(feed.sparkSession, target.destination, *_UNMATCHED)
-    missed = catalog.with_candidates(feed.where(is_pending()).where(filled(*KEY))).where(F.size("candidates") == 0)
-    # In a stream this is the time that the checkpoint records for the batch, so a repeated batch sees the same one.
-    batch_time = F.current_timestamp()
-    counts = missed.withColumn("batch_time", batch_time).groupBy(*KEY).agg(
-        F.max_by(outcome(), "batch_time").alias("reason"),
+    counts = _with_batch_time(feed.where(is_pending() & filled(*KEY))).groupBy(*KEY).agg(
         F.count("*").alias("n_deliveries"),
         F.min("received_ts").alias("first_seen"),
         F.max("received_ts").alias("last_seen"),
@@ -92,7 +111,8 @@ def start_unmatched_alerts(feed: DataFrame, catalog: Catalog, target: Target) ->
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        missed = catalog.with_candidates(materialize(batch, "keys")).where(F.size("candidates") == 0)
+        table.upsert(missed.withColumn("reason", outcome()), batch_id)
         append_batch(table.snapshots / "alerts", table.read_batch(batch_id).where("is_new").drop("is_new"), batch_id)
 
     return target.start(counts, write_batch, "update")
@@ -108,5 +128,10 @@ def read_alerts(spark: SparkSession, destination: str) -> DataFrame:
     return (Snapshots(spark, destination) / "alerts").read_all(StructType.fromDDL(_ALERT))
 
 
-def _table(spark: SparkSession, destination: str, columns: str, key: list[str]) -> KeyedTable:
-    return KeyedTable(Snapshots(spark, destination), StructType.fromDDL(columns), key)
+def _with_batch_time(feed: DataFrame) -> DataFrame:
+    """Add the time that the checkpoint records for each row's batch. A repeated batch sees the same one."""
+    return feed.withColumn("batch_time", F.current_timestamp())
+
+
+def _table(spark: SparkSession, destination: str, kind: type[KeyedTable], columns: str, key: list[str]) -> KeyedTable:
+    return kind(Snapshots(spark, destination), StructType.fromDDL(columns), key)

@@ -1,20 +1,24 @@
 """Where streams put their results, exactly once.
 
 Spark may hand a batch over again after a failure. Each batch is published as the snapshot version of its
-own number, so a repeat adds nothing.
+own number, so a repeat adds nothing. Those numbers mean something only under one checkpoint, so a
+destination takes no other.
 """
 
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from routemark.errors import ForeignCheckpointError
+from routemark.operators.bloom import split_by_keys
 from routemark.operators.merging import latest_rows
-from routemark.sources.snapshots import Snapshots
+from routemark.session import scratch_space, session_settings
+from routemark.sources.snapshots import Snapshots, read_note, size_of, write_note
 
 COMPACT_EVERY = 50
 
@@ -44,23 +48,41 @@ class Target:
         self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Run ``write_batch`` on every batch. State goes to RocksDB unless the session has chosen otherwise."""
+        spark = stream.sparkSession
+        self._require_own_destination(spark)
+
+        def write_own_batch(batch: DataFrame, batch_id: int) -> None:
+            if not self._require_own_destination(spark):
+                write_note(spark, self._owner_file, self._stream_identity(spark))
+            with scratch_space(spark):
+                write_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        conf = stream.sparkSession.conf
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write_own_batch).trigger(**trigger)
         with _starting:
-            defaults = {name: value for name, value in _STATE_SETTINGS.items() if conf.get(name, None) is None}
-            try:
-                for name, value in defaults.items():
-                    conf.set(name, value)
+            defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+            with session_settings(spark, defaults):
                 return writer.start(checkpointLocation=self.checkpoint)
-            finally:
-                for name in defaults:
-                    conf.unset(name)
+
+    @property
+    def _owner_file(self) -> str:
+        return f"{self.destination}/_stream.json"
+
+    def _stream_identity(self, spark: SparkSession) -> dict | None:
+        """Spark keeps the query's id in the checkpoint."""
+        return read_note(spark, f"{self.checkpoint}/metadata")
+
+    def _require_own_destination(self, spark: SparkSession) -> bool:
+        """Fail if another stream has claimed the destination, and else tell whether this one has."""
+        owner = read_note(spark, self._owner_file)
+        if owner is not None and owner != self._stream_identity(spark):
+            raise ForeignCheckpointError(f"{self.destination} was written under another checkpoint than {self.checkpoint}")
+        return owner is not None
 
 
 def append_batch(table: Snapshots, batch: DataFrame, batch_id: int) -> None:
     """Add a batch to a table that is read with ``read_all``."""
-    if table.has_version(batch_id):
+    if table.path_of(batch_id):
         # A repeated batch must still run to its end, or the state behind it is not committed.
         batch.write.format("noop").mode("append").save()
     else:
@@ -71,8 +93,10 @@ def append_batch(table: Snapshots, batch: DataFrame, batch_id: int) -> None:
 class KeyedTable:
     """A stored table with one row per ``key``: the one with the greatest ``order``, by default the last written.
 
-    An upsert writes only its own rows, so it costs as much as the batch and not as much as the table. Reading
-    merges the recent batches into the last full snapshot, which is renewed every ``compact_every`` batches.
+    An upsert writes only its own rows, so it costs as much as the batch and not as much as the table. Every
+    ``compact_every`` batches, those are merged into a *run*, along with the newest runs that are no larger than
+    what follows them. So a row is rewritten only logarithmically often. Reading merges the newer rows into the
+    oldest run, the *base*, of which only the rows under their keys are shuffled.
     """
 
     snapshots: Snapshots
@@ -85,19 +109,50 @@ class KeyedTable:
         stamped = batch.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("batch_id"))
         append_batch(self.snapshots / "changes", stamped, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            (self.snapshots / "merged").publish(self._stamped_rows(), batch_id)
+            self._compact(batch_id)
 
     def read(self) -> DataFrame:
-        return self._stamped_rows().drop("batch_id")
+        runs, changes = self._parts()
+        return self._merged(list(runs.values()), changes).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch upserted."""
         return (self.snapshots / "changes").read(self.schema, batch_id)
 
-    def _stamped_rows(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        merged_through = max((self.snapshots / "merged").versions(), default=-1)
-        rows = (self.snapshots / "changes").read_all(schema, after=merged_through)
-        if merged_through >= 0:
-            rows = rows.union((self.snapshots / "merged").read(schema, merged_through))
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, self.order)
+
+    def _runs_from(self, first_batch: int) -> Snapshots:
+        """The runs that start with a batch. Each has the number of its last batch as its version."""
+        return self.snapshots / (f"merged-from-{first_batch}" if first_batch else "merged")
+
+    def _parts(self) -> tuple[dict[int, str], list[str]]:
+        """The paths of the runs in force, by their first batch, and of the batches after them."""
+        runs, first_batch = {}, 0
+        while versions := self._runs_from(first_batch).versions():
+            runs[first_batch], first_batch = versions[max(versions)], max(versions) + 1
+        return runs, list((self.snapshots / "changes").versions_from(first_batch).values())
+
+    def _compact(self, batch_id: int) -> None:
+        spark, (runs, changes) = self.snapshots.spark, self._parts()
+        first_batch, taken, n_bytes = batch_id + 1 - len(changes), [], sum(size_of(spark, path) for path in changes)
+        for start, path in reversed(runs.items()):
+            if (run_bytes := size_of(spark, path)) > n_bytes:
+                break
+            first_batch, taken, n_bytes = start, [path, *taken], n_bytes + run_bytes
+        if changes:
+            self._runs_from(first_batch).publish(self._merged(taken, changes), batch_id)
+
+    def _merged(self, runs: list[str], changes: list[str]) -> DataFrame:
+        reader = self.snapshots.spark.read.schema(StructType([*self.schema, StructField("batch_id", LongType())]))
+        base, newer = reader.parquet(*runs[:1]), reader.parquet(*runs[1:], *changes)
+        touched, untouched = split_by_keys(base, newer, self.key)
+        return untouched.unionByName(self._one_per_key(touched.union(newer)))
+
+
+class RunningTotals(KeyedTable):
+    """A ``KeyedTable`` of counts, to which an upsert adds its own."""
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
+        return rows.groupBy(*self.key).agg(*totals, F.max("batch_id").alias("batch_id"))

@@ -11,18 +11,30 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from routemark.errors import ForeignCheckpointError
 from routemark.functions.statements import statement_keys
-from routemark.operators.matching import Catalog
+from routemark.operators.matching import MAX_SHIPPED_RULES, Catalog
 from routemark.queries import streams
 from routemark.schemas import FEED, KEY
+from routemark.session import materialize, release
 from routemark.sources.scripts import read_exported_script
 from routemark.sources.snapshots import Snapshots
 from routemark.sources.text import stream_lines
 from routemark.streaming import export, ingest, monitors
-from routemark.streaming.sinks import KeyedTable, Target
+from routemark.streaming.sinks import KeyedTable, RunningTotals, Target
 from tests import awkward
 from tests.awkward import dump_line
-from tests.helpers import arrow_table, assert_same_table, bag, event, event_frame, rule_frame, run_sql, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same_table,
+    bag,
+    event,
+    event_frame,
+    rule,
+    rule_frame,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +47,14 @@ def rules(spark):
     return Catalog(rule_frame(spark, awkward.RULES))
 
 
+@pytest.fixture(scope="module", params=["long and repeated rules", "too many rules to ship"])
+def large_rules(request, spark):
+    """The same catalog, twenty times over and with rules that match nothing."""
+    n_idle = MAX_SHIPPED_RULES if request.param == "too many rules to ship" else 0
+    idle = [rule("idle", "get", f"^/idle/{number}") for number in ["x" * 5000, *range(n_idle)]]
+    return Catalog(materialize(rule_frame(spark, awkward.RULES * 20 + idle), "rules"))
+
+
 @pytest.fixture
 def target(tmp_path, destination):
     return Target(destination, str(tmp_path / "checkpoint"))
@@ -77,16 +97,16 @@ def test_log_upserts(spark, deliver, rules, target, data_dir):
     assert sorted(bag(quarantine.select("reason")).values()) == [1] * 15
 
 
-def test_label_progress(spark, deliver, rules, target, data_dir):
-    deliver(lambda feed: monitors.start_label_progress(feed, rules, target))
+def test_label_progress(spark, deliver, large_rules, target, data_dir):
+    deliver(lambda feed: monitors.start_label_progress(feed, large_rules, target))
     expected = run_sql(streams.STREAM_LABEL_PROGRESS_SQL, data_dir)
     assert_same_table(monitors.read_label_progress(spark, target.destination), expected)
     assert "RocksDB" in Path(target.checkpoint, "offsets", "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_hourly_hits(spark, deliver, rules, target, data_dir):
-    deliver(lambda feed: monitors.start_hourly_hits(feed, rules, target))
+def test_hourly_hits(spark, deliver, large_rules, target, data_dir):
+    deliver(lambda feed: monitors.start_hourly_hits(feed, large_rules, target))
     expected = run_sql(streams.STREAM_HOURLY_OPERATION_HITS_SQL, data_dir)
     assert_same_table(monitors.read_hourly_hits(spark, target.destination), expected)
 
@@ -97,8 +117,8 @@ def test_request_completion(spark, deliver, target, data_dir):
     assert_same_table(monitors.read_requests(spark, target.destination), expected)
 
 
-def test_each_unmatched_key_raises_one_alert(spark, deliver, rules, target, data_dir):
-    deliver(lambda feed: monitors.start_unmatched_alerts(feed, rules, target))
+def test_each_unmatched_key_raises_one_alert(spark, deliver, large_rules, target, data_dir):
+    deliver(lambda feed: monitors.start_unmatched_alerts(feed, large_rules, target))
     expected = run_sql(streams.STREAM_UNMATCHED_ALERTS_SQL, data_dir)
     assert_same_table(monitors.read_unmatched(spark, target.destination), expected)
     assert bag(monitors.read_alerts(spark, target.destination).select(*KEY)) == bag(expected.select(KEY))
@@ -113,6 +133,33 @@ def test_each_new_label_is_exported_once(spark, deliver, rules, target, data_dir
     assert bag(script.select(F.inline(statement_keys(F.col("line"))))) == bag(expected.select(KEY))
 
 
+def test_the_export_reads_the_stored_log_only_at_its_start(spark, tmp_path, rules, target, data_dir):
+    stored, folder = materialize(event_frame(spark, awkward.EVENTS), "log"), tmp_path / "feed"
+    folder.mkdir()
+    running = Target(target.destination, target.checkpoint, "0 seconds")
+    query = export.start_label_export(spark.readStream.schema(FEED).parquet(str(folder)), rules, stored, running)
+    release(stored)
+    try:
+        for part in range(2):
+            pq.write_table(arrow_table(awkward.FEED[part::2], FEED), folder / ".landing")
+            (folder / ".landing").rename(folder / f"{part}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = run_sql(streams.STREAM_EXPORT_NEW_LABELS_SQL, data_dir)
+    assert_same_table(export.read_exported(spark, target.destination), expected)
+
+
+def test_a_destination_refuses_another_checkpoint(spark, tmp_path, rules, target, data_dir):
+    feed = spark.readStream.schema(FEED).parquet(f"{data_dir}/{{audit_feed.parquet}}")
+    other = Target(str(tmp_path / "other"), str(tmp_path / "other-checkpoint"))
+    for own in (target, other):
+        ingest.start_labelling(feed, rules, own).awaitTermination()
+    for checkpoint in (other.checkpoint, str(tmp_path / "new-checkpoint")):
+        with pytest.raises(ForeignCheckpointError):
+            ingest.start_labelling(feed, rules, Target(target.destination, checkpoint))
+
+
 def test_dump_files_are_loaded_as_they_land(spark, tmp_path, target):
     folder = tmp_path / "landing"
     folder.mkdir()
@@ -133,3 +180,15 @@ def test_a_keyed_table_reads_only_the_batches_since_its_last_compaction(spark, d
         table.upsert(spark.createDataFrame(rows, schema), batch_id)
     assert dict(table.read().collect()) == {"a": 1, "b": 9, "c": 2, None: 2}
     assert all("merged/v0000000001" in path or "changes/v0000000002" in path for path in table.read().inputFiles())
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, destination):
+    schema = StructType.fromDDL("name string, size long")
+    table = RunningTotals(Snapshots(spark, destination), schema, ["name"], compact_every=3)
+    table.upsert(spark.range(30_000).select(F.col("id").cast("string").alias("name"), F.col("id").alias("size")), 0)
+    for batch_id in [*range(1, 6), *range(5, 13)]:
+        table.upsert(spark.sql("VALUES ('7', 1L), (NULL, 2L) AS batch (name, size)"), batch_id)
+    assert list((table.snapshots / "merged").versions()) == [2]
+    totals = dict(table.read().collect())
+    assert (len(totals), totals["7"], totals["8"], totals[None]) == (30_001, 19, 8, 24)
+    assert len({Path(path).parent for path in table.read().inputFiles()}) <= 4
