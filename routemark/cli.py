@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from routemark.errors import ConstraintError, InvalidPatternError
+from routemark.errors import ConstraintError, ForeignCheckpointError, InvalidPatternError
 from routemark.operators import backfill as backfills
 from routemark.operators import labelling
 from routemark.operators.matching import Catalog
@@ -58,7 +58,9 @@ INPUTS = {
     "url": (Database, "a JDBC URL"),
     "data_dir": (Tables, "a folder with the standard tables"),
     "output": (Snapshots, "the destination of an earlier job"),
+    "script_files": (scripts.read_script, "a folder of update scripts, in the order of their names"),
     "script": (None, "an update script, or a folder of them"),
+    "audit_id": (None, "the id of one request"),
     "table": (None, "the log's table in the database"),
     "name": (None, "the name of the query or stream"),
     "destination": (None, "the folder that gets a new snapshot"),
@@ -68,6 +70,9 @@ INPUTS = {
 OPTIONS = {
     "pending_only": {"action": "store_true", "help": "never change a stored label"},
     "histogram": {"action": "store_true", "help": "report how many URIs match how many patterns"},
+    "verbose": {"action": "store_true", "help": "also list unmatched calls, method misses and outranked rules"},
+    "report_to": {"help": "the folder that gets the findings and the histogram; else they are only counted"},
+    "by_key": {"action": "store_true", "help": "show a batch of keys, and not one of requests"},
     "batch_size": {"type": int, "help": "the size of a batch"},
     "no_progress": {"action": "store_true", "help": "don't report key counts before each batch"},
     "exported": {"action": "store_true", "help": "the script is an undamaged export, whose values may span lines"},
@@ -97,21 +102,28 @@ def _command(function: Callable) -> Callable:
 
 
 @_command
-def _classify(log, catalog, destination, *, pending_only=False, histogram=False):
+def _classify(log, catalog, destination, *, pending_only=False, histogram=False, verbose=False):
     """Label the log by the longest fitting pattern."""
-    return classify_log(log, catalog, destination, not pending_only, histogram).path
+    return classify_log(log, catalog, destination, not pending_only, histogram, verbose).path
 
 
 @_command
-def _classify_dump(dump, catalog, destination):
+def _classify_dump(dump, catalog, destination, *, histogram=False, verbose=False):
     """Label the events of dump files, and write a dump again."""
-    return classify_dump(dump, catalog, destination)
+    return classify_dump(dump, catalog, destination, histogram, verbose)
 
 
 @_command
-def _classify_database(url, table, *, rules_source="api_operations"):
+def _classify_database(url, table, *, rules_source="api_operations", report_to=None, histogram=False, verbose=False):
     """Label a log in place in its database."""
-    return classify_database(url, table, Catalog(url.read_rules(rules_source)))
+    return classify_database(url, table, Catalog(url.read_rules(rules_source)), report_to, histogram, verbose)
+
+
+@_command
+def _classify_request(log, catalog, audit_id, destination):
+    """Label one request, from stored labels if possible and else by rule."""
+    request = log.sparkSession.createDataFrame([(audit_id,)], "audit_id string")
+    return classify_requests(log, catalog, request, destination).path
 
 
 @_command
@@ -126,6 +138,19 @@ def _backfill(log, catalog, destination, *, batch_size=None, no_progress=False):
     return backfill_until_done(log, catalog, destination, batch_size, not no_progress).path
 
 
+@_command
+def _backfill_batch(log, catalog, destination, *, batch_size=backfills.DEFAULT_BATCH_SIZE):
+    """Fill the pending labels of one batch of keys."""
+    return relabel.relabel(log, backfills.backfill_by_key, catalog, batch_size, destination=destination).path
+
+
+@_command
+def _preview(log, catalog, *, batch_size=backfills.DEFAULT_BATCH_SIZE, by_key=False):
+    """A dry run: print the labels of the next backfill batch, and change nothing."""
+    batch = (backfills.key_batch if by_key else backfills.request_batch)(log, catalog, batch_size)
+    batch.orderBy(*batch.columns).show(batch_size, truncate=False)
+
+
 @_command
 def _backfill_requests(log, catalog, destination, *, batch_size=None):
     """Label whole requests: all of them, or one batch."""
@@ -168,6 +193,12 @@ def _export_delta(log, origin, destination):
     return restore.export_label_delta(log, origin, destination).path
 
 
+@_command
+def _merge_scripts(script_files, destination):
+    """Merge update scripts into one that updates each URI and verb once."""
+    return restore.merge_scripts(script_files, destination).path
+
+
 @_command
 def _replay_script(origin, script, destination, *, exported=False):
     """Apply update scripts to a log."""
@@ -207,8 +238,10 @@ def _load_catalog(dump, destination):
 
 @_command
 def _clone_dumps(log_dumps, catalog_dumps, destination):
-    """Make a working copy from dumps, taking each file whole or not at all."""
-    cloning.clone_dumps(log_dumps, catalog_dumps, destination).orderBy("n_bad", ascending=False).show(truncate=False)
+    """Make a working copy from dumps, taking each file whole or not at all, and print where the verdicts are."""
+    verdicts = cloning.clone_dumps(log_dumps, catalog_dumps, destination)
+    logging.getLogger(__name__).info("refused %d of %d files", verdicts.where("n_bad > 0").count(), verdicts.count())
+    return (Snapshots(verdicts.sparkSession, destination) / "verdicts").current()
 
 
 @_command
@@ -327,7 +360,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder().getOrCreate() if readers else None
     try:
         result = command(**arguments | {name: read(spark, arguments[name]) for name, read in readers.items()})
-    except (AnalysisException, ConstraintError, InvalidPatternError, FileNotFoundError) as error:
+    except (AnalysisException, ConstraintError, ForeignCheckpointError, InvalidPatternError, FileNotFoundError) as error:
         sys.exit(f"routemark: {error}")
     if result is not None:
         print(result)

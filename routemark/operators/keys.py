@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from routemark.functions.columns import filled, is_labelled, is_pending
 from routemark.functions.verbs import method_of
-from routemark.operators.skew import skew_join
+from routemark.operators.skew import even_join, skew_join
 from routemark.schemas import KEY
 from routemark.session import fits_broadcast
 
@@ -42,7 +42,9 @@ def lookup_events(events: DataFrame, wanted: DataFrame) -> DataFrame:
     sought = {f"_{name}": F.lower(name) if name == "audit_id" else F.col(name) for name in wanted.columns}
     distinct = wanted.withColumns(sought).select(*sought).distinct()
     candidates = events.where(filled(*wanted.columns)).withColumns(sought)
-    return skew_join(candidates, distinct, list(sought), "left_semi").select(*events.columns)
+    # A request has only a few stages, so its id is never a hot key.
+    join = even_join if "audit_id" in wanted.columns else skew_join
+    return join(candidates, distinct, list(sought), "left_semi").select(*events.columns)
 
 
 def prune_to_keys(events: DataFrame, calls: DataFrame) -> DataFrame:
@@ -57,10 +59,14 @@ def key_counts(events: DataFrame) -> DataFrame:
 
 
 def key_summary(events: DataFrame) -> DataFrame:
-    """``key_counts`` with the key's ``least_label`` and ``greatest_label``."""
-    return events.groupBy(*KEY).agg(
-        F.count_if(is_pending()).alias("n_pending"),
-        F.count("op_id").alias("n_labelled"),
+    """``key_counts`` with the key's ``least_label`` and ``greatest_label``.
+
+    Spark has to sort to take the least of some texts, so the events are first counted by label, which it hashes.
+    """
+    labels = events.groupBy(*KEY, "op_id").count()
+    return labels.groupBy(*KEY).agg(
+        F.sum(F.when(is_pending(), F.col("count")).otherwise(0)).alias("n_pending"),
+        F.sum(F.when(is_labelled(), F.col("count")).otherwise(0)).alias("n_labelled"),
         F.min("op_id").alias("least_label"),
         F.max("op_id").alias("greatest_label"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import is_labelled, is_pending
+from routemark.operators.bloom import split_by_keys
 from routemark.operators.keys import greatest_labels, key_summary, least_labels
 from routemark.operators.matching import Catalog
 from routemark.operators.skew import even_join, skew_join
@@ -33,26 +34,33 @@ def apply_labels(events: DataFrame, mapping: DataFrame, by: Sequence[str] = KEY,
     return update(events.where(is_pending())).unionByName(events.where(is_labelled()), allowMissingColumns=True)
 
 
+def apply_few_labels(events: DataFrame, mapping: DataFrame, by: Sequence[str] = KEY) -> DataFrame:
+    """Overwrite labels from a ``mapping`` that concerns a small share of the events. The others bypass any shuffle."""
+    if fits_broadcast(mapping):
+        return apply_labels(events, mapping, by, overwrite=True)
+    touched, untouched = split_by_keys(events, mapping, by)
+    return apply_labels(touched, mapping, by, overwrite=True).unionByName(untouched, allowMissingColumns=True)
+
+
 def label_pending(events: DataFrame, catalog: Catalog) -> DataFrame:
-    """Give each pending event its key's winner. Rows are independent, so this also serves streams."""
-    return _fill_from_winner(catalog.with_winner(events, only=is_pending()))
+    """Give each pending event its key's winner. Rows are independent, so a stream's batches may be cut anywhere."""
+    matched = catalog.with_winner(events, only=is_pending())
+    return matched.withColumn("op_id", F.coalesce("op_id", "winner")).drop("winner")
 
 
 def classify(events: DataFrame, catalog: Catalog, keys: DataFrame | None = None) -> DataFrame:
     """Give all events of each pending key its winner, even those that had another label.
 
-    Pending events are matched where they lie. Only a labelled event that disagrees with its winner
-    depends on other rows, so at most those few are shuffled. ``keys`` is the log's ``key_summary``,
-    if the caller has it already.
+    Pending events are matched where they lie. Only a labelled event whose key has a label other than its winner
+    depends on other rows, so at most those few are shuffled. ``keys`` is the log's ``key_summary``, if the caller
+    has it already.
     """
     keys = key_summary(events) if keys is None else keys
     corrections = materialize(_corrections(keys, catalog), "corrections")
     if fits_broadcast(corrections):
         return label_pending(apply_labels(events, corrections, overwrite=True), catalog)
-    is_disputed = (F.col("op_id") != F.col("winner")).eqNullSafe(True)
-    settled = _fill_from_winner(catalog.with_winner(events).where(~is_disputed))
-    disputed = catalog.with_winner(events.where(is_labelled())).where(is_disputed).drop("winner")
-    return settled.unionByName(apply_labels(materialize(disputed, "disputed"), corrections, overwrite=True))
+    corrected = apply_few_labels(events.where(is_labelled()), corrections)
+    return label_pending(events.where(is_pending()), catalog).unionByName(corrected)
 
 
 def propagate_labels(events: DataFrame) -> DataFrame:
@@ -70,10 +78,6 @@ def reset_labels(events: DataFrame) -> DataFrame:
     return events.withColumn("op_id", F.lit(None).cast("string"))
 
 
-def _fill_from_winner(matched: DataFrame) -> DataFrame:
-    return matched.withColumn("op_id", F.coalesce("op_id", "winner")).drop("winner")
-
-
 def _corrections(keys: DataFrame, catalog: Catalog) -> DataFrame:
     """The winners of the pending keys under which some other label is stored."""
     mixed = catalog.by_winner(keys.where((F.col("n_pending") > 0) & (F.col("n_labelled") > 0)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import differs, names_where
+from routemark.operators.bloom import split_by_keys
 from routemark.operators.constraints import comparable_columns, lacks_required, missing_columns
 from routemark.schemas import EVENT_COLUMNS, KEY, PRIMARY_KEY
 
@@ -31,21 +32,18 @@ def rejected_deliveries(feed: DataFrame) -> DataFrame:
 def merge_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
     """The log with the feed upserted, and each row's ``outcome``: ``inserted``, ``replaced`` or ``kept``.
 
-    A delivery without a label inherits the stored one, as long as its key is unchanged. The log meets
-    only the feed's primary keys, so it is not shuffled at all when those are few enough to broadcast.
+    A delivery without a label inherits the stored one, as long as its key is unchanged. Stored events that the
+    feed surely doesn't repeat, which are nearly all, are not shuffled.
     """
-    delivered = feed.where(~lacks_required()).select(*PRIMARY_KEY).distinct()
-    kept = events.join(delivered, PRIMARY_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
-    replaced = events.join(delivered, PRIMARY_KEY, "left_semi")
-    stored = replaced.select(*PRIMARY_KEY, F.struct(*KEY, "op_id").alias("stored"))
-    same_key = (F.col("stored.request_uri") == F.col("request_uri")) & (F.col("stored.verb") == F.col("verb"))
-    upserted = accepted_deliveries(feed).join(stored, PRIMARY_KEY, "left").withColumns(
-        {
-            "op_id": F.coalesce("op_id", F.when(same_key, F.col("stored.op_id"))),
-            "outcome": F.when(F.col("stored").isNull(), "inserted").otherwise("replaced"),
-        }
-    )
-    return kept.select(*EVENT_COLUMNS, "outcome").union(upserted.select(*EVENT_COLUMNS, "outcome"))
+    touched, untouched = split_by_keys(events.select(*EVENT_COLUMNS), feed, PRIMARY_KEY)
+    sides = {"stored": touched, "delivered": accepted_deliveries(feed)}
+    old, new = (side.select(*PRIMARY_KEY, F.struct(*EVENT_COLUMNS).alias(name)) for name, side in sides.items())
+    stored, delivered = F.col("stored"), F.col("delivered")
+    same_key = (stored["request_uri"] == delivered["request_uri"]) & (stored["verb"] == delivered["verb"])
+    upserted = delivered.withField("op_id", F.coalesce(delivered["op_id"], F.when(same_key, stored["op_id"])))
+    outcome = F.when(delivered.isNull(), "kept").when(stored.isNull(), "inserted").otherwise("replaced")
+    met = old.join(new, PRIMARY_KEY, "full").select(F.coalesce(upserted, stored).alias("event"), outcome.alias("outcome"))
+    return untouched.withColumn("outcome", F.lit("kept")).union(met.select("event.*", "outcome"))
 
 
 def snapshot_diff(copy: DataFrame, origin: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemark.operators.backfill import backfill_by_key
 from routemark.operators.keys import key_counts
 from routemark.operators.labelling import apply_labels
 from routemark.operators.matching import Catalog
 from routemark.operators.skew import number_rows
 from routemark.plans.relabel import Relabelled, relabel
 from routemark.schemas import KEY
-from routemark.session import Tally, materialize
+from routemark.session import Tally, materialize, scratch_space
 from routemark.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
@@ -36,8 +37,9 @@ def backfill_until_done(
     """Give pending events their key's smallest fitting id, ``batch_size`` keys at a time, until a batch is empty.
 
     A batch commits its labels to a journal, and the log is rewritten once, at the end, so its cost doesn't
-    multiply with the batches. A rerun after a stop goes on behind the last committed batch. Without a
-    ``batch_size`` the work is cut into ``DEFAULT_BATCHES`` parts.
+    multiply with the batches. A rerun after a stop goes on behind the last committed batch. A journal
+    belongs to one catalog, and holds for any state of the log. Without a ``batch_size`` the work is cut into
+    ``DEFAULT_BATCHES`` parts.
 
     ``report`` receives ``n_updated`` after each batch and, with ``progress``, the numbers of labelled
     (``found``) and pending (``not_found``) keys before it.
@@ -45,7 +47,21 @@ def backfill_until_done(
     if batch_size is not None and batch_size < 1:
         raise ValueError("a batch must hold at least one key")
     output = Snapshots(events.sparkSession, destination)
-    journal = output / "journal" / f"run-{output.next_version()}"
+    journal = output / "journal" / f"run-{output.next_version()}-{catalog.digest()}"
+    with scratch_space(events.sparkSession):
+        _commit_batches(events, catalog, journal, batch_size, progress, report)
+    # The finished journal has just the labels that its catalog gives, and matching for them needs no shuffle.
+    return relabel(events, backfill_by_key, catalog, destination=destination)
+
+
+def _commit_batches(
+    events: DataFrame,
+    catalog: Catalog,
+    journal: Snapshots,
+    batch_size: int | None,
+    progress: bool,
+    report: Callable[[dict[str, int]], None],
+) -> None:
     entry_schema = events.select(*KEY, "op_id").schema
     queue, counts = _work_queue(events, catalog, journal.read_all(entry_schema) if journal.versions() else None)
     size = batch_size or math.ceil(counts["n_queued"] / DEFAULT_BATCHES)
@@ -61,7 +77,6 @@ def backfill_until_done(
         n_updated = totals["n_updated"]
         report({"batch": batch, "n_updated": n_updated})
         batch, n_done, found = batch + 1, n_done + totals["n_keys"], found + totals["n_first_labels"]
-    return relabel(events, apply_labels, journal.read_all(entry_schema), destination=destination)
 
 
 def _work_queue(events: DataFrame, catalog: Catalog, committed: DataFrame | None) -> tuple[DataFrame, dict[str, int]]:
@@ -72,4 +87,4 @@ def _work_queue(events: DataFrame, catalog: Catalog, committed: DataFrame | None
     matched = catalog.with_smallest_id(keys, only=is_pending).withColumnRenamed("smallest_id", "op_id")
     tally = Tally(found=F.col("n_labelled") > 0, not_found=is_pending, n_queued=is_queued)
     queued = materialize(tally.watch(matched).where(is_queued), "queue")
-    return materialize(number_rows(queued, [], KEY, "position"), "queue"), tally.totals()
+    return number_rows(queued, [], KEY, "position"), tally.totals()

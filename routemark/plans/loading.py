@@ -1,16 +1,17 @@
 """Jobs that bring data in from dumps, databases and the delivery feed, and that dump it out again."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import filled
+from routemark.operators.bloom import with_may_match
 from routemark.operators.merging import merge_feed, rejected_deliveries
 from routemark.operators.skew import skew_join
 from routemark.schemas import EVENT_COLUMNS, EVENTS, PRIMARY_KEY, RULES
-from routemark.session import Tally, materialize, run_together
-from routemark.sources.dumps import decode_lines, write_dump
+from routemark.session import Tally, materialize, run_together, scratch_space
+from routemark.sources.dumps import decode_lines, peek, write_dump
 from routemark.sources.snapshots import Snapshots
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -31,21 +32,29 @@ def load_event_dump(lines: DataFrame, destination: str) -> Loaded:
 
     Lines that decode to the same row count once. If the rows of a primary key differ, nothing tells which
     is right, so all are rejected. Each line is counted as loaded, repeated or rejected.
-    """
-    row, read = F.struct(*EVENT_COLUMNS), Tally(n_lines=F.lit(1))
-    marks = {"digest": F.sha2(F.to_json(row, _EXACT_TIMES), 256), "serial": F.monotonically_increasing_id()}
-    decoded = materialize(read.watch(decode_lines(lines, EVENTS).withColumns(marks)), "decoded")
-    valid = decoded.where(F.col("reason").isNull())
-
-    # Copies of an event fold into one row before the shuffle, however many they are.
-    all_agree = F.min("digest") == F.max("digest")
-    keys = valid.groupBy(*PRIMARY_KEY).agg(F.any_value(row).alias("row"), all_agree.alias("all_agree"))
-    disputed = materialize(keys.where("not all_agree").select(*PRIMARY_KEY), "disputed")
-    conflicts = skew_join(valid, disputed, PRIMARY_KEY, "left_semi", deal_by=["serial"])
-    rejected = decoded.where(filled("reason")).unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
 
-    events = keys.where("all_agree").select("row.*")
-    return _publish(events, rejected.select(*lines.columns, "reason"), destination, read.totals()["n_lines"])
+    A first look at the primary keys alone finds the few that repeat. Only their rows are compared and shuffled.
+    """
+    row, read, spark = F.struct(*EVENT_COLUMNS), Tally(n_lines=F.lit(1)), lines.sparkSession
+    keyed = lines.withColumns({name: peek(EVENTS, name) for name in PRIMARY_KEY})
+    repeated = keyed.groupBy(*PRIMARY_KEY).count().where("count > 1")
+    decoded = decode_lines(with_may_match(keyed, repeated, PRIMARY_KEY).drop(*PRIMARY_KEY), EVENTS)
+    # A line is kept beside its row only if it may have to go to the quarantine.
+    decoded = decoded.withColumn("line", F.when(F.col("may_match") | filled("reason"), F.col("line")))
+    with scratch_space(spark):
+        decoded = materialize(read.watch(decoded.withColumn("serial", F.monotonically_increasing_id())), "decoded")
+        single, copies = (decoded.where(F.col("reason").isNull() & (F.col("may_match") == flag)) for flag in (False, True))
+
+        # Copies of an event fold into one row before the shuffle, however many they are.
+        digest = F.sha2(F.to_json(row, _EXACT_TIMES), 256)
+        versions = copies.withColumn("digest", digest).groupBy(*PRIMARY_KEY)
+        keys = versions.agg(F.any_value(row).alias("row"), (F.min("digest") == F.max("digest")).alias("all_agree"))
+        keys = materialize(keys, "repeated")
+        conflicts = skew_join(copies, keys.where("not all_agree").select(*PRIMARY_KEY), PRIMARY_KEY, "left_semi", ["serial"])
+        rejected = decoded.where(filled("reason")).unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
+
+        events = single.select(*EVENT_COLUMNS).union(keys.where("all_agree").select("row.*"))
+        return _publish(events, rejected.select(*lines.columns, "reason"), destination, read.totals()["n_lines"])
 
 
 def load_catalog_dump(lines: DataFrame, destination: str) -> Loaded:
@@ -55,10 +64,10 @@ def load_catalog_dump(lines: DataFrame, destination: str) -> Loaded:
     return _publish(rules, decoded.where(filled("reason")).select(*lines.columns, "reason"), destination)
 
 
-def merge_feed_into_log(events: DataFrame, feed: DataFrame, destination: str) -> Loaded:
-    """Publish the log with the feed upserted. The returned table also has each row's ``outcome``."""
+def merge_feed_into_log(events: DataFrame, feed: DataFrame, destination: str, trace: bool = False) -> Loaded:
+    """Publish the log with the feed upserted. With ``trace``, each row's ``outcome`` follows its columns."""
     merged = merge_feed(events, feed)
-    return replace(_publish(merged.drop("outcome"), rejected_deliveries(feed), destination), table=merged)
+    return _publish(merged if trace else merged.drop("outcome"), rejected_deliveries(feed), destination)
 
 
 def dump_tables(events: DataFrame, rules: DataFrame, destination: str) -> dict[str, str]:

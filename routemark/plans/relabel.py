@@ -1,7 +1,7 @@
 """Jobs that change labels and publish the log as a new snapshot."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +10,40 @@ from routemark.functions.columns import is_labelled, is_pending
 from routemark.operators.export import malformed_lines, script_labels
 from routemark.operators.labelling import apply_labels, label_pending, reset_labels
 from routemark.operators.matching import Catalog
-from routemark.schemas import EVENT_COLUMNS, EVENTS
-from routemark.session import Tally, materialize, run_together
+from routemark.schemas import EVENT_COLUMNS
+from routemark.session import Tally, materialize, run_together, scratch_space
 from routemark.sources.snapshots import Snapshots
 
 
 @dataclass(frozen=True)
 class Relabelled:
-    """What a labelling job did.
-
-    ``trace`` is the log after the job, with ``old_op_id`` and any columns that say where a label came
-    from. It is lazy, and costs nothing unless it is used.
-    """
+    """What a labelling job did. ``snapshot`` reads what it wrote."""
 
     path: str
     counts: dict[str, int]
-    trace: DataFrame
+    snapshot: DataFrame
 
     @property
     def events(self) -> DataFrame:
-        """The log as it was written."""
-        return self.trace.sparkSession.read.schema(EVENTS).parquet(self.path)
+        """The written log, without any trace."""
+        return self.snapshot.select(*EVENT_COLUMNS)
 
 
 def relabel(
-    events: DataFrame, update: Callable[..., DataFrame], *arguments, destination: str, **measures: Column
+    events: DataFrame,
+    update: Callable[..., DataFrame],
+    *arguments,
+    destination: str,
+    trace: bool = False,
+    **measures: Column,
 ) -> Relabelled:
     """Publish ``update(events, *arguments)`` as the next snapshot under ``destination``, whole or not at all.
 
     ``update`` is any labelling operator, as in ``relabel(log, backfill_by_key, catalog, destination=folder)``.
-    ``measures`` are totalled along with the usual counts.
+    With ``trace``, the log's columns are followed by ``old_op_id`` and any that say where a label came from; jobs
+    that read the snapshot pass over them. ``measures`` are totalled along with the usual counts.
     """
     old_label = F.col("old_op_id")
-    trace = update(events.withColumn("old_op_id", F.col("op_id")), *arguments)
     tally = Tally(
         n_events=F.lit(1),
         n_filled=old_label.isNull() & is_labelled(),
@@ -51,31 +52,44 @@ def relabel(
         n_left=is_pending(),
         **measures,
     )
-    output = Snapshots(events.sparkSession, destination)
-    result = Relabelled(output.publish(tally.watch(trace).select(*EVENT_COLUMNS)), tally.totals(), trace)
-    output.report(result.path, result.counts)
-    return result
+    spark = events.sparkSession
+    output = Snapshots(spark, destination)
+    with scratch_space(spark):
+        updated = update(events.withColumn("old_op_id", F.col("op_id")), *arguments)
+        traced = [name for name in updated.columns if trace and name not in EVENT_COLUMNS]
+        written = tally.watch(updated).select(*EVENT_COLUMNS, *traced)
+        path = output.publish(written)
+    output.report(path, tally.totals())
+    return Relabelled(path, tally.totals(), spark.read.schema(written.schema).parquet(path))
 
 
-def move_to_catalog(events: DataFrame, catalog: Catalog, destination: str) -> Relabelled:
+def move_to_catalog(events: DataFrame, catalog: Catalog, destination: str, trace: bool = False) -> Relabelled:
     """Replace all labels by those of another catalog, in one pass. Events that it doesn't fit become pending."""
-    return relabel(events, lambda rows: label_pending(reset_labels(rows), catalog), destination=destination)
+    return relabel(events, lambda rows: label_pending(reset_labels(rows), catalog), destination=destination, trace=trace)
 
 
-def replay_script(events: DataFrame, script: DataFrame, destination: str) -> Relabelled:
+def replay_script(events: DataFrame, script: DataFrame, destination: str, trace: bool = False) -> Relabelled:
     """Apply a script's ``(line_id, line)`` rows to the log. Malformed lines go to ``destination/quarantine``."""
-    quarantine = Snapshots(events.sparkSession, destination) / "quarantine"
+    with scratch_space(events.sparkSession):
+        labels, counts = sound_script_labels(script, destination)
+        result = relabel(
+            events,
+            lambda rows: apply_labels(rows, labels, overwrite=True),
+            destination=destination,
+            trace=trace,
+            n_updated=F.col("line_id").isNotNull(),
+        )
+    return replace(result, counts=result.counts | counts)
+
+
+def sound_script_labels(script: DataFrame, destination: str) -> tuple[DataFrame, dict[str, int]]:
+    """The ``script_labels``, and the count of the malformed lines, which go to ``destination/quarantine``."""
+    quarantine = Snapshots(script.sparkSession, destination) / "quarantine"
     set_aside = Tally(n_malformed=F.lit(1))
-    labels, set_aside_path = run_together(
-        events.sparkSession,
+    labels, path = run_together(
+        script.sparkSession,
         lambda: materialize(script_labels(script), "script-labels"),
         lambda: quarantine.publish(set_aside.watch(malformed_lines(script))),
     )
-    quarantine.report(set_aside_path, set_aside.totals())
-    result = relabel(
-        events,
-        lambda rows: apply_labels(rows, labels, overwrite=True),
-        destination=destination,
-        n_updated=F.col("line_id").isNotNull(),
-    )
-    return Relabelled(result.path, result.counts | set_aside.totals(), result.trace)
+    quarantine.report(path, set_aside.totals())
+    return labels, set_aside.totals()

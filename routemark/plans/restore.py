@@ -1,17 +1,19 @@
 """Jobs that carry labels from a working copy back to the original log."""
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from routemark.operators.digests import table_digest
 from routemark.operators.export import KEYS_PER_STATEMENT, label_delta, update_statements
 from routemark.operators.labelling import classify
 from routemark.operators.matching import Catalog
 from routemark.plans.cloning import CLONED_TABLES, clone_tables
-from routemark.plans.relabel import Relabelled, relabel, replay_script
-from routemark.schemas import EVENTS, RULES
-from routemark.session import materialize
+from routemark.plans.relabel import Relabelled, relabel, replay_script, sound_script_labels
+from routemark.schemas import EVENTS, LABEL_COLUMNS
+from routemark.session import materialize, release, scratch_space
 from routemark.sources.scripts import read_exported_script, write_script
 from routemark.sources.snapshots import Snapshots
 
@@ -28,8 +30,26 @@ class Exported:
 
 def export_labels(events: DataFrame, destination: str, size: int = KEYS_PER_STATEMENT) -> Exported:
     """Publish all stored labels as a script, in place of any earlier one. Its content is the statements."""
-    statements = update_statements(events, size)
-    return Exported(write_script(statements, Snapshots(events.sparkSession, destination)), statements)
+    with scratch_space(events.sparkSession) as keep:
+        # Unlike a stored table, the cache keeps the statements in the order of the script.
+        statements = update_statements(events, size).persist()
+        try:
+            path = write_script(statements, Snapshots(events.sparkSession, destination))
+            return Exported(path, keep(statements, "statements"))
+        finally:
+            statements.unpersist()
+
+
+def merge_scripts(script: DataFrame, destination: str, size: int = KEYS_PER_STATEMENT) -> Exported:
+    """Publish one script that sets each key once, to the label that some ``(line_id, line)`` rows give it last.
+
+    Its statements have the effect of those lines in any order. Malformed lines go to ``destination/quarantine``.
+    """
+    labels, _ = sound_script_labels(script, destination)
+    try:
+        return export_labels(labels, destination, size)
+    finally:
+        release(labels)
 
 
 def export_label_delta(
@@ -40,15 +60,19 @@ def export_label_delta(
     return Exported(export_labels(delta, destination, size).path, delta)
 
 
-def clone_classify_restore(events: DataFrame, rules: DataFrame, origin: DataFrame, destination: str) -> Relabelled:
+def clone_classify_restore(
+    events: DataFrame, rules: DataFrame, origin: DataFrame, destination: str, trace: bool = False
+) -> Relabelled:
     """Copy the log, classify the copy, export its labels and replay that script on ``origin``.
 
     The restored log becomes the next snapshot under ``destination``. The stages before it publish under
-    ``destination/stages``, and a restart skips those that finished.
+    ``destination/stages``, and a restart skips those that finished, unless the log's labels or the rules have changed.
     """
     spark = events.sparkSession
     output = Snapshots(spark, destination)
-    stages = output / "stages" / f"run-{output.next_version()}"
+    catalog = Catalog(rules)
+    inputs = hashlib.sha256((catalog.digest() + table_digest(events.select(*LABEL_COLUMNS))).encode()).hexdigest()
+    stages = output / "stages" / f"run-{output.next_version()}-{inputs[:32]}"
 
     def is_due(*names: str) -> bool:
         is_finished = all((stages / name).versions() for name in names)
@@ -56,12 +80,10 @@ def clone_classify_restore(events: DataFrame, rules: DataFrame, origin: DataFram
         return not is_finished
 
     if is_due(*CLONED_TABLES):
-        # A copy with a bad pattern would be kept by every restart, so the patterns are checked before it is made.
-        Catalog(rules)
         clone_tables(events, rules, stages.folder)
     if is_due("classified"):
-        copy, catalog = (stages / "audit_events").read(EVENTS), Catalog((stages / "api_operations").read(RULES))
-        relabel(copy, classify, catalog, destination=(stages / "classified").folder)
-    if is_due("script"):
-        export_labels((stages / "classified").read(EVENTS), (stages / "script").folder)
-    return replay_script(origin, read_exported_script(spark, (stages / "script").current()), destination)
+        relabel((stages / "audit_events").read(EVENTS), classify, catalog, destination=(stages / "classified").folder)
+    with scratch_space(spark):
+        if is_due("script"):
+            export_labels((stages / "classified").read(EVENTS), (stages / "script").folder)
+        return replay_script(origin, read_exported_script(spark, (stages / "script").current()), destination, trace)

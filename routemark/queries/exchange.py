@@ -5,24 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from routemark.functions.columns import differs
 from routemark.operators import constraints, export, labelling, merging
 from routemark.plans import loading, restore
-from routemark.plans.relabel import relabel, replay_script
+from routemark.plans.relabel import replay_script
 from routemark.queries.definitions import COLUMNS, IS_COMPLETE, MATCHING, STORED
-from routemark.queries.inputs import read_log
+from routemark.queries.inputs import read_log, traced
 from routemark.schemas import EVENT_COLUMNS, EVENTS, PRIMARY_KEY, required_columns
 from routemark.session import scratch_folder
 from routemark.sources.tables import Tables
 
-EXPORT_UPDATE_SCRIPT_SQL = """
+_STATEMENTS_OF = """
 WITH chunked AS (
     SELECT *, (row_number() OVER (PARTITION BY op_id ORDER BY request_uri, verb) - 1) // 1000 AS chunk,
         format($$(request_uri = '{}' and verb = '{}')$$,
             replace(request_uri, $$'$$, $$''$$), replace(verb, $$'$$, $$''$$)) AS test
-    FROM (SELECT DISTINCT op_id, request_uri, verb FROM audit_events WHERE op_id IS NOT NULL))
+    FROM (SELECT DISTINCT op_id, request_uri, verb FROM %s WHERE op_id IS NOT NULL))
 SELECT op_id, chunk, count(*) AS n_keys,
     format($$update audit_events set op_id = '{}' where ({});$$,
         replace(op_id, $$'$$, $$''$$), string_agg(test, ' or ' ORDER BY request_uri, verb)) AS statement
 FROM chunked GROUP BY op_id, chunk"""
 
+EXPORT_UPDATE_SCRIPT_SQL = _STATEMENTS_OF % "audit_events"
+
 
 def export_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all stored labels as a script of batched updates, and list its statements."""
@@ -53,8 +55,8 @@ def replay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the working copy's labels straight into the original log."""
     tables = Tables(spark, data_dir)
     events, origin = tables["audit_events"], tables["origin_events"]
-    result = relabel(origin, labelling.replay_labels, events, destination=scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "op_id", differs("old_op_id", "op_id").alias("changed"))
+    written = traced(origin, labelling.replay_labels, events)
+    return written.select(*PRIMARY_KEY, "op_id", differs("old_op_id", "op_id").alias("changed"))
 
 
 _ASSIGNMENTS = """
@@ -79,8 +81,16 @@ FROM origin_events LEFT JOIN last_words USING (request_uri, verb)"""
 def replay_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run exported scripts against the original log, and show which line labelled each event."""
     tables = Tables(spark, data_dir)
-    result = replay_script(tables["origin_events"], tables["update_script"], scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "op_id", "line_id")
+    result = replay_script(tables["origin_events"], tables["update_script"], scratch_folder(spark, "log"), trace=True)
+    return result.snapshot.select(*PRIMARY_KEY, "op_id", "line_id")
+
+
+MERGE_UPDATE_SCRIPTS_SQL = _STATEMENTS_OF % f"(WITH {_ASSIGNMENTS} SELECT *, label AS op_id FROM last_words)"
+
+
+def merge_update_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the scripts of many working copies into one that updates each key once, and list its statements."""
+    return restore.merge_scripts(Tables(spark, data_dir)["update_script"], scratch_folder(spark, "script")).content
 
 
 SCRIPT_CONFLICTS_SQL = f"""WITH {_ASSIGNMENTS}
@@ -102,8 +112,8 @@ def clone_classify_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole runbook, with each original event's label before and after."""
     tables = Tables(spark, data_dir)
     inputs = tables["audit_events"], tables["api_operations"], tables["origin_events"]
-    result = restore.clone_classify_restore(*inputs, scratch_folder(spark, "runbook"))
-    return result.trace.select(*PRIMARY_KEY, "old_op_id", "op_id")
+    result = restore.clone_classify_restore(*inputs, scratch_folder(spark, "runbook"), trace=True)
+    return result.snapshot.select(*PRIMARY_KEY, "old_op_id", "op_id")
 
 
 _CHANGED = ", ".join(f"if(c.{name} IS DISTINCT FROM o.{name}, '{name}', NULL)" for name in EVENT_COLUMNS)
@@ -138,7 +148,8 @@ FROM accepted a LEFT JOIN audit_events e USING (audit_id, stage)"""
 def merge_feed_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered events into the working log, keeping the labels that still apply."""
     tables = Tables(spark, data_dir)
-    return loading.merge_feed_into_log(tables["audit_events"], tables["audit_feed"], scratch_folder(spark, "log")).table
+    events, feed = tables["audit_events"], tables["audit_feed"]
+    return loading.merge_feed_into_log(events, feed, scratch_folder(spark, "log"), trace=True).table
 
 
 NULL_VIOLATIONS_SQL = " UNION ALL ".join(

@@ -1,8 +1,12 @@
-"""The inputs that most queries start from."""
+"""The inputs that most queries start from, and the way in which they run a labelling job."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from routemark.operators.matching import Catalog
+from routemark.plans.relabel import relabel
+from routemark.session import scratch_folder
 from routemark.sources.tables import Tables
 
 
@@ -21,3 +25,9 @@ def log_and_catalog(spark: SparkSession, data_dir: str, table: str = "api_operat
 def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a rule fits, each under its winner, whatever label is stored."""
     return read_catalog(spark, data_dir).by_winner(read_log(spark, data_dir))
+
+
+def traced(events: DataFrame, update: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Run ``relabel`` into a new folder, and read back the snapshot with its trace."""
+    destination = scratch_folder(events.sparkSession, "log")
+    return relabel(events, update, *arguments, destination=destination, trace=True).snapshot

@@ -10,9 +10,10 @@ from routemark.plans import backfill as batched
 from routemark.plans.classify import classify_log, classify_requests
 from routemark.plans.relabel import move_to_catalog, relabel
 from routemark.queries.definitions import MATCHING, STORED, matching
-from routemark.queries.inputs import log_and_catalog, read_log
+from routemark.queries.inputs import log_and_catalog, read_log, traced
 from routemark.schemas import KEY, PRIMARY_KEY
 from routemark.session import scratch_folder
+from routemark.sources.snapshots import Snapshots
 from routemark.sources.tables import Tables
 
 CLASSIFY_EVENTS_SQL = f"WITH {MATCHING} SELECT * FROM classified"
@@ -23,6 +24,29 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_log(*log_and_catalog(spark, data_dir), scratch_folder(spark, "log")).events
 
 
+CLASSIFY_WITH_FINDINGS_SQL = f"""WITH {MATCHING},
+judged AS (
+    SELECT request_uri, verb, count(id) AS n_rows, count(DISTINCT regexp) AS n_patterns,
+        count(DISTINCT n_bytes) AS n_lengths,
+        CASE WHEN regexps IS NULL THEN 'no_pattern' WHEN keys.method IS NULL THEN 'unknown_verb'
+             ELSE 'method_miss' END AS miss
+    FROM keys LEFT JOIN match_lists USING (request_uri) LEFT JOIN fits USING (request_uri, verb)
+    WHERE keys.n_pending > 0 GROUP BY ALL)
+SELECT request_uri, verb, finding, severity, winner AS op_id
+FROM judged LEFT JOIN winners USING (request_uri, verb)
+JOIN (VALUES ('no_pattern', 'INFO'), ('unknown_verb', 'WARNING'), ('method_miss', 'INFO'), ('ambiguous', 'WARNING'),
+    ('duplicate_rule', 'ERROR'), ('outranked', 'DEBUG')) AS kinds (finding, severity)
+ON CASE finding WHEN 'ambiguous' THEN n_rows > 1 WHEN 'duplicate_rule' THEN n_rows > n_patterns
+    WHEN 'outranked' THEN n_lengths > 1 ELSE n_rows = 0 AND finding = miss END"""
+
+
+def classify_with_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job in its verbose mode: every call that it missed or had to settle, graded by severity."""
+    output = Snapshots(spark, scratch_folder(spark, "log"))
+    classify_log(*log_and_catalog(spark, data_dir), output.folder, verbose=True)
+    return (output / "findings").read().select(*KEY, "finding", "severity", "op_id")
+
+
 CLASSIFY_PENDING_ONLY_SQL = f"""WITH {MATCHING}
 SELECT audit_id, stage, coalesce(e.op_id, winner) AS op_id,
     CASE WHEN e.op_id IS NOT NULL THEN 'kept' WHEN winner IS NOT NULL THEN 'filled' ELSE 'pending' END AS outcome
@@ -32,9 +56,9 @@ FROM audit_events e LEFT JOIN winners USING (request_uri, verb)"""
 def classify_pending_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label pending events and nothing else, so that hand-set labels survive."""
     events, catalog = log_and_catalog(spark, data_dir)
-    result = relabel(events, labelling.label_pending, catalog, destination=scratch_folder(spark, "log"))
+    written = traced(events, labelling.label_pending, catalog)
     outcome = F.when(F.col("old_op_id").isNotNull(), "kept").when(is_labelled(), "filled").otherwise("pending")
-    return result.trace.select(*PRIMARY_KEY, "op_id", outcome.alias("outcome"))
+    return written.select(*PRIMARY_KEY, "op_id", outcome.alias("outcome"))
 
 
 RELABEL_FOR_NEW_CATALOG_SQL = f"""WITH {matching(rules="api_operations_next")}
@@ -44,8 +68,9 @@ FROM audit_events e LEFT JOIN winners USING (request_uri, verb)"""
 
 def relabel_for_new_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every label by what the next catalog release gives."""
-    result = move_to_catalog(*log_and_catalog(spark, data_dir, "api_operations_next"), scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "old_op_id", "op_id", differs("old_op_id", "op_id").alias("changed"))
+    events, catalog = log_and_catalog(spark, data_dir, "api_operations_next")
+    written = move_to_catalog(events, catalog, scratch_folder(spark, "log"), trace=True).snapshot
+    return written.select(*PRIMARY_KEY, "old_op_id", "op_id", differs("old_op_id", "op_id").alias("changed"))
 
 
 RESET_LABELS_SQL = "SELECT audit_id, stage, NULL::VARCHAR AS op_id, e.op_id AS cleared_op_id FROM audit_events e"
@@ -53,8 +78,8 @@ RESET_LABELS_SQL = "SELECT audit_id, stage, NULL::VARCHAR AS op_id, e.op_id AS c
 
 def reset_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the whole log pending again, and show what each event lost."""
-    result = relabel(read_log(spark, data_dir), labelling.reset_labels, destination=scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "op_id", F.col("old_op_id").alias("cleared_op_id"))
+    written = traced(read_log(spark, data_dir), labelling.reset_labels)
+    return written.select(*PRIMARY_KEY, "op_id", F.col("old_op_id").alias("cleared_op_id"))
 
 
 PROPAGATE_LABELS_SQL = f"""WITH {STORED}
@@ -64,8 +89,8 @@ FROM audit_events e LEFT JOIN stored USING (request_uri, verb)"""
 
 def propagate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy stored labels to the pending events that share their key."""
-    result = relabel(read_log(spark, data_dir), labelling.propagate_labels, destination=scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "op_id", differs("old_op_id", "op_id").alias("filled"))
+    written = traced(read_log(spark, data_dir), labelling.propagate_labels)
+    return written.select(*PRIMARY_KEY, "op_id", differs("old_op_id", "op_id").alias("filled"))
 
 
 BACKFILL_UNTIL_DONE_SQL = f"""WITH {MATCHING}
@@ -90,8 +115,8 @@ def backfill_key_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one backfill batch by key, and list the events that it labelled."""
     events, catalog = log_and_catalog(spark, data_dir)
     size = backfill.DEFAULT_BATCH_SIZE
-    result = relabel(events, backfill.backfill_by_key, catalog, size, destination=scratch_folder(spark, "log"))
-    return result.trace.where(differs("old_op_id", "op_id")).select(*PRIMARY_KEY, *KEY, "op_id")
+    written = traced(events, backfill.backfill_by_key, catalog, size)
+    return written.where(differs("old_op_id", "op_id")).select(*PRIMARY_KEY, *KEY, "op_id")
 
 
 _BY_REQUEST = """
@@ -121,8 +146,8 @@ FROM (SELECT *, min(label) OVER (PARTITION BY request_uri, verb) AS donor FROM b
 def backfill_ids_then_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label whole requests by rule, then pass labels on by key."""
     events, catalog = log_and_catalog(spark, data_dir)
-    result = relabel(events, backfill.backfill_then_propagate, catalog, destination=scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "op_id", "label_source")
+    written = traced(events, backfill.backfill_then_propagate, catalog)
+    return written.select(*PRIMARY_KEY, "op_id", "label_source")
 
 
 CLASSIFY_REQUESTED_IDS_SQL = f"""WITH {MATCHING}, {STORED},
@@ -140,8 +165,9 @@ FROM chosen LEFT JOIN ruled USING (audit_id)"""
 
 def classify_requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the requests that people asked for, and list their events."""
-    requests = Tables(spark, data_dir)["label_requests"]
-    return classify_requests(*log_and_catalog(spark, data_dir), requests, scratch_folder(spark, "log")).trace
+    requests, output = Tables(spark, data_dir)["label_requests"], Snapshots(spark, scratch_folder(spark, "log"))
+    classify_requests(*log_and_catalog(spark, data_dir), requests, output.folder)
+    return (output / "requests").read()
 
 
 SPREAD_LABELS_TO_FIXPOINT_SQL = """WITH RECURSIVE spread AS (
@@ -159,8 +185,8 @@ SELECT audit_id, stage, op_id, hops FROM spread QUALIFY step = max(step) OVER ()
 
 def spread_labels_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread stored labels through shared requests and keys, as far as they reach."""
-    result = relabel(read_log(spark, data_dir), spread_labels, destination=scratch_folder(spark, "log"))
-    return result.trace.select(*PRIMARY_KEY, "op_id", "hops")
+    written = traced(read_log(spark, data_dir), spread_labels)
+    return written.select(*PRIMARY_KEY, "op_id", "hops")
 
 
 EVENT_CANDIDATES_SQL = f"""WITH {MATCHING}
@@ -191,5 +217,5 @@ def backfill_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the batch that ``preview_batch`` shows, and list the events that it labelled."""
     events, catalog = log_and_catalog(spark, data_dir)
     size = backfill.DEFAULT_BATCH_SIZE
-    result = relabel(events, backfill.backfill_by_request, catalog, size, destination=scratch_folder(spark, "log"))
-    return result.trace.where(differs("old_op_id", "op_id")).select(*PRIMARY_KEY, "op_id")
+    written = traced(events, backfill.backfill_by_request, catalog, size)
+    return written.where(differs("old_op_id", "op_id")).select(*PRIMARY_KEY, "op_id")

@@ -6,13 +6,21 @@ These reports share two inputs, so one matching pass can feed them all: ``matche
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routemark.functions.columns import is_pending, names_where
+from routemark.functions.columns import constant, is_pending, names_where
 from routemark.functions.uris import path_prefix
 from routemark.operators.keys import pending_keys, pending_uris
 from routemark.operators.matching import Catalog, count_rows, label_of
 from routemark.schemas import KEY
 
-DOUBTS = ["unknown_verb", "duplicate_rule_hit", "ambiguous_key"]
+# What a classification reports without stopping, each with its severity.
+FINDINGS = {
+    "no_pattern": "INFO",
+    "unknown_verb": "WARNING",
+    "method_miss": "INFO",
+    "ambiguous": "WARNING",
+    "duplicate_rule": "ERROR",
+    "outranked": "DEBUG",
+}
 
 
 def matched_uris(events: DataFrame, catalog: Catalog) -> DataFrame:
@@ -102,18 +110,26 @@ def outranked_candidates(keys: DataFrame) -> DataFrame:
     return losers.drop("method", "n_copies")
 
 
-def with_doubts(keys: DataFrame) -> DataFrame:
-    """Add ``doubts``: which of ``DOUBTS`` apply. A classification reports them without stopping."""
-    n_rows = count_rows(F.col("candidates"))
-    conditions = [outcome() == "unknown_verb", n_rows > F.size(F.array_distinct("candidates.regexp")), n_rows > 1]
-    return keys.withColumn("doubts", names_where(dict(zip(DOUBTS, conditions))))
+def with_findings(keys: DataFrame) -> DataFrame:
+    """Add ``findings``: which of ``FINDINGS`` apply to the key."""
+    patterns = F.array_distinct("candidates.regexp")
+    conditions = {name: outcome() == name for name in ("no_pattern", "unknown_verb", "method_miss")} | {
+        "ambiguous": _is_ambiguous(),
+        "duplicate_rule": count_rows(F.col("candidates")) > F.size(patterns),
+        "outranked": F.size(F.array_distinct(F.transform(patterns, lambda regexp: F.octet_length(regexp)))) > 1,
+    }
+    return keys.withColumn("findings", names_where(conditions))
 
 
-def findings(doubted: DataFrame) -> DataFrame:
-    """The keys of ``with_doubts`` that have any, with the rules that fit them and the winner."""
-    op_ids = _row_ids(F.col("candidates")).alias("op_ids")
-    doubtful = doubted.where(F.size("doubts") > 0)
-    return doubtful.select(*KEY, "doubts", "n_pending", "regexps", op_ids, *_winner_columns())
+def findings(judged: DataFrame, verbose: bool = True) -> DataFrame:
+    """One row per key of ``with_findings`` and ``finding``, with its ``severity``, the winner and the fitting rules.
+
+    Findings below a warning are listed only if ``verbose``.
+    """
+    severity = constant(FINDINGS, "map<string, string>")[F.col("finding")].alias("severity")
+    details = [*_winner_columns(), "n_pending", "regexps", _row_ids(F.col("candidates")).alias("op_ids")]
+    listed = judged.withColumn("finding", F.explode("findings")).select(*KEY, "finding", severity, *details)
+    return listed if verbose else listed.where(F.col("severity").isin("WARNING", "ERROR"))
 
 
 def outcome() -> Column:

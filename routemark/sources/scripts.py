@@ -1,6 +1,8 @@
 """Update scripts as folders of text files, which replay in the order of their names."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routemark.functions.statements import count_quotes
@@ -22,13 +24,24 @@ def read_script(spark: SparkSession, path: str) -> DataFrame:
 def read_exported_script(spark: SparkSession, path: str) -> DataFrame:
     """``read_script`` for an undamaged export, where a line break inside a value continues the statement.
 
-    The window spans one file, which is what one task wrote.
+    A line starts a statement if an even number of quotes comes before it in its file.
     """
-    lines = number_blocks(read_placed_lines(spark, path), [], "line_id")
-    lines = lines.withColumn("n_quotes", count_quotes(F.col("line")))
-    in_file = Window.partitionBy("dump_file").orderBy("line_id")
-    starts_statement = (F.sum("n_quotes").over(in_file) - F.col("n_quotes")) % 2 == 0
-    starts = lines.withColumn("start", F.when(starts_statement, F.col("line_id")))
-    pieces = starts.withColumn("start", F.max("start").over(in_file)).groupBy("dump_file", "start")
+    lines = read_placed_lines(spark, path).withColumns({"split": F.col("_block"), "n_quotes": count_quotes(F.col("line"))})
+    lines = _with_running(number_blocks(lines, [], "line_id"), "n_quotes", F.sum)
+    starts_statement = (F.zeroifnull("before_split") + F.col("in_split") - F.col("n_quotes")) % 2 == 0
+    starts = lines.select("dump_file", "split", "line_id", "line", F.when(starts_statement, F.col("line_id")).alias("start"))
+    pieces = _with_running(starts, "start", F.max).groupBy(F.greatest("before_split", "in_split").alias("start"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
     return pieces.agg(whole.alias("line")).select(F.col("start").alias("line_id"), "line")
+
+
+def _with_running(lines: DataFrame, column: str, aggregate: Callable[[str], Column]) -> DataFrame:
+    """Add a column's aggregate up to each line, in two parts: ``before_split`` and ``in_split``.
+
+    A window spans one split of a file, or one summary of each, so a large file never goes through one task.
+    """
+    earlier = Window.partitionBy("dump_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    summaries = lines.groupBy("dump_file", "split").agg(aggregate(column).alias(column))
+    carried = summaries.select("split", aggregate(column).over(earlier).alias("before_split"))
+    so_far = Window.partitionBy("split").orderBy("line_id")
+    return lines.withColumn("in_split", aggregate(column).over(so_far)).join(carried, "split")

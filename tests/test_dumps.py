@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,8 +127,30 @@ def test_json_is_judged_as_strictly_as_by_the_standard_library(spark):
     for document in rng.choices(documents[:-1], k=6000):
         at = rng.randrange(len(document) + 1)
         candidates.add(document[:at] + rng.choice(["", *tokens]) + document[at + rng.randrange(3) :])
+    # Too deep for Spark's parser, so that the scanner has to judge them.
+    nested = {"[" * 1001 + candidate + "]" * 1001: f"{'[' * 9}{candidate}{']' * 9}" for candidate in sorted(candidates)[::6]}
+    candidates |= set(nested)
     judged = line_frame(spark, list(candidates)).select("line", is_json(F.col("line")))
-    assert dict(bag(judged).keys()) == {candidate: parses(candidate) for candidate in candidates}
+    assert dict(bag(judged).keys()) == {one: parses(nested.get(one, one)) for one in candidates}
+
+
+@pytest.mark.parametrize(
+    ("value", "paths"),
+    [
+        ("[" * 1000 + "]" * 1000, []),
+        ("[" * 20_000 + '{"deep": 1}' + "]" * 20_000, ["a.deep"]),
+        ('{"b":' * 1000 + "1" + "}" * 1000, ["a" + ".b" * depth for depth in range(1, 1001)]),
+        ("[-" + "9" * 2000 + "]", []),
+        (f'{{"{"n" * 55_000}": null}}', ["a." + "n" * 55_000]),
+    ],
+    ids=["1,000 arrays", "20,000 arrays", "1,000 objects", "long number", "long name"],
+)
+def test_json_has_no_limits(spark, value, paths):
+    sound, broken = f'{{"a": {value}, "code": 500}}', f'{{"a": {value[:-1]}, "code": 500}}'
+    lines = line_frame(spark, [dump_line(event(1, "get", "/x", requestspec=payload)) for payload in (sound, broken)])
+    decoded = dumps.decode_lines(lines, EVENTS).orderBy("line_id")
+    answers = decoded.select("requestspec", "reason", status_code(F.col("requestspec")), field_paths(F.col("requestspec")))
+    assert answers.collect() == [(sound, None, 500, ["a", *paths, "code"]), (broken, "requestspec: bad_json", None, [])]
 
 
 def test_a_status_code_is_a_top_level_integer_of_valid_json(spark):
@@ -141,6 +164,7 @@ def test_field_paths_reach_every_member(spark):
         '{"a": {"x": 1}, "a": {"y": null}}': ("a", "a.x", "a.y"),
         '[[{"a": [{"b": 1}, {"c": []}]}]]': ("a", "a.b", "a.c"),
         '{"": {"": 1}}': ("", "."),
+        '{"b": 1, "\\u00e9": "x", "b": 2}': ("b", "é"),
         '{"a": NaN}': (),
         '{"a": 1} x': (),
         '"a"': (),
@@ -209,3 +233,9 @@ def test_cloning_takes_files_whole_and_only_once(spark, tmp_path, destination):
     cloned = cloning.read_cloned_dumps(output / "audit_events", EVENTS)
     assert bag(cloned.select("dump_file")) == {("001",): 5, ("repeat.tsv",): 3}
     assert cloning.read_cloned_dumps(output / "api_operations", RULES).count() == 14
+    assert not list(Path((output / "api_operations/loads").current()).glob("dump_file=*"))
+
+    assert clone({"001": lines[8:11], "repeat.tsv": ["damaged"]})["001"] == (None, 3)
+    cloned = cloning.read_cloned_dumps(output / "audit_events", EVENTS)
+    assert bag(cloned.drop("dump_file")) == bag(arrow_table(samples.EVENTS[5:11], EVENTS))
+    assert (output / "verdicts").read().count() == 3

@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 
 from routemark.errors import ConstraintError, InvalidPatternError
 from routemark.operators.labelling import reset_labels
+from routemark.operators.matching import Catalog
+from routemark.operators.spreading import spread_labels
 from routemark.plans import restore
 from routemark.plans.backfill import backfill_until_done
 from routemark.plans.classify import classify_log
 from routemark.plans.loading import merge_feed_into_log
 from routemark.plans.relabel import relabel
 from routemark.schemas import EVENT_COLUMNS, FEED
-from routemark.session import materialize, scratch_folder
+from routemark.session import materialize, release, scratch_folder, scratch_space
 from routemark.sources.snapshots import Snapshots
 from tests import awkward, samples
-from tests.helpers import bag, event, event_frame, frame, labels, rule, rule_frame
+from tests.helpers import bag, event, event_frame, frame, labels, physical_plan, rule, rule_frame
 
 
 class Stop(Exception):
     """Stands for a crash in the middle of a job."""
 
 
+def stop(*_):
+    raise Stop
+
+
 def test_the_main_job_publishes_and_reports(spark, log, catalog, destination, caplog):
     with caplog.at_level(logging.INFO, "routemark"):
         result = classify_log(log, catalog, destination, histogram=True)
@@ -35,9 +41,10 @@ def test_the_main_job_publishes_and_reports(spark, log, catalog, destination, ca
     assert result.counts.items() >= expected.items()
     reports = [json.loads(path.read_text()) for path in Path(result.path).glob("_*.json")]
     assert reports[0] | reports[1] == result.counts
-    doubts = {(row.request_uri, row.verb): row.doubts for row in (output / "findings").read().collect()}
-    assert len(doubts) == 5
-    assert doubts["/x/healthz/ping", "proxy"] == ["duplicate_rule_hit", "ambiguous_key"]
+    findings = (output / "findings").read().select("request_uri", "verb", "finding").collect()
+    assert len({row[:2] for row in findings}) == 5
+    assert sorted(row.finding for row in findings if row.verb == "proxy") == ["ambiguous", "duplicate_rule"]
+    assert {row.finding for row in findings} == {"ambiguous", "duplicate_rule", "unknown_verb"}
     assert "{0: 2, 1: 6, 2: 3}" in caplog.text
 
 
@@ -90,6 +97,28 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, log):
     assert all(shared in path for path in materialize(log, "x").inputFiles())
 
 
+def test_a_job_releases_its_own_intermediate_tables_and_no_others(spark, log, catalog, destination):
+    scratch, stored = Path(scratch_folder(spark, "x")).parent, materialize(log, "input")
+    before = set(scratch.iterdir())
+    classified = classify_log(stored, catalog, destination).events
+    spread = relabel(classified, spread_labels, destination=destination, trace=True)
+    release(classified, spread.snapshot, log)
+    assert set(scratch.iterdir()) == before
+    assert stored.count() == classified.count() == spread.snapshot.count() == 19
+    assert spread.snapshot.columns == [*EVENT_COLUMNS, "old_op_id", "hops"]
+    assert not any(node in physical_plan(spread.snapshot) for node in ("Join", "Aggregate", "Python"))
+
+
+def test_a_kept_table_lasts_until_the_enclosing_scratch_space_ends(spark, log):
+    with scratch_space(spark):
+        with scratch_space(spark) as keep:
+            kept = keep(materialize(log, "step"), "result")
+        assert kept.count() == 19
+        folder = Path(kept.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize(("batch_size", "n_updated"), [(5, [6, 5, 1, 0]), (100, [12, 0])])
 def test_the_batch_size_does_not_change_a_backfill(log, catalog, destination, batch_size, n_updated):
     steps = []
@@ -119,16 +148,26 @@ def test_a_stopped_backfill_resumes_behind_its_last_batch(spark, log, catalog, d
     assert labels(result.events) == samples.expected_labels("by_key")
 
 
-def test_a_restarted_runbook_skips_finished_stages(spark, log, catalog, destination, monkeypatch):
-    def stop(*_):
-        raise Stop
+def test_a_backfill_that_resumes_with_another_catalog_reuses_nothing(spark, log, catalog, destination):
+    with pytest.raises(Stop):
+        backfill_until_done(log, Catalog(rule_frame(spark, [rule("wrong", "get", "/")])), destination, 5, False, stop)
+    steps = []
+    result = backfill_until_done(log, catalog, destination, 100, progress=False, report=steps.append)
+    assert steps == [{"batch": 1, "n_updated": 12}, {"batch": 2, "n_updated": 0}]
+    assert labels(result.events) == samples.expected_labels("by_key")
+
 
+@pytest.mark.parametrize("changed", ["nothing", "log", "rules"])
+def test_a_restarted_runbook_skips_the_stages_of_the_same_inputs(log, catalog, destination, monkeypatch, changed):
+    earlier = {"log": log, "rules": catalog.rules}
+    earlier = [table.limit(3) if name == changed else table for name, table in earlier.items()]
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(restore, "export_labels", stop)
-        restore.clone_classify_restore(log, catalog.rules, log, destination)
-    result = restore.clone_classify_restore(log.limit(0), catalog.rules.limit(0), log, destination)
+        restore.clone_classify_restore(*earlier, log, destination)
+    result = restore.clone_classify_restore(log, catalog.rules, log, destination)
     assert labels(result.events) == samples.expected_labels("classify")
-    assert len((Snapshots(spark, destination) / "stages/run-1/classified").versions()) == 1
+    for stage in ("audit_events", "classified"):
+        assert len(list(Path(destination).glob(f"stages/*/{stage}/v*"))) == (1 if changed == "nothing" else 2)
 
 
 def test_the_runbook_refuses_a_bad_pattern_before_any_write(spark, log, destination):

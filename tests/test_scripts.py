@@ -6,12 +6,12 @@ import pytest
 from routemark.operators.export import update_statements
 from routemark.operators.labelling import replay_labels
 from routemark.plans.relabel import replay_script
-from routemark.plans.restore import export_label_delta, export_labels
-from routemark.schemas import EVENTS
+from routemark.plans.restore import export_label_delta, export_labels, merge_scripts
+from routemark.schemas import EVENTS, SCRIPT_LINES
 from routemark.sources.scripts import read_exported_script, read_script
 from tests import awkward
 from tests.awkward import statement
-from tests.helpers import arrow_table, event, event_frame, labels, session_setting, text_of
+from tests.helpers import arrow_table, event, event_frame, frame, labels, session_setting, text_of
 
 
 def run_in_database(script, rows):
@@ -68,8 +68,26 @@ def test_script_files_replay_in_order_and_broken_lines_are_set_aside(spark, tmp_
     (folder / "1.sql").write_text("\n".join([first, "", "-- note", cut]))
     (folder / "2.sql").write_text(statement("later", [("/a", "get")]))
     events = event_frame(spark, [event(1, "get", "/a", "old"), event(2, "get", long_uri), event(3, "list", "/a")])
-    result = replay_script(events, read_script(spark, str(folder)), destination)
-    labelled_by = result.trace.orderBy("audit_id").select("op_id", "line_id")
+    result = replay_script(events, read_script(spark, str(folder)), destination, trace=True)
+    labelled_by = result.snapshot.orderBy("audit_id").select("op_id", "line_id")
     assert labelled_by.collect() == [("later", 5), ("z", 1), (None, None)]
     assert (result.counts["n_updated"], result.counts["n_malformed"]) == (2, 1)
     assert spark.read.parquet(f"{destination}/quarantine/*").collect() == [(4, cut)]
+
+
+def test_statements_that_span_lines_are_joined_across_the_splits_of_a_file(spark, tmp_path):
+    statements = [statement("a", [(f"/{at}" + "\nit's\n" * (at % 7) ** 3, "get")]) for at in range(60)]
+    for name in ("1.sql", "2.sql"):
+        (tmp_path / name).write_text("\n".join(statements) + "\n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1200"):
+        lines = read_exported_script(spark, str(tmp_path))
+    assert [row.line for row in sorted(lines.collect())] == statements * 2
+
+
+def test_a_merged_script_has_the_effect_of_its_sources_in_any_order(spark, copies, destination):
+    script = frame(spark, awkward.TABLES["update_script"], SCRIPT_LINES)
+    replayed, merged = replay_script(copies[1], script, f"{destination}/replayed"), merge_scripts(script, destination, 2)
+    statements = [f"{row.statement}\n" for row in sorted(merged.content.collect())]
+    assert text_of(merged.path) == "".join(statements)
+    assert run_in_database("".join(statements[::-1]), awkward.ORIGIN) == labels(replayed.events)
+    assert spark.read.parquet(f"{destination}/quarantine/*").count() == replayed.counts["n_malformed"] > 0
