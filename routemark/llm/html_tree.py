@@ -58,7 +58,7 @@ class Element(NamedTuple):
 
 def parse(html: str) -> tuple[Element, list[str]]:
     """The root of a page, and its style sheets for screens."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, sheets, position = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(unescape(html[position : markup.start()]))

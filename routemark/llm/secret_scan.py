@@ -169,12 +169,15 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
 
 
 def _transitions(token: Column) -> Column:
-    """For each character, the number of the step from the state before it to its own."""
+    """For each character, the number of the step from the state before it to its own.
+
+    A run of one character counts as two of it, since rulers and padding are no evidence of chance.
+    """
 
     def steps(states: Column) -> Column:
         return F.transform(states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _N_STATES + state)
 
-    characters = F.regexp_extract_all(token, F.lit("(?s)."), 0)
+    characters = F.regexp_extract_all(F.regexp_replace(token, r"(.)\1++", "$1$1"), F.lit("(?s)."), 0)
     return bind(F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character)), steps)
 
 
