@@ -5,6 +5,8 @@ A ragged array is a flat array with ``bounds``: part ``i`` is ``flat[bounds[i]:b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Two odd multipliers with well-spread bits, those of the SplitMix64 generator.
 FIRST_BASE = 0xBF58476D1CE4E5B9
@@ -35,6 +37,19 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def to_binary(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The parts of a ragged array as binary values."""
+    offsets = (bounds * flat[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(flat.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def joined(values: pa.Array, separator: bytes = b"") -> pa.Buffer:
+    """The bytes of some texts or binary values, one after another."""
+    together = pa.ListArray.from_arrays([0, len(values)], values.cast(pa.binary()))
+    return pc.binary_join(together, separator)[0].as_buffer()
+
+
 def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's number among the distinct ones, in order of appearance, and where each of those first stands."""
     numbers = pd.factorize(values)[0]

@@ -57,7 +57,8 @@ class Island:
         fills = self._fills(packing)
         chances = np.where(fills > 0, self._capacity - fills + 0.5, 0)
         n_bins = self._random.integers(1, _MAX_DISSOLVED_BINS + 1)
-        return np.where(_members(packing, self._random.choice(len(fills), n_bins, p=chances / chances.sum())), -1, packing)
+        dissolved = self._random.choice(len(fills), n_bins, p=chances / chances.sum())
+        return np.where(_members(packing, dissolved), -1, packing)
 
     def _best_fit(self, packing: np.ndarray, jitter: float) -> np.ndarray:
         """Put each item without a bin, roughly the largest first, where it leaves the least room."""

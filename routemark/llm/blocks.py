@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routemark.llm.arrays import bounds_of, number_distinct, run_bounds
+from routemark.llm.arrays import bounds_of, joined, number_distinct, run_bounds, to_binary
 from routemark.llm.text import small_batches
 from routemark.session import Tally, materialize, shuffle_partitions
 
@@ -137,8 +137,8 @@ def _send(
                 {
                     "block": pa.repeat(block, len(bounds) - 1),
                     "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-                    "keys": _to_binary(keyed.keys[order], bounds),
-                    "values": _to_binary(keyed.values.take(order, axis=0), bounds),
+                    "keys": to_binary(keyed.keys[order], bounds),
+                    "values": to_binary(keyed.values.take(order, axis=0), bounds),
                 }
             )
 
@@ -157,7 +157,7 @@ def _answer(reducers: Sequence[np.ufunc], batches: Iterable[pa.RecordBatch]) ->
         for parcels in visitors:
             keys, values = _open(parcels)
             changes = totals.take(index.get_indexer(keys), axis=0) - values
-            changes = _to_binary(changes, bounds_of(pc.binary_length(parcels["keys"]).to_numpy() // keys.itemsize))
+            changes = to_binary(changes, bounds_of(pc.binary_length(parcels["keys"]).to_numpy() // keys.itemsize))
             summaries = np.zeros((2, len(parcels)), np.int64)
             summaries[:, 0], summary = summary, 0
             columns = [parcels["block"], parcels["bucket"], changes, *summaries]
@@ -187,7 +187,7 @@ def _receive(replies: pa.Table, part: int, n_buckets: int, keyed: Keyed) -> np.n
     parcels = replies.filter(pc.equal(replies["part"], part)).sort_by("bucket")["changes"].combine_chunks()
     places = np.empty(len(keyed.keys), np.intp)
     places[_by_bucket(keyed, n_buckets)[1]] = np.arange(len(places))
-    return keyed.values + _from_binary(parcels, np.int64).reshape(keyed.values.shape).take(places, axis=0)
+    return keyed.values + np.frombuffer(joined(parcels), np.int64).reshape(keyed.values.shape).take(places, axis=0)
 
 
 def _by_bucket(keyed: Keyed, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,15 +197,5 @@ def _by_bucket(keyed: Keyed, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _open(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    keys = _from_binary(parcels["keys"], np.uint64)
-    return keys, _from_binary(parcels["values"], np.int64).reshape(len(keys), -1)
-
-
-def _to_binary(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * rows.itemsize * math.prod(rows.shape[1:])).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())])
-
-
-def _from_binary(parcels: pa.Array, dtype: type) -> np.ndarray:
-    together = pa.ListArray.from_arrays([0, len(parcels)], parcels.cast(pa.binary()))
-    return np.frombuffer(pc.binary_join(together, b"")[0].as_buffer(), dtype)
+    keys = np.frombuffer(joined(parcels["keys"]), np.uint64)
+    return keys, np.frombuffer(joined(parcels["values"]), np.int64).reshape(len(keys), -1)

@@ -100,7 +100,8 @@ def _find(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame
 
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """The hits that lie in an overlap, with its extent. The agreeing words of a context are the bits of a number."""
-    agreeing = " | ".join(f"IF(context[{at}] = expected[{at}], {1 << at}L, 0L)" for at in range(rule.lead + rule.window))
+    places = range(rule.lead + rule.window)
+    agreeing = " | ".join(f"IF(context[{at}] = expected[{at}], {1 << at}L, 0L)" for at in places)
     windows = [F.col("agreeing").bitwiseAND((2**rule.window - 1) << start) for start in range(rule.lead + 1)]
     enough = [F.when(F.bit_count(window) >= F.col("n_needed"), window).otherwise(0) for window in windows]
     marked = hits.withColumn("agreeing", F.explode(F.array(F.expr(agreeing))))
@@ -128,7 +129,9 @@ def _may_be_in(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return places
 
 
-def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int, bloom: np.ndarray | None = None) -> DataFrame:
+def _seeds(
+    texts: DataFrame, owner: Column, rule: OverlapRule, padding: int, bloom: np.ndarray | None = None
+) -> DataFrame:
     """Every seed, or those that pass ``bloom``, with its word position and 32-bit hashes of the words around it.
 
     ``n_words`` is the length of its text, up to ``min_matches``.
@@ -141,6 +144,7 @@ def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule, padding: int, blo
 def _hash_seeds(
     rule: OverlapRule, padding: int, bloom: np.ndarray | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    around = np.arange(-rule.lead, rule.window)
     for batch in small_batches(batches):
         terms = Terms(batch["text"])
         text_of = owners(terms.bounds)
@@ -153,13 +157,13 @@ def _hash_seeds(
             places = np.arange(len(seeds)) if bloom is None else _may_be_in(bloom, seeds)
             places = places[(columns[0][places] != padding) & (columns[-1][places] != padding)]
             texts = np.searchsorted(origins, places, side="right") - 1
-            contexts = line[places[:, np.newaxis] + np.arange(-rule.lead, rule.window)].astype(np.int32)
+            contexts = line[places[:, np.newaxis] + around].astype(np.int32)
             yield pa.record_batch(
                 {
                     "owner": batch["owner"].take(texts),
                     "seed": seeds[places].view(np.int64),
                     "position": (places - origins[texts]).astype(np.int32),
                     "n_words": np.minimum(np.diff(terms.bounds)[texts], rule.min_matches).astype(np.int32),
-                    "context": pa.ListArray.from_arrays(np.arange(len(places) + 1) * contexts.shape[1], contexts.ravel()),
+                    "context": pa.ListArray.from_arrays(np.arange(len(places) + 1) * len(around), contexts.ravel()),
                 }
             )

@@ -44,7 +44,8 @@ def training_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
     """
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     rows = examples.select("label", "text").dropna().withColumns({"draw": draw, "size": F.octet_length("text") + 1})
-    labels = materialize(rows.groupBy("label").agg(F.sum("size").alias("total"), F.min("draw").alias("first")), "labels")
+    labels = rows.groupBy("label").agg(F.sum("size").alias("total"), F.min("draw").alias("first"))
+    labels = materialize(labels, "labels")
     share = max_bytes / max(labels.count(), 1)
     likely = rows.join(labels, "label").where(F.col("draw") <= F.greatest(2 * share / F.col("total"), "first"))
     taken_before = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "text")) - F.col("size")

@@ -218,5 +218,6 @@ def _identify(models: LanguageModels, texts: pa.Array) -> pa.Array:
         confidence[is_judged] = 1 / np.exp2((lowest[is_judged] - entropies.T) * grams.lengths).sum(axis=0)
         excesses = _excess(lowest[is_judged], models.usual_entropies[best[is_judged]], grams.lengths)
         rejected[is_judged] = excesses > models.max_excess
-    columns = [pc.take([*models.languages, UNDETERMINED], best), confidence, pa.array(lowest, mask=~is_judged), rejected]
+    names = pc.take([*models.languages, UNDETERMINED], best)
+    columns = [names, confidence, pa.array(lowest, mask=~is_judged), rejected]
     return pa.StructArray.from_arrays(columns, ["lang", "confidence", "cross_entropy", "rejected"])

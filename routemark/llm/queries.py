@@ -42,14 +42,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_table(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    return packing.pack_pieces(checksummed_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their token ids."""
-    pieces = tokens.token_pieces(docs, TOKENIZER_FILE, SEQUENCE_LENGTH)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The ``token_pieces`` of the standard tokenizer and length, each with the CRC-32 of its ids."""
+    return tokens.token_pieces(docs, TOKENIZER_FILE, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        described = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(described, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one["kind"].isin(*kinds))

@@ -4,6 +4,7 @@ One model describes random strings and the other ordinary identifiers. A long to
 likelier under the first. Training and scanning use built-in Spark functions only, and the scan needs no shuffle.
 """
 
+import codecs
 import math
 import string
 from collections import Counter
@@ -121,7 +122,7 @@ def secrets_in(text: Column, model: SecretModel, min_bits: float = 12.0) -> Colu
 
     def scan(whole: Column) -> Column:
         assignments = F.filter(_matches(whole, _ASSIGNMENT), lambda match: value_length(match) >= _MIN_VALUE_LENGTH)
-        random_tokens = F.filter(_matches(whole, _LONG_TOKEN), lambda match: randomness(match["text"], model) >= min_bits)
+        random_tokens = F.filter(_matches(whole, _LONG_TOKEN), lambda one: randomness(one["text"], model) >= min_bits)
         matches = [assignments, _matches(whole, _ACCESS_KEY), _matches(whole, _HEX_RUN), random_tokens]
         return F.sort_array(F.concat(*map(spans_of, KINDS, matches)))["span"]
 
@@ -141,7 +142,8 @@ def redact_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 12.0,
     """All rows and columns, with one ``mark`` in ``text`` for each run of secrets. A null text stays null."""
     text = F.col("text")
     merged = merge_spans(secrets_in(text, model, min_bits))
-    return docs.withColumn("text", bind(merged, lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans, mark)).otherwise(text)))
+    redacted = bind(merged, lambda spans: F.when(F.size(spans) > 0, _redacted(text, spans, mark)).otherwise(text))
+    return docs.withColumn("text", redacted)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -163,9 +165,10 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
         return F.zip_with(starts, ends, lambda start, end: F.substring(wide, 4 * start + 1, 4 * (end - start)))
 
-    # The decoder drops a leading byte order mark, so each part gets one to spare.
     parts = bind(F.encode(whole_text(text), "UTF-32"), between_spans)
-    return F.array_join(F.transform(parts, lambda part: F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), part), "UTF-32")), mark)
+    # The decoder drops a leading byte order mark, so each part gets one to spare.
+    decoded = F.transform(parts, lambda part: F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32"))
+    return F.array_join(decoded, mark)
 
 
 def _transitions(token: Column) -> Column:
@@ -187,13 +190,12 @@ def _probabilities(counts: Counter) -> list[float]:
     probabilities = []
     for sources in [[0], *classes]:
         to_class = [1 + sum(counts[source, target] for source in sources for target in targets) for targets in classes]
+        by_class = [n / sum(to_class) / len(targets) for targets, n in zip(classes, to_class) for _ in targets]
         for source in sources:
-            total = sum(counts[source, target] + 1 for target in range(1, _N_STATES))
-            probabilities += [1.0] + [
-                (1 - _CLASS_SHARE) * (counts[source, target] + 1) / total + _CLASS_SHARE * n / sum(to_class) / len(targets)
-                for targets, n in zip(classes, to_class)
-                for target in targets
-            ]
+            own = [counts[source, target] + 1 for target in range(1, _N_STATES)]
+            mixed = [(1 - _CLASS_SHARE) * n / sum(own) + _CLASS_SHARE * shared for n, shared in zip(own, by_class)]
+            # A step to a character outside the alphabet is no evidence.
+            probabilities += [1.0, *mixed]
     return probabilities
 
 
@@ -211,7 +213,8 @@ def _identifier(phrase: Column) -> Column:
 
 def _random_key(seed: Column, length: int = 24) -> Column:
     alphabet = _choice(constant([list(letters) for letters in _KEY_ALPHABETS], "array<array<string>>"), seed, 0)
-    return F.array_join(F.transform(F.sequence(F.lit(2), F.lit(length + 1)), lambda at: _choice(alphabet, seed, at)), "")
+    salts = F.sequence(F.lit(2), F.lit(length + 1))
+    return F.array_join(F.transform(salts, lambda salt: _choice(alphabet, seed, salt)), "")
 
 
 def _choice(options: Column, seed: Column | str, salt: Column | int) -> Column:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routemark.llm.arrays import bounds_of, owners, ranges, run_bounds
+from routemark.llm.arrays import bounds_of, joined, owners, ranges, run_bounds
 from routemark.llm.frames import corpus_steps, whole_row
 from routemark.llm.groups import with_component_ids
 from routemark.llm.text import map_texts, split_words
@@ -87,7 +87,7 @@ def spanning_links(
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = split_words(pc.ascii_lower(texts))
-    line = pc.binary_join(pa.ListArray.from_arrays([0, len(words.values)], words.values), " ")[0].as_buffer().to_pybytes()
+    line = joined(words.values, b" ").to_pybytes()
     byte_bounds = bounds_of(pc.binary_length(words.values).to_numpy() + 1)
     word_bounds = words.offsets.to_numpy()
     n_words = np.diff(word_bounds)
@@ -110,7 +110,8 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 def _embedding(segment_bits: int) -> Column:
     """Each segment's bit count, in unary in the segment's place. Two such words differ in as many bits as the
     points are apart in Manhattan distance."""
-    counts = {at: f"bit_count(shiftright(fingerprint, {at}) & {2**segment_bits - 1}L)" for at in range(0, 64, segment_bits)}
+    mask = 2**segment_bits - 1
+    counts = {at: f"bit_count(shiftright(fingerprint, {at}) & {mask}L)" for at in range(0, 64, segment_bits)}
     return F.expr(" | ".join(f"shiftleft(shiftleft(1L, {n_bits}) - 1, {at})" for at, n_bits in counts.items()))
 
 

@@ -29,7 +29,8 @@ def running(numbers: Column, step: Callable[[Column, Column], Column]) -> Column
         return F.transform(starts, lambda start: F.slice(items, start, _CHUNK))
 
     def scan_chunks(chunks: Column) -> Column:
-        carries = F.slice(scan(chunks, F.lit(0), lambda carry, chunk: F.aggregate(chunk, carry, step)), 1, F.size(chunks))
+        after_each = scan(chunks, F.lit(0), lambda carry, chunk: F.aggregate(chunk, carry, step))
+        carries = F.slice(after_each, 1, F.size(chunks))
         return F.flatten(F.zip_with(chunks, carries, lambda chunk, carry: F.slice(scan(chunk, carry, step), 2, _CHUNK)))
 
     return bind(bind(numbers, cut), scan_chunks)

@@ -104,11 +104,13 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     entries = sets.select("print", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = materialize(entries.groupBy("signature").count().where("count > 1"), "shared-signatures")
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False)["signature"]
-    ordered = skew_join(entries, shared, ["signature"], "inner").groupBy("print", "size").agg(commonest_first.alias("all"))
+    counted = skew_join(entries, shared, ["signature"], "inner")
+    ordered = counted.groupBy("print", "size").agg(commonest_first.alias("all"))
     placed = ordered.select("print", "size", F.posexplode("all")).withColumn("n_left", F.col("pos") + 1)
     partition = F.floor(F.log("size") / (math.log(1 / threshold) + 1000 * _SLACK))
     lists = F.explode(F.array(F.xxhash64("col", partition), F.xxhash64("col", partition - 1))).alias("list")
-    return placed.where(F.col("n_left") >= (threshold - _SLACK) * F.col("size")).select(lists, "print", "size", "n_left")
+    prefixes = placed.where(F.col("n_left") >= (threshold - _SLACK) * F.col("size"))
+    return prefixes.select(lists, "print", "size", "n_left")
 
 
 def _pairs_with_first(index: DataFrame) -> DataFrame:
@@ -122,11 +124,13 @@ def _pairs_across_groups(grouped: DataFrame, threshold: float) -> DataFrame:
     mixed = shares.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n_groups"))
     mixed = materialize(mixed.where("n_groups > 1"), "mixed-lists")
     members = materialize(skew_join(grouped, mixed, ["list"], "inner"), "mixed-members")
-    outsiders = members.where("root != largest").select("list", F.struct("print", "root", "size", "n_left").alias("out"))
+    outsider = F.struct("print", "root", "size", "n_left").alias("out")
+    outsiders = members.where("root != largest").select("list", outsider)
     pairs = skew_join(members, outsiders, ["list"], "inner")
     is_new = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("out.root"))
     n_needed = (threshold / (1 + threshold) - _SLACK) * (F.col("size") + F.col("out.size"))
-    return pairs.where(is_new & (F.least("n_left", "out.n_left") >= n_needed)).select("print", F.col("out.print").alias("other"))
+    could_match = F.least("n_left", "out.n_left") >= n_needed
+    return pairs.where(is_new & could_match).select("print", F.col("out.print").alias("other"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -81,12 +81,13 @@ def fit_toxicity(
     with corpus_steps(docs.sparkSession):
         marks = materialize(marks.groupBy("doc_id").agg(F.max("label").alias("label")), "marks")
         n_marked = {False: 0, True: 0} | dict(marks.groupBy("label").count().collect())
-        toxic, clean = (_draw(marks.where(F.col("label") == label), n_marked[label], max_examples // 2) for label in (True, False))
+        toxic, clean = (_draw(marks, label, n_marked[label], max_examples // 2) for label in (True, False))
         examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(toxic.union(clean)), "doc_id")
         sample = training_sample(materialize(examples, "examples"), max_training_bytes)
         in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
         train = partial(_train, features, ftrl, _log_odds(n_marked[True], n_marked[False]))
-        slots, weights = (column.to_numpy() for column in in_order.mapInArrow(train, "slot long, weight double").toArrow())
+        fitted = in_order.mapInArrow(train, "slot long, weight double").toArrow()
+    slots, weights = fitted["slot"].to_numpy(), fitted["weight"].to_numpy()
     is_feature = slots < 2**features.hash_bits
     return ToxicityModel(features, slots[is_feature], weights[is_feature], weights[~is_feature].sum())
 
@@ -105,10 +106,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", once(toxicity_of("text", model)).alias("score"))
 
 
-def _draw(marks: DataFrame, n_marks: int, n_wanted: int) -> DataFrame:
-    """The rows with the least hashes. The filter keeps the sort from gathering so many from every partition."""
+def _draw(marks: DataFrame, label: bool, n_marked: int, n_wanted: int) -> DataFrame:
+    """A label's rows with the least hashes. The filter keeps the sort from gathering so many from every partition."""
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    return marks.where(draw * n_marks <= 2 * n_wanted + 100).orderBy(draw, "doc_id").limit(n_wanted)
+    likely = marks.where((F.col("label") == label) & (draw * n_marked <= 2 * n_wanted + 100))
+    return likely.orderBy(draw, "doc_id").limit(n_wanted)
 
 
 def _feature_values(
@@ -135,7 +137,9 @@ def _feature_values(
     return rows, slots, np.minimum(np.bincount(cell_of, np.concatenate(shares)) / dilution[rows], features.max_value)
 
 
-def _train(features: Features, ftrl: Ftrl, log_odds: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(
+    features: Features, ftrl: Ftrl, log_odds: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The non-zero weights, and the intercept in the slot after the last."""
     intercept_slot, examples = 2**features.hash_bits, []
     for batch in small_batches(batches):

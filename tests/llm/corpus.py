@@ -54,7 +54,9 @@ ODD_ROWS = [
 def documents(spark, rows, n_partitions=3):
     """``(doc_id, text)`` rows as a table that also has all the clashing columns."""
     doc_ids, texts = zip(*rows) if rows else ((), ())
-    table = spark.createDataFrame(pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())}))
+    table = spark.createDataFrame(
+        pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "text": pa.array(texts, pa.string())})
+    )
     return table.repartition(n_partitions).select("*", *[F.lit("extra").alias(name) for name in CLASHING])
 
 

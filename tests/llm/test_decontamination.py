@@ -18,8 +18,13 @@ def test_overlaps_equal_those_of_every_alignment(spark, no_broadcast):
     items[8] = items[7]
     rows, expected = [], []
     for doc_id in range(200):
-        quoted = [with_words_replaced(item, rng.sample(range(45), rng.randrange(22))) for item in rng.sample([*items.values()], 2)]
-        text = " ".join([prose(doc_id, rng.randrange(4)), quoted[0].upper().replace(" ", ", "), prose(-doc_id, 2), quoted[1]])
+        quoted = [
+            with_words_replaced(item, rng.sample(range(45), rng.randrange(22)))
+            for item in rng.sample([*items.values()], 2)
+        ]
+        text = " ".join(
+            [prose(doc_id, rng.randrange(4)), quoted[0].upper().replace(" ", ", "), prose(-doc_id, 2), quoted[1]]
+        )
         found = {at: places for at, item in items.items() if (places := brute_force.overlapping_places(text, item))}
         places = set().union(*found.values())
         rows.append((doc_id, text))
@@ -50,12 +55,16 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
-    benchmark = benchmark_of(spark, [(1, LONG_TEXT[-150:]), (None, prose(7, 40)), (2, prose("tie", 30)), (3, None), (4, "")])
+    benchmark = benchmark_of(
+        spark, [(1, LONG_TEXT[-150:]), (None, prose(7, 40)), (2, prose("tie", 30)), (3, None), (4, "")]
+    )
     leaked = {LONG_TEXT, prose(7, 40), prose("tie", 30)}
     docs = documents(spark, ODD_ROWS)
     verdicts = benchmark_overlaps(docs, benchmark).select("doc_id", "contaminated")
     assert in_order(verdicts.collect()) == in_order((doc_id, text in leaked) for doc_id, text in ODD_ROWS)
-    assert ids_and_texts(drop_contaminated(docs, benchmark)) == in_order(row for row in ODD_ROWS if row[1] not in leaked)
+    assert ids_and_texts(drop_contaminated(docs, benchmark)) == in_order(
+        row for row in ODD_ROWS if row[1] not in leaked
+    )
 
 
 def test_empty_tables(spark):

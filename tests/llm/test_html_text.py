@@ -10,7 +10,8 @@ from routemark.llm.html_text import extract_text, render
 from tests.llm.corpus import in_order
 
 BLOCKS = {
-    "<h1>Title</h1><p>One\n  <b>two</b><i> </i> three<p>Four<br>five<br><br>six": "Title\n\nOne two three\n\nFour\nfive\n\nsix",
+    "<h1>Title</h1><p>One\n  <b>two</b><i> </i> three<p>Four": "Title\n\nOne two three\n\nFour",
+    "one<br>two<br><br>three": "one\ntwo\n\nthree",
     "<div><div>a</div></div><div>b</div>c<hr>d": "a\nb\nc\n\nd",
     "<p><b>open<p>next</b> one</p>a</p>b": "open\n\nnext one\n\na\n\nb",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",

@@ -40,7 +40,8 @@ def kneser_ney_entropy(training, text, order):
             return 2**-17
         level = counts[len(gram)]
         once, twice = (sum(count == times for count in level.values()) + 1 for times in (1, 2))
-        discount, siblings = once / (once + 2 * twice), [count for other, count in level.items() if other[:-1] == gram[:-1]]
+        discount = once / (once + 2 * twice)
+        siblings = [count for other, count in level.items() if other[:-1] == gram[:-1]]
         if not siblings:
             return probability(gram[1:])
         return (max(level[gram] - discount, 0) + discount * len(siblings) * probability(gram[1:])) / sum(siblings)
@@ -65,7 +66,9 @@ def test_unseen_texts_get_their_language_and_are_accepted(spark, models):
 
 def test_gibberish_and_other_languages_are_rejected(spark, models):
     noise = "".join(random.Random(0).choices(string.ascii_lowercase + " ", k=200))
-    texts = [noise, "Το γρήγορο καφέ αλεπουδάκι πηδά", "Zwölf Boxkämpfer jagen Viktor quer über den großen Sylter Deich"]
+    texts = [
+        noise, "Το γρήγορο καφέ αλεπουδάκι πηδά", "Zwölf Boxkämpfer jagen Viktor quer über den großen Sylter Deich"
+    ]
     assert all(row.rejected and row.lang in SYLLABLES for row in verdicts_on(spark, models, texts))
 
 
@@ -91,12 +94,14 @@ def test_the_first_language_wins_a_tie(spark):
 
 def test_without_training_rows_nothing_with_letters_is_rejected(spark):
     models = fit_languages(labelled(spark, []))
-    assert [(row.lang, row.rejected) for row in verdicts_on(spark, models, ["text", ""])] == [("und", False), ("und", True)]
+    verdicts = verdicts_on(spark, models, ["text", ""])
+    assert [(row.lang, row.rejected) for row in verdicts] == [("und", False), ("und", True)]
     assert verdicts_on(spark, models, []) == []
 
 
 def test_the_training_sample_is_bounded_and_leaves_no_label_out(spark):
-    rows = [("hot", prose(at, 20)) for at in range(2000)] + [("rare", "x")] + [("long", LONG_TEXT + end) for end in "ab"]
+    rows = [("hot", prose(at, 20)) for at in range(2000)]
+    rows += [("rare", "x"), ("long", LONG_TEXT + "a"), ("long", LONG_TEXT + "b")]
     examples = labelled(spark, rows).toDF("label", "text")
     sample = training_sample(examples, 30_000)
     sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())

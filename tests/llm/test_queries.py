@@ -3,6 +3,7 @@
 import hashlib
 import math
 import zlib
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -16,7 +17,9 @@ from tests.helpers import assert_same_table
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_ROWS, prose, with_words_replaced
 
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+DOCUMENTS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+)
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +66,10 @@ def test_packed_pieces_waste_less_than_a_sequence(spark, sample, docs):
 
 
 def test_benchmark_contamination(spark, sample, docs):
-    items = [" ".join(brute_force.terms_of(text)) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
+    items = [
+        " ".join(brute_force.terms_of(text))
+        for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()
+    ]
     texts = {doc_id: " ".join(brute_force.terms_of(row["text"])) for doc_id, row in docs.items()}
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     found = by_id(queries.benchmark_contamination(spark, sample), docs)
@@ -79,7 +85,9 @@ def test_spot_signature_groups_join_copies(spark, sample, docs):
 
 def test_toxicity_scores_hold_on_unseen_labels(spark, sample, docs):
     found = by_id(queries.toxicity_scores(spark, sample), docs)
-    assert all(row.held_out == (fold_of(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.5) for row in found.values())
+    assert all(
+        row.held_out == (fold_of(row.doc_id, 5) == 0) and row.predicted == (row.score >= 0.5) for row in found.values()
+    )
     labels = [row for row in pq.read_table(f"{sample}/labels.parquet").to_pylist() if found[row["doc_id"]].held_out]
     n_wrong = sum(found[row["doc_id"]].predicted != row["toxic"] for row in labels)
     assert n_wrong <= sum(row["toxic"] for row in labels) / 2
@@ -121,10 +129,11 @@ def test_repeated_passages_equal_their_sql(spark, sample):
 def test_language_predictions_hold_on_unseen_documents(spark, sample, docs):
     held_out = [row for row in by_id(queries.language_predictions(spark, sample), docs).values() if row.held_out]
     assert {row.doc_id for row in held_out} == {doc_id for doc_id in docs if fold_of(doc_id, 4) == 2}
-    assert sum(row.lang_pred == docs[row.doc_id]["lang"] and not row.rejected for row in held_out) >= 0.99 * len(held_out)
+    n_right = sum(row.lang_pred == docs[row.doc_id]["lang"] and not row.rejected for row in held_out)
+    assert n_right >= 0.99 * len(held_out)
 
 
-def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_path):
+def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_path, capsys):
     clean = {doc_id: prose(doc_id, 900) for doc_id in range(20)}
     item = prose("benchmark", 30)
     planted = {
@@ -136,21 +145,29 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
         # The password is made up.
         25: f"{prose(25, 200)} password = swordfish",
     }
-    rows = [(doc_id, text, "en" if doc_id in clean else None, "web", len(text)) for doc_id, text in (clean | planted).items()]
+    rows = [
+        (doc_id, text, "en" if doc_id in clean else None, "web", len(text))
+        for doc_id, text in (clean | planted).items()
+    ]
     folder = write_corpus(tmp_path, rows, [item])
     table, dropped = queries.read_table(spark, folder), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, table, folder).write.parquet(f"{folder}/{name}")
         earlier, table = table, spark.read.parquet(f"{folder}/{name}")
         assert table.schema == earlier.schema
-        dropped.append(sorted(row.doc_id for row in earlier.select("doc_id").exceptAll(table.select("doc_id")).collect()))
+        dropped.append(
+            sorted(row.doc_id for row in earlier.select("doc_id").exceptAll(table.select("doc_id")).collect())
+        )
     assert dropped == [[20, 21], [22, 23], [24], []]
     expected = clean | {25: planted[25].replace("swordfish", "[SECRET]")}
     assert {row.doc_id: (row.text, row.n_chars) for row in table.collect()} == {
         doc_id: (text, len(text)) for doc_id, text in expected.items()
     }
-    pieces = [result.drop("sequence_id", "offset") for result in (corpus_pipeline.run(spark, folder), queries.packing_plan(table))]
-    assert sorted(pieces[0].collect()) == sorted(pieces[1].collect())
+
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    sequences = spark.read.parquet(capsys.readouterr().out.strip()).collect()
+    pieces = [row.ids[4 * start : 4 * end] for row in sequences for start, end in pairwise([*row.offsets, row.length])]
+    assert sorted(pieces) == sorted(row.ids for row in queries.checksummed_pieces(table).collect())
 
 
 @pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES), [10, 8, 12, 15, None])))

@@ -22,7 +22,9 @@ IDENTIFIERS = """
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_secret_model(labelled_samples(documents(spark, [(at, prose(at, 200)) for at in range(20)] + ODD_ROWS[:5])))
+    return fit_secret_model(
+        labelled_samples(documents(spark, [(at, prose(at, 200)) for at in range(20)] + ODD_ROWS[:5]))
+    )
 
 
 def spans_by_row(spark, model, texts):
@@ -32,7 +34,7 @@ def spans_by_row(spark, model, texts):
 
 def test_the_patterns_find_what_a_plain_search_finds(spark, model):
     rng = random.Random(6)
-    parts = ["token", "API_key", "apikey", "PassWD", "secret", "ſecret", "toKen", "=", ":", " ", " ", '"', "'", "\n", "\U0001f600"]
+    parts = ["token", "API_key", "apikey", "PassWD", "secret", "ſecret", "toKen", *"=:  \"'\n\U0001f600"]
     parts += ["AKIA", "ABCDEFG1", "0123456789ab", "cdef", "hunter", "x.-/", "é"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(1500)]
     texts += ["token: token: abcdefgh", "token=AKIA" + "0" * 24, "secret = '" + "a" * 24, "AKIA" + "A" * 15, "0" * 23]
@@ -54,7 +56,9 @@ def test_the_models_add_random_strings_and_leave_identifiers(spark, model):
 def test_the_models_follow_their_labelled_samples(spark):
     rows = [("abababab", True), ("aaaabbbb", False), (None, True), ("ab", None), ("", False), ("a b é", False)]
     model = fit_secret_model(spark.createDataFrame(rows * 50, "text string, is_random boolean"))
-    alternating, repeating = spark.range(1).select(*[randomness(F.lit(text), model) for text in ("bababa", "aaabbb")]).first()
+    alternating, repeating = spark.range(1).select(
+        *[randomness(F.lit(text), model) for text in ("bababa", "aaabbb")]
+    ).first()
     assert alternating > 0 > repeating
 
 

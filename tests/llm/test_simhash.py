@@ -25,7 +25,8 @@ def test_groups_equal_those_of_all_pairs(spark, no_broadcast, shingle_words, max
     rows = [*enumerate(drifting, 100), (300, drifting[0].upper().replace(" ", "\n\t")), *ODD_ROWS]
     expected = expected_groups(rows, shingle_words, max_distance)
     assert len({row[2] for row in expected}) < len({row[1] for row in expected}) / 2
-    assert in_order(simhash.near_duplicate_groups(documents(spark, rows), shingle_words, max_distance).collect()) == expected
+    groups = simhash.near_duplicate_groups(documents(spark, rows), shingle_words, max_distance)
+    assert in_order(groups.collect()) == expected
 
 
 @pytest.mark.parametrize(("segment_bits", "points_per_block"), [(2, 2048), (4, 40), (8, 150)])

@@ -19,9 +19,15 @@ def test_the_commonest_words_become_anchors(spark):
 
 @pytest.mark.parametrize(("chain_length", "distance"), [(2, 1), (3, 2)])
 def test_fingerprints_share_what_the_signatures_share(spark, chain_length, distance):
-    texts = [text for _, text in SHORT_ODD_ROWS] + ["the of", "The, of!", "the cat", "cat the", "the cat the cat the cat"]
+    texts = [text for _, text in SHORT_ODD_ROWS] + [
+        "the of", "The, of!", "the cat", "cat the", "the cat the cat the cat"
+    ]
     texts += [with_words_replaced(prose(1, 80), range(0, 80, step)) for step in (3, 7, 20, 79)]
-    found = dict(fingerprint_documents(documents(spark, [*enumerate(texts)]), Spots(COMMON_WORDS, chain_length, distance)).collect())
+    found = dict(
+        fingerprint_documents(
+            documents(spark, [*enumerate(texts)]), Spots(COMMON_WORDS, chain_length, distance)
+        ).collect(),
+    )
     expected = [brute_force.spot_signatures(text, COMMON_WORDS, chain_length, distance) for text in texts]
     assert all(found[at] == sorted(set(found[at])) and len(found[at]) == len(expected[at]) for at in found)
     for left, right in combinations(found, 2):
@@ -37,7 +43,9 @@ def test_a_menu_hardly_changes_a_fingerprint_and_the_end_of_a_long_text_does(spa
 
 
 def test_likeness_is_jaccard_unless_the_lengths_rule_it_out(spark):
-    pairs = spark.createDataFrame([([1, 2, 3], [2, 3, 4]), ([1], [1, 2, 3, 4]), ([7], [7])], "a array<long>, b array<long>")
+    pairs = spark.createDataFrame(
+        [([1, 2, 3], [2, 3, 4]), ([1], [1, 2, 3, 4]), ([7], [7])], "a array<long>, b array<long>"
+    )
     assert pairs.select(likeness("a", "b"), likeness("a", "b", 0.5)).collect() == [(0.5, 0.5), (0.25, 0), (1, 1)]
 
 

@@ -21,12 +21,17 @@ def actual_rows(cleaned):
     return in_order((row.doc_id, row.n_words, [*map(tuple, row.removed)], row.text) for row in cleaned.collect())
 
 
-@pytest.mark.parametrize(("window", "min_count", "block_bytes"), [(13, 2, 1 << 20), (13, 2, 900), (3, 25, 900), (1, 2, 5000)])
+@pytest.mark.parametrize(
+    ("window", "min_count", "block_bytes"), [(13, 2, 1 << 20), (13, 2, 900), (3, 25, 900), (1, 2, 5000)]
+)
 def test_removals_equal_those_of_a_plain_dictionary(spark, window, min_count, block_bytes):
     rng = random.Random(9)
     passages = [prose(at, n_words) for at, n_words in enumerate([1, 5, 12, 13, 14, 30, 60])] + [prose(3, 13).upper()]
     rows = [
-        (doc_id, rng.choice(" \n\t").join(rng.choice([*passages, prose(rng.random(), 4)]) for _ in range(rng.randrange(5))))
+        (
+            doc_id,
+            rng.choice(" \n\t").join(rng.choice([*passages, prose(rng.random(), 4)]) for _ in range(rng.randrange(5))),
+        )
         for doc_id in rng.sample(range(-500, 500), 120)
     ]
     cleaned = remove_repeated_passages(documents(spark, rows), window, min_count, block_bytes)

@@ -67,9 +67,11 @@ def test_odd_rows_and_labels(spark):
     scores = score_toxicity(docs, model).collect()
     assert sorted(str(row.doc_id) for row in scores) == sorted(str(doc_id) for doc_id, _ in rows)
     assert all(0 <= row.score <= 1 for row in scores)
-    assert {row.score for row in scores if row.doc_id in (1, 2, 3)} == {scores[[row.doc_id for row in scores].index(1)].score}
+    assert {row.score for row in scores if row.doc_id in (1, 2, 3)} == {dict(scores)[1]}
     assert dict(scores)[1] == pytest.approx(1 / (1 + math.exp(-model.intercept)))
-    assert np.array_equal(fit_toxicity(documents(spark, rows[::-1], 1), labels_of(spark, labels)).weights, model.weights)
+    assert np.array_equal(
+        fit_toxicity(documents(spark, rows[::-1], 1), labels_of(spark, labels)).weights, model.weights
+    )
 
 
 def test_without_examples_every_score_is_a_half(spark):
