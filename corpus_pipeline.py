@@ -1,16 +1,19 @@
-"""Turn a table of raw documents into packed training sequences.
+"""Turn a table of raw documents into packed training sequences: ``python corpus_pipeline.py TABLES DESTINATION``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all that the
 stage before it kept. All but the last return the columns that they were given. An empty table passes through
 every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routemark.llm import decontamination, languages, secret_scan, simhash
-from routemark.llm.queries import packing_plan, read_table
-from routemark.session import release, scratch_space
+from routemark.llm import decontamination, languages, packing, secret_scan, simhash
+from routemark.llm.queries import SEQUENCE_LENGTH, checksummed_pieces, read_table
+from routemark.session import release, scratch_space, session_builder
+from routemark.sources.snapshots import Snapshots
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each piece of each row in a training sequence. A null or empty text is a piece of one end token."""
-    return packing_plan(docs)
+    packed = packing.pack_pieces(checksummed_pieces(docs), SEQUENCE_LENGTH)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -62,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, keep(stage(spark, docs, sf_dir), name)
         release(earlier)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, publish one row for each sequence, and print where they are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="the folder that gets a new snapshot")
+    arguments = parser.parse_args(argv)
+    spark = session_builder().getOrCreate()
+    with scratch_space(spark):
+        print(Snapshots(spark, arguments.destination).publish(packing.assemble_sequences(run(spark, arguments.tables))))
+
+
+if __name__ == "__main__":
+    main()
