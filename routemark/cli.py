@@ -93,6 +93,8 @@ STREAM_RESULTS = {
     "stream-export": export.read_exported,
 }
 
+_USER_ERRORS = (AnalysisException, ConstraintError, ForeignCheckpointError, InvalidPatternError, FileNotFoundError)
+
 COMMANDS: dict[str, Callable] = {}
 
 
@@ -360,7 +362,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder().getOrCreate() if readers else None
     try:
         result = command(**arguments | {name: read(spark, arguments[name]) for name, read in readers.items()})
-    except (AnalysisException, ConstraintError, ForeignCheckpointError, InvalidPatternError, FileNotFoundError) as error:
+    except _USER_ERRORS as error:
         sys.exit(f"routemark: {error}")
     if result is not None:
         print(result)

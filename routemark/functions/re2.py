@@ -27,8 +27,8 @@ COUNT = r"\{\d+(?:,\d*)?\}"
 POSIX_CLASS = r"\[:\^?[a-z]+:\]"
 # Cuts a pattern into quoted text, classes, escapes, group openings, counts and single characters.
 TOKEN = (
-    rf"(?s)\\Q.*?(?:\\E|(?!.))|\[\^?+\]?+(?:{POSIX_CLASS}|\\.|[^\]])*+\]|\\[pPx]\{{[^}}]*\}}|\\[pP].|\\x..|\\[0-7]{{1,3}}"
-    rf"|\\.|\(\?P?<\w+>|\(\?[a-zA-Z-]*[:)]|{COUNT}|."
+    rf"(?s)\\Q.*?(?:\\E|(?!.))|\[\^?+\]?+(?:{POSIX_CLASS}|\\.|[^\]])*+\]|\\[pPx]\{{[^}}]*\}}|\\[pP]."
+    rf"|\\x..|\\[0-7]{{1,3}}|\\.|\(\?P?<\w+>|\(\?[a-zA-Z-]*[:)]|{COUNT}|."
 )
 
 _ANCHORED_LITERAL = re.compile(r"\^((?:[^\\.^$|?*+()\[{]|\\[^0-9A-Za-z])*+)")
@@ -100,7 +100,9 @@ def block_matches(uris: pa.Table, patterns: pa.Table) -> pa.Table:
     index = _Index([(regexp, None, None) for regexp in patterns["regexp"].to_pylist()], StringType())
     texts = uris["request_uri"].combine_chunks()
     found = index.matching_patterns(texts)
-    return pa.table([texts.take(found.value_parent_indices()), index.regexps.take(found.values)], ["request_uri", "regexp"])
+    return pa.table(
+        {"request_uri": texts.take(found.value_parent_indices()), "regexp": index.regexps.take(found.values)}
+    )
 
 
 def first_match(text: Column, scope: Column, entries: Sequence[tuple[str, str, str]]) -> Column:

@@ -158,7 +158,8 @@ class Catalog:
         with scratch_space(uris.sparkSession) as keep:
             pairs = materialize(regex_join(uris, self.distinct_patterns()), "uri-patterns")
             hits = skew_join(pairs, self.distinct_rules().withColumnRenamed("id", "op_id"), ["regexp"], "inner")
-            ranked = F.sort_array(F.collect_list(F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))))
+            with_rank = F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))
+            ranked = F.sort_array(F.collect_list(with_rank))
             return keep(hits.groupBy("request_uri").agg(ranked["rule"].alias("_rules")), "uri-rules")
 
     def _require_valid_patterns(self) -> None:
@@ -200,7 +201,8 @@ def regex_join(
     routed = skew_join(uris.select("request_uri", F.explode(starts).alias("prefix")), routes, ["prefix"], "inner")
     visits = materialize(routed.select("request_uri", "block").distinct(), "visits")
     shares = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / uris_per_block).alias("n_parts")), "shares")
-    dealt = skew_join(visits, shares, ["block"], "inner").withColumn("part", F.pmod(F.xxhash64("request_uri"), "n_parts"))
+    part = F.pmod(F.xxhash64("request_uri"), "n_parts")
+    dealt = skew_join(visits, shares, ["block"], "inner").withColumn("part", part)
     repeated = blocks.join(shares, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     together = dealt.groupBy("block", "part").cogroup(repeated.drop("n_parts").groupBy("block", "part"))
     return together.applyInArrow(re2.block_matches, "request_uri string, regexp string")

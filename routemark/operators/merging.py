@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from routemark.functions.columns import differs, names_where
 from routemark.operators.bloom import split_by_keys
 from routemark.operators.constraints import comparable_columns, lacks_required, missing_columns
-from routemark.schemas import EVENT_COLUMNS, KEY, PRIMARY_KEY
+from routemark.schemas import EVENT_COLUMNS, PRIMARY_KEY
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -42,7 +42,8 @@ def merge_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
     same_key = (stored["request_uri"] == delivered["request_uri"]) & (stored["verb"] == delivered["verb"])
     upserted = delivered.withField("op_id", F.coalesce(delivered["op_id"], F.when(same_key, stored["op_id"])))
     outcome = F.when(delivered.isNull(), "kept").when(stored.isNull(), "inserted").otherwise("replaced")
-    met = old.join(new, PRIMARY_KEY, "full").select(F.coalesce(upserted, stored).alias("event"), outcome.alias("outcome"))
+    event = F.coalesce(upserted, stored).alias("event")
+    met = old.join(new, PRIMARY_KEY, "full").select(event, outcome.alias("outcome"))
     return untouched.withColumn("outcome", F.lit("kept")).union(met.select("event.*", "outcome"))
 
 

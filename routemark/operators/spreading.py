@@ -85,7 +85,8 @@ def _linking_requests(events: DataFrame) -> DataFrame:
 def _cross_bridges(on_bridge: DataFrame, sources: DataFrame) -> DataFrame:
     """The reach of each bridge, and of each key of a bridge, that is no source but is connected to one."""
     edges = on_bridge.select(_request_node(), F.array(*KEY).alias("neighbour")).distinct()
-    links = materialize(edges.union(edges.select("neighbour", "node")).withColumn("hops", F.lit(1).cast("long")), "links")
+    both_ways = edges.union(edges.select("neighbour", "node"))
+    links = materialize(both_ways.withColumn("hops", F.lit(1).cast("long")), "links")
     entries = materialize(sources.join(links.select("node").distinct(), "node", "left_semi"), "entries")
     return _reaches(links, entries)
 
@@ -109,7 +110,8 @@ def _reaches(links: DataFrame, sources: DataFrame) -> DataFrame:
         paths = _jump_chains(links, nodes.where("degree = 2 AND NOT is_core").select("node", "ends"))
         marked = skew_join(paths, nodes.select(F.col("node").alias("neighbour"), "is_core"), ["neighbour"], "inner")
         paths = materialize(skew_join(marked, core, ["node"], "left_semi"), "paths")
-        shortest = paths.where("is_core AND node != neighbour").groupBy("node", "neighbour").agg(F.min("hops").alias("hops"))
+        whole_chains = paths.where("is_core AND node != neighbour")
+        shortest = whole_chains.groupBy("node", "neighbour").agg(F.min("hops").alias("hops"))
         in_core = _reaches(materialize(shortest, "links"), sources)
         return keep(in_core.union(_offers(paths.where("NOT is_core"), in_core.union(sources))), "reaches")
 

@@ -43,15 +43,17 @@ def load_event_dump(lines: DataFrame, destination: str) -> Loaded:
     decoded = decoded.withColumn("line", F.when(F.col("may_match") | filled("reason"), F.col("line")))
     with scratch_space(spark):
         decoded = materialize(read.watch(decoded.withColumn("serial", F.monotonically_increasing_id())), "decoded")
-        single, copies = (decoded.where(F.col("reason").isNull() & (F.col("may_match") == flag)) for flag in (False, True))
+        valid = decoded.where(F.col("reason").isNull())
+        single, copies = valid.where("NOT may_match"), valid.where("may_match")
 
         # Copies of an event fold into one row before the shuffle, however many they are.
         digest = F.sha2(F.to_json(row, _EXACT_TIMES), 256)
         versions = copies.withColumn("digest", digest).groupBy(*PRIMARY_KEY)
         keys = versions.agg(F.any_value(row).alias("row"), (F.min("digest") == F.max("digest")).alias("all_agree"))
         keys = materialize(keys, "repeated")
-        conflicts = skew_join(copies, keys.where("not all_agree").select(*PRIMARY_KEY), PRIMARY_KEY, "left_semi", ["serial"])
-        rejected = decoded.where(filled("reason")).unionByName(conflicts.withColumn("reason", F.lit("*: conflicting_key")))
+        disputed = keys.where("NOT all_agree").select(*PRIMARY_KEY, F.lit("*: conflicting_key").alias("reason"))
+        conflicts = skew_join(copies.drop("reason"), disputed, PRIMARY_KEY, "inner", deal_by=["serial"])
+        rejected = decoded.where(filled("reason")).unionByName(conflicts)
 
         events = single.select(*EVENT_COLUMNS).union(keys.where("all_agree").select("row.*"))
         return _publish(events, rejected.select(*lines.columns, "reason"), destination, read.totals()["n_lines"])

@@ -65,7 +65,9 @@ def relabel(
 
 def move_to_catalog(events: DataFrame, catalog: Catalog, destination: str, trace: bool = False) -> Relabelled:
     """Replace all labels by those of another catalog, in one pass. Events that it doesn't fit become pending."""
-    return relabel(events, lambda rows: label_pending(reset_labels(rows), catalog), destination=destination, trace=trace)
+    return relabel(
+        events, lambda rows: label_pending(reset_labels(rows), catalog), destination=destination, trace=trace
+    )
 
 
 def replay_script(events: DataFrame, script: DataFrame, destination: str, trace: bool = False) -> Relabelled:

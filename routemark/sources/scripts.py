@@ -26,10 +26,11 @@ def read_exported_script(spark: SparkSession, path: str) -> DataFrame:
 
     A line starts a statement if an even number of quotes comes before it in its file.
     """
-    lines = read_placed_lines(spark, path).withColumns({"split": F.col("_block"), "n_quotes": count_quotes(F.col("line"))})
+    added = {"split": F.col("_block"), "n_quotes": count_quotes(F.col("line"))}
+    lines = read_placed_lines(spark, path).withColumns(added)
     lines = _with_running(number_blocks(lines, [], "line_id"), "n_quotes", F.sum)
     starts_statement = (F.zeroifnull("before_split") + F.col("in_split") - F.col("n_quotes")) % 2 == 0
-    starts = lines.select("dump_file", "split", "line_id", "line", F.when(starts_statement, F.col("line_id")).alias("start"))
+    starts = lines.withColumn("start", F.when(starts_statement, F.col("line_id"))).drop("before_split", "in_split")
     pieces = _with_running(starts, "start", F.max).groupBy(F.greatest("before_split", "in_split").alias("start"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
     return pieces.agg(whole.alias("line")).select(F.col("start").alias("line_id"), "line")

@@ -76,7 +76,7 @@ class Target:
         """Fail if another stream has claimed the destination, and else tell whether this one has."""
         owner = read_note(spark, self._owner_file)
         if owner is not None and owner != self._stream_identity(spark):
-            raise ForeignCheckpointError(f"{self.destination} was written under another checkpoint than {self.checkpoint}")
+            raise ForeignCheckpointError(f"{self.destination} belongs to another checkpoint than {self.checkpoint}")
         return owner is not None
 
 

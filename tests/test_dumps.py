@@ -128,7 +128,9 @@ def test_json_is_judged_as_strictly_as_by_the_standard_library(spark):
         at = rng.randrange(len(document) + 1)
         candidates.add(document[:at] + rng.choice(["", *tokens]) + document[at + rng.randrange(3) :])
     # Too deep for Spark's parser, so that the scanner has to judge them.
-    nested = {"[" * 1001 + candidate + "]" * 1001: f"{'[' * 9}{candidate}{']' * 9}" for candidate in sorted(candidates)[::6]}
+    nested = {
+        "[" * 1001 + candidate + "]" * 1001: f"{'[' * 9}{candidate}{']' * 9}" for candidate in sorted(candidates)[::6]
+    }
     candidates |= set(nested)
     judged = line_frame(spark, list(candidates)).select("line", is_json(F.col("line")))
     assert dict(bag(judged).keys()) == {one: parses(nested.get(one, one)) for one in candidates}
@@ -149,7 +151,9 @@ def test_json_has_no_limits(spark, value, paths):
     sound, broken = f'{{"a": {value}, "code": 500}}', f'{{"a": {value[:-1]}, "code": 500}}'
     lines = line_frame(spark, [dump_line(event(1, "get", "/x", requestspec=payload)) for payload in (sound, broken)])
     decoded = dumps.decode_lines(lines, EVENTS).orderBy("line_id")
-    answers = decoded.select("requestspec", "reason", status_code(F.col("requestspec")), field_paths(F.col("requestspec")))
+    answers = decoded.select(
+        "requestspec", "reason", status_code(F.col("requestspec")), field_paths(F.col("requestspec"))
+    )
     assert answers.collect() == [(sound, None, 500, ["a", *paths, "code"]), (broken, "requestspec: bad_json", None, [])]
 
 

@@ -86,7 +86,8 @@ def test_statements_that_span_lines_are_joined_across_the_splits_of_a_file(spark
 
 def test_a_merged_script_has_the_effect_of_its_sources_in_any_order(spark, copies, destination):
     script = frame(spark, awkward.TABLES["update_script"], SCRIPT_LINES)
-    replayed, merged = replay_script(copies[1], script, f"{destination}/replayed"), merge_scripts(script, destination, 2)
+    replayed = replay_script(copies[1], script, f"{destination}/replayed")
+    merged = merge_scripts(script, destination, size=2)
     statements = [f"{row.statement}\n" for row in sorted(merged.content.collect())]
     assert text_of(merged.path) == "".join(statements)
     assert run_in_database("".join(statements[::-1]), awkward.ORIGIN) == labels(replayed.events)

@@ -50,7 +50,9 @@ def test_row_numbers_equal_those_of_a_window(spark, rows, within):
 
 @pytest.mark.parametrize(("n_words", "most_others"), [(1 << 22, 5), (64, 20_000)])
 def test_a_bloom_filter_passes_every_wanted_row_and_few_others(spark, n_words, most_others):
-    rows = spark.range(100_000).select(F.nullif("id", F.lit(0)).alias("key"), (F.col("id") % 100 == 0).alias("is_wanted"))
+    rows = spark.range(100_000).select(
+        F.nullif("id", F.lit(0)).alias("key"), (F.col("id") % 100 == 0).alias("is_wanted")
+    )
     passed = with_may_match(rows, rows.where("is_wanted"), ["key"], n_words).where("may_match")
     assert passed.where("is_wanted").count() == 1000
     assert passed.where("NOT is_wanted").count() <= most_others

@@ -32,7 +32,12 @@ RULES = [
     rule("unused", "delete", "^/z", category="apps", api_group="h", version="v1"),
 ]
 NEXT_RULES = [rule("Left", "get", "^/a/b"), rule("fallback", "get", "")]
-DRAFT = [rule("same", "get", "^/a/b"), rule("broad", "get", "a|none"), rule("broad", "get", "a|none"), rule("bad", "get", "(")]
+DRAFT = [
+    rule("same", "get", "^/a/b"),
+    rule("broad", "get", "a|none"),
+    rule("broad", "get", "a|none"),
+    rule("bad", "get", "("),
+]
 
 ONE = {"testrun_id": "run2", "test_name": "one", "user_agent": "cli/1"}
 TWO = {"testrun_id": "run1", "test_name": "two", "user_agent": "cli/2"}
@@ -49,8 +54,16 @@ LOG = [
     event(8, "get", "/a", "Any", testrun_id="run0"),
     event(9, "get", "/a", "make"),
 ]
-ORIGIN = [LOG[0] | {"op_id": ""}, LOG[1] | {"user_agent": None, "level": "Request"}, *LOG[2:6], *LOG[8:], event(10, "get", "/")]
-DELIVERED = [LOG[0], LOG[0], LOG[0] | {"op_id": ""}, LOG[1] | {"verb": None}, *[LOG[1] | {"stage": None, "verb": None}] * 2]
+ORIGIN = [
+    LOG[0] | {"op_id": ""},
+    LOG[1] | {"user_agent": None, "level": "Request"},
+    *LOG[2:6],
+    *LOG[8:],
+    event(10, "get", "/"),
+]
+DELIVERED = [
+    LOG[0], LOG[0], LOG[0] | {"op_id": ""}, LOG[1] | {"verb": None}, *[LOG[1] | {"stage": None, "verb": None}] * 2
+]
 SCRIPT = [
     statement("z", [("/a", "get"), ("/b", "get")]),
     statement("", [("/a", "get"), ("/it's", "get")]),
@@ -98,14 +111,20 @@ EXPECTED = {
         ("none", "get", "get", 1, 0),
     ],
     "pending_uris": [("/a/b", 2), (QUERY_URI, 1), (LOST_URI, 2), ("/é", 1), ("none", 1)],
-    "label_mapping": [("/a/b", "get", "left", 1), ("/a/b", "get", "", 1), ("/a", "get", "Any", 1), ("/a", "get", "make", 1)],
+    "label_mapping": [
+        ("/a/b", "get", "left", 1), ("/a/b", "get", "", 1), ("/a", "get", "Any", 1), ("/a", "get", "make", 1)
+    ],
     "rows_with_donor": [(ID[1], FIRST, "/a/b", "get", 2, 2)],
     "used_operations": [("", 1, 1, 1, False), ("Any", 2, 1, 1, True), ("left", 3, 1, 1, True), ("make", 4, 1, 1, True)],
     "label_conflicts": [("/a/b", "get", ["", "left"], 2, "left", 1), ("/a", "get", ["Any", "make"], 2, "make", 1)],
-    "stored_label_audit": [("Any", "confirmed", 1, 1), ("left", "outranked", 1, 1), ("make", "misfit", 1, 1), ("", "unknown", 1, 1)],
+    "stored_label_audit": [
+        ("Any", "confirmed", 1, 1), ("left", "outranked", 1, 1), ("make", "misfit", 1, 1), ("", "unknown", 1, 1)
+    ],
     "stage_mismatches": [(ID[1], 2, 1, 1, 1), (ID[3], 2, 2, 0, 2)],
     "strategy_disagreements": [("/a/b", "get", "Left", "Any", "", 1), ("/é", "update", "wide", "slash", None, 1)],
-    "match_sets": [("/a/b", ON_A_B, 6), (QUERY_URI, ["/", "^/a"], 2), (LOST_URI, ["/"], 1), ("/é", ["/", "é"], 2), ("none", [], 0)],
+    "match_sets": [
+        ("/a/b", ON_A_B, 6), (QUERY_URI, ["/", "^/a"], 2), (LOST_URI, ["/"], 1), ("/é", ["/", "é"], 2), ("none", [], 0)
+    ],
     "stale_matches": [("/a/b", 6, True), ("/é", 2, False)],
     "key_candidates": [
         ("/a/b", "get", "get", "Left", "^/a/.", 1, 1),
@@ -218,7 +237,9 @@ EXPECTED = {
         (1, "apps", None, None, 5, 2, 1, 1 / 5),
         (0, None, None, None, 7, 3, 2, 2 / 7),
     ],
-    "untested_operations": [("wide", 1, 1, DAY[4]), *[(op_id, 0, 0, None) for op_id in ("left", "make", "slash", "unused")]],
+    "untested_operations": [
+        ("wide", 1, 1, DAY[4]), *[(op_id, 0, 0, None) for op_id in ("left", "make", "slash", "unused")]
+    ],
     "operations_by_test": [("one", "Left", 1, 1, False), ("two", "Left", 1, 1, False), ("one", "Any", 1, 1, True)],
     "coverage_changes": [("run2", DAY[1], 2, 2, 0, 2), ("run1", DAY[3], 1, 0, 1, 0), ("run0", None, 1, 1, 1, 0)],
     "query_parameter_coverage": [("Any", "x", 1, 1), ("Any", "y", 1, 1)],
@@ -242,6 +263,8 @@ def test_query_gives_the_rows_worked_out_by_hand(results, name):
 def test_clients_rank_ten_operations_and_break_ties_by_the_smaller_id(spark, tmp_path):
     names = "abcdefghijKl"
     calls = [event(at, "get", f"/{name}") for at, name in enumerate(names + "l")]
-    folder = write_tables(tmp_path, {"audit_events": calls, "api_operations": [rule(name, "get", name) for name in names]})
+    folder = write_tables(
+        tmp_path, {"audit_events": calls, "api_operations": [rule(name, "get", name) for name in names]}
+    )
     ranked = sorted(all_queries()["client_top_operations"](spark, folder).select("place", "op_id").collect())
     assert ranked == list(enumerate("lKabcdefgh", 1))
