@@ -24,7 +24,7 @@ from routemark.session import Tally, materialize
 log = logging.getLogger(__name__)
 
 # Kinds of cue, most specific first. Each step down this list halves the confidence.
-BASES = ["same_route", "similar_route", "same_resource", "same_method", "most_common"]
+BASES = ["same_route", "similar_route", "same_resource", "other_method", "same_layout", "same_method", "most_common"]
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,8 @@ def suggest_labels(events: DataFrame, catalog: Catalog) -> DataFrame:
     """The likeliest catalog operation for each pending key that no rule fits, and how far to trust it.
 
     The examples are the keys that a rule fits, and the others whose stored label is a catalog operation
-    of their method.
+    of their method. A ``basis`` of ``same_method`` or ``most_common`` says that no example resembles the URI at
+    all. Such a call needs a new operation, as ``mine_rule_templates`` proposes, more than it needs a known one.
     """
     keys = materialize(catalog.with_winner(key_summary(events)), "keys")
     operations = catalog.rules.select(F.col("id").alias("op_id"), "method").distinct()
@@ -153,6 +154,8 @@ def _with_cues(shapes: DataFrame) -> DataFrame:
         cue("same_route", "verb", "method", "route"),
         cue("same_route", "method", "route"),
         F.when(F.size("names") > 0, cue("same_resource", "method", F.element_at("names", -1))),
+        F.when(F.size("names") > 0, cue("other_method", "route")),
+        F.when(F.get("shape", 0) != 0, cue("same_layout", "method", F.get("shape", 0), F.size("shape"))),
         cue("same_method", "method"),
         cue("most_common"),
     )

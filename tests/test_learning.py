@@ -74,6 +74,8 @@ def test_near_misses_get_the_operation_they_meant(spark, catalog):
         ("put", "/api/v1/pods/yew"): ("replacePod", "same_route"),
         ("get", "/api/v2/pods/yew/status"): ("readStatus", "similar_route"),
         ("get", "/old/status"): ("readStatus", "same_resource"),
+        ("connect", "/api/v1/pods/yew/status"): ("readStatus", "other_method"),
+        ("get", "/api/v2/trees/yew/height"): ("readStatus", "same_layout"),
         ("update", ""): ("replacePod", "same_method"),
     }
     events = event_frame(spark, [event(number, *call) for number, call in enumerate([*known, *misses])])
