@@ -21,10 +21,12 @@ _PREFORMATTED = ["listing", "pre", "textarea", "xmp"]
 _DEFAULT_DISPLAY = dict.fromkeys(BLOCKS | {"caption", "option", "textarea"}, "block") | dict.fromkeys(_HIDDEN, "none")
 _BLOCK_DISPLAYS = {"block", "flex", "flow-root", "grid", "list-item", "table", "table-row", "table-cell"}
 
-# These bound padding, never text: indents stop growing, and a wider cell pushes its neighbours aside.
+# These bound layout, never text. Indents stop growing, a wider cell pushes its neighbours aside, and the cells of a
+# table that lies deeper in others become plain blocks.
 _MAX_INDENT = 64
 _MAX_COLUMN_WIDTH = 80
 _MAX_TABLE_WIDTH = 1000
+_MAX_TABLE_DEPTH = 16
 _COLUMN_GAP = 2
 
 _SPACE_TO_COLLAPSE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
@@ -140,6 +142,7 @@ class _Context(NamedTuple):
     is_verbatim: bool = False
     numbering: _Numbering | None = None
     rows: list[list[_Cell]] | None = None
+    table_depth: int = 0
 
 
 def _visit(element: Element, context: _Context, rules: dict[str, dict]) -> Iterator[tuple[Element, _Context]]:
@@ -147,7 +150,7 @@ def _visit(element: Element, context: _Context, rules: dict[str, dict]) -> Itera
     tag, style, canvas = element.tag, _style_of(element, rules), context.canvas
     if style["display"] == "none":
         return
-    is_block = style["display"] in _BLOCK_DISPLAYS or tag == "table"
+    is_block = style["display"] in _BLOCK_DISPLAYS or tag == "table" or tag in CELLS
     n_blank = int(tag in _SPACED and not (tag in LISTS and context.numbering))
     inner, outer_indent = _inside(element, style, context), canvas.indent
     if is_block:
@@ -175,7 +178,7 @@ def _visit(element: Element, context: _Context, rules: dict[str, dict]) -> Itera
 
     if tag == "br":
         canvas.break_line()
-    elif tag in CELLS:
+    elif inner.canvas is not canvas:
         spans = (min(max(_integer(element, name, 1), 1), _MAX_TABLE_WIDTH) for name in ("colspan", "rowspan"))
         context.rows[-1].append(_Cell(inner.canvas.finish(), *spans))
     elif tag == "table":
@@ -194,9 +197,9 @@ def _inside(element: Element, style: dict[str, str], context: _Context) -> _Cont
         context = context._replace(is_verbatim=style.get("white-space", "pre").startswith(("pre", "break")))
     if element.tag in LISTS:
         return context._replace(numbering=_Numbering(element))
-    if element.tag in CELLS:
+    if element.tag in CELLS and context.table_depth <= _MAX_TABLE_DEPTH:
         return context._replace(canvas=_Canvas(), numbering=None)
-    return context._replace(rows=[]) if element.tag == "table" else context
+    return context._replace(rows=[], table_depth=context.table_depth + 1) if element.tag == "table" else context
 
 
 def _shown_children(element: Element) -> list:

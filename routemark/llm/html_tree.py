@@ -45,6 +45,7 @@ _MARKUP = re.compile(
            | [!?/] [^>]*+ >? )""",
     re.VERBOSE | re.DOTALL,
 )
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 
 
@@ -61,7 +62,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, sheets, position = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(html, position):
-        builder.add_text(unescape(html[position : markup.start()]))
+        builder.add_text(_resolved(html[position : markup.start()]))
         position = markup.end()
         slash, tag, raw_attributes = markup.groups()
         if tag is None or (tag := tag.lower()) in _IMPLIED:
@@ -70,20 +71,26 @@ def parse(html: str) -> tuple[Element, list[str]]:
             builder.end(tag)
             continue
         found = reversed(_ATTRIBUTE.findall(raw_attributes)) if raw_attributes else ()
-        attributes = {name.lower(): unescape("".join(value)) for name, *value in found}
+        attributes = {name.lower(): _resolved("".join(value)) for name, *value in found}
         builder.start(tag, attributes)
         if raw_attributes.endswith("/") and builder.is_in_xml():
             builder.end(tag)
         elif tag in _RAW_TEXT:
             stop = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, position).start()
             content, position = html[position:stop], stop
-            builder.add_text(unescape(content) if tag == "textarea" else content)
+            builder.add_text(_resolved(content) if tag == "textarea" else content)
             if tag == "style" and attributes.get("media") != "print":
                 sheets.append(content)
-    builder.add_text(unescape(html[position:]))
+    builder.add_text(_resolved(html[position:]))
     return builder.root, sheets
 
 
+def _resolved(text: str) -> str:
+    """A text with its character references resolved. Python refuses a number of thousands of digits, and eight
+    are enough to be beyond Unicode."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _TreeBuilder:
     def __init__(self):
         self.root = Element("body", {}, [])

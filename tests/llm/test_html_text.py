@@ -56,6 +56,10 @@ def test_layout(html):
     assert render(html) == CASES[html]
 
 
+def test_a_reference_may_have_any_number_of_digits():
+    assert render(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
+
+
 _TAGS = "a b body br button caption colgroup dd div dl h1 li ol option p pre select table tbody td tr ul".split()
 _MARKUP = [form.format(tag) for tag in _TAGS for form in ("<{}>", "</{}>", "<{} colspan=2 rowspan=3/>")]
 
@@ -67,7 +71,7 @@ def test_no_tag_soup_loses_or_repeats_a_word(tags):
     assert sorted(map(int, re.findall(r"w(\d+)", render(html)))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("part", ["<div>x", "<b>x</i>", "<ul><li>x", "<p>x", "<td>x", "<tr><td>x", "< x", "x<!---->"])
+@pytest.mark.parametrize("part", "<div>x <b>x</i> <ul><li>x <p>x <td>x <tr><td>x <table><td>x x<= x<!---->".split())
 def test_deep_and_long_pages_are_rendered_whole(part):
     text = render("<table>" + part * 20_000)
     assert text.count("x") == 20_000
