@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from routemark.llm.arrays import bounds_of, owners, run_bounds
 from routemark.llm.bin_packing import Island
 from routemark.llm.frames import corpus_steps, whole_row
-from routemark.session import materialize, materialize_counting
+from routemark.session import materialize, materialize_counting, shuffle_partitions
 
 _ISLAND = "shard long, island int, sizes array<int>, packings array<array<int>>"
 _PLACE = "item long, sequence_id long, offset long, is_leftover boolean"
@@ -76,7 +76,9 @@ def _place(items: DataFrame, n_items: int, capacity: int, evolution: Evolution)
 
 
 def _solve_shards(items: DataFrame, n_items: int, capacity: int, evolution: Evolution) -> DataFrame:
-    shard = F.pmod(F.xxhash64("item"), F.lit(max(1, math.ceil(n_items / evolution.pieces_per_shard))))
+    n_shards = max(1, math.ceil(n_items / evolution.pieces_per_shard))
+    n_tasks = min(n_shards * evolution.n_islands, shuffle_partitions(items.sparkSession))
+    shard = F.pmod(F.xxhash64("item"), F.lit(n_shards))
     members = F.sort_array(F.collect_list(F.struct("item", "size")))
     shards = items.groupBy(shard.alias("shard")).agg(members["item"].alias("items"), members["size"].alias("sizes"))
     shards = materialize(shards, "shards")
@@ -84,9 +86,8 @@ def _solve_shards(items: DataFrame, n_items: int, capacity: int, evolution: Evol
     def run_epoch(arrivals: DataFrame, epoch: int) -> DataFrame:
         # The rows are few and small, so adaptive execution would otherwise give all islands to one task.
         islands = arrivals.repartition(n_tasks, "shard", "island").groupBy("shard", "island")
-        return islands.applyInArrow(lambda rows: _evolve(rows, epoch, capacity, evolution), _ISLAND)
+        return islands.applyInArrow(lambda rows: evolve_island(rows, epoch, capacity, evolution), _ISLAND)
 
-    n_tasks = evolution.n_islands * (n_items // evolution.pieces_per_shard + 1)
     numbers = F.explode(F.sequence(F.lit(0), F.lit(evolution.n_islands - 1))).alias("island")
     state = shards.select("shard", numbers, "sizes", F.array().cast("array<array<int>>").alias("packings"))
     for epoch in range(evolution.n_epochs):
@@ -96,7 +97,7 @@ def _solve_shards(items: DataFrame, n_items: int, capacity: int, evolution: Evol
     return shards.join(best, "shard").mapInArrow(_lay_out, _PLACE)
 
 
-def _evolve(arrivals: pa.Table, epoch: int, capacity: int, evolution: Evolution) -> pa.Table:
+def evolve_island(arrivals: pa.Table, epoch: int, capacity: int, evolution: Evolution) -> pa.Table:
     """One epoch of one island. It sends its population to itself, and its best packing to the next island."""
     shard, number = arrivals["shard"][0].as_py(), arrivals["island"][0].as_py()
     sizes = arrivals["sizes"].drop_null()[0].values.to_numpy()

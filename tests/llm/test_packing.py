@@ -3,12 +3,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from routemark.llm.bin_packing import Island, lower_bound
-from routemark.llm.packing import Evolution, assemble_sequences, pack_pieces
+from routemark.llm.packing import Evolution, assemble_sequences, evolve_island, pack_pieces
 from routemark.llm.tokens import token_pieces
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, in_order, prose
 
@@ -88,6 +89,13 @@ def test_evolution_beats_best_fit_decreasing(spark):
     assert len(fills) <= 62 < 66 <= best_fit.max()
 
 
+def test_an_island_keeps_a_better_migrant_and_sends_it_on():
+    perfect, poor = [0, 0, 1, 1], [0, 1, 2, 3]
+    arrivals = {"shard": [7, 7], "island": [3, 3], "sizes": [[6, 4, 5, 5], None], "packings": [[poor], [perfect]]}
+    sent = evolve_island(pa.table(arrivals), 1, 10, Evolution(children_per_epoch=0)).to_pylist()
+    assert [(row["island"], row["packings"]) for row in sent] == [(3, [perfect, poor]), (0, [perfect])]
+
+
 def test_the_leftovers_of_many_shards_share_sequences(spark, no_broadcast):
     pieces = spark.range(1000).select(F.lit(5).alias("length"))
     fills = fills_of(pack_pieces(pieces, 50, Evolution(pieces_per_shard=150, n_islands=2, n_epochs=1)))
