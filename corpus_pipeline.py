@@ -38,9 +38,14 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark, and set ``n_chars`` to the new length. No row goes, and a null text stays null."""
+    """Replace secrets by a mark, and change ``n_chars`` by as much as the length.
+
+    No row goes, whatever its id. One without a secret is unchanged, so its nulls stay null.
+    """
     model = secret_scan.fit_secret_model(secret_scan.labelled_samples(docs))
-    return secret_scan.redact_secrets(docs, model).withColumn("n_chars", F.length("text").cast("long"))
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", n_chars - length), model)
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
