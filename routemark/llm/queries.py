@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators over a folder with ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
-Each takes ``(spark, data_dir)``. Where plain SQL can state a result, or its leading columns, a constant beside
-the function does so in DuckDB's dialect, and the tests hold the function to it.
+Each takes ``(spark, data_dir)``. Where plain SQL can state a result, a constant beside the function does so in
+DuckDB's dialect, and the tests hold the function to it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
