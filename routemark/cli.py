@@ -25,7 +25,7 @@ from routemark.plans.backfill import backfill_until_done
 from routemark.plans.classify import classify_database, classify_dump, classify_log, classify_requests
 from routemark.queries.listing import all_queries
 from routemark.schemas import EVENTS, FEED, LABEL_REQUESTS, RULES
-from routemark.session import session_builder
+from routemark.session import scratch_space, session_builder
 from routemark.sources import scripts, text
 from routemark.sources.database import Database
 from routemark.sources.snapshots import Snapshots
@@ -361,7 +361,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     readers = {name: read for name, (read, _) in INPUTS.items() if read and name in arguments}
     spark = session_builder().getOrCreate() if readers else None
     try:
-        result = command(**arguments | {name: read(spark, arguments[name]) for name, read in readers.items()})
+        with scratch_space(spark):
+            result = command(**arguments | {name: read(spark, arguments[name]) for name, read in readers.items()})
     except _USER_ERRORS as error:
         sys.exit(f"routemark: {error}")
     if result is not None:

@@ -19,7 +19,7 @@ from routemark.operators.keys import key_summary
 from routemark.operators.matching import Catalog
 from routemark.operators.skew import skew_join
 from routemark.schemas import KEY
-from routemark.session import Tally, materialize
+from routemark.session import Tally, materialize, scratch_space, stores_only_its_result
 
 log = logging.getLogger(__name__)
 
@@ -79,15 +79,17 @@ def held_out_predictions(events: DataFrame) -> DataFrame:
     """
     keys = events.where(is_labelled()).groupBy(*KEY)
     is_held_out = F.right(F.min("audit_id"), F.lit(1)).isin("0", "1", "2")
-    examples = materialize(keys.agg(F.min("op_id").alias("op_id"), is_held_out.alias("is_held_out")), "examples")
-    predictions = RouteModel.fit(examples.where("not is_held_out")).predict(examples.where("is_held_out"))
     tally = Tally(n_held_out=F.lit(1), n_right=F.col("op_id") == F.col("predicted_op_id"))
-    scored = materialize(tally.watch(predictions.select(*KEY, "op_id", "predicted_op_id", "confidence")), "held-out")
+    with scratch_space(events.sparkSession) as keep:
+        examples = materialize(keys.agg(F.min("op_id").alias("op_id"), is_held_out.alias("is_held_out")), "examples")
+        predictions = RouteModel.fit(examples.where("not is_held_out")).predict(examples.where("is_held_out"))
+        scored = keep(tally.watch(predictions.select(*KEY, "op_id", "predicted_op_id", "confidence")), "held-out")
     n_held_out, n_right = tally.totals().values()
     log.info("held-out accuracy: %d of %d (%.1f%%)", n_right, n_held_out, 100 * n_right / max(n_held_out, 1))
     return scored
 
 
+@stores_only_its_result
 def suggest_labels(events: DataFrame, catalog: Catalog) -> DataFrame:
     """The likeliest catalog operation for each pending key that no rule fits, and how far to trust it.
 

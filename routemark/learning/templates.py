@@ -8,7 +8,7 @@ from routemark.functions.uris import path_of
 from routemark.operators.matching import Catalog
 from routemark.operators.skew import skew_join
 from routemark.reports.diagnostics import unfitted_keys
-from routemark.session import materialize
+from routemark.session import materialize, stores_only_its_result
 
 MIN_VALUES = 6
 
@@ -19,6 +19,7 @@ _VARIABLE = "/"
 _SLOT = ["root", "depth", "position", "previous"]
 
 
+@stores_only_its_result
 def mine_rule_templates(events: DataFrame, catalog: Catalog, min_values: int = MIN_VALUES) -> DataFrame:
     """One proposed rule per method and path template, with the calls behind it. It can go to ``draft_rule_trial``.
 

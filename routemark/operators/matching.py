@@ -20,7 +20,7 @@ from routemark.functions.columns import once
 from routemark.functions.verbs import VERB_METHODS, method_of
 from routemark.operators.digests import table_digest
 from routemark.operators.skew import number_rows, skew_join
-from routemark.session import materialize, scratch_space
+from routemark.session import materialize, scratch_space, stores_only_its_result
 
 # A catalog travels with the tasks only while its distinct rules are within these bounds.
 MAX_SHIPPED_RULES = 10_000
@@ -156,7 +156,7 @@ class Catalog:
     def _rules_by_join(self, uris: DataFrame) -> DataFrame:
         """Each URI that any pattern matches, with the ``_rules`` of those patterns, best first."""
         with scratch_space(uris.sparkSession) as keep:
-            pairs = materialize(regex_join(uris, self.distinct_patterns()), "uri-patterns")
+            pairs = regex_join(uris, self.distinct_patterns())
             hits = skew_join(pairs, self.distinct_rules().withColumnRenamed("id", "op_id"), ["regexp"], "inner")
             with_rank = F.struct(-F.octet_length("regexp"), F.struct(*Rule._fields).alias("rule"))
             ranked = F.sort_array(F.collect_list(with_rank))
@@ -178,6 +178,7 @@ def with_syntax_error(rules: DataFrame) -> DataFrame:
     return rules.withColumn("reason", once(re2.for_each_pattern(re2.syntax_error, F.col("regexp"))))
 
 
+@stores_only_its_result
 def regex_join(
     uris: DataFrame,
     patterns: DataFrame,

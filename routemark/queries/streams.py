@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routemark.queries.definitions import IS_COMPLETE, matching
 from routemark.queries.inputs import read_catalog, read_log
 from routemark.schemas import PRIMARY_KEY
-from routemark.session import scratch_folder
+from routemark.session import scratch_folder, scratch_space
 from routemark.sources.tables import Tables
 from routemark.streaming import export, ingest, monitors
 from routemark.streaming.sinks import Target
@@ -119,5 +119,6 @@ def stream_export_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each newly learned label once, as deliveries arrive."""
     target = scratch_target(spark)
     feed, catalog = _feed(spark, data_dir), read_catalog(spark, data_dir)
-    export.start_label_export(feed, catalog, read_log(spark, data_dir), target).awaitTermination()
+    with scratch_space(spark):
+        export.start_label_export(feed, catalog, read_log(spark, data_dir), target).awaitTermination()
     return export.read_exported(spark, target.destination)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -103,6 +103,17 @@ def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
             _remove(spark, folder)
 
 
+def stores_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator, whose first argument is a table, in a ``scratch_space`` that only its result outlives."""
+
+    @wraps(operator)
+    def run(table: DataFrame, *arguments, **options) -> DataFrame:
+        with scratch_space(table.sparkSession) as keep:
+            return keep(operator(table, *arguments, **options), operator.__name__)
+
+    return run
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
     for table in tables:
