@@ -1,6 +1,7 @@
 """Tokenize documents with a given vocabulary, and cut them into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
@@ -9,19 +10,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from routemark.llm.arrays import bounds_of, owners, ranges
+from routemark.llm.arrays import bounds_of, owners, ranges, to_binary
 from routemark.llm.text import small_batches, split_words, whole_text
 
 ID_TYPE = np.dtype("<u4")
 
+_ID_LISTS = pa.list_(pa.uint32())
 _BYTES_AT_A_TIME = 4 << 20
 _MAX_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
 _DIVIDER = "^"
+_PLAIN_PROBES = ["a", "the", "unbelievably", string.ascii_lowercase * 5]
 _SPACING_PROBE = " It's one,  (two)\tTHREE\r\n4 56 e \u0301 ß.\v\f! "
 
 
@@ -42,7 +46,8 @@ def token_pieces(
         raise ValueError("a piece holds at least one token")
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    cut = partial(_cut, definition, max_length, end_id)
+    # A worker keeps a broadcast value between its tasks, and with it the words that the encoder has learned.
+    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(_Encoder(definition)), max_length, end_id)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -50,19 +55,18 @@ class _Encoder:
     """Encodes batches of texts. If the tokenizer drops white space, it is asked only once about each word."""
 
     def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(_SPACING_PROBE) == list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
+        self._keeps_plain_words = self._model_ids(_PLAIN_PROBES) == list(map(self._ids, _PLAIN_PROBES))
         self._divider_ids = self._ids(_DIVIDER)
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         if not self._by_word:
-            per_text = pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type)
+            per_text = pa.array(map(self._ids, texts.to_pylist()), _ID_LISTS)
             return per_text.values.to_numpy(), per_text.offsets.to_numpy()
         words = split_words(texts)
         encoded = words.values.dictionary_encode()
@@ -76,42 +80,57 @@ class _Encoder:
             # The common words were met first.
             kept = slice(_MAX_REMEMBERED_WORDS // 2)
             self._words, self._word_ids = self._words[kept], self._word_ids[kept]
-        places = np.array(pc.index_in(distinct, self._words).fill_null(-1))
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = [new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._ids_of_words, calls)])
+        # The hash table is built from the batch's words, which are far fewer. The last place takes the misses.
+        places = np.full(len(distinct) + 1, -1)
+        places[pc.index_in(self._words, distinct).fill_null(-1)] = np.arange(len(self._words))
+        places = places[:-1]
+        is_plain = np.array(pc.and_(pc.ascii_is_alpha(distinct), pc.ascii_is_lower(distinct))) & self._keeps_plain_words
+        for has_kind, encode in [(is_plain, self._model_ids), (~is_plain, self._ids_of_words)]:
+            is_new = has_kind & (places < 0)
+            new = distinct.filter(is_new)
+            places[is_new] = len(self._words) + np.arange(len(new))
+            words = new.to_numpy(zero_copy_only=False).tolist()
+            calls = [words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)]
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_ids = pa.concat_arrays([self._word_ids, *(pa.array(encode(call), _ID_LISTS) for call in calls)])
         return places
 
+    def _model_ids(self, words: list[str]) -> list[list[int]]:
+        """Words of the letters a-z need neither normalising nor splitting, and can go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in words]
+
     def _ids_of_words(self, words: list[str]) -> pa.ListArray:
         """One call encodes them all, with a divider after each. If that is ambiguous, each gets a call."""
         ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.uint32)
         if len(self._divider_ids) == 1:
             dividers = np.flatnonzero(ids == self._divider_ids[0])
             if len(dividers) == len(words):
-                return pa.ListArray.from_arrays(np.append(0, dividers - np.arange(len(words))), np.delete(ids, dividers))
-        return pa.array(map(self._ids, words), self._word_ids.type)
+                bounds = np.append(0, dividers - np.arange(len(words)))
+                return pa.ListArray.from_arrays(bounds, np.delete(ids, dividers))
+        return pa.array(map(self._ids, words), _ID_LISTS)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _cut(definition: str, max_length: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition)
+def _cut(
+    encoder: Broadcast, max_length: int, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for docs in small_batches(batches, _BYTES_AT_A_TIME):
-        ids, bounds = encoder.encode(docs["text"])
+        ids, bounds = encoder.value.encode(docs["text"])
         ids, n_ids = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
         n_pieces = -(-n_ids // max_length)
         doc_of, pieces = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
         lengths = np.minimum(n_ids[doc_of] - pieces * max_length, max_length)
-        offsets = (bounds_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc_of),
                 "piece": pieces.astype(np.int32),
                 "start": pieces * max_length,
                 "length": lengths,
-                "ids": pa.Array.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]),
+                "ids": to_binary(ids, bounds_of(lengths)),
             }
         )
