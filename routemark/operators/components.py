@@ -17,8 +17,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     ordered = pairs.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _are_stars(edges):
-        earlier, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
-        release(earlier)
+        for step in (_large_star, _small_star):
+            # Once stored, this side is broadcast if it is small, and else adaptive execution can split a hub's edges.
+            least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
+            earlier, edges = edges, materialize(step(edges, least), "edges")
+            release(earlier, least)
     return edges.toDF("node", "component")
 
 
@@ -29,18 +32,14 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("is_inner").isEmpty()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least one."""
-    joined = skew_join(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
+    joined = skew_join(edges, least.withColumnRenamed("high", "low"), ["low"])
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
-    joined = skew_join(edges, _least_neighbours(edges), ["high"])
+    joined = skew_join(edges, least, ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
