@@ -67,7 +67,7 @@ def backfill_then_propagate(events: DataFrame, catalog: Catalog) -> DataFrame:
     by_rule = _from_source(_request_labels(narrow, catalog), "request")
     first_step = materialize(apply_labels(narrow.where(is_pending()), by_rule, REQUEST), "by-request")
     donors = _from_source(least_labels(narrow.unionByName(first_step.drop("label_source"))), "donor")
-    found = _second_step(first_step, donors, KEY).where(is_labelled())
+    found = _second_step(first_step, donors).where(is_labelled())
     # The labels were worked out on narrow rows, so the payloads move once at most.
     return _with_source(apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY))
 
@@ -79,9 +79,11 @@ def requested_labels(events: DataFrame, catalog: Catalog, requests: DataFrame) -
     """
     targets = materialize(lookup_events(events.select(*LABEL_COLUMNS), requests.select("audit_id")), "requested")
     donors = _from_source(least_labels(prune_to_keys(events, targets)), "donor")
-    first_step = materialize(apply_labels(targets, donors), "by-donor")
-    by_rule = _from_source(_request_labels(first_step, catalog), "rule")
-    return _with_source(_second_step(first_step, by_rule, REQUEST))
+    matched = catalog.with_smallest_id(apply_labels(targets, donors), only=is_pending())
+    # A request has only a few stages, so this window is never large.
+    by_rule = F.when(is_pending(), F.min("smallest_id").over(Window.partitionBy(*REQUEST)))
+    source = F.when(by_rule.isNotNull(), "rule").otherwise(F.col("label_source")).alias("label_source")
+    return _with_source(matched.select(*PRIMARY_KEY, F.coalesce("op_id", by_rule).alias("op_id"), source))
 
 
 def _request_labels(events: DataFrame, catalog: Catalog, size: int | None = None) -> DataFrame:
@@ -94,9 +96,9 @@ def _from_source(mapping: DataFrame, source: str) -> DataFrame:
     return mapping.withColumn("label_source", F.lit(source))
 
 
-def _second_step(first_step: DataFrame, mapping: DataFrame, by: list[str]) -> DataFrame:
+def _second_step(first_step: DataFrame, mapping: DataFrame) -> DataFrame:
     """``(audit_id, stage, op_id, label_source)`` after ``mapping`` has filled what the first step left."""
-    rest = apply_labels(first_step.where(is_pending()).drop("label_source"), mapping, by)
+    rest = apply_labels(first_step.where(is_pending()).drop("label_source"), mapping)
     return first_step.where(is_labelled()).unionByName(rest).select(*PRIMARY_KEY, "op_id", "label_source")
 
 

@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import is_labelled
 from routemark.operators.backfill import backfill_by_key
 from routemark.operators.keys import key_counts
 from routemark.operators.labelling import apply_labels
 from routemark.operators.matching import Catalog
-from routemark.operators.skew import number_rows
 from routemark.plans.relabel import Relabelled, relabel
 from routemark.schemas import KEY
 from routemark.session import Tally, materialize, scratch_space
@@ -64,14 +64,14 @@ def _commit_batches(
 ) -> None:
     entry_schema = events.select(*KEY, "op_id").schema
     queue, counts = _work_queue(events, catalog, journal.read_all(entry_schema) if journal.versions() else None)
-    size = batch_size or math.ceil(counts["n_queued"] / DEFAULT_BATCHES)
+    size = batch_size or math.ceil(len(queue) / DEFAULT_BATCHES)
 
     batch, n_done, found, n_updated = journal.next_version(), 0, counts["found"], None
     while n_updated != 0:
         if progress:
             report({"batch": batch, "found": found, "not_found": counts["not_found"] - n_done})
         tally = Tally(n_keys=F.lit(1), n_updated=F.col("n_pending"), n_first_labels=F.col("n_labelled") == 0)
-        keys = queue.where(F.col("position").between(n_done + 1, n_done + size))
+        keys = queue.between(n_done, n_done + size)
         journal.publish(tally.watch(keys).select(*entry_schema.fieldNames()), batch)
         totals = tally.totals()
         n_updated = totals["n_updated"]
@@ -79,12 +79,34 @@ def _commit_batches(
         batch, n_done, found = batch + 1, n_done + totals["n_keys"], found + totals["n_first_labels"]
 
 
-def _work_queue(events: DataFrame, catalog: Catalog, committed: DataFrame | None) -> tuple[DataFrame, dict[str, int]]:
-    """The keys that remain after the ``committed`` labels, each with its label and ``position``, and key counts."""
+class _Queue:
+    """Ordered rows, stored once, of which any stretch can be read without the rest."""
+
+    def __init__(self, ordered: DataFrame):
+        placed = ordered.withColumns({"block": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        self._rows = materialize(placed, "queue")
+        self._blocks = sorted(self._rows.groupBy("block").agg(F.min("serial"), F.count("*")).collect())
+
+    def __len__(self) -> int:
+        return sum(n_rows for _, _, n_rows in self._blocks)
+
+    def between(self, start: int, stop: int) -> DataFrame:
+        return self._rows.where((F.col("serial") >= self._serial(start)) & (F.col("serial") < self._serial(stop)))
+
+    def _serial(self, position: int) -> int:
+        """Serials rise through the blocks, and count up inside each."""
+        for _, first_serial, n_rows in self._blocks:
+            if position < n_rows:
+                return first_serial + position
+            position -= n_rows
+        return 2**63 - 1
+
+
+def _work_queue(events: DataFrame, catalog: Catalog, committed: DataFrame | None) -> tuple[_Queue, dict[str, int]]:
+    """The keys that remain after the ``committed`` labels, in order and each with its label, and key counts."""
     calls = events.select(*KEY, "op_id", "audit_id", "stage")
-    keys = key_counts(calls if committed is None else apply_labels(calls, committed))
-    is_pending, is_queued = F.col("n_pending") > 0, F.col("op_id").isNotNull()
+    keys = key_counts(calls if committed is None else apply_labels(calls, committed)).repartitionByRange(*KEY)
+    is_pending = F.col("n_pending") > 0
     matched = catalog.with_smallest_id(keys, only=is_pending).withColumnRenamed("smallest_id", "op_id")
-    tally = Tally(found=F.col("n_labelled") > 0, not_found=is_pending, n_queued=is_queued)
-    queued = materialize(tally.watch(matched).where(is_queued), "queue")
-    return number_rows(queued, [], KEY, "position"), tally.totals()
+    tally = Tally(found=F.col("n_labelled") > 0, not_found=is_pending)
+    return _Queue(tally.watch(matched).where(is_labelled()).sortWithinPartitions(*KEY)), tally.totals()
