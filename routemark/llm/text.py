@@ -21,13 +21,17 @@ def whole_text(text: Column | str = "text") -> Column:
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, return_type: str) -> Column:
-    """A column computed by a function of an array of texts, which is given about a megabyte at a time."""
+    """A column computed by a function of an array of texts, which is given about a megabyte at a time.
+
+    The texts are made whole in the Python worker. So if they come from another Arrow UDF, one worker runs both.
+    """
 
     @F.arrow_udf(return_type)
     def per_text(texts: pa.Array) -> pa.Array:
+        texts = _whole(texts)
         return pa.concat_arrays([compute(texts[portion]) for portion in _portions(texts, BYTES_AT_A_TIME)])
 
-    return per_text(whole_text(text))
+    return per_text((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = BYTES_AT_A_TIME) -> Iterator[pa.RecordBatch]:
@@ -37,6 +41,16 @@ def small_batches(batches: Iterable[pa.RecordBatch], n_bytes: int = BYTES_AT_A_T
             yield batch[portion]
 
 
+def _whole(texts: pa.Array) -> pa.Array:
+    """``whole_text`` for an array."""
+    texts = texts.fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
+
+
 def _portions(texts: pa.Array, n_bytes: int) -> list[slice]:
     bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)
     n_portions = bounds[-1] // n_bytes + 1
