@@ -46,8 +46,7 @@ def token_pieces(
         raise ValueError("a piece holds at least one token")
     definition = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    # A worker keeps a broadcast value between its tasks, and with it the words that the encoder has learned.
-    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(_Encoder(definition)), max_length, end_id)
+    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast({"definition": definition}), max_length, end_id)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -115,12 +114,15 @@ class _Encoder:
 
 
 def _cut(
-    encoder: Broadcast, max_length: int, end_id: int, batches: Iterable[pa.RecordBatch]
+    shared: Broadcast, max_length: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # A worker keeps a broadcast value between its tasks, and so an encoder left there keeps the words it has learned.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = _Encoder(shared.value["definition"])
     for docs in small_batches(batches, _BYTES_AT_A_TIME):
-        ids, bounds = encoder.value.encode(docs["text"])
+        ids, bounds = shared.value["encoder"].encode(docs["text"])
         ids, n_ids = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), np.diff(bounds).astype(np.int64) + 1
         n_pieces = -(-n_ids // max_length)
         doc_of, pieces = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
