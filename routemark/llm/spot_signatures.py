@@ -74,7 +74,7 @@ def matching_groups(docs: DataFrame, spots: Spots, threshold: float = 0.8) -> Da
 
     Two documents match if their ``likeness`` is ``threshold`` or more. Equal fingerprints are matched once. The
     others meet only in the index lists of their rarest signatures within a partition by set length, which loses
-    no match. Each list's members are first compared with its first. After that only members that are still in
+    no match. Each list's members are first compared with its centre. After that only members that are still in
     different groups are compared, so a large group of near copies never yields all its pairs.
 
     Texts without words match each other. Repeated rows get the same result each, and a group whose ids are all
@@ -87,7 +87,7 @@ def matching_groups(docs: DataFrame, spots: Spots, threshold: float = 0.8) -> Da
         printed = materialize(fingerprint_documents(docs, spots).select("*", digest), "signatures")
         sets = materialize(printed.select("print", "signatures").dropDuplicates(["print"]), "signature-sets")
         index = materialize(_index(sets, threshold), "signature-index")
-        first_links = materialize(_verified(_pairs_with_first(index), sets, threshold), "first-links")
+        first_links = materialize(_verified(_pairs_with_centre(index, threshold), sets, threshold), "first-links")
         grouped = materialize(with_roots(index, "print", first_links), "grouped-index")
         links = first_links.union(_verified(_pairs_across_groups(grouped, threshold), sets, threshold))
         described = printed.select("doc_id", F.size("signatures").cast("long").alias("n_signatures"), "print")
@@ -113,9 +113,11 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     return prefixes.select(lists, "print", "size", "n_left")
 
 
-def _pairs_with_first(index: DataFrame) -> DataFrame:
-    firsts = materialize(index.groupBy("list").agg(F.min("print").alias("other")), "first-members")
-    return skew_join(index, firsts, ["list"], "inner").where("print != other").select("print", "other")
+def _pairs_with_centre(index: DataFrame, threshold: float) -> DataFrame:
+    """A list's centre has the least share of rarer signatures. Among near copies, that is the least edited one."""
+    member = F.struct((F.col("n_left") / F.col("size")).alias("share"), "print", "size", "n_left")
+    centres = materialize(index.groupBy("list").agg(F.max(member).alias("other")), "centres")
+    return _promising(skew_join(index, centres, ["list"], "inner").where("print != other.print"), threshold)
 
 
 def _pairs_across_groups(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -124,13 +126,18 @@ def _pairs_across_groups(grouped: DataFrame, threshold: float) -> DataFrame:
     mixed = shares.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n_groups"))
     mixed = materialize(mixed.where("n_groups > 1"), "mixed-lists")
     members = materialize(skew_join(grouped, mixed, ["list"], "inner"), "mixed-members")
-    outsider = F.struct("print", "root", "size", "n_left").alias("out")
+    outsider = F.struct("print", "root", "size", "n_left").alias("other")
     outsiders = members.where("root != largest").select("list", outsider)
     pairs = skew_join(members, outsiders, ["list"], "inner")
-    is_new = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("out.root"))
-    n_needed = (threshold / (1 + threshold) - _SLACK) * (F.col("size") + F.col("out.size"))
-    could_match = F.least("n_left", "out.n_left") >= n_needed
-    return pairs.where(is_new & could_match).select("print", F.col("out.print").alias("other"))
+    is_new = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other.root"))
+    return _promising(pairs.where(is_new), threshold)
+
+
+def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of which both sets have enough signatures left to match, if this is the first that they share."""
+    n_needed = (threshold / (1 + threshold) - _SLACK) * (F.col("size") + F.col("other.size"))
+    could_match = F.least("n_left", "other.n_left") >= n_needed
+    return pairs.where(could_match).select("print", F.col("other.print").alias("other"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
