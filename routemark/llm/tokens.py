@@ -25,6 +25,7 @@ _BYTES_AT_A_TIME = 4 << 20
 _MAX_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
 _DIVIDER = "^"
+# Texts on which a tokenizer shows whether the encoder's two shortcuts give its own results.
 _PLAIN_PROBES = ["a", "the", "unbelievably", string.ascii_lowercase * 5]
 _SPACING_PROBE = " It's one,  (two)\tTHREE\r\n4 56 e \u0301 ß.\v\f! "
 
