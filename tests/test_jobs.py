@@ -19,7 +19,7 @@ from routemark.schemas import EVENT_COLUMNS, FEED
 from routemark.session import materialize, release, scratch_folder, scratch_space
 from routemark.sources.snapshots import Snapshots
 from tests import awkward, samples
-from tests.helpers import bag, event, event_frame, frame, labels, physical_plan, rule, rule_frame
+from tests.helpers import bag, event, event_frame, frame, labels, physical_plan, rule, rule_frame, session_setting
 
 
 class Stop(Exception):
@@ -122,7 +122,8 @@ def test_a_kept_table_lasts_until_the_enclosing_scratch_space_ends(spark, log):
 @pytest.mark.parametrize(("batch_size", "n_updated"), [(5, [6, 5, 1, 0]), (100, [12, 0])])
 def test_the_batch_size_does_not_change_a_backfill(log, catalog, destination, batch_size, n_updated):
     steps = []
-    result = backfill_until_done(log, catalog, destination, batch_size, progress=False, report=steps.append)
+    with session_setting(log.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        result = backfill_until_done(log, catalog, destination, batch_size, progress=False, report=steps.append)
     assert [step["n_updated"] for step in steps] == n_updated
     assert labels(result.events) == samples.expected_labels("by_key")
 
