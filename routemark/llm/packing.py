@@ -49,7 +49,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
     with corpus_steps(pieces.sparkSession) as keep:
         stored, n_items = materialize_counting(numbered, "pieces", leaves_room)
         items = stored.where(leaves_room).select("item", length.cast("int").alias("size"))
-        shared = stored.where(leaves_room).join(_place(items, n_items, capacity, evolution), "item")
+        # The places grow with the corpus, so they are never broadcast. Hashing them spares the wide pieces a sort.
+        places = _place(items, n_items, capacity, evolution).hint("shuffle_hash")
+        shared = stored.where(leaves_room).join(places, "item")
         alone = {"sequence_id": F.when(length > 0, F.col("item")), "offset": F.when(length > 0, F.lit(0).cast("long"))}
         placed = shared.unionByName(stored.where(~leaves_room).withColumns(alone))
         return keep(placed.select("piece.*", "sequence_id", "offset"), "packed")
