@@ -93,6 +93,8 @@ class _Encoder:
             calls = [words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL)]
             self._words = pa.concat_arrays([self._words, new])
             self._word_ids = pa.concat_arrays([self._word_ids, *(pa.array(encode(call), _ID_LISTS) for call in calls)])
+        # Arrow would otherwise hold on to the memory of the arrays that were just outgrown.
+        pa.default_memory_pool().release_unused()
         return places
 
     def _model_ids(self, words: list[str]) -> list[list[int]]:
