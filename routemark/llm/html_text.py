@@ -1,10 +1,11 @@
 """Render web pages as plain text that keeps their layout: blocks, lists and tables."""
 
+import math
 import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,8 +31,11 @@ _MAX_TABLE_DEPTH = 16
 _COLUMN_GAP = 2
 
 _SPACE_TO_COLLAPSE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)(\s*!\s*important)?")
+_MARK = re.compile(r"[.#]?[\w-]+")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+# An element's own style is more specific than any selector.
+_OWN_RANK = (math.inf,)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def render(html: str) -> str:
     Blocks start a line, and paragraphs, headings, lists and tables have a blank line around them. List items get
     a bullet or a number, and nested content is indented. A table's cells line up in columns. Elements are hidden
     by their tag, by ``hidden``, by being closed, and by ``display`` or ``visibility`` in a ``style`` attribute or
-    in a style sheet's rule for a tag, a class or an id.
+    in a style sheet's rule for any combination of a tag, classes and an id.
     """
     root, sheets = parse(html)
     canvas, rules = _Canvas(), _style_rules(sheets)
@@ -212,39 +216,54 @@ def _shown_children(element: Element) -> list:
 
 
 def _style_of(element: Element, rules: dict[str, dict]) -> dict[str, str]:
-    """The browser's defaults, then the style sheets' rules from the least specific, then the element's own."""
+    """The browser's defaults, overridden as CSS ranks declarations: by importance, specificity and then order."""
     tag, attributes, _ = element
     is_hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     style = {"display": "none" if is_hidden else _DEFAULT_DISPLAY.get(tag, "inline")}
-    if tag in _HIDDEN:
+    if tag in _HIDDEN or not (rules or "style" in attributes):
         return style
-    if rules:
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        by_id = f"#{attributes.get('id', '')}"
-        for selector in [tag, *classes, *(tag + name for name in classes), by_id, tag + by_id]:
-            style |= rules.get(selector, {})
-    if "style" in attributes:
-        style.update(_DECLARATION.findall(attributes["style"].lower()))
-    return style
+    marks = {tag, f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())}
+    ranked = [one for mark in marks for (needed, *_), one in rules.get(mark, {}).items() if needed <= marks]
+    own = _declarations(attributes.get("style", ""))
+    ranked += [(is_important, _OWN_RANK, name, value) for (name, is_important), value in own.items()]
+    return style | {name: value for *_, name, value in sorted(ranked)}
 
 
 def _style_rules(sheets: list[str]) -> dict[str, dict]:
-    """The declarations for each selector. Conditional rules, such as those in ``@media``, are passed over, and so
-    are rules for the body, which pages hide only until a script has run."""
+    """The ranked declarations of each selector that is made of marks alone, such as ``p.ad.wide``, under its last.
+
+    Rules for the body are passed over, since pages hide it only until a script has run.
+    """
     rules = defaultdict(dict)
-    for sheet in sheets:
-        parts, selectors = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), []
-        for text, brace in zip(parts[0::2], parts[1::2]):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors:
-                ended, declarations = selectors.pop(), dict(_DECLARATION.findall(text.lower()))
-                for selector in ended.split(",") if declarations and not selectors else []:
-                    rules[selector.strip()].update(declarations)
-    rules.pop("body", None)
+    for place, (selectors, body) in enumerate(chain.from_iterable(map(_unconditional_rules, sheets))):
+        declarations = _declarations(body)
+        for selector in map(str.strip, selectors.split(",")) if declarations else []:
+            marks = _MARK.findall(selector)
+            if selector == "".join(marks) and selector.lower() not in ("", "body"):
+                marks = [mark if mark[0] in ".#" else mark.lower() for mark in marks]
+                rank = selector.count("#"), selector.count("."), len(marks), place
+                for (name, is_important), value in declarations.items():
+                    rules[marks[-1]][frozenset(marks), name, is_important] = is_important, rank, name, value
     return rules
 
 
+def _unconditional_rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """The selectors and the body of each rule that is not inside another, such as ``@media``."""
+    parts, selectors = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), []
+    for text, brace in zip(parts[0::2], parts[1::2]):
+        if brace == "{":
+            selectors.append(text.rpartition(";")[2])
+        elif len(selectors) == 1:
+            yield selectors.pop(), text
+        elif selectors:
+            selectors.pop()
+
+
+def _declarations(text: str) -> dict[tuple[str, bool], str]:
+    """The last value of each property that bears on the layout, with and without ``!important``."""
+    return {(name, bool(important)): value for name, value, important in _DECLARATION.findall(text.lower())}
+
+
 def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
     """Each cell starts at its column, which is as wide as its cells need."""
     placed, taken_until, widths = [], defaultdict(int), defaultdict(int)

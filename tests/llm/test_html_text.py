@@ -44,6 +44,13 @@ VISIBILITY = {
     "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div>": "b",
     "<style>.ad, #x {display:none} p.ad{display:block} @media print{i{display:none}}</style><b class='x ad'>a</b>"
     "<u id=x>b</u><i>c</i><p class=ad>d": "c\n\nd",
+    "<style>.flex{display:flex} .off{display:none}</style><p class='off flex'>a<p class='flex off'>b<p>c": "c",
+    "<style>.off{display:none}</style><style>.on{display:block}</style><p class='on off'>a": "a",
+    "<style>#x{display:none} P.on.too{display:block} p{display:none}</style><p id=x class='on too'>a"
+    "<p class=on>b<p class='too on'>c": "c",
+    "<style>.off{display:none !important} b{display:none}</style><p class=off style=display:block>a</p>"
+    "<b style=display:inline>b</b><i style='display:none!important;display:inline'>c</i>": "b",
+    "<style>BODY, a:hover, nav a, {display:none}</style><a>a</a>": "a",
     "<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>": "a\nc",
     "<template><p>a</template><noscript>b</noscript><svg><title>c</title><desc/><text>d</text></svg>e": "de",
     "a<script>never closed": "a",
