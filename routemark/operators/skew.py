@@ -12,7 +12,8 @@ from routemark.session import fits_broadcast, materialize, shuffle_partitions
 
 ROWS_PER_SALT = 10_000
 SAMPLED_ROWS_PER_SALT = 20
-MAX_HOT_KEYS = 10_000
+# Keys need not be split any finer than into so many parts for each task.
+PARTS_PER_TASK = 8
 
 
 def skew_join(
@@ -62,16 +63,20 @@ def _salted(side: DataFrame, on: list[str], hot: DataFrame, salt: Column) -> Dat
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame | None:
-    """At most ``MAX_HOT_KEYS`` pairs of a key's hash and the number of salts it needs, or None if no key is hot."""
+    """Each hot key's hash with the number of salts that it needs, or None if no key is hot.
+
+    Only ``n_parts`` keys can hold a share of ``1 / n_parts`` or more. So the list is bounded by the number of tasks,
+    whatever the number of rows, and a key that is not on it fills only a fraction of one task.
+    """
+    n_parts = PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
     sampled_per_salt = fraction * rows_per_salt
     counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-    hottest = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hottest = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count")).take(n_parts)
     if not hottest:
         return None
-    most_salts = 8 * shuffle_partitions(rows.sparkSession)
     salts = [
-        {"_key_hash": key_hash, "_n_salts": min(math.ceil(count / sampled_per_salt), most_salts)}
+        {"_key_hash": key_hash, "_n_salts": min(math.ceil(count / sampled_per_salt), n_parts)}
         for key_hash, count in hottest
     ]
     return rows.sparkSession.createDataFrame(pa.Table.from_pylist(salts))

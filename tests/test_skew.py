@@ -35,6 +35,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, rows, table, no_broadcast):
     assert max(sizes.values()) < 0.45 * N_ROWS
 
 
+def test_tasks_stay_even_with_more_hot_keys_than_are_salted(spark, no_broadcast):
+    rows = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 200).otherwise(-1).alias("key"), "id")
+    table = spark.range(-1, 200).toDF("key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sizes = bag(skew_join(rows, table, ["key"], "inner", rows_per_salt=20).select(F.spark_partition_id()))
+    assert sum(sizes.values()) == 60_000
+    assert max(sizes.values()) < 1.5 * 60_000 / len(sizes)
+
+
 def test_even_keys_are_not_salted(spark, no_broadcast):
     assert "_salt" not in physical_plan(skew_join(spark.range(1000), spark.range(10), ["id"]))
 
