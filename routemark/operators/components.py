@@ -1,10 +1,12 @@
 """Connected components by the large-star and small-star steps of Kiveris et al. (SoCC 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routemark.operators.skew import skew_join
-from routemark.session import materialize, release
+from routemark.session import materialize, materialize_counting, release
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -16,30 +18,33 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     first, second = pairs.columns
     ordered = pairs.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while not _are_stars(edges):
-        for step in (_large_star, _small_star):
-            # Once stored, this side is broadcast if it is small, and else adaptive execution can split a hub's edges.
-            least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
-            earlier, edges = edges, materialize(step(edges, least), "edges")
-            release(earlier, least)
-    return edges.toDF("node", "component")
+    for step in cycle([_large_star, _small_star]):
+        # Once stored, this side is broadcast if it is small, and else adaptive execution can split a hub's edges.
+        nodes, n_inner = materialize_counting(_least_neighbours(edges), "least-neighbours", F.col("is_inner"))
+        if not n_inner:
+            release(edges)
+            return nodes.select("node", F.col("least").alias("component"))
+        earlier, edges = edges, materialize(step(edges, nodes.select("node", "least")), "edges")
+        release(earlier, nodes)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("is_inner"))
-    return nodes.where("is_inner").isEmpty()
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour. Once none of them has any other, the components are stars."""
+    upper_end = F.struct(F.col("high").alias("node"), F.col("low").alias("neighbour"))
+    lower_end = F.struct(F.col("low").alias("node"), F.col("high").alias("neighbour"))
+    ends = edges.select(F.inline(F.array(upper_end, lower_end)))
+    nodes = ends.groupBy("node").agg(F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest"))
+    return nodes.where("least < node").select("node", "least", (F.col("least") != F.col("greatest")).alias("is_inner"))
 
 
 def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Attach each node's greater neighbours to its least one."""
-    joined = skew_join(edges, least.withColumnRenamed("high", "low"), ["low"])
+    joined = skew_join(edges, least.toDF("low", "least"), ["low"])
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the least of them."""
-    joined = skew_join(edges, least, ["high"])
+    joined = skew_join(edges, least.toDF("high", "least"), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from routemark.operators import spreading
 from routemark.operators.components import connected_components
 from routemark.operators.spreading import spread_labels
@@ -78,3 +80,17 @@ def test_components_of_shuffled_chains(spark):
     pairs = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(5000, 5000)]
     found = connected_components(spark.createDataFrame(pairs, "one long, other long"))
     assert dict(found.collect()) == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
+
+
+@pytest.mark.parametrize(
+    ("pairs", "expected"),
+    [
+        ([], {}),
+        ([(1, 1), (None, 2), (None, None)], {}),
+        ([(2, 1), (1, 2), (3, 1)], {2: 1, 3: 1}),
+        ([(9, 1), (9, 2), (9, 3), (5, 6), (6, 7), (7, 5)], {2: 1, 3: 1, 9: 1, 6: 5, 7: 5}),
+    ],
+)
+def test_components_of_loops_repeats_hubs_and_rings(spark, no_broadcast, pairs, expected):
+    found = connected_components(spark.createDataFrame(pairs, "one long, other long"))
+    assert sorted(found.collect()) == sorted(expected.items())
