@@ -8,15 +8,15 @@ from routemark.operators.skew import skew_join
 from routemark.session import materialize
 
 
-def with_roots(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``root``: the least value of the column ``node`` that the pairs in ``links`` connect with the row's."""
-    roots = connected_components(links).toDF(node, "root")
+def with_roots(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    """Add ``root``: the name of the one of some ``connected_components`` that holds the row's ``node``."""
+    roots = components.toDF(node, "root")
     return skew_join(rows, roots, [node]).select(*rows.columns, F.coalesce("root", node).alias("root"))
 
 
 def with_component_ids(docs: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component_id``: the least ``doc_id`` among the rows whose ``node`` is the row's or connected with it."""
-    rooted = materialize(with_roots(docs, node, links), "rooted")
+    rooted = materialize(with_roots(docs, node, connected_components(links)), "rooted")
     components = rooted.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("n_docs"))
     named = skew_join(rooted, materialize(components.where("n_docs > 1"), "components"), ["root"])
     return named.select(*docs.columns, F.coalesce("least", "doc_id").alias("component_id"))

@@ -19,6 +19,7 @@ from routemark.llm.arrays import RollingHash, combine, mix, owners
 from routemark.llm.frames import corpus_steps
 from routemark.llm.groups import with_component_ids, with_roots
 from routemark.llm.text import Terms, map_texts, whole_text
+from routemark.operators.components import connected_components
 from routemark.operators.skew import skew_join
 from routemark.session import materialize
 
@@ -87,11 +88,12 @@ def matching_groups(docs: DataFrame, spots: Spots, threshold: float = 0.8) -> Da
         printed = materialize(fingerprint_documents(docs, spots).select("*", digest), "signatures")
         sets = materialize(printed.select("print", "signatures").dropDuplicates(["print"]), "signature-sets")
         index = materialize(_index(sets, threshold), "signature-index")
-        first_links = materialize(_verified(_pairs_with_centre(index, threshold), sets, threshold), "first-links")
-        grouped = materialize(with_roots(index, "print", first_links), "grouped-index")
-        links = first_links.union(_verified(_pairs_across_groups(grouped, threshold), sets, threshold))
+        first_groups = connected_components(_verified(_pairs_with_centre(index, threshold), sets, threshold))
+        grouped = materialize(with_roots(index, "print", first_groups), "grouped-index")
+        bridges = _verified(_pairs_across_groups(grouped, threshold), sets, threshold).select("root", "other_root")
         described = printed.select("doc_id", F.size("signatures").cast("long").alias("n_signatures"), "print")
-        return keep(with_component_ids(described, "print", links).drop("print"), "groups")
+        described = with_roots(described, "print", first_groups).withColumnRenamed("root", "first_root")
+        return keep(with_component_ids(described.drop("print"), "first_root", bridges).drop("first_root"), "groups")
 
 
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
@@ -116,8 +118,10 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
 def _pairs_with_centre(index: DataFrame, threshold: float) -> DataFrame:
     """A list's centre has the least share of rarer signatures. Among near copies, that is the least edited one."""
     member = F.struct((F.col("n_left") / F.col("size")).alias("share"), "print", "size", "n_left")
-    centres = materialize(index.groupBy("list").agg(F.max(member).alias("other")), "centres")
-    return _promising(skew_join(index, centres, ["list"], "inner").where("print != other.print"), threshold)
+    centres = index.groupBy("list").agg(F.max(member).alias("other"), F.count("*").alias("n_members"))
+    centres = materialize(centres.where("n_members > 1").drop("n_members"), "centres")
+    pairs = skew_join(index, centres, ["list"], "inner").where("print != other.print").where(_could_match(threshold))
+    return pairs.select("print", F.col("other.print").alias("other_print"))
 
 
 def _pairs_across_groups(grouped: DataFrame, threshold: float) -> DataFrame:
@@ -130,20 +134,23 @@ def _pairs_across_groups(grouped: DataFrame, threshold: float) -> DataFrame:
     outsiders = members.where("root != largest").select("list", outsider)
     pairs = skew_join(members, outsiders, ["list"], "inner")
     is_new = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("other.root"))
-    return _promising(pairs.where(is_new), threshold)
+    others = F.col("other.print").alias("other_print"), F.col("other.root").alias("other_root")
+    return pairs.where(is_new & _could_match(threshold)).select("print", "root", *others)
 
 
-def _promising(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of which both sets have enough signatures left to match, if this is the first that they share."""
+def _could_match(threshold: float) -> Column:
+    """Whether both sets of a pair have enough signatures left to match, if this is the first that they share."""
     n_needed = (threshold / (1 + threshold) - _SLACK) * (F.col("size") + F.col("other.size"))
-    could_match = F.least("n_left", "other.n_left") >= n_needed
-    return pairs.where(could_match).select("print", F.col("other.print").alias("other"))
+    return F.least("n_left", "other.n_left") >= n_needed
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    with_own = skew_join(materialize(pairs.distinct(), "candidates"), sets, ["print"], "inner")
-    with_both = skew_join(with_own, sets.toDF("other", "other_signatures"), ["other"], "inner", deal_by=["print"])
-    return with_both.where(likeness("signatures", "other_signatures", threshold) >= threshold).select("print", "other")
+    """The distinct pairs that match. One join fetches the sets of both sides, so the sets are shuffled only once."""
+    sides = F.explode(F.array("print", "other_print")).alias("print")
+    wanted = materialize(pairs.distinct(), "candidates").select(F.struct(*pairs.columns).alias("pair"), sides)
+    fetched = skew_join(wanted, sets, ["print"], "inner")
+    together, both = fetched.groupBy("pair").agg(F.collect_list("signatures").alias("both")), F.col("both")
+    return together.where(likeness(both[0], both[1], threshold) >= threshold).select("pair.*")
 
 
 def _signatures(spots: Spots, texts: pa.Array) -> pa.Array:

@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from routemark.llm import spot_signatures
 from routemark.llm.spot_signatures import Spots, common_words, fingerprint_documents, likeness, matching_groups
 from tests.llm import brute_force
 from tests.llm.corpus import COMMON_WORDS, LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_words_replaced
@@ -63,5 +64,20 @@ def test_groups_equal_those_of_all_pairs(spark, no_broadcast, threshold):
     assert in_order(matching_groups(documents(spark, rows), SPOTS, threshold).collect()) == in_order(expected)
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    original, n_copies = prose("copied", 400), 1500
+    rows = [(at, with_words_replaced(original, [at % 400], f"the edit{at}")) for at in range(n_copies)]
+    n_compared, verified = [], spot_signatures._verified
+
+    def counted(pairs, *others):
+        n_compared.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(spot_signatures, "_verified", counted)
+    groups = matching_groups(documents(spark, [*rows, (-1, prose("other", 400))]), SPOTS)
+    assert dict(groups.groupBy("component_id").count().collect()) == {0: n_copies, -1: 1}
+    assert sum(n_compared) < 10 * n_copies
+
+
 def test_no_documents(spark):
     assert matching_groups(documents(spark, []), Spots(())).collect() == []
