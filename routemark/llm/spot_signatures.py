@@ -83,15 +83,18 @@ def matching_groups(docs: DataFrame, spots: Spots, threshold: float = 0.8) -> Da
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0, and 1 at most")
-    digest = F.unhex(F.md5(F.col("signatures").cast("string"))).alias("print")
+    digest = F.unhex(F.md5(F.col("signatures").cast("string"))).alias("digest")
     with corpus_steps(docs.sparkSession) as keep:
         printed = materialize(fingerprint_documents(docs, spots).select("*", digest), "signatures")
-        sets = materialize(printed.select("print", "signatures").dropDuplicates(["print"]), "signature-sets")
+        distinct = printed.select("digest", "signatures").dropDuplicates(["digest"])
+        # A set's name is shuffled with each of its signatures, and a serial number is far shorter than a digest.
+        sets = materialize(distinct.withColumn("print", F.monotonically_increasing_id()), "signature-sets")
         index = materialize(_index(sets, threshold), "signature-index")
         first_groups = connected_components(_verified(_pairs_with_centre(index, threshold), sets, threshold))
         grouped = materialize(with_roots(index, "print", first_groups), "grouped-index")
         bridges = _verified(_pairs_across_groups(grouped, threshold), sets, threshold).select("root", "other_root")
-        described = printed.select("doc_id", F.size("signatures").cast("long").alias("n_signatures"), "print")
+        described = printed.select("doc_id", F.size("signatures").cast("long").alias("n_signatures"), "digest")
+        described = skew_join(described, sets.select("digest", "print"), ["digest"], "inner").drop("digest")
         described = with_roots(described, "print", first_groups).withColumnRenamed("root", "first_root")
         return keep(with_component_ids(described.drop("print"), "first_root", bridges).drop("first_root"), "groups")
 
@@ -106,7 +109,8 @@ def _index(sets: DataFrame, threshold: float) -> DataFrame:
     entries = sets.select("print", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
     shared = materialize(entries.groupBy("signature").count().where("count > 1"), "shared-signatures")
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "signature")), asc=False)["signature"]
-    counted = skew_join(entries, shared, ["signature"], "inner")
+    # The shared signatures grow with the corpus, so they are never broadcast.
+    counted = skew_join(entries, shared.hint("shuffle_hash"), ["signature"], "inner")
     ordered = counted.groupBy("print", "size").agg(commonest_first.alias("all"))
     placed = ordered.select("print", "size", F.posexplode("all")).withColumn("n_left", F.col("pos") + 1)
     partition = F.floor(F.log("size") / (math.log(1 / threshold) + 1000 * _SLACK))
