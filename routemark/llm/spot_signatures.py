@@ -2,9 +2,11 @@
 
 A signature is a common word with the chain of content words that follows it. Running text is full of common
 words, while menus, tables and advertisements have few, so a fingerprint mostly describes a page's prose.
+The less prose a text has, the more of its other words start chains too, so that it is still described throughout.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import once
-from routemark.llm.arrays import RollingHash, combine, mix, owners
+from routemark.llm.arrays import RollingHash, combine, mix, owners, ranges
 from routemark.llm.frames import corpus_steps
 from routemark.llm.groups import with_component_ids, with_roots
 from routemark.llm.text import Terms, map_texts, whole_text
@@ -30,11 +32,18 @@ _SLACK = 1e-9
 @dataclass(frozen=True)
 class Spots:
     """After each of the ``anchors``, and at a text's start, a chain takes every ``distance``-th word that is no
-    anchor, until it has ``chain_length`` or the text ends. Fingerprints compare only if made with equal spots."""
+    anchor, until it has ``chain_length`` or the text ends. Fingerprints compare only if made with equal spots.
+
+    A spot is a content word right after an anchor. A text is expected to have one for every ``max_gap`` words. If it
+    lacks a share of those, that share of all its words, picked by hash, start chains that skip no anchors. So in a
+    text without a spot every word does. A stretch of over ``max_gap`` words from one spot to the next is also a
+    signature as a whole, so a menu beside enough prose weighs little, but a change in it is seen.
+    """
 
     anchors: tuple[str, ...]
     chain_length: int = 2
     distance: int = 1
+    max_gap: int = 16
 
 
 def common_words(docs: DataFrame, n_words: int = 64) -> tuple[str, ...]:
@@ -48,7 +57,7 @@ def common_words(docs: DataFrame, n_words: int = 64) -> tuple[str, ...]:
 def signatures_of(text: Column | str, spots: Spots) -> Column:
     """A text's fingerprint: the ascending set of the 64-bit hashes of its signatures.
 
-    Words are runs of letters and digits, in any case. A text without a content word has one signature, made of
+    Words are runs of letters and digits, in any case. A text without a content word has a signature made of
     all its words. So no set is empty, and null and empty texts have equal ones.
     """
     return map_texts(partial(_signatures, spots), text, "array<long>")
@@ -175,8 +184,29 @@ def _signatures(spots: Spots, texts: pa.Array) -> pa.Array:
     is_kept = firsts < stops
     bare = np.flatnonzero(~is_kept[: len(texts)])
     hashes[bare], is_kept[bare] = RollingHash(words)(terms.bounds[bare], terms.bounds[bare + 1]), True
-    text_of, hashes = text_of[is_kept], hashes[is_kept].view(np.int64)
+    parts = [(text_of[is_kept], hashes[is_kept]), *_gap_signatures(spots, words, terms.bounds, is_anchor)]
+    text_of, hashes = map(np.concatenate, zip(*parts))
+    hashes = hashes.view(np.int64)
     order = np.lexsort((hashes, text_of))
     text_of, hashes = text_of[order], hashes[order]
     is_new = np.append(True, (np.diff(text_of) != 0) | (np.diff(hashes) != 0))
     return pa.ListArray.from_arrays(np.searchsorted(text_of[is_new], np.arange(len(texts) + 1)), hashes[is_new])
+
+
+def _gap_signatures(
+    spots: Spots, words: np.ndarray, bounds: np.ndarray, is_anchor: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts and hashes of the long stretches between spots, and of the chains that stand in for missing spots."""
+    text_of, lengths = owners(bounds), np.diff(bounds)
+    places = np.flatnonzero(is_anchor[:-1] & ~is_anchor[1:] & (text_of[:-1] == text_of[1:])) + 1
+    cuts = np.sort(np.concatenate([bounds, places]), kind="stable")
+    gaps = np.flatnonzero(np.diff(cuts) > spots.max_gap)
+    yield text_of[cuts[gaps]], RollingHash(words)(cuts[gaps], cuts[gaps + 1])
+
+    lacking = 1 - spots.max_gap * np.diff(np.searchsorted(places, bounds)) / np.maximum(lengths, 1)
+    heads = ranges(bounds[:-1][lacking > 0], lengths[lacking > 0])
+    text_of, padded = text_of[heads], np.append(words, np.uint64(0))
+    links = [heads + spots.distance * step for step in range(spots.chain_length + 1)]
+    hashes = mix(combine(1, *[padded[np.where(link < bounds[text_of + 1], link, -1)] for link in links]))
+    is_picked = hashes / 2.0**64 <= lacking[text_of]
+    yield text_of[is_picked], hashes[is_picked]

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import xxhash
 
@@ -17,7 +17,7 @@ def lower_words_of(text):
 
 
 def terms_of(text):
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[^\W_]+", "".join(char.lower()[0] for char in text or ""))
 
 
 def intervals_of(places):
@@ -107,13 +107,36 @@ def overlapping_places(text, item, window=13, min_matches=10, shortest_item=6):
     return places
 
 
-def spot_signatures(text, anchors, chain_length=2, distance=1):
+def chain_draw(chain):
+    """The number from 0 to 1 that a chain of words hashes to."""
+    base, other_base = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+
+    def mixed(value):
+        value %= 2**64
+        value = (value ^ value >> 30) * base % 2**64
+        value = (value ^ value >> 27) * other_base % 2**64
+        return value ^ value >> 31
+
+    total = 2
+    for word in chain:
+        total = total * base + mixed(sum(ord(char) * base**at for at, char in enumerate(word, 1)))
+    return mixed(total) / 2**64
+
+
+def spot_signatures(text, anchors, chain_length=2, distance=1, max_gap=16):
     words, found = terms_of(text), set()
     for at, head in enumerate([None, *words]):
         if head is None or head in anchors:
             chain = [word for word in words[at:] if word not in anchors][distance - 1 :: distance][:chain_length]
             found |= {(head, *chain)} if chain else set()
-    return found or {" ".join(words)}
+    found = found or {" ".join(words)}
+    spots = [at for at in range(1, len(words)) if words[at - 1] in anchors and words[at] not in anchors]
+    found |= {" ".join(words[start:end]) for start, end in pairwise([0, *spots, len(words)]) if end - start > max_gap}
+    for at in range(len(words)):
+        chain = (words[at::distance] + [""] * chain_length)[: chain_length + 1]
+        if chain_draw(chain) <= 1 - max_gap * len(spots) / len(words):
+            found.add(("any word", *chain))
+    return found
 
 
 def jaccard(left, right):

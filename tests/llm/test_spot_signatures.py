@@ -43,6 +43,21 @@ def test_a_menu_hardly_changes_a_fingerprint_and_the_end_of_a_long_text_does(spa
     assert found[2] != found[3]
 
 
+@pytest.mark.parametrize("opening", ["site map", "site map of pages", prose("opening", 20)], ids=["none", "one", "few"])
+def test_texts_that_lack_anchors_are_compared_by_all_their_words(spark, opening):
+    links, prices = (" ".join([opening, *(f"{stem}{at}" for at in range(300))]) for stem in ("link", "price"))
+    edits = [with_words_replaced(links, [0]), with_words_replaced(links, [1, 290]), links.replace("link99", "the")]
+    groups = matching_groups(documents(spark, [*enumerate([links, prices, *edits])]), SPOTS)
+    assert [row.component_id for row in sorted(groups.collect())] == [0, 1, 0, 0, 0]
+
+
+def test_every_word_of_a_long_stretch_without_anchors_counts(spark):
+    menu = " ".join(f"link{at}" for at in range(60))
+    texts = [f"{prose(1, 300)} {with_words_replaced(menu, [at])} {prose(2, 300)}" for at in range(60)]
+    found = fingerprint_documents(documents(spark, [*enumerate(texts)]), SPOTS)
+    assert found.select("signatures").distinct().count() == len(texts)
+
+
 def test_likeness_is_jaccard_unless_the_lengths_rule_it_out(spark):
     pairs = spark.createDataFrame(
         [([1, 2, 3], [2, 3, 4]), ([1], [1, 2, 3, 4]), ([7], [7])], "a array<long>, b array<long>"
