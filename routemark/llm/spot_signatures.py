@@ -6,9 +6,10 @@ The less prose a text has, the more of its other words start chains too, so that
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import once
-from routemark.llm.arrays import RollingHash, combine, mix, owners, ranges
+from routemark.llm.arrays import RollingHash, bounds_of, combine, mix, number_distinct, owners, ranges
 from routemark.llm.frames import corpus_steps
 from routemark.llm.groups import with_component_ids, with_roots
-from routemark.llm.text import Terms, map_texts, whole_text
+from routemark.llm.text import Terms, folded_characters, keep_words, map_texts, split_words
 from routemark.operators.components import connected_components
 from routemark.operators.skew import skew_join
-from routemark.session import materialize
+from routemark.session import materialize, release
 
 # Bounds that prune are eased by this much, so that rounding can't lose a pair that is just at the threshold.
 _SLACK = 1e-9
+# A text has few anchors if it has less than one for every so many words.
+_WORDS_PER_ANCHOR = 8
+# Among the texts with few anchors, a word is common if this share of them contain it.
+_MIN_SHARE_OF_TEXTS = 0.01
 
 
 @dataclass(frozen=True)
@@ -47,11 +52,27 @@ class Spots:
 
 
 def common_words(docs: DataFrame, n_words: int = 64) -> tuple[str, ...]:
-    """The most frequent words of all texts, in lower case, to serve as anchors. The first word wins a tie."""
-    words = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(r"[\p{L}\p{N}]+"), 0)).alias("word"))
-    counts = words.groupBy("word").count().groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
+    """The common words of the texts' languages, in lower case, to serve as anchors.
+
+    A pass takes the ``n_words`` that the most texts contain, with copies counted once. The more frequent word wins
+    a tie, and then the first. The next pass does the same for the texts that still have few anchors, until a pass
+    helps hardly any of them. ``Spots`` says how the texts that remain are described.
+    """
+    described = map_texts(_vocabularies, "text", "struct<words: string, counts: array<int>>")
     with corpus_steps(docs.sparkSession):
-        return tuple(row.word for row in counts.orderBy(F.desc("count"), "word").take(n_words))
+        distinct = docs.select(once(described).alias("own")).select("own.*").distinct()
+        lacking = materialize(distinct.withColumn("n_anchors", F.lit(0).cast("long")), "vocabularies")
+        anchors, n_lacking, min_texts = (), lacking.count(), 1
+        while n_lacking >= min_texts and (added := _commonest(lacking, n_words, min_texts)):
+            anchors += added
+            earlier, n_earlier = lacking, n_lacking
+            lacking = materialize(earlier.mapInArrow(partial(_still_lacking, added), earlier.schema), "vocabularies")
+            release(earlier)
+            n_lacking = lacking.count()
+            if n_earlier - n_lacking < min_texts:
+                break
+            min_texts = max(2, _MIN_SHARE_OF_TEXTS * n_lacking)
+    return anchors
 
 
 def signatures_of(text: Column | str, spots: Spots) -> Column:
@@ -108,6 +129,56 @@ def matching_groups(docs: DataFrame, spots: Spots, threshold: float = 0.8) -> Da
         return keep(with_component_ids(described.drop("print"), "first_root", bridges).drop("first_root"), "groups")
 
 
+def _vocabularies(texts: pa.Array) -> pa.Array:
+    """Each text's distinct ``words``, joined by spaces, and their ``counts``."""
+    characters, bounds = folded_characters(texts, str.isalnum)
+    folded = np.maximum(characters, ord(" ")).tobytes().decode("utf-32-le")
+    words = split_words(pa.array([folded[start:stop] for start, stop in pairwise(bounds)], pa.string()))
+    offsets = words.offsets.to_numpy()
+    encoded = words.values.dictionary_encode()
+    numbers, firsts = number_distinct(owners(offsets) * len(encoded.dictionary) + encoded.indices.to_numpy())
+    bounds = np.searchsorted(firsts, offsets)
+    distinct = pc.binary_join(pa.ListArray.from_arrays(bounds, words.values.take(firsts)), " ")
+    counts = pa.ListArray.from_arrays(bounds, np.bincount(numbers).astype(np.int32))
+    return pa.StructArray.from_arrays([distinct, counts], ["words", "counts"])
+
+
+def _commonest(vocabularies: DataFrame, n_words: int, min_texts: float) -> tuple[str, ...]:
+    counts = vocabularies.mapInArrow(_count_words, "word string, n_texts long, n_uses long").groupBy("word")
+    totals = counts.agg(F.sum("n_texts").alias("n_texts"), F.sum("n_uses").alias("n_uses"))
+    ranked = totals.where(F.col("n_texts") >= min_texts).orderBy(F.desc("n_texts"), F.desc("n_uses"), "word")
+    return tuple(row.word for row in ranked.take(n_words))
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        encoded = split_words(batch["words"]).values.dictionary_encode()
+        numbers = encoded.indices.to_numpy()
+        n_uses = np.bincount(numbers, batch["counts"].flatten().to_numpy()).astype(np.int64)
+        yield pa.record_batch({"word": encoded.dictionary, "n_texts": np.bincount(numbers), "n_uses": n_uses})
+
+
+def _still_lacking(added: tuple[str, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vocabularies that have few anchors even with the ``added`` ones, without those.
+
+    One that holds most of them has had its turn and goes too, or near copies of a long list would take every pass.
+    """
+    for batch in batches:
+        words, counts = split_words(batch["words"]), batch["counts"].flatten().to_numpy()
+        is_added = np.array(pc.is_in(words.values, pa.array(added)))
+        n_words, n_held, n_gained = (
+            np.diff(bounds_of(values)[words.offsets]) for values in (counts, is_added, counts * is_added)
+        )
+        n_before, others = batch["n_anchors"].to_numpy(), keep_words(words, ~is_added)
+        has_few = n_before + n_gained < (n_before + n_words) // _WORDS_PER_ANCHOR
+        columns = {
+            "words": pc.binary_join(others, " "),
+            "counts": pa.ListArray.from_arrays(others.offsets, counts[~is_added]),
+            "n_anchors": n_before + n_gained,
+        }
+        yield pa.record_batch(columns).filter(has_few & (2 * n_held <= len(added)))
+
+
 def _index(sets: DataFrame, threshold: float) -> DataFrame:
     """``(list, print, size, n_left)``, where ``n_left`` counts the set's signatures from the list's on.
 

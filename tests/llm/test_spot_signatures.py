@@ -18,6 +18,23 @@ def test_the_commonest_words_become_anchors(spark):
     assert common_words(documents(spark, [])) == ()
 
 
+def test_copies_and_long_texts_count_once_for_the_anchors(spark):
+    texts = ["the cat", "the dog", "the bird", "echo " * 7, *["buy now"] * 50]
+    assert common_words(documents(spark, [*enumerate(texts)]), 1) == ("the",)
+
+
+def test_every_language_gets_anchors_beside_a_large_group_of_near_copies(spark):
+    def speech(lang, seed):
+        return " ".join(f"{lang}{at % 4} {lang}{seed}noun{at} {lang}{seed}verb{at}" for at in range(20))
+
+    n_texts = {"big": 20, "mid": 8, "small": 3}
+    long_list = " ".join(f"entry{at}" for at in range(400))
+    texts = [f"{long_list} edit{at}" for at in range(60)]
+    texts += [speech(lang, seed) for lang in n_texts for seed in range(n_texts[lang])]
+    anchors = common_words(documents(spark, [*enumerate(texts)]), 4)
+    assert anchors[4:] == tuple(f"{lang}{at}" for lang in n_texts for at in range(4))
+
+
 @pytest.mark.parametrize(("chain_length", "distance"), [(2, 1), (3, 2)])
 def test_fingerprints_share_what_the_signatures_share(spark, chain_length, distance):
     texts = [text for _, text in SHORT_ODD_ROWS] + [
