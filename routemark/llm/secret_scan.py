@@ -2,12 +2,16 @@
 
 One model describes random strings and the other ordinary identifiers. A long token is a secret if it is far
 likelier under the first. Training and scanning use built-in Spark functions only, and the scan needs no shuffle.
+
+A token is long from 8 characters on. Below that, the models can't tell chance from names like ``B2B`` or ``H2SO4``,
+so a shorter secret is found only as the value of an assignment.
 """
 
 import codecs
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +29,7 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 _MIN_VALUE_LENGTH = 6
 _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 _HEX_RUN = r"[0-9a-f]{24,}"
-_LONG_TOKEN = r"[\w+/-]{16,}"
+_LONG_TOKEN = r"[\w+/-]{8,}"
 
 # The characters of a long token, by class. State 0 of a model is the start, and these follow.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -122,7 +126,7 @@ def secrets_in(text: Column, model: SecretModel, min_bits: float = 12.0) -> Colu
 
     def scan(whole: Column) -> Column:
         assignments = F.filter(_matches(whole, _ASSIGNMENT), lambda match: value_length(match) >= _MIN_VALUE_LENGTH)
-        random_tokens = F.filter(_matches(whole, _LONG_TOKEN), lambda one: randomness(one["text"], model) >= min_bits)
+        random_tokens = _matches(whole, _LONG_TOKEN, lambda token: randomness(token, model) >= min_bits)
         matches = [assignments, _matches(whole, _ACCESS_KEY), _matches(whole, _HEX_RUN), random_tokens]
         return F.sort_array(F.concat(*map(spans_of, KINDS, matches)))["span"]
 
@@ -146,14 +150,15 @@ def redact_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 12.0,
     return docs.withColumn("text", redacted)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The ``text`` and the ``end`` of each match. The ends are running totals of the matches and the gaps."""
+def _matches(text: Column, pattern: str, is_wanted: Callable[[Column], Column] = F.isnotnull) -> Column:
+    """The ``text`` and the ``end`` of each wanted match. The ends are running totals of the matches and the gaps."""
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         ends = running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
         matches = F.zip_with(found, ends, lambda match, end: F.struct(match.alias("text"), end.alias("end")))
-        return F.when(F.size(found) > 0, matches).otherwise(F.array())
+        wanted = F.filter(matches, lambda match: is_wanted(match["text"]))
+        return F.when(F.exists(found, is_wanted), wanted).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

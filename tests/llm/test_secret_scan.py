@@ -53,6 +53,17 @@ def test_the_models_add_random_strings_and_leave_identifiers(spark, model):
     assert found.count([("random", 2, 34)]) >= 0.97 * len(keys)
 
 
+def test_short_keys_need_no_keyword_and_short_identifiers_stay(spark, model):
+    # The keys are made up for the test.
+    keys = ["q7Zk2xV9mB4wT8j"[:length] for length in range(8, 16)]
+    names = "strength McDonald COVID-19 1920x1080 sha256sum python3-dev B2B H2SO4"
+    texts = [f"{names} {key} {names}" for key in keys]
+    start = len(names) + 1
+    assert spans_by_row(spark, model, texts) == [[("random", start, start + len(key))] for key in keys]
+    redacted = redact_secrets(documents(spark, [*enumerate(texts)]), model)
+    assert {row.text for row in redacted.collect()} == {f"{names} [SECRET] {names}"}
+
+
 def test_the_models_follow_their_labelled_samples(spark):
     rows = [("abababab", True), ("aaaabbbb", False), (None, True), ("ab", None), ("", False), ("a b é", False)]
     model = fit_secret_model(spark.createDataFrame(rows * 50, "text string, is_random boolean"))
