@@ -30,20 +30,25 @@ _DOCUMENT_PADDING, _BENCHMARK_PADDING = 0, 1
 class OverlapRule:
     """An overlap is a stretch of up to ``window`` aligned words of which ``min_matches`` agree.
 
-    A benchmark item with fewer than ``min_matches`` words must occur whole. One that is shorter than the mask
-    without zeros is no evidence of anything, and is not looked for. The masks are checked to be lossless:
-    wherever the replaced words of a window lie, some mask fits between them.
+    A benchmark item of up to ``min_matches`` words may have one replaced if it has ``min_edited_words``, and must
+    otherwise occur whole. One with fewer than ``min_item_words`` is a phrase that any text may have, and is not
+    looked for; set that to 1 to find every item. The masks are checked to be lossless: wherever the replaced words
+    of a window lie, some mask fits between them.
     """
 
     window: int = 13
     min_matches: int = 10
     masks: tuple[str, ...] = ("111111", "11110011", "101010111", "1101001011", "110010001011")
+    min_edited_words: int = 8
+    min_item_words: int = 5
 
     def __post_init__(self):
         if not 0 < self.min_matches <= self.window <= 31:
             raise ValueError("a window has 1 to 31 words, and min_matches of them must agree")
         if not all(mask.strip("0") == mask and 0 < len(mask) <= self.window for mask in self.masks):
             raise ValueError("a mask starts and ends with a 1, and fits into the window")
+        if self.min_item_words < 1 or self.min_edited_words < 2:
+            raise ValueError("at least one word of an item must agree")
         placements = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
         for replaced in combinations([1 << place for place in range(self.window)], self.window - self.min_matches):
             if all(placement & sum(replaced) for placement in placements):
@@ -52,7 +57,21 @@ class OverlapRule:
     @property
     def lead(self) -> int:
         """How many words before a seed a window that contains it can start."""
-        return self.window - min(map(len, self.masks))
+        in_short_items = [n - len(mask) for n in range(self.min_matches + 1) for mask in self.masks_for(n)]
+        return max([self.window - min(map(len, self.masks)), *in_short_items])
+
+    def n_needed(self, n_words: int) -> int:
+        """How many words must agree in an overlap with an item of ``n_words``."""
+        may_differ = n_words >= self.min_edited_words and self.min_matches < self.window
+        return min(n_words - may_differ, self.min_matches)
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Lossless masks for an item of ``n_words``. One replaced word leaves half of a short item intact."""
+        if n_words > self.min_matches:
+            return self.masks
+        if n_words < min(self.min_item_words, self.min_matches):
+            return ()
+        return ("1" * (n_words if self.n_needed(n_words) == n_words else n_words // 2),)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -88,10 +107,12 @@ def _find(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame
     """``(owner, item_id, overlaps)`` for the ``document_key`` of each contaminated document."""
     with corpus_steps(docs.sparkSession) as keep:
         items = _seeds(benchmark, F.col("item_id"), rule, _BENCHMARK_PADDING)
-        items = items.groupBy("seed", F.col("context").alias("expected"), F.col("n_words").alias("n_needed"))
+        items = items.groupBy("seed", "mask", F.col("context").alias("expected"), "n_needed")
         items = materialize(items.agg(F.min("owner").alias("item_id")), "benchmark-seeds")
+        masks = [f"{row.mask:b}" for row in items.select("mask").distinct().collect()]
+        seeds = _seeds(docs, document_key(), rule, _DOCUMENT_PADDING, masks, _bloom_filter(items))
         # The stored side ends in no aggregation, so adaptive execution can split a seed that many documents share.
-        hits = _seeds(docs, document_key(), rule, _DOCUMENT_PADDING, _bloom_filter(items)).join(items, "seed")
+        hits = seeds.drop("mask", "n_needed").join(items, "seed")
         overlaps = _verified(hits, rule).groupBy("owner")
         merged = merge_spans(F.sort_array(F.col("overlaps"))).alias("overlaps")
         overlaps = overlaps.agg(F.min("item_id").alias("item_id"), F.collect_set("overlap").alias("overlaps"))
@@ -130,40 +151,56 @@ def _may_be_in(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 
 def _seeds(
-    texts: DataFrame, owner: Column, rule: OverlapRule, padding: int, bloom: np.ndarray | None = None
+    texts: DataFrame,
+    owner: Column,
+    rule: OverlapRule,
+    padding: int,
+    masks: list[str] | None = None,
+    bloom: np.ndarray | None = None,
 ) -> DataFrame:
     """Every seed, or those that pass ``bloom``, with its word position and 32-bit hashes of the words around it.
 
-    ``n_words`` is the length of its text, up to ``min_matches``.
+    Without ``masks``, each text gets those for an item of its length. ``n_needed`` is that of such an item.
     """
     owned = texts.select(owner.alias("owner"), whole_text().alias("text"))
-    schema = f"owner {dict(owned.dtypes)['owner']}, seed long, position int, n_words int, context array<int>"
-    return owned.mapInArrow(partial(_hash_seeds, rule, padding, bloom), schema)
+    schema = f"owner {dict(owned.dtypes)['owner']}, seed long, mask int, position int, n_needed int, context array<int>"
+    return owned.mapInArrow(partial(_hash_seeds, rule, padding, masks, bloom), schema)
 
 
 def _hash_seeds(
-    rule: OverlapRule, padding: int, bloom: np.ndarray | None, batches: Iterable[pa.RecordBatch]
+    rule: OverlapRule,
+    padding: int,
+    masks: list[str] | None,
+    bloom: np.ndarray | None,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     around = np.arange(-rule.lead, rule.window)
+    # The last length stands for all longer ones.
+    lengths = range(rule.min_matches + 2)
+    n_needed = np.array([rule.n_needed(length) for length in lengths], np.int32)
+    masks_by_length = [rule.masks_for(length) if masks is None else masks for length in lengths]
     for batch in small_batches(batches):
         terms = Terms(batch["text"])
-        text_of = owners(terms.bounds)
+        text_of, n_words = owners(terms.bounds), np.minimum(np.diff(terms.bounds), lengths[-1])
         origins = terms.bounds + rule.window * np.arange(1, len(batch) + 2)
         line = np.full(origins[-1], padding, np.uint64)
         line[np.arange(len(text_of)) + rule.window * (text_of + 1)] = terms.hashes()
-        for number, mask in enumerate(rule.masks):
+        for mask in sorted(set().union(*masks_by_length)):
             columns = [line[at : at - rule.window] for at, digit in enumerate(mask) if digit == "1"]
-            seeds = combine(number, *columns)
+            seeds = combine(int(mask, 2), *columns)
             places = np.arange(len(seeds)) if bloom is None else _may_be_in(bloom, seeds)
             places = places[(columns[0][places] != padding) & (columns[-1][places] != padding)]
             texts = np.searchsorted(origins, places, side="right") - 1
+            is_used = np.array([mask in own for own in masks_by_length])[n_words[texts]]
+            places, texts = places[is_used], texts[is_used]
             contexts = line[places[:, np.newaxis] + around].astype(np.int32)
             yield pa.record_batch(
                 {
                     "owner": batch["owner"].take(texts),
                     "seed": seeds[places].view(np.int64),
+                    "mask": np.full(len(places), int(mask, 2), np.int32),
                     "position": (places - origins[texts]).astype(np.int32),
-                    "n_words": np.minimum(np.diff(terms.bounds)[texts], rule.min_matches).astype(np.int32),
+                    "n_needed": n_needed[n_words[texts]],
                     "context": pa.ListArray.from_arrays(np.arange(len(places) + 1) * len(around), contexts.ravel()),
                 }
             )

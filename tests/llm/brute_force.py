@@ -95,14 +95,14 @@ class NgramModel:
         )
 
 
-def overlapping_places(text, item, window=13, min_matches=10, shortest_item=6):
+def overlapping_places(text, item, window=13, min_matches=10, shortest_item=5, shortest_edited=8):
     """The word positions of ``text`` in an overlap with ``item``, by trying every alignment and window."""
     words, expected, places = terms_of(text), terms_of(item), set()
     for shift in range(-len(expected), len(words)) if len(expected) >= shortest_item else []:
         agreeing = [at for at, word in enumerate(expected, shift) if 0 <= at < len(words) and words[at] == word]
         for first in agreeing:
             inside = [at for at in agreeing if first <= at < first + window]
-            if len(inside) >= min(min_matches, len(expected)):
+            if len(inside) >= min(min_matches, len(expected) - (len(expected) >= shortest_edited)):
                 places.update(range(first, inside[-1] + 1))
     return places
 

@@ -41,6 +41,18 @@ def test_any_three_replaced_words_are_tolerated_and_no_four(spark):
     assert sorted(verdicts.collect()) == [(3, True, 286), (4, False, 715)]
 
 
+@pytest.mark.parametrize(("rule", "shortest"), [(OverlapRule(), 5), (OverlapRule(min_item_words=1), 1)])
+def test_short_items_are_found_whole_and_from_eight_words_with_any_one_replaced(spark, rule, shortest):
+    items = {n_words: " ".join(f"item{n_words}word{at}" for at in range(n_words)) for n_words in range(1, 12)}
+    edits = [(n, places) for n in items for n_replaced in range(3) for places in combinations(range(n), n_replaced)]
+    rows = [(at, f"before {with_words_replaced(items[n], places)} after") for at, (n, places) in enumerate(edits)]
+    found = sorted(benchmark_overlaps(documents(spark, rows), benchmark_of(spark, items.items()), rule).collect())
+    for row, (n, places) in zip(found, edits, strict=True):
+        kept = [at + 1 for at in range(n) if at not in places]
+        is_leak = n >= shortest and len(places) <= (n >= 8)
+        assert (row.item_id, row.overlaps) == ((n, [(kept[0], kept[-1] + 1)]) if is_leak else (None, []))
+
+
 def test_an_overlap_does_not_reach_across_documents_or_items(spark):
     words = prose("whole", 16).split()
     whole, halves = [(0, " ".join(words))], [(0, " ".join(words[:8])), (1, " ".join(words[8:]))]
