@@ -107,10 +107,11 @@ def randomness(token: Column, model: SecretModel) -> Column:
     return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + log_ratios[step])
 
 
-def secrets_in(text: Column, model: SecretModel, min_bits: float = 12.0) -> Column:
+def secrets_in(text: Column, model: SecretModel, min_bits: float = 12.0, whole_matches: bool = False) -> Column:
     """The ``(kind, start, end)`` spans of a text in code points, by start and then in the order of ``KINDS``.
 
     Each kind's matches are the leftmost that don't overlap. Spans of different kinds may overlap or coincide.
+    An assignment's span is its value. With ``whole_matches`` it starts at the keyword instead.
     """
 
     def value_length(match: Column) -> Column:
@@ -118,7 +119,8 @@ def secrets_in(text: Column, model: SecretModel, min_bits: float = 12.0) -> Colu
 
     def spans_of(kind: str, matches: Column) -> Column:
         def ranked(match: Column) -> Column:
-            start = match["end"] - (value_length(match) if kind == ASSIGN else F.length(match["text"]))
+            is_value_only = kind == ASSIGN and not whole_matches
+            start = match["end"] - (value_length(match) if is_value_only else F.length(match["text"]))
             found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), match["end"].alias("end"))
             return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), found.alias("span"))
 
@@ -133,13 +135,13 @@ def secrets_in(text: Column, model: SecretModel, min_bits: float = 12.0) -> Colu
     return bind(whole_text(text), scan)
 
 
-def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 12.0) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 12.0, whole_matches: bool = False) -> DataFrame:
     """``(doc_id, secrets)`` for each row, with the spans that ``secrets_in`` finds in its whole text.
 
     A null or empty text has none. Ids may be null or repeat, an empty table gives no rows, and other columns
     are ignored.
     """
-    return docs.select("doc_id", once(secrets_in(F.col("text"), model, min_bits)).alias("secrets"))
+    return docs.select("doc_id", once(secrets_in(F.col("text"), model, min_bits, whole_matches)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, min_bits: float = 12.0, mark: str = "[SECRET]") -> DataFrame:

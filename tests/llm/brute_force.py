@@ -143,10 +143,11 @@ def jaccard(left, right):
     return len(left & right) / len(left | right)
 
 
-def pattern_secrets(text):
+def pattern_secrets(text, whole_matches=False):
     text = text or ""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 6]
+    assignments = [match for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span(0 if whole_matches else 2)) for match in assignments]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

@@ -95,7 +95,7 @@ def test_toxicity_scores_hold_on_unseen_labels(spark, sample, docs):
 
 def test_secret_findings(spark, sample, docs):
     for doc_id, row in by_id(queries.secret_findings(spark, sample), docs).items():
-        spans = brute_force.pattern_secrets(docs[doc_id]["text"])
+        spans = brute_force.pattern_secrets(docs[doc_id]["text"], whole_matches=True)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
@@ -103,6 +103,23 @@ def test_secret_findings(spark, sample, docs):
         assert listed or not row.spans
 
 
+def test_secret_findings_report_an_assignment_from_its_keyword(spark, tmp_path):
+    # The passwords and keys are made up for the test.
+    cases = [
+        ("\U0001f600 PassWord: hunter, passwd=short", (1, 0, 0), "assign:2:18"),
+        (f'token = "{"0a" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33"),
+        (f"{'0' * 23}api_key=AKIA{'Z' * 16}", (1, 1, 1), "hex:0:24,assign:23:51,access:31:51"),
+        (None, (0, 0, 0), ""),
+    ]
+    table = pa.table({"doc_id": range(len(cases)), "text": [text for text, _, _ in cases]})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, (_, counts, listed) in zip(rows, cases, strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == counts
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+
+
 def test_language_model_scores(spark, sample, docs):
     model = brute_force.NgramModel([row["text"] for doc_id, row in docs.items() if fold_of(doc_id, 7) != 2], 3, 500)
     found = by_id(queries.language_model_scores(spark, sample), docs)
