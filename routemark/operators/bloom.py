@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routemark.functions.columns import filled
+from routemark.operators.skew import skew_join
+from routemark.session import fits_broadcast
+
 # The filter is a table of at most this many 64-bit words, whatever the number of keys.
 N_WORDS = 1 << 22
 
@@ -27,3 +31,14 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[
     """The rows that may equal one of ``keys`` in the columns ``on``, and the rows that surely don't."""
     judged = with_may_match(rows, keys, on)
     return judged.where("may_match").drop("may_match"), judged.where("NOT may_match").drop("may_match")
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A left or inner ``skew_join`` that shuffles only the rows that may have a partner. It reads ``table`` twice."""
+    if fits_broadcast(table):
+        return rows.join(table, list(on), how)
+    judged, may_match = with_may_match(rows, table, on), F.col("may_match") & filled(*on)
+    met = skew_join(judged.where(may_match).drop("may_match"), table, on, how)
+    if how == "inner":
+        return met
+    return met.unionByName(judged.where(~may_match).drop("may_match"), allowMissingColumns=True)

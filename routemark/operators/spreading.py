@@ -11,6 +11,9 @@ Three things keep the iteration short and light:
 * Dead ends are cut off, and unbranched chains, such as redirects, shrink to single links by pointer jumping.
   That makes new dead ends and chains, so a tree of any depth takes polylogarithmically many passes.
 * Every pass aggregates and joins by node, so the events of a busy key are never paired.
+
+The log itself hardly moves. Labels are worked out for each key, and for single events only where their request links
+them to a label or to another key. Events that no label can reach bypass the joins.
 """
 
 from functools import reduce
@@ -19,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routemark.functions.columns import differs, filled, is_labelled, is_pending
-from routemark.operators.labelling import apply_labels
-from routemark.operators.skew import skew_join
+from routemark.operators.bloom import sparse_join, split_by_keys
+from routemark.operators.skew import even_join, skew_join
 from routemark.schemas import KEY, PRIMARY_KEY
-from routemark.session import Tally, materialize, materialize_counting, release, scratch_space
+from routemark.session import Tally, fits_broadcast, materialize, materialize_counting, release, scratch_space
 
 # The graph is shrunk once more while that takes away over this share of its nodes.
 _WORTHWHILE_SHARE = 0.05
@@ -34,22 +37,37 @@ def spread_labels(events: DataFrame) -> DataFrame:
     Adds ``hops``: 0 for a stored label, the distance for a new one, and null where none arrived.
     """
     pending = events.where(is_pending()).select(*PRIMARY_KEY, *KEY)
-    linked = materialize(skew_join(pending, _linking_requests(events), ["audit_id"], "inner"), "linked")
+    requests = materialize(_linking_requests(events), "requests")
+    linked = materialize(sparse_join(pending, requests, ["audit_id"], "inner"), "linked")
     beside_label, on_bridge = linked.where(is_labelled()), linked.where(is_pending())
 
-    stored = events.where(is_labelled()).select(_key_node(), _reach(0))
-    sources = materialize(_best(stored.union(beside_label.select(_key_node(), _reach(1))), "node"), "sources")
+    sources = materialize(_source_keys(events, beside_label), "sources")
     reached = _cross_bridges(on_bridge, sources)
+    reached_keys = sources.union(reached.where(F.size("node") == len(KEY)))
 
     def offers(rows: DataFrame, node: Column, reaches: DataFrame) -> DataFrame:
         met = skew_join(rows.select(*PRIMARY_KEY, node), reaches, ["node"], "inner")
         return met.select(*PRIMARY_KEY, _farther(F.lit(1)))
 
-    by_key = offers(pending, _key_node(), sources.union(reached))
     by_request = offers(on_bridge, _request_node(), reached).union(beside_label.select(*PRIMARY_KEY, _reach(1)))
-    found = _best(by_key.union(by_request), *PRIMARY_KEY).select(*PRIMARY_KEY, "reach.*")
-    spread = apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY)
-    return spread.withColumn("hops", F.coalesce("hops", F.when(is_labelled(), 0)).cast("int"))
+    by_event = _best(offers(linked, _key_node(), reached_keys).union(by_request), *PRIMARY_KEY)
+    by_key = reached_keys.select("node", _farther(F.lit(1)))
+    return _apply_reaches(events, materialize(by_event, "event-labels"), materialize(by_key, "key-labels"))
+
+
+def _apply_reaches(events: DataFrame, by_event: DataFrame, by_key: DataFrame) -> DataFrame:
+    """Give each pending event its own reach, or else that of its key. One without a primary key stays pending."""
+    by_event, by_key = by_event.toDF(*PRIMARY_KEY, "_by_event"), by_key.toDF("_node", "_by_key")
+    rows = events.withColumn("_node", F.when(is_pending() & filled(*PRIMARY_KEY), _key_node()))
+    if fits_broadcast(by_event):
+        met = even_join(sparse_join(rows, by_key, ["_node"]), by_event, PRIMARY_KEY)
+    else:
+        linked, others = split_by_keys(rows, by_event, PRIMARY_KEY)
+        met = even_join(skew_join(linked, by_key, ["_node"]), by_event, PRIMARY_KEY)
+        met = met.unionByName(sparse_join(others, by_key, ["_node"]), allowMissingColumns=True)
+    reach = F.when(is_labelled(), _reach(0)).otherwise(F.coalesce("_by_event", "_by_key"))
+    spread = met.withColumns({"op_id": reach["op_id"], "hops": reach["hops"].cast("int")})
+    return spread.select(*events.columns, "hops")
 
 
 def _key_node() -> Column:
@@ -82,6 +100,14 @@ def _linking_requests(events: DataFrame) -> DataFrame:
     return requests.where(is_linking).select("audit_id", "op_id")
 
 
+def _source_keys(events: DataFrame, beside_label: DataFrame) -> DataFrame:
+    """The reach of each pending key that has a stored label, or an event whose request has one."""
+    own = events.select(_key_node(), F.when(is_labelled(), _reach(0)).alias("reach"), is_pending().alias("is_pending"))
+    offers = own.union(beside_label.select(_key_node(), _reach(1), F.lit(True)))
+    keys = offers.groupBy("node").agg(F.min("reach").alias("reach"), F.bool_or("is_pending").alias("is_pending"))
+    return keys.where(F.col("is_pending") & filled("reach")).select("node", "reach")
+
+
 def _cross_bridges(on_bridge: DataFrame, sources: DataFrame) -> DataFrame:
     """The reach of each bridge, and of each key of a bridge, that is no source but is connected to one."""
     edges = on_bridge.select(_request_node(), F.array(*KEY).alias("neighbour")).distinct()

@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 
 from routemark.operators import spreading
 from routemark.operators.components import connected_components
 from routemark.operators.spreading import spread_labels
-from tests.helpers import event, event_frame
+from tests.helpers import bag, event, event_frame, session_setting
 
 
 def spread_hop_by_hop(rows):
@@ -37,6 +38,15 @@ def redirects(first_number, uris):
     return [event(number, "get", uri, stage=stage) for number, ends in hops for stage, uri in zip("ab", ends)]
 
 
+def rows_shuffled_with(column, plan):
+    """How many rows with ``column`` went through the shuffles of a plan that has run."""
+    children = plan.children()
+    n_rows = sum(rows_shuffled_with(column, children.apply(at)) for at in range(children.size()))
+    if plan.nodeName() == "Exchange" and column in plan.schema().fieldNames():
+        n_rows += plan.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows
+
+
 def test_spreading_over_a_random_log(spark, no_broadcast):
     rng = random.Random(5)
     rows = [
@@ -74,6 +84,33 @@ def test_a_chain_of_junctions_takes_few_passes(spark, monkeypatch):
     assert len(passes) < 30
 
 
+def test_spreading_does_not_shuffle_the_payloads_of_unreached_events(spark, no_broadcast):
+    rows = [event(0, "get", "/a", "z"), event(1, "get", "/a"), event(2, "get", "/b"), *redirects(3, ["/a", "/b"])]
+    rows += [event(number, "get", f"/unreached/{number}") for number in range(10, 510)]
+    spread = spread_labels(event_frame(spark, rows))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = {(row.audit_id, row.stage): (row.op_id, row.hops) for row in spread.collect()}
+    assert found == spread_hop_by_hop(rows)
+    assert 4 <= rows_shuffled_with("requestspec", spread._jdf.queryExecution().executedPlan()) <= 8
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_spreading_keeps_repeats_nulls_and_payloads(spark, broadcast_limit):
+    cases = [
+        (event(0, "get", "/a", ""), "", 0),
+        *[(event(1, "get", "/a", requestspec='{"replicas": 2}'), "", 1)] * 2,
+        *[(event(2, "get", "/a", stage="a"), "", 1), (event(2, None, "/b", stage="b"), "", 2)] * 2,
+        (event(3, None, "/b"), "", 3),
+        (event(4, "/b", None), None, None),
+        (event(5, "get", "/a", stage=None), None, None),
+        (event(6, "get", "/a", audit_id=None), None, None),
+        (event(7, "get", "/a", "z", audit_id=None), "z", 0),
+    ]
+    expected = [(*(row | {"op_id": label}).values(), hops) for row, label, hops in cases]
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        assert bag(spread_labels(event_frame(spark, [row for row, _, _ in cases]))) == Counter(expected)
+
+
 def test_components_of_shuffled_chains(spark):
     nodes = random.Random(1).sample(range(1000), 60)
     chains = [nodes[:45], nodes[45:58], nodes[58:]]
