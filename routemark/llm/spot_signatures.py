op4_document_fingerprints: shuffle only what can decide the anchors

Symptom: Fingerprinting 0.51 GB of text shuffled 1,155 MB, 2.27 times the input.
Evidence: Choosing the anchors moved 467 MB of whole vocabularies to drop copies and 316 MB of counts of mostly rare words; pairing the texts takes the other 372 MB.
Fix: A Bloom filter of bounded size lets texts without a copy bypass the distinct, and batches report only their leading words, with a recount wherever the bounds don't prove the ranking. The anchors are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 799 -> 862 s, shuffle 1.26 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 2.25 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 4710 -> 4338 s, shuffle 11.57 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 18.33 -> 22.43 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 273 -> 103 MB; with hot keys, at 0.6 GB of input CPU 573 -> 538 s, shuffle 0.43 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.70 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -22,9 +22,10 @@ from routemark.llm.arrays import RollingHash, bounds_of, combine, mix, number_di
 from routemark.llm.frames import corpus_steps
 from routemark.llm.groups import with_component_ids, with_roots
 from routemark.llm.text import Terms, folded_characters, keep_words, map_texts, split_words
+from routemark.operators.bloom import with_may_match
 from routemark.operators.components import connected_components
 from routemark.operators.skew import skew_join
-from routemark.session import materialize, release
+from routemark.session import materialize, materialize_counting, release
 
 # Bounds that prune are eased by this much, so that rounding can't lose a pair that is just at the threshold.
 _SLACK = 1e-9
@@ -32,6 +33,11 @@ _SLACK = 1e-9
 _WORDS_PER_ANCHOR = 8
 # Among the texts with few anchors, a word is common if this share of them contain it.
 _MIN_SHARE_OF_TEXTS = 0.01
+# A batch of texts puts forward at most so many words, and so does the corpus. This changes the cost, not the anchors.
+_MAX_LEADERS = 4096
+# The Bloom filter that tells which texts may have a copy holds 4 MB of bits at most.
+_FILTER_WORDS = 1 << 19
+_WORD_COUNTS = "word string, n_texts long, n_uses long"
 
 
 @dataclass(frozen=True)
@@ -60,15 +66,15 @@ def common_words(docs: DataFrame, n_words: int = 64) -> tuple[str, ...]:
     """
     described = map_texts(_vocabularies, "text", "struct<words: string, counts: array<int>>")
     with corpus_steps(docs.sparkSession):
-        distinct = docs.select(once(described).alias("own")).select("own.*").distinct()
-        lacking = materialize(distinct.withColumn("n_anchors", F.lit(0).cast("long")), "vocabularies")
+        distinct = _without_copies(docs.select(once(described).alias("own")).select("own.*"))
+        lacking = distinct.withColumn("n_anchors", F.lit(0).cast("long"))
         anchors, n_lacking, min_texts = (), lacking.count(), 1
         while n_lacking >= min_texts and (added := _commonest(lacking, n_words, min_texts)):
             anchors += added
             earlier, n_earlier = lacking, n_lacking
-            lacking = materialize(earlier.mapInArrow(partial(_still_lacking, added), earlier.schema), "vocabularies")
+            remaining = earlier.mapInArrow(partial(_still_lacking, added), earlier.schema)
+            lacking, n_lacking = materialize_counting(remaining, "vocabularies", F.lit(True))
             release(earlier)
-            n_lacking = lacking.count()
             if n_earlier - n_lacking < min_texts:
                 break
             min_texts = max(2, _MIN_SHARE_OF_TEXTS * n_lacking)
@@ -143,19 +149,70 @@ def _vocabularies(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([distinct, counts], ["words", "counts"])
 
 
+def _without_copies(vocabularies: DataFrame) -> DataFrame:
+    """The distinct vocabularies. Only those whose hash may occur twice are shuffled, and compared in full."""
+    hashed = materialize(vocabularies.withColumn("hash", F.xxhash64("words", "counts")), "vocabularies")
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
+    judged = with_may_match(hashed, repeated, ["hash"], _FILTER_WORDS)
+    folded = materialize(judged.where("may_match").select("words", "counts").distinct(), "folded-copies")
+    return judged.where("NOT may_match").select("words", "counts").unionByName(folded)
+
+
 def _commonest(vocabularies: DataFrame, n_words: int, min_texts: float) -> tuple[str, ...]:
-    counts = vocabularies.mapInArrow(_count_words, "word string, n_texts long, n_uses long").groupBy("word")
-    totals = counts.agg(F.sum("n_texts").alias("n_texts"), F.sum("n_uses").alias("n_uses"))
-    ranked = totals.where(F.col("n_texts") >= min_texts).orderBy(F.desc("n_texts"), F.desc("n_uses"), "word")
-    return tuple(row.word for row in ranked.take(n_words))
+    """The exact ranking, for which the long tail of rare words is shuffled only if no words stand out.
+
+    A word is in at least the texts that batches report for it, and in at most its leads plus the floors of all
+    batches. It is out if even that is under ``min_texts``, or under what ``n_words`` others are known to have.
+    The words that stay in are counted again, unless their two bounds agree.
+    """
+    reported = _word_totals(vocabularies.mapInArrow(_count_leaders, f"{_WORD_COUNTS}, lead long"))
+    floors, *leaders = reported.orderBy(F.col("word").isNotNull(), F.desc("lead")).take(1 + _MAX_LEADERS)
+    known = sorted((row.n_texts for row in leaders), reverse=True)
+    needed_lead = max([min_texts, *known[n_words - 1 : n_words]]) - floors.n_texts
+    unlisted_lead = leaders[-1].lead if len(leaders) == _MAX_LEADERS else 0
+    if unlisted_lead >= needed_lead:
+        return _recounted(vocabularies, n_words, min_texts)
+    contenders = [row for row in leaders if row.lead >= needed_lead]
+    if any(row.n_texts < row.lead + floors.n_texts for row in contenders):
+        return _recounted(vocabularies, n_words, min_texts, only=[row.word for row in contenders])
+    ranked = sorted(contenders, key=lambda row: (-row.n_texts, -row.n_uses, row.word))
+    return tuple(row.word for row in ranked[:n_words])
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        encoded = split_words(batch["words"]).values.dictionary_encode()
-        numbers = encoded.indices.to_numpy()
-        n_uses = np.bincount(numbers, batch["counts"].flatten().to_numpy()).astype(np.int64)
-        yield pa.record_batch({"word": encoded.dictionary, "n_texts": np.bincount(numbers), "n_uses": n_uses})
+def _recounted(
+    vocabularies: DataFrame, n_words: int, min_texts: float, only: list[str] | None = None
+) -> tuple[str, ...]:
+    counts = vocabularies.mapInArrow(lambda batches: (_count_words(batch, only) for batch in batches), _WORD_COUNTS)
+    common = _word_totals(counts).where(F.col("n_texts") >= min_texts)
+    return tuple(row.word for row in common.orderBy(F.desc("n_texts"), F.desc("n_uses"), "word").take(n_words))
+
+
+def _word_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(*[F.sum(name).alias(name) for name in counts.columns if name != "word"])
+
+
+def _count_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each batch's commonest words, with their ``lead`` over its floor.
+
+    The floor is the most texts that any other word is in. It is reported as the ``n_texts`` of a null word.
+    """
+    for counts in map(_count_words, batches):
+        n_texts = counts["n_texts"].to_numpy()
+        floor = np.sort(n_texts)[:-_MAX_LEADERS].max(initial=0)
+        leaders = counts.append_column("lead", pa.array(n_texts - floor)).filter(n_texts > floor)
+        yield leaders
+        yield pa.RecordBatch.from_pylist([{"word": None, "n_texts": floor}], leaders.schema)
+
+
+def _count_words(batch: pa.RecordBatch, only: list[str] | None = None) -> pa.RecordBatch:
+    words, counts = split_words(batch["words"]).values, batch["counts"].flatten()
+    if only is not None:
+        is_wanted = pc.is_in(words, pa.array(only))
+        words, counts = words.filter(is_wanted), counts.filter(is_wanted)
+    encoded = words.dictionary_encode()
+    numbers = encoded.indices.to_numpy()
+    n_uses = np.bincount(numbers, counts.to_numpy()).astype(np.int64)
+    return pa.record_batch({"word": encoded.dictionary, "n_texts": np.bincount(numbers), "n_uses": n_uses})
 
 
 def _still_lacking(added: tuple[str, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

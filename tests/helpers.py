@@ -1,5 +1,6 @@
 """Build small tables, and compare results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -96,3 +97,20 @@ def session_setting(spark, name, value):
         yield
     finally:
         spark.conf.set(name, earlier)
+
+
+@contextmanager
+def work_done(spark):
+    """Once the block ends, the ``rows_read`` and ``bytes_shuffled`` of its stages, and how many were ``scans``."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    for stage in map(scheduler.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        rows_read = stage.inputRecords()
+        totals.update(rows_read=rows_read, scans=int(rows_read > 0), bytes_shuffled=stage.shuffleWriteBytes())

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from routemark.llm import spot_signatures
 from routemark.llm.spot_signatures import Spots, common_words, fingerprint_documents, likeness, matching_groups
+from tests.helpers import work_done
 from tests.llm import brute_force
 from tests.llm.corpus import COMMON_WORDS, LONG_TEXT, ODD_ROWS, documents, in_order, prose, with_words_replaced
 
@@ -35,6 +37,34 @@ def test_every_language_gets_anchors_beside_a_large_group_of_near_copies(spark):
     assert anchors[4:] == tuple(f"{lang}{at}" for lang in n_texts for at in range(4))
 
 
+def test_neither_texts_without_a_copy_nor_rare_words_are_shuffled_for_the_anchors(spark):
+    texts = [" ".join(f"the rare{number}x{at}" for at in range(100)) for number in range(600)]
+    docs = documents(spark, [*enumerate(texts + texts[:10])]).checkpoint()
+    with work_done(spark) as work:
+        assert common_words(docs, 1) == ("the",)
+    assert 0 < work["bytes_shuffled"] < sum(map(len, texts)) / 20
+
+
+@pytest.mark.parametrize(("max_leaders", "filter_words"), [(1, 1), (8, 4), (20, 1 << 19), (4096, 1 << 19)])
+def test_anchors_are_exact_with_few_leaders_or_a_full_filter(spark, monkeypatch, max_leaders, filter_words):
+    monkeypatch.setattr(spot_signatures, "_MAX_LEADERS", max_leaders)
+    monkeypatch.setattr(spot_signatures, "_FILTER_WORDS", filter_words)
+    rng, weights = random.Random(0), [1 / rank**2 for rank in range(1, 201)]
+    topics = [[f"w{(rank + shift) % 200}" for rank in range(200)] for shift in (0, 1, -6)]
+    texts = [" ".join(["the"] * 5 + rng.choices(words, weights, k=12)) for words in topics for _ in range(100)]
+    texts += [texts[-1]] * 200 + [texts[0].upper(), None, "", " ,"]
+    distinct = {tuple(Counter(text.lower().split()).items()) for text in texts[:-3]}
+    n_texts = Counter(word for own in distinct for word, _ in own)
+    n_uses = sum((Counter(dict(own)) for own in distinct), Counter())
+    expected = sorted(n_texts, key=lambda word: (-n_texts[word], -n_uses[word], word))[:6]
+    docs = spark.createDataFrame([(at % 7 or None, text) for at, text in enumerate(texts)], "doc_id long, text string")
+    assert common_words(docs, 6) == tuple(expected)
+
+
+def test_texts_without_words_give_no_anchors(spark):
+    assert common_words(documents(spark, [(1, None), (1, None), (None, ""), (2, " ?")])) == ()
+
+
 @pytest.mark.parametrize(("chain_length", "distance"), [(2, 1), (3, 2)])
 def test_fingerprints_share_what_the_signatures_share(spark, chain_length, distance):
     texts = [text for _, text in SHORT_ODD_ROWS] + [
