@@ -12,7 +12,7 @@ from routemark.operators.keys import least_labels, lookup_events, pending_keys,
 from routemark.operators.labelling import apply_labels
 from routemark.operators.matching import Catalog, count_rows
 from routemark.schemas import KEY, LABEL_COLUMNS, PRIMARY_KEY
-from routemark.session import materialize
+from routemark.session import materialize, materialize_split
 
 DEFAULT_BATCH_SIZE = 500
 REQUEST = ["audit_id"]
@@ -65,11 +65,12 @@ def backfill_then_propagate(events: DataFrame, catalog: Catalog) -> DataFrame:
     """
     narrow = events.select(*LABEL_COLUMNS)
     by_rule = _from_source(_request_labels(narrow, catalog), "request")
-    first_step = materialize(apply_labels(narrow.where(is_pending()), by_rule, REQUEST), "by-request")
-    donors = _from_source(least_labels(narrow.unionByName(first_step.drop("label_source"))), "donor")
-    found = _second_step(first_step, donors).where(is_labelled())
+    # Pending events have no label to lose, and overwriting spares the scan for labelled ones among them.
+    first_step = apply_labels(narrow.where(is_pending()), by_rule, REQUEST, overwrite=True)
+    ruled, rest = materialize_split(first_step, "by-request", is_labelled())
+    donors = _from_source(least_labels(narrow.unionByName(ruled.drop("label_source"))), "donor")
     # The labels were worked out on narrow rows, so the payloads move once at most.
-    return _with_source(apply_labels(events, materialize(found, "new-labels"), PRIMARY_KEY))
+    return _with_source(apply_labels(events, _second_step(ruled, rest, donors), PRIMARY_KEY))
 
 
 def requested_labels(events: DataFrame, catalog: Catalog, requests: DataFrame) -> DataFrame:
@@ -96,10 +97,11 @@ def _from_source(mapping: DataFrame, source: str) -> DataFrame:
     return mapping.withColumn("label_source", F.lit(source))
 
 
-def _second_step(first_step: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``(audit_id, stage, op_id, label_source)`` after ``mapping`` has filled what the first step left."""
-    rest = apply_labels(first_step.where(is_pending()).drop("label_source"), mapping)
-    return first_step.where(is_labelled()).unionByName(rest).select(*PRIMARY_KEY, "op_id", "label_source")
+def _second_step(ruled: DataFrame, rest: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``(audit_id, stage, op_id, label_source)`` of the ``ruled`` events, and the ``rest`` that ``mapping`` fills."""
+    columns = [*PRIMARY_KEY, "op_id", "label_source"]
+    filled = apply_labels(rest.drop("label_source"), mapping, overwrite=True).where(is_labelled())
+    return ruled.select(columns).unionByName(materialize(filled.select(columns), "by-donor"))
 
 
 def _with_source(events: DataFrame) -> DataFrame:

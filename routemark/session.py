@@ -87,6 +87,27 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     return _store(table, name, _folders_of_space.get())
 
 
+def materialize_split(table: DataFrame, name: str, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """``materialize`` in two parts: the rows that meet ``condition``, and the others.
+
+    Each part has its own files, so it is sized and read without the other.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark, name)
+    # While it has a writer to spare, a task writes both parts without sorting its rows.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        table.withColumn("_part", F.when(condition, "met").otherwise("rest")).write.parquet(folder, partitionBy="_part")
+    if (owner := _folders_of_space.get()) is not None:
+        owner.append(folder)
+
+    def read(path: str) -> DataFrame:
+        file_system, location = locate(spark, path)
+        reader = spark.read.schema(table.schema)
+        return reader.parquet(path) if file_system.exists(location) else reader.parquet()
+
+    return read(f"{folder}/_part=met"), read(f"{folder}/_part=rest")
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove the tables that are materialized inside the block when it ends.

@@ -1,3 +1,6 @@
+from collections import Counter
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,9 +8,9 @@ from routemark.operators import backfill, keys, labelling
 from routemark.operators.matching import Catalog
 from routemark.plans.classify import classify_requests
 from routemark.schemas import EVENT_COLUMNS
-from routemark.session import materialize
+from routemark.session import materialize, scratch_folder, scratch_space
 from tests import samples
-from tests.helpers import audit_id, bag, event_frame, labels, physical_plan, rule_frame
+from tests.helpers import audit_id, bag, event, event_frame, labels, physical_plan, rule, rule_frame, work_done
 
 UPDATES = {
     "classify": labelling.classify,
@@ -55,6 +58,41 @@ def test_a_batch_is_cut_before_repeats_are_removed(log, catalog):
     assert backfill.request_batch(events, catalog, 2).collect() == [(audit_id(1), "listPods")]
 
 
+def test_the_two_step_backfill_makes_no_needless_pass(spark, no_broadcast):
+    catalog = Catalog(rule_frame(spark, [rule("read", "get", "^/known")]))
+    rows = [event(at, "get", f"/known/{at}" if at % 10 else "/other", None if at else "hand") for at in range(200)]
+    events, scratch = materialize(event_frame(spark, rows).coalesce(1), "log"), Path(scratch_folder(spark, "x")).parent
+    before = set(scratch.iterdir())
+    with work_done(spark) as work, scratch_space(spark):
+        sources = bag(backfill.backfill_then_propagate(events, catalog).select("op_id", "label_source"))
+    assert sources == {("read", "request"): 180, ("hand", "donor"): 19, ("hand", "stored"): 1}
+    assert len(rows) <= work["rows_read"] < 8.5 * len(rows)
+    assert set(scratch.iterdir()) == before
+
+
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_the_two_step_backfill_on_null_keys_repeated_events_and_no_work(request, spark, joins):
+    if joins == "shuffled":
+        request.getfixturevalue("no_broadcast")
+    catalog = Catalog(rule_frame(spark, [rule("read", "get", "^/known")]))
+    cases = [
+        (event(1, "get", "/blank", ""), [("", "stored")]),
+        (event(2, "get", "/known"), [("read", "request")]),
+        (event(2, "get", "/moved", stage="Panic"), [("read", "request")]),
+        (event(2, None, None, stage="RequestReceived"), [("read", "request")]),
+        (event(3, "get", "/moved"), [("read", "donor")]),
+        (event(4, "get", "/blank"), [("", "donor")]),
+        (event(5, None, None), [(None, "none")]),
+        (event(6, "get", "/known", stage=None), [(None, "none")]),
+        (event(7, "get", "/known", audit_id=None), [(None, "none")]),
+        *[(event(8, "get", "/known"), [("read", "request")] * 2)] * 2,
+    ]
+    for some in (cases, cases[:2], cases[:1], []):
+        updated = backfill.backfill_then_propagate(event_frame(spark, [row for row, _ in some]), catalog)
+        expected = Counter((row["audit_id"], row["stage"], *outcome) for row, outcomes in some for outcome in outcomes)
+        assert bag(updated.select("audit_id", "stage", "op_id", "label_source")) == expected
+
+
 def test_a_chosen_request_prefers_a_donor_and_other_requests_stay(spark, log, catalog, destination):
     chosen = spark.createDataFrame([(audit_id(12).upper(),), (audit_id(17),), (None,)], "audit_id string")
     expected = samples.expected_labels("stored") | {
