@@ -13,7 +13,7 @@ from routemark.operators.matching import Catalog
 from routemark.plans.cloning import CLONED_TABLES, clone_tables
 from routemark.plans.relabel import Relabelled, relabel, replay_script, sound_script_labels
 from routemark.schemas import EVENTS, LABEL_COLUMNS
-from routemark.session import materialize, release, scratch_space
+from routemark.session import materialize, release, scratch_space, session_settings
 from routemark.sources.scripts import read_exported_script, write_script
 from routemark.sources.snapshots import Snapshots
 
@@ -22,20 +22,27 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Exported:
-    """The folder of a written script, and the table that describes its content."""
+    """The folder of a written script, and the table that describes its content, unless that was declined."""
 
     path: str
-    content: DataFrame
+    content: DataFrame | None
 
 
-def export_labels(events: DataFrame, destination: str, size: int = KEYS_PER_STATEMENT) -> Exported:
+def export_labels(
+    events: DataFrame, destination: str, size: int = KEYS_PER_STATEMENT, with_content: bool = True
+) -> Exported:
     """Publish all stored labels as a script, in place of any earlier one. Its content is the statements."""
-    with scratch_space(events.sparkSession) as keep:
+    output = Snapshots(events.sparkSession, destination)
+    with scratch_space(output.spark) as keep:
+        statements = update_statements(events, size)
+        if not with_content:
+            # Statements are far larger than their shuffled keys, so partitions merged by that size would be too big.
+            with session_settings(output.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+                return Exported(write_script(statements, output), None)
         # Unlike a stored table, the cache keeps the statements in the order of the script.
-        statements = update_statements(events, size).persist()
+        statements.persist()
         try:
-            path = write_script(statements, Snapshots(events.sparkSession, destination))
-            return Exported(path, keep(statements, "statements"))
+            return Exported(write_script(statements, output), keep(statements, "statements"))
         finally:
             statements.unpersist()
 
@@ -85,5 +92,6 @@ def clone_classify_restore(
         relabel((stages / "audit_events").read(EVENTS), classify, catalog, destination=(stages / "classified").folder)
     with scratch_space(spark):
         if is_due("script"):
-            export_labels((stages / "classified").read(EVENTS), (stages / "script").folder)
+            # The replay reads the written files, so it needs no table of their content.
+            export_labels((stages / "classified").read(EVENTS), (stages / "script").folder, KEYS_PER_STATEMENT, False)
         return replay_script(origin, read_exported_script(spark, (stages / "script").current()), destination, trace)

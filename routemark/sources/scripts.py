@@ -1,12 +1,11 @@
 """Update scripts as folders of text files, which replay in the order of their names."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routemark.functions.statements import count_quotes
 from routemark.operators.skew import number_blocks
+from routemark.session import materialize
 from routemark.sources.snapshots import Snapshots
 from routemark.sources.text import read_placed_lines
 
@@ -24,25 +23,40 @@ def read_script(spark: SparkSession, path: str) -> DataFrame:
 def read_exported_script(spark: SparkSession, path: str) -> DataFrame:
     """``read_script`` for an undamaged export, where a line break inside a value continues the statement.
 
-    A line starts a statement if an even number of quotes comes before it in its file.
+    A line starts a statement if an even number of quotes comes before it in its file. The statements are stored,
+    since a replay reads them for its labels and again for its quarantine.
     """
-    added = {"split": F.col("_block"), "n_quotes": count_quotes(F.col("line"))}
-    lines = read_placed_lines(spark, path).withColumns(added)
-    lines = _with_running(number_blocks(lines, [], "line_id"), "n_quotes", F.sum)
-    starts_statement = (F.zeroifnull("before_split") + F.col("in_split") - F.col("n_quotes")) % 2 == 0
-    starts = lines.withColumn("start", F.when(starts_statement, F.col("line_id"))).drop("before_split", "in_split")
-    pieces = _with_running(starts, "start", F.max).groupBy(F.greatest("before_split", "in_split").alias("start"))
+    lines = _with_running(read_placed_lines(spark, path)).withColumn("split", F.col("_block"))
+    placed = number_blocks(lines, [], "line_id").join(_before_splits(lines), "split")
+    pieces = placed.groupBy(F.coalesce(_last_start(), "start_before"))
     whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n")
-    return pieces.agg(whole.alias("line")).select(F.col("start").alias("line_id"), "line")
+    statements = pieces.agg(F.min("line_id").alias("line_id"), whole.alias("line"))
+    return materialize(statements.select("line_id", "line"), "script")
 
 
-def _with_running(lines: DataFrame, column: str, aggregate: Callable[[str], Column]) -> DataFrame:
-    """Add a column's aggregate up to each line, in two parts: ``before_split`` and ``in_split``.
+def _with_running(lines: DataFrame) -> DataFrame:
+    """Add ``n_quotes``, and the serials of the latest lines that follow an even and an odd number of them in the split.
 
-    A window spans one split of a file, or one summary of each, so a large file never goes through one task.
+    A window spans one split of a file, so a large file never goes through one task.
     """
+    so_far = Window.partitionBy("_block").orderBy("_serial")
+    counted = lines.withColumn("n_quotes", count_quotes(F.col("line")))
+    marked = counted.withColumn("is_even", (F.sum("n_quotes").over(so_far) - F.col("n_quotes")) % 2 == 0)
+    cases = {"last_even": F.col("is_even"), "last_odd": ~F.col("is_even")}
+    latest = {name: F.max(F.when(case, F.col("_serial"))).over(so_far) for name, case in cases.items()}
+    return marked.withColumns(latest)
+
+
+def _before_splits(lines: DataFrame) -> DataFrame:
+    """Each ``split`` with the ``quotes_before`` it in its file, and the serial of the last ``start_before`` it."""
     earlier = Window.partitionBy("dump_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    summaries = lines.groupBy("dump_file", "split").agg(aggregate(column).alias(column))
-    carried = summaries.select("split", aggregate(column).over(earlier).alias("before_split"))
-    so_far = Window.partitionBy("split").orderBy("line_id")
-    return lines.withColumn("in_split", aggregate(column).over(so_far)).join(carried, "split")
+    lasts = [F.max(name).alias(name) for name in ("last_even", "last_odd")]
+    splits = lines.groupBy("dump_file", "split").agg(F.sum("n_quotes").alias("n_quotes"), *lasts)
+    splits = splits.withColumn("quotes_before", F.zeroifnull(F.sum("n_quotes").over(earlier)))
+    start_before = F.last(_last_start(), ignorenulls=True).over(earlier)
+    return splits.select("split", "quotes_before", start_before.alias("start_before"))
+
+
+def _last_start() -> Column:
+    """The serial of the split's latest line that starts a statement, if any does."""
+    return F.when(F.col("quotes_before") % 2 == 0, F.col("last_even")).otherwise(F.col("last_odd"))

@@ -1,17 +1,19 @@
 """Update scripts, exported and replayed. The hostile values and broken lines here are made up for the tests."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
 from routemark.operators.export import update_statements
 from routemark.operators.labelling import replay_labels
-from routemark.plans.relabel import replay_script
-from routemark.plans.restore import export_label_delta, export_labels, merge_scripts
+from routemark.plans.relabel import replay_script, sound_script_labels
+from routemark.plans.restore import clone_classify_restore, export_label_delta, export_labels, merge_scripts
 from routemark.schemas import EVENTS, SCRIPT_LINES
 from routemark.sources.scripts import read_exported_script, read_script
 from tests import awkward
 from tests.awkward import statement
-from tests.helpers import arrow_table, event, event_frame, frame, labels, session_setting, text_of
+from tests.helpers import arrow_table, event, event_frame, frame, labels, session_setting, text_of, work_done
 
 
 def run_in_database(script, rows):
@@ -84,6 +86,36 @@ def test_statements_that_span_lines_are_joined_across_the_splits_of_a_file(spark
     assert [row.line for row in sorted(lines.collect())] == statements * 2
 
 
+@pytest.mark.parametrize("split_bytes", ["4", "1200"])
+def test_an_open_quote_ends_with_its_file_and_blank_or_repeated_lines_stay(spark, tmp_path, split_bytes):
+    (tmp_path / "0.sql").write_text("")
+    assert read_exported_script(spark, str(tmp_path)).collect() == []
+    (tmp_path / "1.sql").write_text("same\nsame\n\n'a\n\nb''\nc'\n'open\nrest")
+    (tmp_path / "2.sql").write_text("next\n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        found = sorted(read_exported_script(spark, str(tmp_path)).collect())
+    assert found == [(1, "same"), (2, "same"), (3, ""), (4, "'a\n\nb''\nc'"), (8, "'open\nrest"), (10, "next")]
+
+
+def test_an_exported_script_is_put_together_once_for_its_labels_and_its_quarantine(spark, tmp_path, destination):
+    (tmp_path / "1.sql").write_text("\n".join(statement("a", [(f"/{at}\n", "get")]) for at in range(20)))
+    with work_done(spark) as work:
+        found, counts = sound_script_labels(read_exported_script(spark, str(tmp_path / "1.sql")), destination)
+    assert (found.count(), counts["n_malformed"]) == (20, 0)
+    assert 3 <= work["scans"] <= 6
+
+
+def test_the_runbook_writes_the_whole_script_in_order_without_caching_it(copies, catalog, destination, monkeypatch):
+    events, origin = copies
+    with monkeypatch.context() as patch:
+        patch.setattr(type(events), "persist", lambda *_: pytest.fail("a table was cached"))
+        restored = clone_classify_restore(events, catalog.rules, origin, destination)
+    classified = events.sparkSession.read.parquet(f"{destination}/stages/*/classified/v*")
+    [script] = Path(destination).glob("stages/*/script/v*")
+    assert text_of(script) == text_of(export_labels(classified, f"{destination}/exported").path) != ""
+    assert labels(restored.events) == labels(replay_labels(origin, classified))
+
+
 def test_a_merged_script_has_the_effect_of_its_sources_in_any_order(spark, copies, destination):
     script = frame(spark, awkward.TABLES["update_script"], SCRIPT_LINES)
     replayed = replay_script(copies[1], script, f"{destination}/replayed")
